@@ -1,5 +1,7 @@
 """The feedback loop: re-rank, learn and validate, once or many times, and its reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,18 +139,18 @@ def backfill_daily_rounds(
     store_dir: str | None = None,
     *,
     alpha: float = DEFAULT_ALPHA,
-    until: str | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Replay the cart events as one round per day of arrival, and return the learning curve.
 
     Days that the store has finished are skipped, so a stopped backfill goes on where it was.
-    ``until`` (yyyy-MM-dd) pauses it after that day.
+    ``until`` pauses it after that day.
     """
     shop = Shop(spark, data_dir, store_dir)
     daily = count_clicks(with_received_date(shop.events), per=("received_date",))
     daily = materialize(daily, "daily-clicks", partition_by="received_date")
     for (day,) in sorted(daily.select("received_date").distinct().collect()):
-        if until and day.isoformat() > until:
+        if until and day > until:
             break
         clicks = daily.where(F.col("received_date") == day).drop("received_date")
         rerank_phase(shop, f"backfill/{day}/rerank", clicks, alpha)

@@ -109,6 +109,18 @@ PURCHASES = Table(
     },
 )
 
+INPUTS = (
+    LISTS,
+    EVENTS,
+    CUSTOMERS,
+    MODELS,
+    CATALOG,
+    LIST_UPDATES,
+    MODEL_UPDATES,
+    REQUESTS,
+    PURCHASES,
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
