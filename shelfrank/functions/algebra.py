@@ -51,9 +51,13 @@ def add_matrices(left: str, right: str) -> str:
     return f"zip_with({left}, {right}, (ps, qs) -> {add_vectors('ps', 'qs')})"
 
 
+def round_cell(cell: str, places: int) -> str:
+    """Round halves to the even neighbour. ``bround`` would go through decimal text for each cell."""
+    return f"rint({cell} * 1e{places}) / 1e{places}"
+
+
 def round_vector(array: str, places: int) -> str:
-    """Round every cell, halves to the even neighbour."""
-    return f"transform({array}, cell -> bround(cell, {places}))"
+    return f"transform({array}, cell -> {round_cell('cell', places)})"
 
 
 def round_matrix(array: str, places: int) -> str:

@@ -54,17 +54,26 @@ def _scale_to_one(matrices: np.ndarray, axis: int) -> np.ndarray:
     return np.ldexp(1.0, -exponent)
 
 
-def is_well_posed(matrices: np.ndarray) -> np.ndarray:
-    """Which matrices are clearly positive definite, and so stay invertible whatever they learn."""
-    return np.linalg.eigvalsh(np.nan_to_num(matrices + matrices.mT) / 2)[:, 0] > 0.5
+def expected_rewards(models: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """xᵀA⁻¹b, or 0 if A is singular, for models [A | b] and contexts laid along the last axis.
 
-
-def coefficients(matrices: np.ndarray, vectors: np.ndarray, well_posed: np.ndarray) -> np.ndarray:
-    """A⁻¹b for a stack, zeros where A is singular. Well-posed systems skip the test for that."""
-    theta = np.empty_like(vectors)
-    theta[well_posed] = np.linalg.solve(matrices[well_posed], vectors[well_posed, :, None])[..., 0]
-    theta[~well_posed] = np.matvec(invert(matrices[~well_posed])[0], vectors[~well_posed])
-    return theta
+    Eliminating A from [[A, b], [xᵀ, 0]] leaves minus the answer in the corner, with no inverse
+    formed. The pivots of a learned model are at least 1; any other model is inverted with care.
+    """
+    size = len(contexts)
+    work = np.zeros((size + 1, *models.shape[1:]))
+    work[:size], work[size, :size] = models, contexts
+    with np.errstate(all="ignore"):
+        for k in range(size):
+            for row in work[k + 1 :]:
+                row[k + 1 :] -= row[k] / work[k, k] * work[k, k + 1 :]
+    rewards = -work[size, size]
+    least_pivots = 0.5 + 1e-9 * np.abs(models.diagonal())
+    doubtful = ~(work[:size].diagonal() > least_pivots).all(axis=1)
+    others = np.moveaxis(models[:, :, doubtful], 2, 0)
+    theta = np.matvec(invert(others[:, :, :size])[0], others[:, :, size])
+    rewards[doubtful] = np.vecdot(theta, contexts[:, doubtful].T)
+    return rewards
 
 
 def _struct(**stacks: np.ndarray) -> pa.Array:

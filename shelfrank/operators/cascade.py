@@ -14,7 +14,7 @@ from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.lists import by_customer, list_entries
 from shelfrank.operators.ranking import entry_contexts
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import Lanes
 
 
 def at_or_below(position: str = "ranking") -> str:
@@ -73,47 +73,53 @@ def last_examinations(lists: DataFrame, clicks: DataFrame) -> DataFrame:
     match = "if(matches > 0, struct(click_sequence, ranking, product_code), NULL)"
     examination = """struct(
         last.click_sequence, customer_id, last.ranking AS click_position, ranking,
-        bigint(last.product_code <=> product_code) AS reward)"""
+        bigint(last.product_code <=> product_code) AS rewards,
+        bigint(last.ranking = ranking) AS matches)"""
     return (
         matched_entries(lists, clicks)
         .selectExpr(*PAIR, "ranking", f"max({match}) {at_or_below()} AS last")
         .where("last IS NOT NULL")
         .groupBy("product_code")
         .agg(F.expr(f"max({examination}) AS last"))
-        .selectExpr("product_code", "last.*", "bigint(last.ranking = last.click_position) AS matches")
+        .select("product_code", "last.*")
         .selectExpr(
-            *PAIR,
-            "1L AS examinations",
-            "reward AS rewards",
-            "matches",
-            "matches * ranking AS position_sum",
+            *PAIR, "1L AS examinations", "rewards", "matches", "matches * ranking AS position_sum"
         )
     )
 
 
-def match_places(shown: DataFrame) -> DataFrame:
+def match_places(shown: DataFrame, *carried: str) -> DataFrame:
     """Every place where a click can match, with the ``depth`` (entries examined) of that match."""
     return (
-        shown.selectExpr("customer_id", "posexplode(shown) AS (index, entry)")
+        shown.selectExpr("customer_id", *carried, "posexplode_outer(shown) AS (index, entry)")
         .selectExpr(
-            "customer_id", "entry.product_code", "entry.ranking AS click_position", "index + 1 AS depth"
+            "customer_id",
+            *carried,
+            "entry.product_code",
+            "entry.ranking AS click_position",
+            "index + 1 AS depth",
         )
         .where("product_code IS NOT NULL")
     )
 
 
-def expand(clicks: DataFrame, shown: DataFrame) -> DataFrame:
+def expand(clicks: DataFrame, shown: DataFrame, lanes: Lanes) -> DataFrame:
     """One row per examination: the click, its ``click_position``, the entry and its ``reward``.
 
-    ``clicks`` has one row per event and may be a stream. ``shown`` comes from ``shown_lists`` or
-    ``shown_contexts``. Each match reads just the head of the list that it examined.
+    ``clicks`` has one row per event and ``shown`` comes from ``shown_lists`` or ``shown_contexts``.
+    Each match reads just the head of the list that it examined. ``lanes`` are those of the events'
+    ``customer_id``, so that a busy account is expanded by many tasks.
     """
+    own_list = ["customer_id", "lane"]
+    shown = lanes.replicate(shown).repartition(*own_list)
     # Spark sizes exploded lists like the packed ones, so it must not broadcast on that estimate.
-    matches = lookup(clicks, match_places(shown).hint("merge"), PAIR, "inner")
+    places = match_places(shown, "lane").hint("merge")
     return (
-        lookup(matches, shown, ["customer_id"], "inner")
+        lanes.spread(clicks, by="event_id")
+        .join(places, [*own_list, "product_code"])
+        .join(shown, own_list)
         .withColumnRenamed("product_code", "clicked_product")
-        .selectExpr("* EXCEPT (shown, depth)", "inline(slice(shown, 1, depth))")
+        .selectExpr("* EXCEPT (shown, depth, lane)", "inline(slice(shown, 1, depth))")
         .selectExpr("*", "int(product_code <=> clicked_product) AS reward")
     )
 
@@ -122,12 +128,12 @@ def shown_contexts(
     lists: DataFrame, customers: DataFrame, products: DataFrame, features: Features = SHOP_FEATURES
 ) -> DataFrame:
     """Like ``shown_lists``, with customer terms on the row and product terms on each entry."""
-    entry = ", ".join(["ranking", "product_code", *features.product_terms])
+    entry = F.struct("ranking", "product_code", *features.product_terms)
     return (
         entry_contexts(lists, customers, products, features)
         .groupBy("customer_id")
         .agg(
-            *(F.expr(f"first({term}) AS {term}") for term in features.customer_terms),
-            F.expr(f"sort_array(collect_list(struct({entry}))) AS shown"),
+            *(F.first(term).alias(term) for term in features.customer_terms),
+            F.sort_array(F.collect_list(entry)).alias("shown"),
         )
     )

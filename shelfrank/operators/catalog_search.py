@@ -9,19 +9,18 @@ that, everywhere in the cell, enough other products score at least about as well
 The work per cell grows with 2 to the number of customer features, so this suits a handful of them.
 """
 
-from collections.abc import Iterator
-from itertools import product
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import algebra, solver
+from shelfrank.functions.bounds import ScoreBounds
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.ranking import best_slots
 from shelfrank.operators.scoring import DEFAULT_ALPHA, apply_weights, product_weights
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import Lanes
 from shelfrank.sources.files import materialize
 
 # The finest grid has 2^MAX_DEPTH steps along each axis.
@@ -30,6 +29,9 @@ MAX_DEPTH = 8
 # Refining stops once the average customer is left with this many candidates per slot.
 SHORT_ENOUGH = 5
 
+# About this many products of a shortlist are held in memory and pruned together.
+PORTION_SIZE = 10_000
+
 
 def top_products(
     customers: DataFrame,
@@ -45,99 +47,98 @@ def top_products(
     """
     people = customers.selectExpr("customer_id", *features.clean_customer())
     weights = _without_surplus_twins(product_weights(models, features), slots)
-    shortlists = weights.selectExpr("*", f"array_repeat(0, {len(features.customer)}) AS cell")
+    shortlists, longest = weights.selectExpr("*", "0L AS cell"), models.count()
     for depth in range(1, MAX_DEPTH + 1):
         boxes = _occupied_cells(people, depth, features)
-        inherited = lookup(shortlists.withColumnRenamed("cell", "parent"), boxes, ["parent"], "inner")
-        pruned = _prune(inherited, depth, slots, tolerance / MAX_DEPTH, alpha, features)
+        portions = max(1, math.ceil(longest / PORTION_SIZE))
+        pruned = _prune(shortlists, boxes, portions, slots, tolerance / MAX_DEPTH, alpha, features)
         pruned = materialize(pruned, "shortlists")
         shortlists = pruned.drop("members")
-        if _mean_shortlist(pruned) <= SHORT_ENOUGH * slots:
+        per_customer, longest = _shortlist_lengths(pruned)
+        if per_customer <= SHORT_ENOUGH * slots:
             break
-    placed = people.selectExpr("*", f"{_cell(depth, features)} AS cell")
-    return best_slots(apply_weights(lookup(placed, shortlists, ["cell"], "inner"), alpha, features), slots)
+    placed = people.withColumn("cell", _cell(depth, features))
+    lanes = Lanes(placed, "cell")
+    candidates = lanes.spread(placed.repartition("customer_id"), by="customer_id").join(
+        lanes.replicate(shortlists), ["cell", "lane"]
+    )
+    return best_slots(apply_weights(candidates, alpha, features), slots)
 
 
 def _without_surplus_twins(weights: DataFrame, slots: int) -> DataFrame:
-    """Products with equal weights always tie, so only the first ``slots`` codes can be shown."""
+    """Products with equal weights always tie, so only the first ``slots`` codes can be shown.
+
+    Spark applies such a limit in each task before the shuffle, so a large set of twins is harmless.
+    """
     twins = ", ".join(name for name in weights.columns if name != "product_code")
     place = f"row_number() OVER (PARTITION BY {twins} ORDER BY product_code)"
     return weights.selectExpr("*", f"{place} AS place").where(f"place <= {slots:d}").drop("place")
 
 
-def _cell(depth: int, features: Features) -> str:
-    """SQL for a customer's grid cell. Terms outside [0, 1] fall into the outermost cells."""
+def _cell(depth: int, features: Features) -> Column:
+    """The number of a customer's grid cell. Terms outside [0, 1] fall into the outermost cells."""
     steps = 2**depth
-    return algebra.vector(
-        f"int(least(greatest({term} * {steps}, 0), {steps - 1}))" for term in features.customer_terms
+    digits = (
+        f"bigint(least(greatest({term} * {steps}, 0), {steps - 1})) * {steps**axis}"
+        for axis, term in enumerate(features.customer_terms)
     )
+    return F.expr(" + ".join(digits))
 
 
 def _occupied_cells(people: DataFrame, depth: int, features: Features) -> DataFrame:
     """Each cell with its parent, its number of ``members`` and the box that they span."""
-    low, high = (
-        algebra.vector(f"{edge}({term})" for term in features.customer_terms) for edge in ("min", "max")
+    cell, parent = _cell(depth, features), _cell(depth - 1, features)
+    return people.groupBy(cell.alias("cell"), parent.alias("parent")).agg(
+        F.count("*").alias("members"),
+        F.array(*map(F.min, features.customer_terms)).alias("low"),
+        F.array(*map(F.max, features.customer_terms)).alias("high"),
     )
-    return people.groupBy(
-        F.expr(f"{_cell(depth, features)} AS cell"), F.expr(f"{_cell(depth - 1, features)} AS parent")
-    ).agg(F.expr("count(*) AS members"), F.expr(f"{low} AS low"), F.expr(f"{high} AS high"))
 
 
-def _mean_shortlist(shortlists: DataFrame) -> float:
+def _shortlist_lengths(shortlists: DataFrame) -> tuple[float, int]:
+    """The length of the average customer's shortlist, and that of the longest."""
     lengths = shortlists.groupBy("cell", "members").count()
-    return lengths.selectExpr("coalesce(sum(double(members) * count) / sum(members), 0)").first()[0]
+    summary = lengths.selectExpr("sum(double(members) * count) / sum(members)", "max(count)")
+    per_customer, longest = summary.first()
+    return per_customer or 0.0, longest or 0
 
 
 def _prune(
-    inherited: DataFrame, depth: int, slots: int, slack: float, alpha: float, features: Features
+    shortlists: DataFrame,
+    boxes: DataFrame,
+    portions: int,
+    slots: int,
+    slack: float,
+    alpha: float,
+    features: Features,
 ) -> DataFrame:
-    """Drop the hopeless products of each cell.
+    """Hand each shortlist down to the boxes inside its cell, without their hopeless products.
 
-    Any ``slots`` products prove a bound, so a cell's products can be pruned in any portions. Coarse
-    grids have few, large cells; these are spread over lanes and read one Arrow batch at a time.
-    """
-    partitions = int(inherited.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = max(1, partitions // 2 ** (depth * len(features.customer)))
-    result = inherited.drop("parent", "low", "high").schema
-
-    def prune_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = None
-        for batch in batches:
-            rows = batch if leaders is None else pa.concat_batches([leaders, batch])
-            lower, upper = _corner_bounds(rows, alpha, features)
-            leads = np.zeros(len(rows), dtype=bool)
-            leads[np.argsort(-lower.mean(axis=1))[:slots]] = True
-            may_pass = (upper > lower[leads].min(axis=0) + slack).any(axis=1)
-            leaders = rows.filter(leads)
-            yield rows.filter(may_pass & ~leads).select(result.names)
-        yield leaders.select(result.names)
-
-    laned = inherited.withColumn("lane", F.pmod(F.xxhash64("product_code"), lanes))
-    return laned.groupBy("cell", "lane").applyInArrow(prune_cell, result)
-
-
-def _corner_bounds(
-    rows: pa.RecordBatch, alpha: float, features: Features
-) -> tuple[np.ndarray, np.ndarray]:
-    """A concave lower and a convex upper bound of each product's score, at the corners of the box.
-
-    Convex minus concave peaks at a corner, so a product whose upper bound stays under the leaders'
-    lower bounds at all corners stays under their scores in the whole box. With the quadratic form
-    split as P - N, both positive semidefinite, the uncertainty lies between |z|_P - |z|_N and |z|_P.
-    The lower bound takes the tangent of |z|_P at the centre. N is zero for every sound model.
+    Any ``slots`` products prove a bound, so a long shortlist is pruned in separate portions.
     """
-    means, spreads = solver.weight_names(len(features.customer))
-    edges = zip(rows["low"][0].as_py(), rows["high"][0].as_py(), strict=True)
-    corners = np.array(list(product(*edges, [1.0]))).T
-    form = np.zeros((len(rows), len(means), len(means)))
-    for (i, j), name in spreads.items():
-        form[:, i, j] = rows[name].to_numpy()
-    scales, axes = np.linalg.eigh(np.nan_to_num(form + form.mT) / 2)
-    along_axes = axes.mT @ corners
-    positive = np.sqrt(np.maximum(scales, 0))[:, :, None] * along_axes
-    negative = np.sqrt(np.maximum(-scales, 0))[:, :, None] * along_axes
-    centre = positive.mean(axis=2)
-    direction = centre / np.maximum(np.linalg.norm(centre, axis=1, keepdims=True), 1e-150)
-    expected = np.column_stack([rows[name].to_numpy() for name in means]) @ corners
-    lower = expected + alpha * (np.vecmat(direction, positive) - np.linalg.norm(negative, axis=1))
-    return lower, expected + alpha * np.linalg.norm(positive, axis=1)
+
+    def hand_down(products: pa.Table, children: pa.Table) -> pa.Table:
+        keep = np.zeros((len(children), len(products)), dtype=bool)
+        bounds = ScoreBounds(products, alpha, len(features.customer))
+        for kept, box in zip(keep, children.to_pylist(), strict=True):
+            lower, upper = bounds.at_corners(box["low"], box["high"])
+            leaders = np.argsort(-lower.mean(axis=1))[:slots]
+            bar = lower[leaders].min(axis=0, initial=np.inf) + slack
+            kept[:] = (upper > bar).any(axis=1)
+            kept[leaders] = True
+        child, product = np.nonzero(keep)
+        return (
+            products.drop_columns(["cell", "portion"])
+            .take(product)
+            .append_column("cell", children["cell"].take(child))
+            .append_column("members", children["members"].take(child))
+        )
+
+    portioned = shortlists.selectExpr("*", f"pmod(xxhash64(product_code), {portions}) AS portion")
+    repeated = boxes.selectExpr("*", f"explode(sequence(0L, {portions - 1})) AS portion")
+    columns = [*shortlists.drop("cell").dtypes, ("cell", "bigint"), ("members", "bigint")]
+    return (
+        portioned.groupBy("cell", "portion")
+        .cogroup(repeated.groupBy("parent", "portion"))
+        .applyInArrow(hand_down, ", ".join(f"{name} {kind}" for name, kind in columns))
+    )

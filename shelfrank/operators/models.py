@@ -90,13 +90,15 @@ def rounded(models: DataFrame) -> DataFrame:
 def with_fit(models: DataFrame) -> DataFrame:
     """Add ``fits``: whether every cell of a complete model, once rounded, fits the stored type."""
     largest = "array_max(transform(concat(flatten(a_i), b_i), cell -> abs(cell)))"
-    return models.selectExpr("*", f"bround({largest}, {STORED_PLACES}) < {STORED_BOUND} AS fits")
+    fits = f"{algebra.round_cell(largest, STORED_PLACES)} < {STORED_BOUND}"
+    return models.withColumn("fits", F.expr(fits))
 
 
 def by_dimension(models: DataFrame, *carried: str, features: Features = SHOP_FEATURES) -> DataFrame:
     """Lay complete models out flat: per ``dim``, that row of A in a1, a2, ... and that cell of b."""
     cells = algebra.elements("cells", features.size)
-    rows = with_double_cells(models).selectExpr("* EXCEPT (a_i)", "posexplode(a_i) AS (index, cells)")
+    # For an inner explode Spark would compute each matrix again, only to see that it is not empty.
+    rows = with_double_cells(models).selectExpr("*", "posexplode_outer(a_i) AS (index, cells)")
     return rows.selectExpr(
         "product_code",
         "index + 1 AS dim",

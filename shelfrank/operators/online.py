@@ -1,7 +1,7 @@
 """Predict-then-learn evaluation: every examination is predicted from all earlier events.
 
 This looks sequential per product, but a model is only a running sum. A best seller's history is cut
-into slices, Spark works out the model at the start of each, and the slices are replayed in parallel.
+into slices, Spark works out the model at the start of each, and all slices are replayed in parallel.
 """
 
 from collections.abc import Iterator
@@ -9,18 +9,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import algebra, solver
+from shelfrank.functions import solver
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.cascade import expand
-from shelfrank.operators.clicks import count_clicks
+from shelfrank.operators.clicks import as_clicks, count_clicks
 from shelfrank.operators.learning import apply_feedback, moments, product_feedback
-from shelfrank.operators.lists import by_customer, shown_lists
+from shelfrank.operators.lists import shown_lists
 from shelfrank.operators.models import completed
 from shelfrank.operators.scoring import with_customer_terms
-from shelfrank.operators.skew import earlier_slices, with_slices
+from shelfrank.operators.skew import Lanes, earlier_slices, with_slices
 from shelfrank.sources.files import materialize
 
 ARRIVAL = ("received_ts", "event_id")
@@ -34,102 +35,110 @@ def prediction_errors(
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
     """Per examined product in ``models``, the mean squared error of its predicted rewards."""
-    shown = with_customer_terms(shown_lists(by_customer(lists)), customers, features)
-    history = expand(count_clicks(events, per=ARRIVAL), shown).selectExpr(
-        "product_code",
-        *ARRIVAL,
-        *features.customer_terms,
-        "clicks AS examinations",
-        "clicks * reward AS rewards",
-    )
-    history = materialize(history.where("product_code IS NOT NULL"), "examinations")
-    sliced = with_slices(history, "product_code", list(ARRIVAL)).drop("place").fillna(0, "slice")
+    history = materialize(_history(lists, events, customers, features), "examinations")
+    sliced = with_slices(history, "product_code", list(ARRIVAL)).drop("place")
     return (
-        sliced.unionByName(_slice_starts(sliced, models, features), allowMissingColumns=True)
+        sliced.unionByName(_slice_heads(sliced, models, features), allowMissingColumns=True)
+        .fillna(0, "slice")
         .repartition("product_code", "slice")
         .sortWithinPartitions("product_code", "slice", *ARRIVAL)
-        .drop("product_code", "slice", "received_ts")
+        .drop("slice", "received_ts")
         .mapInArrow(
             partial(_replay, features=features),
             "product_code string, examinations bigint, squared_error double",
         )
-        .where("product_code IS NOT NULL AND examinations > 0")
+        .where("examinations > 0")
         .groupBy("product_code")
         .agg(
-            F.expr("sum(examinations) AS examinations"),
-            F.expr("sum(squared_error) / sum(examinations) AS mean_squared_error"),
+            F.sum("examinations").alias("examinations"),
+            (F.sum("squared_error") / F.sum("examinations")).alias("mean_squared_error"),
         )
     )
 
 
-def _slice_starts(sliced: DataFrame, models: DataFrame, features: Features) -> DataFrame:
-    """One row per slice with the model before it. Having no time, it sorts ahead of the slice."""
-    earlier = product_feedback(sliced, features, per=("slice",)).withColumns(
-        {name: F.sum(name).over(earlier_slices("product_code")) for name in moments(features)}
-    )
+def _history(
+    lists: DataFrame, events: DataFrame, customers: DataFrame, features: Features
+) -> DataFrame:
+    """The examinations of each event, with its copies folded into the counts."""
+    shown = with_customer_terms(shown_lists(lists), customers, features)
+    lanes = Lanes(as_clicks(events), "customer_id")
     return (
-        completed(apply_feedback(models, earlier, features), features)
-        .selectExpr("*", *features.clean_product())
+        expand(count_clicks(events, per=ARRIVAL), shown, lanes)
+        .where("product_code IS NOT NULL")
         .selectExpr(
             "product_code",
-            "slice",
-            "if(known, product_code, NULL) AS reported_as",
-            "a_i",
-            "b_i",
-            f"{algebra.vector(features.product_terms)} AS product_terms",
+            *ARRIVAL,
+            *features.customer_terms,
+            "clicks AS examinations",
+            "clicks * reward AS rewards",
         )
     )
 
 
+def _slice_heads(sliced: DataFrame, models: DataFrame, features: Features) -> DataFrame:
+    """Per slice of a known product, the model before it. Having no time, it sorts first."""
+    per_slice = product_feedback(sliced.where("slice IS NOT NULL"), features, per=("slice",))
+    earlier = per_slice.withColumns(
+        {name: F.sum(name).over(earlier_slices("product_code")) for name in moments(features)}
+    )
+    head = F.struct("a_i", "b_i", F.array(*features.product_terms).alias("product_terms"))
+    return (
+        completed(apply_feedback(models, earlier, features).where("known"), features)
+        .selectExpr("*", *features.clean_product())
+        .select("product_code", "slice", head.alias("head"))
+    )
+
+
 def _replay(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[pa.RecordBatch]:
-    """Sum the squared errors of each slice, holding one Arrow batch and one open slice at a time."""
-    size, customer_size = features.size, len(features.customer)
-    a, b = np.eye(size)[None], np.zeros((1, size))
-    lift = np.zeros((1, size, customer_size + 1))
-    names, event_ids, predictions = pa.nulls(1, pa.string()), np.zeros(1, np.int64), np.zeros(1)
-    after_start = False
+    """Sum the squared errors of each slice, holding one Arrow batch and one open slice at a time.
+
+    Models are kept as [A | b], with the rows of the batch along the last axis. Index 0 of each
+    array is what the batch before left open.
+    """
+    size, product_size = features.size, len(features.product)
+    models = np.eye(size, size + 1)[:, :, None]
+    codes, product_terms = pa.nulls(1, pa.string()), np.zeros((1, product_size))
+    event_ids, predictions = pa.nulls(1, pa.int64()), np.zeros(1)
     for batch in batches:
+        is_head = _numbers(batch["head"].is_valid())
+        heads = batch["head"].filter(is_head)
+        slice_of = np.cumsum(is_head)
+        codes = pa.concat_arrays([codes[-1:], batch["product_code"].filter(is_head).cast("string")])
+        product_terms = np.concatenate(
+            [product_terms[-1:], solver.to_stack(heads.field("product_terms"), product_size)]
+        )
 
-        def cells(name: str, batch: pa.RecordBatch = batch) -> np.ndarray:
-            return batch[name].fill_null(0).to_numpy()
-
-        # Slice 0 is the one left open by the batch before.
-        is_start = batch["a_i"].is_valid().to_numpy(zero_copy_only=False)
-        starts = batch.filter(is_start)
-        a = np.concatenate([a[-1:], solver.to_stack(starts["a_i"], size, size)])
-        b = np.concatenate([b[-1:], solver.to_stack(starts["b_i"], size)])
-        own_terms = solver.to_stack(starts["product_terms"], size - customer_size)
-        lift = np.concatenate([lift[-1:], solver.lifts(own_terms, customer_size)])
-        names = pa.concat_arrays([names[-1:], starts["reported_as"].cast(pa.string())])
-        slice_of = np.cumsum(is_start)
-
-        examinations, rewards = cells("examinations"), cells("rewards")
-        z = np.column_stack([*map(cells, features.customer_terms), np.ones(len(batch))])
-        shares = z[:, :, None] * np.column_stack([examinations[:, None] * z, rewards])[:, None, :]
-        pieces = np.split(shares, np.flatnonzero(is_start))
-        sums = np.concatenate([np.zeros_like(shares[:1]), *(p.cumsum(axis=0) for p in pieces)])
-
-        # State i is the model before row i; the extra last state is carried into the next batch.
-        owner = np.concatenate([[0], slice_of])
-        own_lift = lift[owner]
-        a_states = a[owner] + own_lift @ sums[:, :, :-1] @ own_lift.mT
-        b_states = b[owner] + np.matvec(own_lift, sums[:, :, -1])
-        theta = solver.coefficients(a_states, b_states, solver.is_well_posed(a)[owner])
-        a[-1], b[-1] = a_states[-1], b_states[-1]
-        fresh = np.vecdot(theta[:-1], np.matvec(own_lift[:-1], z))
-
-        # Examinations by one event do not learn from each other, so they share its first prediction.
-        event_ids = np.concatenate([event_ids[-1:], cells("event_id")])
-        opens_event = (np.diff(event_ids) != 0) | np.concatenate([[after_start], is_start[:-1]])
-        first_row = np.maximum.accumulate(np.where(opens_event, np.arange(1, len(batch) + 1), 0))
-        predictions = np.concatenate([predictions[-1:], fresh])[first_row]
-        after_start = is_start[-1]
+        # A product without a model has no head; its rows fall into another's slice and weigh 0.
+        known = _numbers(pc.equal(batch["product_code"], codes.take(slice_of)))
+        examinations = _numbers(batch["examinations"]) * known
+        rewards = _numbers(batch["rewards"]) * known
+        customer_terms = [_numbers(batch[term]) for term in features.customer_terms]
+        x = np.vstack([*customer_terms, product_terms[slice_of].T])
+
+        gains = x[:, None] * np.vstack([examinations * x, rewards])
+        gains[:, :size, is_head] = solver.to_stack(heads.field("a_i"), size, size).mT.T
+        gains[:, size, is_head] = solver.to_stack(heads.field("b_i"), size).T
+        models = np.concatenate([models[:, :, -1:], gains], axis=2)
+        for one_slice in np.split(models, np.flatnonzero(is_head) + 1, axis=2):
+            np.cumsum(one_slice, axis=2, out=one_slice)
+        before_row = solver.expected_rewards(models[:, :, :-1], x)
+
+        # The examinations of one event do not learn from each other; they share its first model.
+        event_ids = pa.concat_arrays([event_ids[-1:], batch["event_id"]])
+        same_event = _numbers(pc.equal(event_ids[1:], event_ids[:-1]))
+        first_row = np.maximum.accumulate(np.where(same_event, 0, np.arange(len(batch)) + 1))
+        predictions = np.concatenate([predictions[-1:], before_row])[first_row]
 
         errors = rewards * (1 - predictions) ** 2 + (examinations - rewards) * predictions**2
         yield pa.record_batch(
             {
-                "product_code": names,
-                "examinations": np.bincount(slice_of, examinations, len(names)).astype(np.int64),
-                "squared_error": np.bincount(slice_of, errors, len(names)),
+                "product_code": codes,
+                "examinations": np.bincount(slice_of, examinations, len(codes)).astype(np.int64),
+                "squared_error": np.bincount(slice_of, errors, len(codes)),
             }
         )
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """A numeric or boolean Arrow column in NumPy, with 0 or false for null."""
+    return column.fill_null(pa.scalar(0).cast(column.type)).to_numpy(zero_copy_only=False)

@@ -1,16 +1,34 @@
-"""Joins and ordered computations that stay parallel when one key holds much of the data."""
+"""Joins and ordered computations that stay parallel when one key holds much of the data.
+
+There are three tools, for three kinds of work on a hot key:
+
+* ``lookup`` for a join that adds columns, where adaptive execution can judge the work by its bytes;
+* lanes (salting) for a join whose output is far larger than its input;
+* slices for a running count or maximum, which needs the key's rows in order.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfrank.sources.files import materialize
 
-CUTS_PER_PARTITION = 8
+# Hot keys are cut into pieces so small that this many fill a shuffle partition.
+PIECES_PER_PARTITION = 8
+
+# The bound on the number of pieces, and with it on everything that this module broadcasts.
+MAX_PIECES = 100_000
+
+# Fewer rows than this are not worth another copy of what they are joined to.
+MIN_ROWS_PER_LANE = 2_000
 
-# The bound on the number of cut points, and with it on everything that this module broadcasts.
-MAX_CUTS = 200_000
+
+def _pieces(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = partitions or settings.get("spark.sql.shuffle.partitions")
+    return min(PIECES_PER_PARTITION * int(partitions), MAX_PIECES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -26,41 +44,72 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+class Lanes:
+    """Salt for the most frequent values of ``key`` in ``rows``; all other keys have one lane.
+
+    Only as many keys are salted as there are pieces, so any other key holds less than a piece.
+    The lanes steer the balance of a join on ``key`` and ``lane``, never its result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        pieces = _pieces(rows)
+        self._key = key
+        self._salted = F.broadcast(
+            rows.groupBy(key)
+            .count()
+            .where(f"count > {MIN_ROWS_PER_LANE} AND {key} IS NOT NULL")
+            .orderBy(F.desc("count"), key)
+            .limit(pieces)
+            .selectExpr(key, f"least(ceil(count / {MIN_ROWS_PER_LANE}), {pieces}) AS lanes")
+        )
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Put each row into one ``lane`` of its key. Copies part by the partition they are in."""
+        return self._with(rows, f"pmod(xxhash64({by}, spark_partition_id()), coalesce(lanes, 1))")
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``lane`` of its key."""
+        return self._with(table, "explode(sequence(0, coalesce(lanes, 1) - 1))")
+
+    def _with(self, rows: DataFrame, lane: str) -> DataFrame:
+        salted = rows.join(self._salted, self._key, "left")
+        return salted.selectExpr(*rows.columns, f"{lane} AS lane")
+
+
 def with_slices(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Cut large groups into ordered slices that are each a fraction of a shuffle partition.
 
     Adds ``place``, a struct of the ascending SQL sort keys in ``order``, and ``slice``, which rises
     with ``place`` and is null in a group that was left whole. Equal places share a slice, unless a
-    ``row_id`` column tells them apart. The cut points are drawn at random and then fixed; they
+    ``row_id`` column tells them apart. All rows are kept: only the cut points are sampled, and they
     steer the balance, never the result.
 
     ``rows`` is read several times, so it should come straight from files.
     """
     tie_break = ["row_id"] if "row_id" in rows.columns else []
     placed = rows.selectExpr("*", f"struct({', '.join(order + tie_break)}) AS place")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
-    share = min(1.0, wanted / max(rows.count(), 1))
+    pieces = _pieces(rows)
+    most_cuts = 2 * pieces - 1
     cuts = materialize(
         placed.select(F.col(group).alias("cut_group"), "place")
-        .sample(share, seed=0)
-        .limit(2 * wanted)
+        .sample(min(1.0, pieces / max(rows.count(), 1)), seed=0)
+        .limit(most_cuts)
         .groupBy("cut_group")
-        .agg(F.expr("sort_array(collect_list(place)) AS cuts")),
+        .agg(F.sort_array(F.collect_list("place")).alias("cuts")),
         "cuts",
     )
     sliced = placed.join(F.broadcast(cuts), F.expr(f"{group} <=> cut_group"), "left")
     sliced = sliced.withColumn("slice", F.expr("if(cuts IS NULL, NULL, 0)"))
     # A binary search for the number of cuts at or before each place.
-    for bit in reversed(range((2 * wanted).bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         step = f"if(get(cuts, slice + {2**bit - 1}) <= place, slice + {2**bit}, slice)"
         sliced = sliced.withColumn("slice", F.expr(step))
-    # Coming from a generator, the result is opaque: a filter on it would otherwise be pushed through
-    # the search and triple in size at every step.
+    # Coming from a generator, the result is opaque: a filter on it would otherwise be pushed
+    # through the search and triple in size at every step.
     return sliced.selectExpr(*placed.columns, "explode(array(slice)) AS slice")
 
 
-def earlier_slices(group: str) -> Window:
+def earlier_slices(group: str) -> WindowSpec:
     """Over one row per slice: the slices of the same group that come before this one."""
     return Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -99,9 +148,8 @@ def _running(
             aggregate(F.col("subtotal")).over(earlier_slices(group)).alias("carried"),
         )
     )
-    so_far = (
-        Window.partitionBy(group, "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_slice = Window.partitionBy(group, "slice").orderBy("place")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.withColumn(name, aggregate(value).over(so_far))
         .join(F.broadcast(carried), F.expr(f"{group} <=> cut_group AND slice = cut_slice"), "left")

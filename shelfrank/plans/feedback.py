@@ -6,12 +6,14 @@ from shelfrank.operators import click_metrics
 from shelfrank.operators.cascade import expand, pair_feedback
 from shelfrank.operators.clicks import (
     PAIR,
+    as_clicks,
     count_clicks,
     locate_clicks,
     locate_clicks_as_shown,
     number_clicks,
 )
-from shelfrank.operators.lists import by_customer, shown_lists
+from shelfrank.operators.lists import shown_lists
+from shelfrank.operators.skew import Lanes
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.tables import LIST_UPDATES, with_row_id
 
@@ -42,7 +44,8 @@ def cascade_rewards(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Expand each cart event into the entries looked at, with reward 1 for the product taken."""
     shop = Shop(spark, data_dir, store_dir)
     clicks = number_clicks(with_row_id(shop.events))
-    return expand(clicks, shown_lists(by_customer(shop.lists))).selectExpr(
+    lanes = Lanes(as_clicks(shop.events), "customer_id")
+    return expand(clicks, shown_lists(shop.lists), lanes).selectExpr(
         "customer_id",
         "int(click_sequence) AS click_sequence",
         "clicked_product",
