@@ -9,6 +9,7 @@ from shelfrank.operators.cascade import at_or_below, examined_entries, expand, p
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR, click_totals
 from shelfrank.operators.clicks import as_clicks, count_clicks
 from shelfrank.operators.lists import active_lists
+from shelfrank.operators.skew import Lanes
 from shelfrank.plans.phases import observe_sums
 from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
@@ -53,11 +54,16 @@ FEEDBACK_COUNTS = Table(
 CLOCK_TOLERANCE = "INTERVAL 1 HOUR"
 
 
-def log_examinations(events: DataFrame, shop: Shop, output: str) -> DataStreamWriter:
-    """Append every examination, with its reward and context, to the Parquet folder ``output``."""
+def log_examinations(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
+    """Append every examination, with its reward and context, to a table that only grows."""
     shown = materialize(shown_contexts(shop.lists, shop.customers, shop.models), "contexts")
-    examinations = EXAMINATIONS.conform(expand(as_clicks(events), shown))
-    return examinations.writeStream.format("parquet").option("path", output)
+
+    def apply(batch: DataFrame, step: str) -> None:
+        clicks = as_clicks(batch)
+        examinations = expand(clicks, active_lists(shown, clicks), Lanes(clicks, "customer_id"))
+        shop.store.publish(step, append={EXAMINATIONS.name: EXAMINATIONS.conform(examinations)})
+
+    return for_each_step(events, name, apply)
 
 
 def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
