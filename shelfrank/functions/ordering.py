@@ -4,9 +4,9 @@
 SCORE_UNITS = "1e9"
 
 
-def best_first(score: str) -> list[str]:
+def best_first(score: str, product: str = "product_code") -> list[str]:
     """SQL sort keys, all ascending: highest score, then product code with nulls last."""
-    return [f"0D - rint({score} * {SCORE_UNITS})", "isnull(product_code)", "product_code"]
+    return [f"0D - rint({score} * {SCORE_UNITS})", f"isnull({product})", product]
 
 
 def rank_by(score: str, group: str, *tie_breaks: str) -> str:
@@ -15,14 +15,9 @@ def rank_by(score: str, group: str, *tie_breaks: str) -> str:
     return f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
 
 
-def sortable(score: str, *payload: str) -> str:
+def sortable(score: str, *payload: str, product: str = "product_code") -> str:
     """SQL for a struct that sorts best first and holds ``product_code`` and ``payload``."""
-    return f"struct({', '.join([*best_first(score), *payload])})"
-
-
-def best_product(score: str) -> str:
-    """SQL aggregate for the product that comes first in its group."""
-    return f"min({sortable(score)}).product_code"
+    return f"struct({', '.join([*best_first(score, product), *payload])})"
 
 
 def in_position_order(ranked_list: str) -> str:

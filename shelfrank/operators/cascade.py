@@ -3,8 +3,9 @@
 A click matches every position that holds its product. Each match examines the entries at or before
 that position, with reward 1 for the clicked product and 0 for the others.
 
-``expand`` spells the examinations out. Everything else only counts them, with a running sum over
-each list, so its work depends on the lists and distinct clicks but not on how deep the clicks were.
+``expand`` spells the examinations out. Everything else only counts them: the matches cut a list
+into stretches, and all entries of a stretch are examined equally often. That work grows with the
+lists and the distinct clicks, but not with how often or how deep anyone clicked.
 """
 
 from pyspark.sql import DataFrame
@@ -12,73 +13,104 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.lists import by_customer, list_entries
+from shelfrank.operators.lists import by_customer, never_broadcast, shown_lists
 from shelfrank.operators.ranking import entry_contexts
 from shelfrank.operators.skew import Lanes
 
 
-def at_or_below(position: str = "ranking") -> str:
-    """The SQL window over an entry and those further down its list."""
-    return f"OVER (PARTITION BY customer_id ORDER BY {position} DESC ROWS UNBOUNDED PRECEDING)"
+def match_places(shown: DataFrame, *carried: str) -> DataFrame:
+    """Every place where a click can match, with the ``depth`` (entries examined) of that match."""
+    entries = shown.selectExpr("customer_id", *carried, "posexplode_outer(shown) AS (index, entry)")
+    places = entries.selectExpr(
+        "customer_id",
+        *carried,
+        "entry.product_code",
+        "entry.ranking AS click_position",
+        "index + 1 AS depth",
+    )
+    return places.where("product_code IS NOT NULL")
 
 
-def with_matches(entries: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Add ``matches``, the number of clicks on each entry's product, from ``count_clicks``."""
-    return entries.join(clicks, PAIR, "left").selectExpr(
-        "* EXCEPT (clicks)", "coalesce(clicks, 0) AS matches"
-    )
+def match_clicks(shown: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The places that ``count_clicks`` hit, each with its ``matches`` and the ``rewards`` it earns.
 
+    A product that is listed several times is rewarded at each place by its matches there and below.
+    """
+    at_or_below = "row_number() OVER (PARTITION BY customer_id, product_code ORDER BY depth DESC)"
+    matched = never_broadcast(match_places(shown)).join(clicks, PAIR)
+    return matched.selectExpr(
+        "* EXCEPT (clicks)", "clicks AS matches", f"clicks * {at_or_below} AS rewards"
+    )
 
-def matched_entries(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Every list entry with its ``matches``."""
-    return with_matches(list_entries(by_customer(lists)), clicks)
 
+def examined_stretches(lists: DataFrame, clicks: DataFrame, **aggregates: str) -> DataFrame:
+    """Per matched place, the ``stretch`` of entries down to it from below the match above.
 
-def with_examinations(matched: DataFrame, position: str = "ranking") -> DataFrame:
-    """Add ``examinations``: an entry is examined once by every match at or below it."""
-    return matched.selectExpr("*", f"sum(matches) {at_or_below(position)} AS examinations")
+    The stretch is examined by the matches at or below that place. ``examinations`` counts them, and
+    each named SQL aggregate is taken over them as well.
+    """
+    upwards = "PARTITION BY customer_id ORDER BY depth DESC"
+    running = (
+        f"{aggregate} OVER ({upwards} ROWS UNBOUNDED PRECEDING) AS {name}"
+        for name, aggregate in {"examinations": "sum(matches)", **aggregates}.items()
+    )
+    shown = shown_lists(by_customer(lists))
+    return (
+        match_clicks(shown, clicks)
+        .selectExpr("*", *running, f"lead(depth, 1, 0) OVER ({upwards}) AS depth_above")
+        .join(shown, "customer_id")
+        .selectExpr(
+            "customer_id",
+            "click_position",
+            "matches",
+            "rewards",
+            "examinations",
+            *aggregates,
+            "slice(shown, depth_above + 1, depth - depth_above) AS stretch",
+        )
+    )
 
 
-def examined_entries(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The entries that were looked at, with their ``matches`` and ``examinations``."""
-    return with_examinations(matched_entries(lists, clicks)).where("examinations > 0")
+def stretch_entries(stretches: DataFrame) -> DataFrame:
+    """One row per entry of each stretch; the matches and rewards belong to its last entry."""
+    entries = stretches.selectExpr("* EXCEPT (stretch)", "inline_outer(stretch)")
+    return entries.selectExpr(
+        "* EXCEPT (click_position, matches, rewards)",
+        "if(ranking = click_position, matches, 0) AS matches",
+        "if(ranking = click_position, rewards, 0) AS rewards",
+        "if(ranking = click_position, matches * ranking, 0) AS position_sum",
+    )
 
 
-def per_pair(examined: DataFrame, *measures: str, position: str = "ranking") -> DataFrame:
-    """Total the entries per customer and product, adding ``rewards`` and ``position_sum``.
+def examined_entries(lists: DataFrame, clicks: DataFrame, **aggregates: str) -> DataFrame:
+    """The entries that were looked at, with their ``examinations``, ``matches`` and ``rewards``."""
+    return stretch_entries(examined_stretches(lists, clicks, **aggregates))
 
-    A click on a product that is listed k times matches k times, and the i-th match rewards the
-    first i occurrences: k(k + 1)/2 rewards in all.
-    """
-    totals = (
-        "sum(examinations) AS examinations",
-        "sum(matches) * (count(*) + 1) DIV 2 AS rewards",
-        "sum(matches) AS matches",
-        f"sum(matches * {position}) AS position_sum",
-    )
-    return examined.groupBy(*PAIR).agg(*map(F.expr, totals + measures))
 
+def pair_feedback(lists: DataFrame, clicks: DataFrame) -> DataFrame:
+    """How often each customer looked at and took each product, a null product included.
 
-def pair_feedback(lists: DataFrame, clicks: DataFrame, *measures: str) -> DataFrame:
-    """How often each customer looked at and took each product, a null product included."""
-    return per_pair(examined_entries(lists, clicks), *measures)
+    ``matched_events`` counts a click once, however often its product is listed.
+    """
+    summed = ("examinations", "rewards", "matches", "position_sum")
+    totals = [F.sum(name).alias(name) for name in summed]
+    totals.append(F.max("matches").alias("matched_events"))
+    return examined_entries(lists, clicks).groupBy(*PAIR).agg(*totals)
 
 
 def last_examinations(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Like ``pair_feedback``, but with only each product's last examination.
+    """Like ``examined_entries``, but with only each product's last examination.
 
     Examinations are ordered by click sequence, customer, matched position and examined position.
     ``clicks`` must have each pair's greatest ``click_sequence``.
     """
-    match = "if(matches > 0, struct(click_sequence, ranking, product_code), NULL)"
+    last_match = "max(struct(click_sequence, click_position, product_code))"
     examination = """struct(
-        last.click_sequence, customer_id, last.ranking AS click_position, ranking,
+        last.click_sequence, customer_id, last.click_position, ranking,
         bigint(last.product_code <=> product_code) AS rewards,
-        bigint(last.ranking = ranking) AS matches)"""
+        bigint(last.click_position = ranking) AS matches)"""
     return (
-        matched_entries(lists, clicks)
-        .selectExpr(*PAIR, "ranking", f"max({match}) {at_or_below()} AS last")
-        .where("last IS NOT NULL")
+        examined_entries(lists, clicks, last=last_match)
         .groupBy("product_code")
         .agg(F.expr(f"max({examination}) AS last"))
         .select("product_code", "last.*")
@@ -88,21 +120,6 @@ def last_examinations(lists: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
-def match_places(shown: DataFrame, *carried: str) -> DataFrame:
-    """Every place where a click can match, with the ``depth`` (entries examined) of that match."""
-    return (
-        shown.selectExpr("customer_id", *carried, "posexplode_outer(shown) AS (index, entry)")
-        .selectExpr(
-            "customer_id",
-            *carried,
-            "entry.product_code",
-            "entry.ranking AS click_position",
-            "index + 1 AS depth",
-        )
-        .where("product_code IS NOT NULL")
-    )
-
-
 def expand(clicks: DataFrame, shown: DataFrame, lanes: Lanes) -> DataFrame:
     """One row per examination: the click, its ``click_position``, the entry and its ``reward``.
 
@@ -112,11 +129,9 @@ def expand(clicks: DataFrame, shown: DataFrame, lanes: Lanes) -> DataFrame:
     """
     own_list = ["customer_id", "lane"]
     shown = lanes.replicate(shown).repartition(*own_list)
-    # Spark sizes exploded lists like the packed ones, so it must not broadcast on that estimate.
-    places = match_places(shown, "lane").hint("merge")
     return (
         lanes.spread(clicks, by="event_id")
-        .join(places, [*own_list, "product_code"])
+        .join(never_broadcast(match_places(shown, "lane")), [*own_list, "product_code"])
         .join(shown, own_list)
         .withColumnRenamed("product_code", "clicked_product")
         .selectExpr("* EXCEPT (shown, depth, lane)", "inline(slice(shown, 1, depth))")
@@ -130,7 +145,7 @@ def shown_contexts(
     """Like ``shown_lists``, with customer terms on the row and product terms on each entry."""
     entry = F.struct("ranking", "product_code", *features.product_terms)
     return (
-        entry_contexts(lists, customers, products, features)
+        by_customer(entry_contexts(lists, customers, products, features))
         .groupBy("customer_id")
         .agg(
             *(F.first(term).alias(term) for term in features.customer_terms),

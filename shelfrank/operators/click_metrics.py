@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cascade import examined_entries, match_places, pair_feedback
+from shelfrank.operators.cascade import examined_entries, match_clicks, match_places, pair_feedback
 from shelfrank.operators.clicks import PAIR, count_clicks, with_received_date
-from shelfrank.operators.lists import active_lists, by_customer, listed_products, shown_lists
+from shelfrank.operators.lists import (
+    of_active,
+    by_customer,
+    listed_products,
+    never_broadcast,
+    shown_lists,
+)
 from shelfrank.operators.skew import lookup
 
 # Both are null where there is nothing to divide by.
@@ -16,8 +22,8 @@ AVG_CLICK_POSITION = "try_divide(position_sum, matches) AS avg_click_position"
 def reward_counts(lists: DataFrame, clicks: DataFrame) -> DataFrame:
     """The number of examinations, as ``updates``, for each ``reward`` that occurs."""
     return (
-        pair_feedback(lists, clicks)
-        .selectExpr("sum(examinations - rewards) AS passed", "sum(rewards) AS taken")
+        match_clicks(shown_lists(by_customer(lists)), clicks)
+        .selectExpr("sum(matches * depth - rewards) AS passed", "sum(rewards) AS taken")
         .selectExpr("stack(2, 0, passed, 1, taken) AS (reward, updates)")
         .where("updates > 0")
     )
@@ -38,10 +44,10 @@ def position_curve(lists: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def product_rates(lists: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per examined or clicked product: its click-through rate, position and clicks off the lists."""
-    offered = pair_feedback(lists, clicks, "max(matches) AS matched_events")
     totals = ("examinations", "matches", "position_sum", "matched_events", "clicks")
     return (
-        offered.unionByName(clicks, allowMissingColumns=True)
+        pair_feedback(lists, clicks)
+        .unionByName(clicks, allowMissingColumns=True)
         .where("product_code IS NOT NULL")
         .groupBy("product_code")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
@@ -60,7 +66,7 @@ def daily_match_rate(lists: DataFrame, events: DataFrame) -> DataFrame:
     """Per day of arrival, the cart events that match a list and those that do not, by reason."""
     clicks = count_clicks(with_received_date(events), per=("received_date",))
     owners = lists.where("size(product_rankings) > 0").selectExpr("customer_id", "true AS has_list")
-    listed = listed_products(by_customer(lists)).selectExpr(*PAIR, "true AS listed").hint("merge")
+    listed = listed_products(by_customer(lists)).selectExpr(*PAIR, "true AS listed")
     outcome = """
         CASE WHEN isnull(customer_id) OR isnull(product_code) THEN 'no_key'
              WHEN isnull(has_list) THEN 'no_list'
@@ -71,7 +77,7 @@ def daily_match_rate(lists: DataFrame, events: DataFrame) -> DataFrame:
         for name in ("no_key", "no_list", "not_listed", "matched_events")
     )
     return (
-        lookup(clicks.join(listed, PAIR, "left"), owners, ["customer_id"])
+        lookup(clicks.join(never_broadcast(listed), PAIR, "left"), owners, ["customer_id"])
         .selectExpr("received_date", "clicks", outcome)
         .groupBy("received_date")
         .agg(F.expr("sum(clicks) AS cart_events"), *counts)
@@ -86,7 +92,7 @@ def click_totals(lists: DataFrame, events: DataFrame, per: str) -> DataFrame:
     """
     clicks = count_clicks(events, per=(per,))
     outcomes = (
-        match_places(shown_lists(by_customer(active_lists(lists, clicks))))
+        match_places(shown_lists(by_customer(of_active(lists, clicks))))
         .groupBy(*PAIR)
         .agg(
             F.expr("count(*) AS matches"),
@@ -99,7 +105,7 @@ def click_totals(lists: DataFrame, events: DataFrame, per: str) -> DataFrame:
         for name in ("matches", "examinations", "position_sum")
     )
     return (
-        clicks.join(outcomes.hint("merge"), PAIR, "left")
+        clicks.join(never_broadcast(outcomes), PAIR, "left")
         .groupBy(per)
         .agg(F.expr("sum(clicks) AS cart_events"), *totals)
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.lists import by_customer, list_entries
-from shelfrank.operators.skew import lookup, number_rows, running_max
+from shelfrank.operators.lists import by_customer, list_entries, never_broadcast
+from shelfrank.operators.skew import lookup, number_rows
 
 PAIR = ["customer_id", "product_code"]
 
@@ -30,59 +30,26 @@ def count_clicks(events: DataFrame, *measures: Column, per: tuple[str, ...] = ()
     return as_clicks(events).groupBy(*per, *PAIR).agg(F.expr("count(*) AS clicks"), *measures)
 
 
+def with_matches(entries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Add ``matches``, the number of clicks on each entry's product, from ``count_clicks``."""
+    return entries.join(clicks, PAIR, "left").selectExpr(
+        "* EXCEPT (clicks)", "coalesce(clicks, 0) AS matches"
+    )
+
+
 def number_clicks(events: DataFrame) -> DataFrame:
     """Add ``click_sequence``: a customer's events from 1 by device time (nulls last), then id."""
     order = ["isnull(event_ts)", "event_ts", "event_id"]
     return number_rows(as_clicks(events), "customer_id", order, "click_sequence")
 
 
-def first_positions(lists: DataFrame, *version: str) -> DataFrame:
-    """Per customer and listed product, the smallest position holding it, as ``click_position``."""
-    positions = (
+def locate_clicks(events: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``click_position``, the smallest position that holds each event's product."""
+    first_positions = (
         list_entries(by_customer(lists))
         .where("product_code IS NOT NULL")
-        .groupBy(*PAIR, *version)
+        .groupBy(*PAIR)
         .agg(F.expr("min(ranking) AS click_position"))
     )
-    # Spark sizes exploded lists like the packed maps, so it must not broadcast on that estimate.
-    return positions.hint("merge")
-
-
-def locate_clicks(events: DataFrame, lists: DataFrame, *version: str) -> DataFrame:
-    """Add each event's ``click_position``. ``version`` names keys that tell a user's lists apart."""
-    located = lookup(as_clicks(events), first_positions(lists, *version), [*PAIR, *version])
+    located = lookup(as_clicks(events), never_broadcast(first_positions), PAIR)
     return located.fillna(NOT_LISTED, "click_position")
-
-
-def locate_clicks_as_shown(events: DataFrame, lists: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per distinct event, the ``update_id`` in force at its time and its position in that list.
-
-    Events and updates are put on one timeline per customer, where the update in force is a running
-    maximum. No event is ever paired with more than that one update.
-    """
-    updates = updates.where("customer_id IS NOT NULL")
-    issues = updates.selectExpr("*", "issued_ts AS moment", "struct(issued_ts, update_id) AS issue")
-    clicks = as_clicks(events).selectExpr("*", "coalesce(event_ts, received_ts) AS moment")
-    timeline = running_max(
-        clicks.unionByName(issues, allowMissingColumns=True),
-        "customer_id",
-        ["moment", "isnull(issue)"],
-        F.col("issue"),
-        "in_force",
-    )
-    shown = (
-        timeline.where("issue IS NULL")
-        .selectExpr("event_id", *PAIR, "in_force.update_id")
-        .distinct()
-    )
-    versions = (
-        updates.selectExpr("customer_id", "update_id", "new_product_rankings AS product_rankings")
-        .dropDuplicates(["update_id"])
-        .unionByName(lists, allowMissingColumns=True)
-    )
-    # Wrapped in a struct, the null id of the stored list matches itself.
-    version = F.struct("update_id")
-    located = locate_clicks(
-        shown.withColumn("version", version), versions.withColumn("version", version), "version"
-    )
-    return located.drop("version")

@@ -1,6 +1,5 @@
 """Measuring the models against feedback that they have not learned from."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,18 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import algebra, solver
 from shelfrank.functions.context import SHOP_FEATURES, Features
-from shelfrank.functions.ordering import SCORE_UNITS, best_product
+from shelfrank.functions.ordering import SCORE_UNITS
 from shelfrank.operators.learning import learn, matrix_increment, vector_increment
 from shelfrank.operators.models import completed
-from shelfrank.operators.rank_metrics import positions_per_alpha
-from shelfrank.operators.requests import score_requests
-from shelfrank.operators.scoring import (
-    apply_weights,
-    one_row_per_alpha,
-    product_weights,
-    score_at,
-    with_customer_terms,
-)
+from shelfrank.operators.scoring import apply_weights, product_weights, with_customer_terms
 from shelfrank.operators.skew import lookup
 
 CALIBRATION_BANDS = 10
@@ -34,26 +25,21 @@ def split_at(rows: DataFrame, time: str, day: date) -> tuple[DataFrame, DataFram
     return rows.where(f"{time} < {start}"), rows.where(f"{time} >= {start}")
 
 
-def reciprocal_rank(scored_entries: DataFrame, clicks: DataFrame, alphas: Sequence[float]) -> DataFrame:
-    """Per alpha, ``mrr``: the mean of 1 / new position over the clicks on listed products."""
-    means = [[f"try_divide(sum(clicks / first_{i}), sum(clicks)) AS mrr"] for i in range(len(alphas))]
-    return one_row_per_alpha(positions_per_alpha(scored_entries, clicks, alphas), alphas, means)
-
-
 def calibration(
-    pairs: DataFrame, customers: DataFrame, models: DataFrame, features: Features = SHOP_FEATURES
+    examined: DataFrame, customers: DataFrame, models: DataFrame, features: Features = SHOP_FEATURES
 ) -> DataFrame:
-    """Predicted against observed reward in ``pair_feedback``, per tenth of the prediction range."""
-    contexts = with_customer_terms(pairs, customers, features)
+    """Predicted against observed reward of ``examined_entries``, per tenth of the range."""
+    contexts = with_customer_terms(examined, customers, features)
     weighted = lookup(contexts, product_weights(models, features), ["product_code"], "inner")
     band = f"least(int(units * {CALIBRATION_BANDS} / {SCORE_UNITS}), {CALIBRATION_BANDS - 1})"
+    predicted = f"sum(examinations * units) / {SCORE_UNITS}"
     return (
         apply_weights(weighted, features=features)
         .selectExpr("*", f"rint(least(greatest(raw_score, 0D), 1D) * {SCORE_UNITS}) AS units")
         .groupBy(F.expr(f"{band} AS band"))
         .agg(
             F.expr("sum(examinations) AS examinations"),
-            F.expr(f"sum(examinations * units) / {SCORE_UNITS} / sum(examinations) AS mean_prediction"),
+            F.expr(f"{predicted} / sum(examinations) AS mean_prediction"),
             F.expr("sum(rewards) / sum(examinations) AS mean_reward"),
         )
     )
@@ -126,30 +112,3 @@ def drift(models: DataFrame, feedback: DataFrame, features: Features = SHOP_FEAT
             f"{algebra.length(step)} AS theta_shift",
         )
     )
-
-
-def replay_value(
-    requests: DataFrame,
-    customers: DataFrame,
-    weights: DataFrame,
-    alphas: Sequence[float],
-    features: Features = SHOP_FEATURES,
-) -> DataFrame:
-    """Per alpha, the click rate of the distinct requests that happened to show the model's pick first."""
-    logged = requests.selectExpr("*", "get(candidates, 0) AS first_shown").selectExpr(
-        "*", "first_shown = clicked_item AS first_taken"
-    )
-    picks = (
-        score_requests(logged, customers, weights, features=features)
-        .groupBy("request_id", "first_shown", "first_taken")
-        .agg(*(F.expr(f"{best_product(score_at(alpha))} AS pick_{i}") for i, alpha in enumerate(alphas)))
-    )
-    counts = []
-    for i in range(len(alphas)):
-        agreed = f"count_if(pick_{i} = first_shown)"
-        taken = f"count_if(pick_{i} = first_shown AND first_taken)"
-        rate = f"try_divide(100D * {taken}, {agreed})"
-        counts.append(
-            ["count(*) AS requests", f"{agreed} AS agreed", f"{taken} AS taken", f"{rate} AS replay_ctr"]
-        )
-    return one_row_per_alpha(picks, alphas, counts)

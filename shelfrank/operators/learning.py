@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES, Features
-from shelfrank.operators.cascade import last_examinations, pair_feedback
+from shelfrank.operators.cascade import examined_stretches, last_examinations, stretch_entries
 from shelfrank.operators.clicks import count_clicks, number_clicks
 from shelfrank.operators.models import is_complete, with_double_cells
 from shelfrank.operators.scoring import with_customer_terms
 
 # Which examinations of a batch a product learns from: all of them, or only its last one.
-UPDATE_RULES = {"sum": pair_feedback, "last": last_examinations}
+UPDATE_RULES = ("sum", "last")
 
 
 def summarise_clicks(events: DataFrame, update_rule: str = "sum") -> DataFrame:
     """Condense cart events into what learning under ``update_rule`` needs from them."""
     if update_rule not in UPDATE_RULES:
-        raise ValueError(f"update_rule must be one of {sorted(UPDATE_RULES)}, not {update_rule!r}")
+        raise ValueError(f"update_rule must be one of {UPDATE_RULES}, not {update_rule!r}")
     if update_rule == "last":
         return count_clicks(number_clicks(events), F.expr("max(click_sequence) AS click_sequence"))
     return count_clicks(events)
@@ -64,7 +64,11 @@ def list_feedback(
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
     """The feedback of summarised clicks on these lists, for null and unknown products as well."""
-    examined = with_customer_terms(UPDATE_RULES[update_rule](lists, clicks), customers, features)
+    if update_rule == "last":
+        examined = with_customer_terms(last_examinations(lists, clicks), customers, features)
+    else:
+        stretches = examined_stretches(lists, clicks)
+        examined = stretch_entries(with_customer_terms(stretches, customers, features))
     return product_feedback(examined, features, also_sum=("matches", "position_sum"))
 
 

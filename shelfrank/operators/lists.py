@@ -12,18 +12,24 @@ from shelfrank.operators.merge import ISSUE_ORDER, latest_per_key
 from shelfrank.operators.skew import lookup
 
 
-def by_customer(lists: DataFrame) -> DataFrame:
-    """Partition lists while they are still packed.
+def by_customer(rows: DataFrame) -> DataFrame:
+    """Partition lists before they are exploded, or entries before they are packed again.
 
-    Joins on the customer reuse this shuffle, and the far larger exploded entries start out spread
-    over the cluster instead of over the few tasks that scanned the maps.
+    Exploded entries then start out spread over the cluster instead of over the few tasks that
+    scanned the maps, and joins on the customer reuse the shuffle. Packing is spared a sort before
+    its shuffle, which could not shrink anything.
     """
-    return lists.repartition("customer_id")
+    return rows.repartition("customer_id")
 
 
-def active_lists(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The lists of the customers who appear in ``clicks``."""
-    return lists.join(clicks.select("customer_id").distinct(), "customer_id", "left_semi")
+def never_broadcast(entries: DataFrame) -> DataFrame:
+    """Keep exploded lists out of broadcasts; Spark takes them to be as small as the packed ones."""
+    return entries.hint("merge")
+
+
+def of_active(table: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The lists or features of the customers who appear in ``clicks``."""
+    return table.join(clicks.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def repair(lists: DataFrame, known_products: DataFrame) -> DataFrame:
     )
     known = known_products.select("product_code").distinct().selectExpr("*", "true AS known")
     return (
-        lookup(entries, known, ["product_code"])
+        by_customer(lookup(entries, known, ["product_code"]))
         .groupBy("customer_id")
         .agg(
             F.expr("collect_list(struct(ranking, product_code)) FILTER (WHERE known) AS usable"),

@@ -70,6 +70,23 @@ def initialize(models: DataFrame, catalog: DataFrame, features: Features = SHOP_
     )
 
 
+def is_untrained(features: Features = SHOP_FEATURES) -> str:
+    """SQL for whether a completed model is the starting model."""
+    return f"(a_i = {algebra.identity(features.size)} AND b_i = {algebra.zeros(features.size)})"
+
+
+def seed(models: DataFrame, theta: list[float], features: Features = SHOP_FEATURES) -> DataFrame:
+    """Centre the models without history on the coefficients ``theta`` and mark them ``seeded``.
+
+    A stays the identity, so they are as uncertain as before and their own feedback soon takes over.
+    """
+    return (
+        completed(models, features)
+        .selectExpr(*models.columns, f"{is_untrained(features)} AS seeded")
+        .withColumn("b_i", F.when(F.col("seeded"), F.lit(theta)).otherwise(F.col("b_i")))
+    )
+
+
 def solved(models: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
     """The completed models with their ``inverse``, coefficients ``theta`` and ``singular`` flag."""
     solution = solver.solve("a_i", "b_i", features.size)
@@ -115,8 +132,7 @@ def health(models: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
              WHEN found.singular THEN 'singular'
              WHEN NOT found.symmetric THEN 'asymmetric'
              WHEN NOT found.definite THEN 'indefinite'
-             WHEN a_i = {algebra.identity(features.size)} AND b_i = {algebra.zeros(features.size)}
-                 THEN 'untrained'
+             WHEN {is_untrained(features)} THEN 'untrained'
              ELSE 'ok' END"""
     sound = "model_status IN ('untrained', 'ok')"
     return (

@@ -1,7 +1,7 @@
 """Predict-then-learn evaluation: every examination is predicted from all earlier events.
 
 This looks sequential per product, but a model is only a running sum. A best seller's history is cut
-into slices, Spark works out the model at the start of each, and all slices are replayed in parallel.
+into slices, Spark works out the model at the start of each, and the slices replay in parallel.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import solver
+from shelfrank.functions import algebra, solver
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.cascade import expand
 from shelfrank.operators.clicks import as_clicks, count_clicks
@@ -43,6 +43,8 @@ def prediction_errors(
         .repartition("product_code", "slice")
         .sortWithinPartitions("product_code", "slice", *ARRIVAL)
         .drop("slice", "received_ts")
+        # Spark takes quadratic time to hand a long run of null arrays to Arrow, but not empty ones.
+        .withColumn("head", F.expr("coalesce(head, array())"))
         .mapInArrow(
             partial(_replay, features=features),
             "product_code string, examinations bigint, squared_error double",
@@ -76,16 +78,20 @@ def _history(
 
 
 def _slice_heads(sliced: DataFrame, models: DataFrame, features: Features) -> DataFrame:
-    """Per slice of a known product, the model before it. Having no time, it sorts first."""
+    """Per slice of a known product, a row that sorts first because it has no time.
+
+    Its ``head`` holds the model before the slice as the rows of [A | b], then the product's terms.
+    """
     per_slice = product_feedback(sliced.where("slice IS NOT NULL"), features, per=("slice",))
     earlier = per_slice.withColumns(
         {name: F.sum(name).over(earlier_slices("product_code")) for name in moments(features)}
     )
-    head = F.struct("a_i", "b_i", F.array(*features.product_terms).alias("product_terms"))
+    rows = (f"a_i[{i}], array(b_i[{i}])" for i in range(features.size))
+    head = f"concat({', '.join(rows)}, {algebra.vector(features.product_terms)})"
     return (
         completed(apply_feedback(models, earlier, features).where("known"), features)
         .selectExpr("*", *features.clean_product())
-        .select("product_code", "slice", head.alias("head"))
+        .selectExpr("product_code", "slice", f"{head} AS head")
     )
 
 
@@ -96,17 +102,16 @@ def _replay(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[p
     array is what the batch before left open.
     """
     size, product_size = features.size, len(features.product)
+    model_size = size * (size + 1)
     models = np.eye(size, size + 1)[:, :, None]
     codes, product_terms = pa.nulls(1, pa.string()), np.zeros((1, product_size))
     event_ids, predictions = pa.nulls(1, pa.int64()), np.zeros(1)
     for batch in batches:
-        is_head = _numbers(batch["head"].is_valid())
-        heads = batch["head"].filter(is_head)
+        is_head = _numbers(batch["head"].value_lengths()) > 0
+        heads = solver.to_stack(batch["head"].filter(is_head), model_size + product_size)
         slice_of = np.cumsum(is_head)
         codes = pa.concat_arrays([codes[-1:], batch["product_code"].filter(is_head).cast("string")])
-        product_terms = np.concatenate(
-            [product_terms[-1:], solver.to_stack(heads.field("product_terms"), product_size)]
-        )
+        product_terms = np.concatenate([product_terms[-1:], heads[:, model_size:]])
 
         # A product without a model has no head; its rows fall into another's slice and weigh 0.
         known = _numbers(pc.equal(batch["product_code"], codes.take(slice_of)))
@@ -116,8 +121,7 @@ def _replay(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[p
         x = np.vstack([*customer_terms, product_terms[slice_of].T])
 
         gains = x[:, None] * np.vstack([examinations * x, rewards])
-        gains[:, :size, is_head] = solver.to_stack(heads.field("a_i"), size, size).mT.T
-        gains[:, size, is_head] = solver.to_stack(heads.field("b_i"), size).T
+        gains[:, :, is_head] = heads[:, :model_size].T.reshape(size, size + 1, len(heads))
         models = np.concatenate([models[:, :, -1:], gains], axis=2)
         for one_slice in np.split(models, np.flatnonzero(is_head) + 1, axis=2):
             np.cumsum(one_slice, axis=2, out=one_slice)

@@ -1,51 +1,55 @@
 """Reports on what re-ranking does to the lists."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.functions.inversions import inversions
-from shelfrank.functions.ordering import best_product, in_position_order, rank_by
-from shelfrank.operators.cascade import per_pair, with_examinations, with_matches
+from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR
-from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.clicks import PAIR, with_matches
+from shelfrank.operators.lists import never_broadcast
 from shelfrank.operators.models import solved
 from shelfrank.operators.ranking import best_slots, with_new_ranking
-from shelfrank.operators.scoring import one_row_per_alpha, score_at
 from shelfrank.operators.skew import lookup
 
 
-def round_outcome(scored_entries: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per listed product, null included: what a round that re-ranks and then learns sees of it.
+def round_outcome(ranked: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per product that was taken: how its clicks fare on the re-ranked lists.
 
-    A customer who took the product counts in ``takers``, and their improvement is its first old
-    position minus its first new one.
+    New positions have no gaps, so a match examines as many entries as its position says. A click on
+    a product that is listed k times earns k(k + 1)/2 rewards. A customer who took the product
+    counts in ``takers``, and their improvement is its first old position minus its first new one.
     """
-    ranked = with_new_ranking(with_matches(scored_entries, clicks))
-    pairs = per_pair(
-        with_examinations(ranked, "new_ranking"),
-        "count(*) AS entries",
-        "count_if(new_ranking = 1) AS lists_led",
-        "if(sum(matches) > 0, bigint(min(ranking)) - min(new_ranking), NULL) AS improvement",
-        position="new_ranking",
-    )
-    return pairs.groupBy("product_code").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in pairs.columns if name not in PAIR),
-        F.expr("count(improvement) AS takers"),
-        F.expr("count_if(improvement > 0) AS improved"),
-        F.expr("count_if(improvement < 0) AS worsened"),
+    measures = {
+        "matches": "sum(clicks)",
+        "position_sum": "sum(clicks * new_ranking)",
+        "rewards": "sum(clicks) * (count(*) + 1) DIV 2",
+        "improvement": "bigint(min(ranking)) - min(new_ranking)",
+    }
+    return (
+        never_broadcast(ranked)
+        .join(clicks, PAIR)
+        .groupBy(*PAIR)
+        .agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
+        .groupBy("product_code")
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.expr("count(*) AS takers"),
+            F.expr("count_if(improvement > 0) AS improved"),
+            F.expr("count_if(improvement < 0) AS worsened"),
+        )
     )
 
 
 def round_metrics(outcome: DataFrame) -> DataFrame:
     """One row from ``round_outcome``: rewards, click-through rate, position and improvement."""
-    summed = ("examinations", "rewards", "matches", "position_sum", "improvement", "takers")
-    return outcome.selectExpr(
+    summed = ("rewards", "matches", "position_sum", "improvement", "takers")
+    totals = outcome.selectExpr(
         *(f"coalesce(sum({name}), 0) AS {name}" for name in summed),
         "count_if(improved > 0) AS improved_products",
-    ).selectExpr(
+    )
+    return totals.withColumn("examinations", F.col("position_sum")).selectExpr(
         "examinations AS interactions",
         "rewards AS positive_rewards",
         CTR,
@@ -56,11 +60,24 @@ def round_metrics(outcome: DataFrame) -> DataFrame:
 
 
 def stage_counts(
-    outcome: DataFrame, clicks: DataFrame, customers: DataFrame, models: DataFrame
+    scored_entries: DataFrame, clicks: DataFrame, customers: DataFrame, models: DataFrame
 ) -> DataFrame:
     """One row with the number of rows that pass each stage of a round."""
+    deepest_match = "max(if(matches > 0, new_ranking, 0)) OVER (PARTITION BY customer_id)"
+    listed = (
+        with_new_ranking(with_matches(scored_entries, clicks))
+        .selectExpr("*", f"new_ranking <= {deepest_match} AS examined")
+        .groupBy("product_code")
+        .agg(
+            F.expr("count_if(new_ranking = 1) AS lists_led"),
+            F.expr("count(*) AS entries"),
+            F.expr("sum(matches) AS matches"),
+            F.expr("sum(matches * new_ranking) AS examinations"),
+            F.expr("bool_or(examined) AS examined"),
+        )
+    )
     modelled = models.selectExpr("product_code", "true AS modelled")
-    by_product = outcome.join(modelled, "product_code", "full").selectExpr(
+    by_product = listed.join(modelled, "product_code", "full").selectExpr(
         "lists_led AS reranked_customers",
         "entries AS scored_entries",
         "int(entries > 0 AND product_code IS NOT NULL) AS listed_products",
@@ -69,12 +86,13 @@ def stage_counts(
         "0 AS cart_events",
         "matches",
         "examinations",
-        "int(modelled AND examinations > 0) AS products_updated",
+        "int(modelled AND examined) AS products_updated",
     )
+    described = customers.selectExpr("customer_id", "1 AS active_feature_rows")
     by_user = (
         clicks.groupBy("customer_id")
         .agg(F.expr("sum(clicks) AS cart_events"))
-        .join(customers.selectExpr("customer_id", "1 AS active_feature_rows"), "customer_id", "left")
+        .join(described, "customer_id", "left")
     )
     return by_product.unionByName(by_user, allowMissingColumns=True).selectExpr(
         *(f"coalesce(sum({name}), 0) AS {name}" for name in by_product.columns)
@@ -96,65 +114,6 @@ def list_movement(ranked: DataFrame) -> DataFrame:
     )
 
 
-def positions_per_alpha(
-    scored_entries: DataFrame, clicks: DataFrame, alphas: Sequence[float]
-) -> DataFrame:
-    """Per customer and listed product: its ``clicks`` and where each exploration strength puts it.
-
-    For the i-th alpha, ``first_<i>`` is its smallest new position and ``moved_<i>`` the distance
-    that its entries travel. The entries are scored once, with alpha 1, and shuffled once.
-    """
-    ranked = with_matches(scored_entries, clicks).selectExpr(
-        *PAIR,
-        "ranking",
-        "matches",
-        *(
-            f"{rank_by(score_at(alpha), 'customer_id', 'ranking')} AS position_{i}"
-            for i, alpha in enumerate(alphas)
-        ),
-    )
-    measures = ["max(matches) AS clicks", "count(*) AS entries"]
-    for i in range(len(alphas)):
-        measures.append(f"min(position_{i}) AS first_{i}")
-        measures.append(f"sum(abs(bigint(ranking) - position_{i})) AS moved_{i}")
-    return ranked.groupBy(*PAIR).agg(*map(F.expr, measures))
-
-
-def compare_alphas(scored_entries: DataFrame, clicks: DataFrame, alphas: Sequence[float]) -> DataFrame:
-    """Per alpha: the mean move of an entry, the distinct top products, and the mean click position."""
-    per_product, overall = ["sum(clicks) AS clicks", "sum(entries) AS entries"], []
-    for i in range(len(alphas)):
-        per_product += [
-            f"sum(moved_{i}) AS moved_{i}",
-            f"min(first_{i}) AS best_{i}",
-            f"sum(clicks * first_{i}) AS position_sum_{i}",
-        ]
-        overall.append(
-            [
-                f"try_divide(sum(moved_{i}), sum(entries)) AS avg_rank_change",
-                f"count_if(best_{i} = 1 AND product_code IS NOT NULL) AS top_products",
-                f"try_divide(sum(position_sum_{i}), sum(clicks)) AS avg_click_position",
-            ]
-        )
-    positions = positions_per_alpha(scored_entries, clicks, alphas)
-    products = positions.groupBy("product_code").agg(*map(F.expr, per_product))
-    return one_row_per_alpha(products, alphas, overall)
-
-
-def count_picks(scored_candidates: DataFrame) -> DataFrame:
-    """Per product, the lists that it tops with exploration, without it, and only with it."""
-    picks = scored_candidates.groupBy("customer_id").agg(
-        F.expr(f"{best_product('ucb_score')} AS ucb"), F.expr(f"{best_product('raw_score')} AS greedy")
-    )
-    counts = ("ucb_picks", "greedy_picks", "exploring_picks")
-    votes = "stack(2, ucb, 1, 0, int(ucb != greedy), greedy, 0, 1, 0)"
-    return (
-        picks.selectExpr(f"{votes} AS (product_code, {', '.join(counts)})")
-        .groupBy("product_code")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-    )
-
-
 def explain_top_picks(
     scored_candidates: DataFrame, models: DataFrame, features: Features = SHOP_FEATURES
 ) -> DataFrame:

@@ -66,11 +66,18 @@ def rerank(
     alpha: float = DEFAULT_ALPHA,
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
-    """The non-empty lists, each with the same products at positions 1 to n by score."""
-    in_order = f"sort_array(collect_list({sortable('ucb_score')})).product_code"
+    """The non-empty lists, each with the same products at positions 1 to n by score.
+
+    ``rank_change`` is the distance that the entries of a list have moved in all.
+    """
+    distances = "transform(ordered.ranking, (old, index) -> abs(bigint(old) - index - 1))"
     return (
-        score_entries(lists, customers, models, alpha, features)
+        by_customer(score_entries(lists, customers, models, alpha, features))
         .groupBy("customer_id")
-        .agg(F.expr(f"{in_order} AS products"))
-        .selectExpr("customer_id", f"{as_ranked_list('products')} AS product_rankings")
+        .agg(F.expr(f"sort_array(collect_list({sortable('ucb_score', 'ranking')})) AS ordered"))
+        .selectExpr(
+            "customer_id",
+            f"{as_ranked_list('ordered.product_code')} AS product_rankings",
+            f"aggregate({distances}, 0L, (total, distance) -> total + distance) AS rank_change",
+        )
     )

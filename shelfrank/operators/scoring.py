@@ -1,7 +1,5 @@
 """Upper-confidence scores: expected reward xᵀA⁻¹b plus alpha times the uncertainty √(xᵀA⁻¹x)."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,8 @@ def with_customer_terms(
     Set ``hot`` unless the rows of one customer are bounded by their list.
     """
     known = customers.selectExpr("customer_id", *features.customer, "true AS found")
-    joined = lookup(rows, known, ["customer_id"]) if hot else rows.join(known, "customer_id", "left")
-    return joined.selectExpr(
+    join = lookup if hot else DataFrame.join
+    return join(rows, known, ["customer_id"], "left").selectExpr(
         *rows.columns, *features.clean_customer(), "found IS NOT NULL AS has_customer_row"
     )
 
@@ -95,22 +93,6 @@ def alpha_literal(alpha: float) -> str:
     return f"{float(alpha)}D"
 
 
-def score_at(alpha: float) -> str:
-    """SQL for the score at another exploration strength, on rows scored with alpha 1."""
-    return f"(raw_score + {alpha_literal(alpha)} * uncertainty)"
-
-
-def one_row_per_alpha(
-    rows: DataFrame, alphas: Sequence[float], aggregates: Sequence[Sequence[str]]
-) -> DataFrame:
-    """Evaluate each alpha's named SQL aggregates in one pass; gives its row even without input."""
-    results = (
-        f"struct({alpha_literal(alpha)} AS alpha, {', '.join(own)})"
-        for alpha, own in zip(alphas, aggregates, strict=True)
-    )
-    return rows.selectExpr(f"{algebra.vector(results)} AS results").selectExpr("inline(results)")
-
-
 def with_starting_score(contexts: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
     """Add ``ucb_score`` under the starting model with alpha 1, which is the length of x."""
     return contexts.selectExpr("*", f"{algebra.length(features.terms)} AS ucb_score")

@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import evaluation
-from shelfrank.operators.cascade import pair_feedback
+from shelfrank.operators import evaluation, exploration
+from shelfrank.operators.cascade import examined_entries
 from shelfrank.operators.clicks import count_clicks
 from shelfrank.operators.evaluation import FIRST_TEST_DAY
 from shelfrank.operators.learning import learn, list_feedback
-from shelfrank.operators.lists import active_lists
+from shelfrank.operators.lists import of_active
 from shelfrank.operators.online import prediction_errors
 from shelfrank.operators.ranking import score_entries
 from shelfrank.operators.requests import distinct_requests
@@ -38,8 +38,8 @@ def holdout_ranking_quality(
     shop = Shop(spark, data_dir, store_dir)
     training, testing = _split_clicks(shop, first_test_day)
     trained = learn(shop.models, list_feedback(shop.lists, training, shop.customers))
-    scored = score_entries(active_lists(shop.lists, testing), shop.customers, trained)
-    return evaluation.reciprocal_rank(scored, testing, alphas)
+    scored = score_entries(of_active(shop.lists, testing), shop.customers, trained)
+    return exploration.reciprocal_rank(scored, testing, alphas)
 
 
 def holdout_calibration(
@@ -53,7 +53,7 @@ def holdout_calibration(
     shop = Shop(spark, data_dir, store_dir)
     training, testing = _split_clicks(shop, first_test_day)
     trained = learn(shop.models, list_feedback(shop.lists, training, shop.customers))
-    return evaluation.calibration(pair_feedback(shop.lists, testing), shop.customers, trained)
+    return evaluation.calibration(examined_entries(shop.lists, testing), shop.customers, trained)
 
 
 def feature_ablation(
@@ -80,8 +80,8 @@ def replay_policy_value(
 ) -> DataFrame:
     """Estimate from logged requests how often the model's first choice would be taken, per alpha."""
     shop = Shop(spark, data_dir, store_dir)
-    weights = product_weights(shop.models)
-    return evaluation.replay_value(distinct_requests(shop.requests), shop.customers, weights, alphas)
+    requests = distinct_requests(shop.requests)
+    return exploration.replay_value(requests, shop.customers, product_weights(shop.models), alphas)
 
 
 def model_drift(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

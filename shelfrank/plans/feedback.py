@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import click_metrics
 from shelfrank.operators.cascade import expand, pair_feedback
-from shelfrank.operators.clicks import (
-    PAIR,
-    as_clicks,
-    count_clicks,
-    locate_clicks,
-    locate_clicks_as_shown,
-    number_clicks,
-)
+from shelfrank.operators.clicks import PAIR, as_clicks, count_clicks, locate_clicks, number_clicks
+from shelfrank.operators.history import locate_clicks_as_shown
 from shelfrank.operators.lists import shown_lists
 from shelfrank.operators.skew import Lanes
 from shelfrank.sources.shop import Shop
@@ -36,8 +30,7 @@ def click_positions_as_shown(
     """Find each cart event's position in the version of the list that was in force at its time."""
     shop = Shop(spark, data_dir, store_dir)
     events, updates = with_row_id(shop.events), with_row_id(shop.read(LIST_UPDATES))
-    located = locate_clicks_as_shown(events, shop.lists, updates)
-    return located.select("event_id", "update_id", "click_position")
+    return locate_clicks_as_shown(events, shop.lists, updates)
 
 
 def cascade_rewards(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

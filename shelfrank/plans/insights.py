@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import rank_metrics
+from shelfrank.operators import exploration, rank_metrics
 from shelfrank.operators.clicks import as_clicks, count_clicks
-from shelfrank.operators.lists import active_lists
+from shelfrank.operators.lists import of_active
 from shelfrank.operators.ranking import score_candidates, score_entries, with_new_ranking
 from shelfrank.operators.scoring import DEFAULT_ALPHA
 from shelfrank.sources.shop import Shop
@@ -22,7 +22,7 @@ def alpha_sweep(
     """Compare exploration strengths by how much they reshuffle and where they put what was taken."""
     shop = Shop(spark, data_dir, store_dir)
     scored = score_entries(shop.lists, shop.customers, shop.models)
-    return rank_metrics.compare_alphas(scored, count_clicks(shop.events), alphas)
+    return exploration.compare_alphas(scored, count_clicks(shop.events), alphas)
 
 
 def top_pick_explanation(
@@ -39,7 +39,21 @@ def exploration_picks(
 ) -> DataFrame:
     """Show which products reach the top slot only through exploration, and which lose it."""
     shop = Shop(spark, data_dir, store_dir)
-    return rank_metrics.count_picks(score_candidates(shop.lists, shop.customers, shop.models, alpha))
+    return exploration.count_picks(score_candidates(shop.lists, shop.customers, shop.models, alpha))
+
+
+def exploration_regret(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alphas: Sequence[float] = (0, 0.25, 0.5, 1, 2),
+    slots: int = 3,
+) -> DataFrame:
+    """Estimate the share of visits that lose their click to exploration in the top slots."""
+    shop = Shop(spark, data_dir, store_dir)
+    scored = score_candidates(shop.lists, shop.customers, shop.models)
+    return exploration.regret(scored, alphas, slots)
 
 
 def rank_changes(
@@ -47,7 +61,7 @@ def rank_changes(
 ) -> DataFrame:
     """Measure how far re-ranking moves the list of each customer with cart events."""
     shop = Shop(spark, data_dir, store_dir)
-    active = active_lists(shop.lists, as_clicks(shop.events))
+    active = of_active(shop.lists, as_clicks(shop.events))
     scored = score_entries(active, shop.customers, shop.models, alpha)
     return rank_metrics.list_movement(with_new_ranking(scored))
 
@@ -58,8 +72,8 @@ def clicked_product_improvement(
     """Show whether re-ranking lifts each product in the lists of the customers who took it."""
     shop = Shop(spark, data_dir, store_dir)
     clicks = count_clicks(shop.events)
-    scored = score_entries(active_lists(shop.lists, clicks), shop.customers, shop.models, alpha)
-    taken = rank_metrics.round_outcome(scored, clicks).where("takers > 0")
+    scored = score_entries(of_active(shop.lists, clicks), shop.customers, shop.models, alpha)
+    taken = rank_metrics.round_outcome(with_new_ranking(scored), clicks).where("takers > 0")
     return taken.selectExpr(
         "product_code",
         "takers AS customers",

@@ -1,11 +1,11 @@
 """Jobs that learn product models from cart events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfrank.functions import algebra, solver
+from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators.clicks import count_clicks
+from shelfrank.operators.history import feedback_as_shown
 from shelfrank.operators.learning import (
     learn,
     learn_and_insert,
@@ -17,6 +17,7 @@ from shelfrank.operators.models import (
     by_dimension,
     completed,
     rounded,
+    seed,
     solved,
     with_fit,
     with_starting_model,
@@ -25,7 +26,7 @@ from shelfrank.plans.phases import store_feedback
 from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
-from shelfrank.sources.tables import MODELS
+from shelfrank.sources.tables import LIST_UPDATES, MODELS, with_row_id
 
 EXPORTED_MODELS = "exported_product_matrices"
 QUARANTINED_MODELS = "quarantined_product_matrices"
@@ -46,10 +47,21 @@ def learn_and_store(
     Returns the stored models, row by row and rounded, with the examinations that each learned.
     """
     shop = Shop(spark, data_dir, store_dir)
-    feedback = materialize(_feedback(shop, update_rule), "feedback")
-    store_feedback(shop, f"{run_id or new_run_id()}/learn", feedback)
-    counted = shop.models.join(feedback.select("product_code", "examinations"), MODELS.key, "left")
-    return by_dimension(rounded(completed(counted)), "coalesce(examinations, 0) AS examinations")
+    return _store_and_show(shop, run_id, _feedback(shop, update_rule))
+
+
+def learn_as_shown(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Learn each distinct cart event on the list version that was in force at its time.
+
+    Where other systems replace lists during the day, the stored list would blame products that the
+    customer never saw. Stores and returns the models as ``learn_and_store`` does.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    events, updates = with_row_id(shop.events), with_row_id(shop.read(LIST_UPDATES))
+    feedback = feedback_as_shown(events, shop.lists, updates, shop.customers)
+    return _store_and_show(shop, run_id, feedback)
 
 
 def learn_last_update(
@@ -117,17 +129,40 @@ def pooled_cold_start_model(
 
     Returns each coefficient with the width of its confidence interval.
     """
-    shop = Shop(spark, data_dir, store_dir)
-    pooled = pooled_model(_feedback(shop), shop.models)
-    shop.store.publish(f"{new_run_id()}/pool", replace={POOLED_MODEL: pooled})
     return (
-        shop.store.read(POOLED_MODEL)
-        .select(solver.solve("a_i", "b_i", SHOP_FEATURES.size).alias("solution"))
-        .select("solution.inverse", F.posexplode("solution.theta").alias("index", "theta"))
+        _pooled_solution(Shop(spark, data_dir, store_dir))
+        .selectExpr("inverse", "posexplode(theta) AS (index, theta)")
         .selectExpr("index + 1 AS dim", "theta", "sqrt(inverse[index][index]) AS theta_width")
     )
 
 
+def seed_untrained_models(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Start every model without history from the pooled coefficients instead of from zero.
+
+    Returns the stored models row by row, with ``seeded`` true for those that were changed.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    seeded = seed(shop.models, _pooled_solution(shop).first().theta)
+    shop.store.publish(f"{new_run_id()}/seed", replace={MODELS.name: seeded.drop("seeded")})
+    return by_dimension(shop.models.join(seeded.select(MODELS.key, "seeded"), MODELS.key), "seeded")
+
+
 def _feedback(shop: Shop, update_rule: str = "sum") -> DataFrame:
-    clicks = summarise_clicks(shop.events, update_rule)
+    clicks = summarise_clicks(with_row_id(shop.events), update_rule)
     return list_feedback(shop.lists, clicks, shop.customers, update_rule)
+
+
+def _store_and_show(shop: Shop, run_id: str | None, feedback: DataFrame) -> DataFrame:
+    feedback = materialize(feedback, "feedback")
+    store_feedback(shop, f"{run_id or new_run_id()}/learn", feedback)
+    counted = shop.models.join(feedback.select("product_code", "examinations"), MODELS.key, "left")
+    return by_dimension(rounded(completed(counted)), "coalesce(examinations, 0) AS examinations")
+
+
+def _pooled_solution(shop: Shop) -> DataFrame:
+    """Store the model of all products together; returns its one row, with inverse and theta."""
+    pooled = pooled_model(_feedback(shop), shop.models)
+    shop.store.publish(f"{new_run_id()}/pool", replace={POOLED_MODEL: pooled})
+    return solved(shop.store.read(POOLED_MODEL))

@@ -5,20 +5,19 @@ Its figures are observed on the rows being written, so they cost no second pass.
 after the last shuffle, where Spark counts a retried task once.
 """
 
-from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.learning import apply_feedback, list_feedback
-from shelfrank.operators.lists import active_lists
+from shelfrank.operators.lists import of_active
 from shelfrank.operators.merge import merge
 from shelfrank.operators.quality import list_summary
 from shelfrank.operators.ranking import rerank
 from shelfrank.operators.scoring import DEFAULT_ALPHA
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.store import observe_sums
 from shelfrank.sources.tables import CUSTOMERS, EVENTS, LISTS, MODELS
 
 
@@ -39,18 +38,25 @@ def rerank_phase(
     if shop.store.finished(step):
         return
     lists = shop.lists
-    chosen = lists if clicks is None else active_lists(lists, clicks)
+    chosen = lists if clicks is None else of_active(lists, clicks)
     new_lists = rerank(chosen, shop.customers, shop.models, alpha)
-    merged = merge(lists.selectExpr("*", "product_rankings AS old"), new_lists, LISTS.key, insert=False)
+    old_lists = lists.selectExpr("*", "product_rankings AS old")
     reranked = "outcome = 'replaced'"
     reordered = f"map_values(product_rankings) != {in_position_order('old')}.value"
-    merged, figures = observe_sums(
-        merged,
+    merged, sums = observe_sums(
+        merge(old_lists, new_lists, LISTS.key, insert=False),
         stored_lists="1",
         reranked_customers=f"int({reranked})",
         scored_entries=f"if({reranked}, size(product_rankings), 0)",
         changed_lists=f"int({reranked} AND {reordered})",
+        rank_change="rank_change",
     )
+
+    def figures() -> dict[str, float | None]:
+        totals = sums()
+        mean_change = _ratio(totals.pop("rank_change"), totals["scored_entries"])
+        return totals | {"avg_rank_change": mean_change}
+
     shop.store.publish(step, replace={LISTS.name: LISTS.conform(merged)}, figures=figures)
 
 
@@ -58,7 +64,7 @@ def learn_phase(shop: Shop, step: str, clicks: DataFrame, update_rule: str = "su
     """Learn from summarised clicks on the lists as stored now, and store the model table."""
     if shop.store.finished(step):
         return
-    touched = active_lists(shop.lists, clicks)
+    touched = of_active(shop.lists, clicks)
     store_feedback(shop, step, list_feedback(touched, clicks, shop.customers, update_rule))
 
 
@@ -77,12 +83,10 @@ def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
     )
 
     def figures() -> dict[str, float | None]:
-        totals = dict(sums())
-        matches, position_sum = totals["matches"], totals.pop("position_sum")
-        return totals | {
-            "ctr": 100 * matches / totals["examinations"] if matches else None,
-            "avg_click_position": position_sum / matches if matches else None,
-        }
+        totals = sums()
+        mean_position = _ratio(totals.pop("position_sum"), totals["matches"])
+        ctr = _ratio(100 * totals["matches"], totals["examinations"])
+        return totals | {"ctr": ctr, "avg_click_position": mean_position}
 
     stored = learned.where("known").select(*models.columns)
     shop.store.publish(step, replace={MODELS.name: stored}, figures=figures)
@@ -93,13 +97,5 @@ def validate_phase(shop: Shop, step: str) -> None:
     shop.store.publish(step, figures=lambda: list_summary(shop.lists).first().asDict())
 
 
-def observe_sums(rows: DataFrame, **values: str) -> tuple[DataFrame, Callable[[], Mapping[str, int]]]:
-    """Sum SQL values while ``rows`` is written; the returned function then gives the totals."""
-    observation = Observation()
-    sums = (F.expr(f"sum({value}) AS {name}") for name, value in values.items())
-
-    def totals() -> dict[str, int]:
-        seen = observation.get
-        return {name: seen.get(name) or 0 for name in values}
-
-    return rows.observe(observation, *sums), totals
+def _ratio(total: int, count: int) -> float | None:
+    return total / count if count else None

@@ -6,7 +6,7 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators.catalog_search import top_products
 from shelfrank.operators.clicks import as_clicks, count_clicks
 from shelfrank.operators.learning import learn, list_feedback
-from shelfrank.operators.lists import active_lists, cut_page, list_entries
+from shelfrank.operators.lists import of_active, cut_page, list_entries
 from shelfrank.operators.ranking import (
     best_slots,
     entry_contexts,
@@ -48,7 +48,7 @@ def rerank_and_store(
 def context_vectors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the lists of customers with cart events and attach each entry's context x."""
     shop = Shop(spark, data_dir, store_dir)
-    active = active_lists(shop.lists, as_clicks(shop.events))
+    active = of_active(shop.lists, as_clicks(shop.events))
     return entry_contexts(active, shop.customers, shop.models).select(
         *ENTRY, *SHOP_FEATURES.terms, "has_customer_row", "has_product_row"
     )
@@ -91,7 +91,7 @@ def learn_then_rerank(
     shop = Shop(spark, data_dir, store_dir)
     clicks = count_clicks(shop.events)
     models = learn(shop.models, list_feedback(shop.lists, clicks, shop.customers))
-    scored = score_entries(active_lists(shop.lists, clicks), shop.customers, models, alpha)
+    scored = score_entries(of_active(shop.lists, clicks), shop.customers, models, alpha)
     return with_new_ranking(scored).select("customer_id", "new_ranking", "product_code", "ucb_score")
 
 

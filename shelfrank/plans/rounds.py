@@ -10,14 +10,15 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
 from shelfrank.operators.clicks import as_clicks, count_clicks, with_received_date
 from shelfrank.operators.learning import summarise_clicks
-from shelfrank.operators.lists import active_lists
+from shelfrank.operators.lists import of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
-from shelfrank.operators.ranking import score_entries
+from shelfrank.operators.ranking import score_entries, with_new_ranking
 from shelfrank.operators.scoring import DEFAULT_ALPHA
 from shelfrank.plans.phases import learn_phase, load_phase, rerank_phase, validate_phase
 from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
+from shelfrank.sources.tables import with_row_id
 
 ROUND_METRICS = "round_metrics"
 STAGE_COUNTS = "round_stage_counts"
@@ -38,7 +39,7 @@ def play_round(
     phases = {
         "load": lambda step: load_phase(shop, step),
         "rerank": lambda step: rerank_phase(shop, step, as_clicks(events), alpha),
-        "learn": lambda step: learn_phase(shop, step, summarise_clicks(events, update_rule), update_rule),
+        "learn": lambda step: learn_phase(shop, step, summarise_clicks(with_row_id(events), update_rule), update_rule),
         "validate": lambda step: validate_phase(shop, step),
     }
     for name, run in phases.items():
@@ -100,7 +101,9 @@ def round_report(
 ) -> DataFrame:
     """Record the rewards, click-through rate and ranking improvement of a round on the current tables."""
     shop = Shop(spark, data_dir, store_dir)
-    metrics = rank_metrics.round_metrics(_round_outcome(shop, count_clicks(shop.events), alpha))
+    ranked = with_new_ranking(_scored_entries(shop, alpha))
+    outcome = rank_metrics.round_outcome(ranked, count_clicks(shop.events))
+    metrics = rank_metrics.round_metrics(outcome)
     return _record_once(shop, ROUND_METRICS, run_id or new_run_id(), metrics)
 
 
@@ -114,9 +117,8 @@ def round_stage_counts(
 ) -> DataFrame:
     """Record how many rows pass each stage of a round on the current tables."""
     shop = Shop(spark, data_dir, store_dir)
-    clicks = count_clicks(shop.events)
-    outcome = _round_outcome(shop, clicks, alpha)
-    counts = rank_metrics.stage_counts(outcome, clicks, shop.customers, shop.models)
+    scored, clicks = _scored_entries(shop, alpha), count_clicks(shop.events)
+    counts = rank_metrics.stage_counts(scored, clicks, shop.customers, shop.models)
     return _record_once(shop, STAGE_COUNTS, run_id or new_run_id(), counts)
 
 
@@ -189,9 +191,9 @@ def repeated_rounds_stability(
     )
 
 
-def _round_outcome(shop: Shop, clicks: DataFrame, alpha: float) -> DataFrame:
-    scored = score_entries(active_lists(shop.lists, clicks), shop.customers, shop.models, alpha)
-    return rank_metrics.round_outcome(scored, clicks)
+def _scored_entries(shop: Shop, alpha: float) -> DataFrame:
+    active = of_active(shop.lists, as_clicks(shop.events))
+    return score_entries(active, shop.customers, shop.models, alpha)
 
 
 def _record_once(shop: Shop, table: str, round_id: str, row: DataFrame) -> DataFrame:

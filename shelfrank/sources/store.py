@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.merge import latest_per_key
@@ -70,6 +70,18 @@ class Store:
             return RUN_LOG.empty(self.spark)
         return self.spark.read.schema(RUN_LOG.schema).json(f"{self.folder.uri}/log")
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded versions and failed steps, for a retention policy to expire."""
+        in_use = {part["folder"] for parts in self._parts.values() for part in parts}
+        found = (
+            f"tables/{table}/{version}"
+            for table in self.folder.children("tables")
+            for version in self.folder.children(f"tables/{table}")
+            # A higher number may belong to a step that is being written right now.
+            if int(version.partition("-")[0]) <= len(self._steps)
+        )
+        return [f"{self.folder.uri}/{folder}" for folder in found if folder not in in_use]
+
     def publish(
         self,
         step: str,
@@ -139,6 +151,18 @@ class Store:
         return untouched.unionByName(newest.drop("patch_no"))
 
 
+def observe_sums(rows: DataFrame, **values: str) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Sum SQL values while ``rows`` is written; the returned function then gives the totals."""
+    observation = Observation()
+    sums = (F.expr(f"sum({value}) AS {name}") for name, value in values.items())
+
+    def totals() -> dict[str, int]:
+        seen = observation.get
+        return {name: seen.get(name) or 0 for name in values}
+
+    return rows.observe(observation, *sums), totals
+
+
 def new_run_id() -> str:
     """The id of a run that was given none, and so does not continue an earlier one."""
     return uuid.uuid4().hex

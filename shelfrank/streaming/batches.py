@@ -1,21 +1,25 @@
 """What the streaming queries share: their settings, per-batch steps, and dropping redeliveries."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfrank.session import is_local, session_settings
 from shelfrank.sources.files import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State lives on the executors' disks instead of their heaps, and a batch uploads only its changes.
-STATE_SETTINGS = {
+QUERY_SETTINGS = {
+    # State lives on the executors' disks instead of their heaps; a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A restarted query keeps the compiled code and the Python workers of the one before.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For checkpoints under file: paths. Hadoop keeps checksums there already, and Spark's default way
@@ -29,37 +33,27 @@ MOUNTED_DISK_SETTINGS = {
 
 
 def query_settings(spark: SparkSession, checkpoints: Folder) -> dict[str, str]:
-    """The settings under which a query starts; it keeps its own copy of them.
-
-    Every state partition is committed in every batch, so there are no more of them than cores.
-    """
-    partitions = "spark.sql.shuffle.partitions"
-    count = min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)
-    storage = MOUNTED_DISK_SETTINGS if checkpoints.scheme == "file" else {}
-    return {**STATE_SETTINGS, **storage, partitions: str(count)}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a while and leave the caller's session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """The settings under which a query starts; it keeps its own copy of them."""
+    settings = dict(QUERY_SETTINGS)
+    if checkpoints.scheme == "file":
+        settings |= MOUNTED_DISK_SETTINGS
+    if is_local(spark):
+        # Every state partition is committed in every batch, and one machine gains no more cores.
+        partitions = "spark.sql.shuffle.partitions"
+        cores = spark.sparkContext.defaultParallelism
+        settings[partitions] = str(min(int(spark.conf.get(partitions)), cores))
+    return settings
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once; lost blocks are computed again."""
+    """Compute rows now and keep them for the batch; lost blocks are computed again.
+
+    Spark then knows their true size, and joins a small batch without shuffling the large table.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -86,20 +80,20 @@ def for_each_new(
 ) -> DataStreamWriter:
     """Like ``for_each_step``, with only the first delivery of each ``key``.
 
-    A copy may come at any distance, so there is no watermark and the state keeps every key. Copies
-    are first dropped per input partition, so that a flood of them never meets in one task.
+    A copy may come at any distance, so there is no watermark and the state keeps every key. Spark
+    drops a stream's copies only after its shuffle, where a flood of them would meet in one task.
+    So they are thinned out before it, one Arrow batch at a time.
     """
-    first_deliveries = (
-        stream.withColumn("lane", F.spark_partition_id())
-        .dropDuplicates([key, "lane"])
-        .dropDuplicates([key])
-        .drop("lane")
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
 
     def remember_and_apply(batch: DataFrame, step: str) -> None:
+        # The state only takes in rows that are read, and a replayed step would read none.
         with cached(batch):
-            # The state only takes in rows that are read, and a replayed step would read none.
-            batch.count()
             apply(batch, step)
 
+    first_deliveries = stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
     return for_each_step(first_deliveries, name, remember_and_apply)

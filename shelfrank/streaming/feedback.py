@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.functions.context import SHOP_FEATURES
-from shelfrank.operators.cascade import at_or_below, examined_entries, expand, per_pair, shown_contexts
+from shelfrank.operators.cascade import examined_entries, expand, shown_contexts
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR, click_totals
 from shelfrank.operators.clicks import as_clicks, count_clicks
-from shelfrank.operators.lists import active_lists
+from shelfrank.operators.lists import of_active
 from shelfrank.operators.skew import Lanes
-from shelfrank.plans.phases import observe_sums
 from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.store import observe_sums
 from shelfrank.sources.tables import Table
 from shelfrank.streaming.batches import for_each_new, for_each_step
 
@@ -60,7 +60,7 @@ def log_examinations(events: DataFrame, shop: Shop, name: str) -> DataStreamWrit
 
     def apply(batch: DataFrame, step: str) -> None:
         clicks = as_clicks(batch)
-        examinations = expand(clicks, active_lists(shown, clicks), Lanes(clicks, "customer_id"))
+        examinations = expand(clicks, of_active(shown, clicks), Lanes(clicks, "customer_id"))
         shop.store.publish(step, append={EXAMINATIONS.name: EXAMINATIONS.conform(examinations)})
 
     return for_each_step(events, name, apply)
@@ -95,11 +95,8 @@ def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> DataStream
 
     def apply(batch: DataFrame, step: str) -> None:
         clicks = count_clicks(batch, F.expr("max(received_ts) AS received_ts"))
-        examined = examined_entries(active_lists(shop.lists, clicks), clicks).selectExpr(
-            "*", f"max(received_ts) {at_or_below()} AS seen_ts"
-        )
         added = (
-            per_pair(examined, "max(seen_ts) AS seen_ts")
+            examined_entries(of_active(shop.lists, clicks), clicks, seen_ts="max(received_ts)")
             .where("product_code IS NOT NULL")
             .groupBy("product_code")
             .agg(F.sum("examinations").alias("seen"), F.sum("rewards").alias("taken"), F.max("seen_ts").alias("seen_ts"))

@@ -75,6 +75,10 @@ def starting_model(size=6):
     return np.eye(size), np.zeros(size)
 
 
+def is_untrained(model):
+    return (model[0] == np.eye(6)).all() and not model[1].any()
+
+
 def inverse(a):
     """The inverse, or zeros for a singular matrix."""
     return np.linalg.inv(a) if np.linalg.matrix_rank(a, rtol=1e-12) == len(a) else np.zeros_like(a)
@@ -385,13 +389,22 @@ class Expected(Shop):
         models = self.learned(self.looks(), dict.fromkeys(self.products, starting_model()))
         return [(code, counts[code], *theta(model)) for code, model in models.items()]
 
-    def pooled_cold_start_model(self):
+    def _pooled(self):
         a, b = starting_model()
         for look in self.looks():
             x = self.context(look.customer, look.product)
             a, b = a + np.outer(x, x), b + look.reward * x
+        return a, b
+
+    def pooled_cold_start_model(self):
+        a, b = self._pooled()
         return list(zip(range(1, 7), theta((a, b)), np.sqrt(inverse(a).diagonal()), strict=True))
 
+    def seed_untrained_models(self):
+        fresh = {code for code, model in self.models.items() if is_untrained(model)}
+        seeded = dict.fromkeys(fresh, (np.eye(6), theta(self._pooled())))
+        return flat(self.models | seeded, extra=lambda code: [code in fresh])
+
     def click_sequences(self):
         return [(e["event_id"], e["user_id"], e["item_id"], e["sequence"]) for e in self.events]
 
@@ -402,17 +415,32 @@ class Expected(Shop):
             rows.append((e["event_id"], e["user_id"], e["item_id"], -1 if at is None else at))
         return rows
 
-    def click_positions_as_shown(self):
-        rows, updates = [], grouped(self.list_updates, lambda update: update["customer_id"])
+    def _as_shown(self):
+        updates = grouped(self.list_updates, lambda update: update["customer_id"])
         for event in distinct(self.events, "event_id"):
             user, moment = event["user_id"], event["event_ts"] or event["received_ts"]
             issued = [update for update in updates[user] if update["issued_ts"] <= moment]
-            update = newest(issued, "customer_id").get(user)
-            entries = update["new_product_rankings"] if update else self.lists.get(user)
+            if update := newest(issued, "customer_id").get(user):
+                yield event, update["update_id"], update["new_product_rankings"]
+            else:
+                yield event, None, self.lists.get(user)
+
+    def click_positions_as_shown(self):
+        rows = []
+        for event, update_id, entries in self._as_shown():
             at = first_position(entries, event["item_id"])
-            rows.append((event["event_id"], update and update["update_id"], -1 if at is None else at))
+            rows.append((event["event_id"], update_id, -1 if at is None else at))
         return rows
 
+    def learn_as_shown(self):
+        looks = [
+            look
+            for event, _, entries in self._as_shown()
+            for look in self.looks({event["user_id"]: entries}, [event])
+        ]
+        counts = Counter(look.product for look in looks)
+        return flat(self.learned(looks), places=6, extra=lambda code: [counts[code]])
+
     def cascade_rewards(self):
         return [(k.customer, k.event["sequence"], k.event["item_id"], *k[2:]) for k in self.looks()]
 
@@ -648,6 +676,17 @@ class Expected(Shop):
         only = Counter(ucb for ucb, greedy in picks if ucb != greedy)
         return [(code, with_it[code], without[code], only[code]) for code in with_it + without]
 
+    def exploration_regret(self):
+        def chance(rewards):
+            return 1 - math.prod(1 - min(1, max(0, reward)) for reward in rewards[:3])
+
+        rows = []
+        for alpha in (0.0, 0.25, 0.5, 1.0, 2.0):
+            lists = [[self.parts(c, p)[0] for _, p in best] for c, best in self._candidates(alpha)]
+            losses = (chance(sorted(own, reverse=True)) - chance(own) for own in lists)
+            rows.append((alpha, len(lists), mean(map(chance, lists)), mean(losses)))
+        return rows
+
     def rank_changes(self):
         rows = []
         for customer in self.users:
@@ -783,7 +822,7 @@ class Expected(Shop):
             if fault := next((name for name, found in faults.items() if found), None):
                 rows.append((code, fault, None, None))
             else:
-                status = "untrained" if (a == np.eye(6)).all() and not b.any() else "ok"
+                status = "untrained" if is_untrained((a, b)) else "ok"
                 rows.append((code, status, np.linalg.det(a), inverse(a).trace()))
         return rows
 
