@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shelfrank.jobs import JOBS
 from shelfrank.session import build_session
+from shelfrank.sources.store import Store
 
 # How a job's keyword parameter of each type is given on the command line.
 _OPTION_STYLES = {
@@ -25,35 +28,63 @@ _OPTION_STYLES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its keyword parameters."""
+    """One subcommand per job, and two that look into a store."""
     parser = argparse.ArgumentParser(prog="shelfrank", description="Run a ranking or learning job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = _add_command(commands, name, job)
+        command.set_defaults(run=partial(_run_job, job))
         command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
         command.add_argument("--store", dest="store_dir", help="the tables that jobs publish")
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    default=option.default,
-                    help="default: %(default)s",
-                    **_OPTION_STYLES[option.annotation],
-                )
+    for name, show in {"show_log": _show_log, "show_unused": _show_unused}.items():
+        command = _add_command(commands, name, show)
+        command.set_defaults(run=show)
+        command.add_argument("--store", dest="store_dir", required=True)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line and run it in the active session, or in a new one."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
+    options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+
+
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A subcommand with the function's docstring and an option for each keyword parameter."""
+    about = inspect.getdoc(function)
+    command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for option in inspect.signature(function).parameters.values():
+        if option.kind is option.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                default=option.default,
+                help="default: %(default)s",
+                **_OPTION_STYLES[option.annotation],
+            )
+    return command
+
+
+def _run_job(job: Callable, spark: SparkSession, output: str | None, **options) -> None:
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def _show_log(spark: SparkSession, store_dir: str) -> None:
+    """Show the latest steps of a store with the figures that they recorded."""
+    Store(spark, store_dir).run_log().orderBy("version", ascending=False).show(truncate=False)
+
+
+def _show_unused(spark: SparkSession, store_dir: str) -> None:
+    """List the folders of a store that its current tables no longer need."""
+    for folder in Store(spark, store_dir).unused_folders():
+        print(folder)
+
+
 if __name__ == "__main__":
     main()

@@ -52,7 +52,7 @@ def add_matrices(left: str, right: str) -> str:
 
 
 def round_cell(cell: str, places: int) -> str:
-    """Round halves to the even neighbour. ``bround`` would go through decimal text for each cell."""
+    """Round halves to the even neighbour. ``bround`` would go through decimal text each time."""
     return f"rint({cell} * 1e{places}) / 1e{places}"
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from shelfrank.operators.cascade import examined_entries, match_clicks, match_places, pair_feedback
 from shelfrank.operators.clicks import PAIR, count_clicks, with_received_date
 from shelfrank.operators.lists import (
-    of_active,
     by_customer,
     listed_products,
     never_broadcast,
+    of_active,
     shown_lists,
 )
 from shelfrank.operators.skew import lookup
+from shelfrank.sources.files import materialize
 
 # Both are null where there is nothing to divide by.
 CTR = "try_divide(100D * matches, examinations) AS ctr"
@@ -30,20 +31,19 @@ def reward_counts(lists: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def position_curve(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per examined position: examinations, matches, their ratio, and the share of clicks reaching it.
-
-    The total is a window over one row per position, which the longest list bounds.
-    """
-    return (
+    """Per examined position: its counts, click-through rate and the share of clicks reaching it."""
+    positions = materialize(
         examined_entries(lists, clicks)
         .groupBy("ranking")
-        .agg(F.expr("sum(examinations) AS examinations"), F.expr("sum(matches) AS matches"))
-        .selectExpr("*", CTR, "examinations / sum(matches) OVER () AS reach")
+        .agg(F.expr("sum(examinations) AS examinations"), F.expr("sum(matches) AS matches")),
+        "positions",
     )
+    all_matches = positions.agg(F.sum("matches")).scalar()
+    return positions.selectExpr("*", CTR).withColumn("reach", F.col("examinations") / all_matches)
 
 
 def product_rates(lists: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per examined or clicked product: its click-through rate, position and clicks off the lists."""
+    """Per examined or clicked product: click-through rate, position and clicks off the lists."""
     totals = ("examinations", "matches", "position_sum", "matched_events", "clicks")
     return (
         pair_feedback(lists, clicks)

@@ -23,10 +23,15 @@ from shelfrank.operators.scoring import with_customer_terms
 UPDATE_RULES = ("sum", "last")
 
 
-def summarise_clicks(events: DataFrame, update_rule: str = "sum") -> DataFrame:
-    """Condense cart events into what learning under ``update_rule`` needs from them."""
+def require_update_rule(update_rule: str) -> None:
+    """Raise ``ValueError`` for a rule that does not exist."""
     if update_rule not in UPDATE_RULES:
         raise ValueError(f"update_rule must be one of {UPDATE_RULES}, not {update_rule!r}")
+
+
+def summarise_clicks(events: DataFrame, update_rule: str = "sum") -> DataFrame:
+    """Condense cart events into what learning under ``update_rule`` needs from them."""
+    require_update_rule(update_rule)
     if update_rule == "last":
         return count_clicks(number_clicks(events), F.expr("max(click_sequence) AS click_sequence"))
     return count_clicks(events)
@@ -109,9 +114,11 @@ def apply_feedback(
     """
     hidden = moments(features).keys() - {"examinations", "rewards"}
     totals = [name for name in feedback.columns if name not in {"product_code", *hidden}]
+    a = algebra.add_matrices(f"if(complete, a_i, {algebra.identity(features.size)})", "a_gain")
+    b = algebra.add_vectors(f"if(complete, b_i, {algebra.zeros(features.size)})", "b_gain")
     learned = {
-        "a_i": algebra.add_matrices(f"if(complete, a_i, {algebra.identity(features.size)})", "a_gain"),
-        "b_i": algebra.add_vectors(f"if(complete, b_i, {algebra.zeros(features.size)})", "b_gain"),
+        "a_i": f"if(examinations > 0, {a}, a_i) AS a_i",
+        "b_i": f"if(examinations > 0, {b}, b_i) AS b_i",
     }
     return (
         with_double_cells(models)
@@ -127,10 +134,7 @@ def apply_feedback(
         )
         .selectExpr("*", f"{is_complete(features)} AS complete")
         .selectExpr(
-            *(
-                f"if(examinations > 0, {learned[name]}, {name}) AS {name}" if name in learned else name
-                for name in models.columns
-            ),
+            *(learned.get(name, name) for name in models.columns),
             *(f"coalesce({name}, 0) AS {name}" for name in totals),
             "known IS NOT NULL AS known",
         )

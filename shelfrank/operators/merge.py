@@ -34,7 +34,8 @@ def merge(target: DataFrame, source: DataFrame, key: str, *, insert: bool) -> Da
         f"if(count(*) OVER (PARTITION BY {key}) = 1, struct({', '.join(incoming)}), {repeated})"
         " AS incoming",
     )
-    joined = target.selectExpr("*", "true AS stored").join(packed, key, "full" if insert else "left")
+    stored = target.selectExpr("*", "true AS stored")
+    joined = stored.join(packed, key, "full" if insert else "left")
     return joined.selectExpr(
         *(
             f"if(incoming IS NULL, {name}, incoming.{name}) AS {name}" if name in incoming else name

@@ -33,9 +33,8 @@ def is_complete(features: Features = SHOP_FEATURES) -> str:
 
 def with_starting_model(products: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
     """Give every row the starting model, whatever it held."""
-    return products.withColumns(
-        {"a_i": F.expr(algebra.identity(features.size)), "b_i": F.expr(algebra.zeros(features.size))}
-    )
+    a, b = algebra.identity(features.size), algebra.zeros(features.size)
+    return products.withColumns({"a_i": F.expr(a), "b_i": F.expr(b)})
 
 
 def completed(models: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
@@ -52,7 +51,9 @@ def completed(models: DataFrame, features: Features = SHOP_FEATURES) -> DataFram
     )
 
 
-def initialize(models: DataFrame, catalog: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
+def initialize(
+    models: DataFrame, catalog: DataFrame, features: Features = SHOP_FEATURES
+) -> DataFrame:
     """The model table, in its own types, with a complete model for every product in either table.
 
     ``outcome`` is 'inserted' for a product from the catalog, 'reset' for one whose model was
@@ -112,7 +113,7 @@ def with_fit(models: DataFrame) -> DataFrame:
 
 
 def by_dimension(models: DataFrame, *carried: str, features: Features = SHOP_FEATURES) -> DataFrame:
-    """Lay complete models out flat: per ``dim``, that row of A in a1, a2, ... and that cell of b."""
+    """Lay complete models out flat: per ``dim``, that row of A in a1, a2, ... and its ``b``."""
     cells = algebra.elements("cells", features.size)
     # For an inner explode Spark would compute each matrix again, only to see that it is not empty.
     rows = with_double_cells(models).selectExpr("*", "posexplode_outer(a_i) AS (index, cells)")

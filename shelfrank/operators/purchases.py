@@ -29,7 +29,7 @@ def min_max_scale(measures: DataFrame, key: str) -> DataFrame:
 
 
 def customer_features(lines: DataFrame) -> DataFrame:
-    """Per customer of ``channel_lines``: scaled transaction count and mean value in each channel."""
+    """Per customer of ``channel_lines``: scaled transaction count and mean value per channel."""
     # Whole cents keep the sums exact, so equal averages are equal doubles; scaling drops the unit.
     receipts = (
         lines.selectExpr(
@@ -53,10 +53,11 @@ def product_features(lines: DataFrame) -> DataFrame:
 
     Co-occurrence comes from receipt sizes, so no pair of products is ever formed.
     """
-    held = lines.where("product_code IS NOT NULL").select("transaction_id", "product_code").distinct()
+    named = lines.where("product_code IS NOT NULL")
+    held = named.select("transaction_id", "product_code").distinct()
     sizes = held.groupBy("transaction_id").agg(F.expr("count(*) AS products"))
     measures = (
-        lookup(held, sizes, ["transaction_id"])
+        lookup(held, sizes, ["transaction_id"], "inner")
         .groupBy("product_code")
         .agg(F.expr("count(*) AS global_popularity"), F.expr("sum(products - 1) AS co_occurrence"))
     )
@@ -69,12 +70,12 @@ def rank_by_units(lines: DataFrame) -> DataFrame:
     Lines are summed per product before they meet in one task, so a customer brings at most one
     row per catalog product there: the entries of the single list row that they will become.
     """
-    order = "PARTITION BY customer_id ORDER BY units DESC, product_code"
+    ranking = "row_number() OVER (PARTITION BY customer_id ORDER BY units DESC, product_code)"
     return (
         lines.where("customer_id IS NOT NULL AND product_code IS NOT NULL")
         .select("transaction_id", "line_no", "customer_id", "product_code", "quantity")
         .distinct()
         .groupBy("customer_id", "product_code")
         .agg(F.expr("coalesce(sum(quantity), 0) AS units"))
-        .selectExpr("customer_id", f"row_number() OVER ({order}) AS ranking", "product_code", "units")
+        .selectExpr("customer_id", f"{ranking} AS ranking", "product_code", "units")
     )

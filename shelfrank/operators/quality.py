@@ -13,17 +13,16 @@ from shelfrank.sources.tables import CUSTOMERS, EVENTS, LISTS, MODELS, InvalidTa
 
 def require_unique_keys(*keyed: tuple[Table, DataFrame]) -> None:
     """Raise ``InvalidTable`` if a table that is looked up by its key has a key twice."""
-    keys = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(f"'{table.name}' AS name", f"{table.key} AS key") for table, rows in keyed),
-    )
-    repeats = keys.groupBy("name", "key").count().where("count > 1")
+    keys = (rows.select(F.lit(table.name), table.key).toDF("name", "key") for table, rows in keyed)
+    repeats = reduce(DataFrame.union, keys).groupBy("name", "key").count().where("count > 1")
     example = repeats.selectExpr("min(struct(name, key))").first()[0]
     if example:
         raise InvalidTable(f"{example.name} has several rows for the key {example.key!r}")
 
 
-def _findings(table: Table, rows: DataFrame, checks: dict[str, str], count: str = "1L") -> DataFrame:
+def _findings(
+    table: Table, rows: DataFrame, checks: dict[str, str], count: str = "1L"
+) -> DataFrame:
     """One row per key and problem whose SQL condition holds."""
     problems = ", ".join(f"if({check}, '{problem}', NULL)" for problem, check in checks.items())
     return rows.selectExpr(

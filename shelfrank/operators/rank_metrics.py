@@ -117,13 +117,13 @@ def list_movement(ranked: DataFrame) -> DataFrame:
 def explain_top_picks(
     scored_candidates: DataFrame, models: DataFrame, features: Features = SHOP_FEATURES
 ) -> DataFrame:
-    """Each customer's best product, the runner-up, and each term's share c1, c2, ... in the score."""
+    """Each customer's best product, the runner-up, and each term's share c1, c2, ... in it."""
     runner_up = "lead(product_code) OVER (PARTITION BY customer_id ORDER BY slot) AS runner_up"
     picks = best_slots(scored_candidates, 2).selectExpr("*", runner_up).where("slot = 1")
     coefficients = solved(models, features).selectExpr(
         "product_code", "theta", *features.clean_product()
     )
-    shares = (f"coalesce(theta[{i}] * {term}, 0D) AS c{i + 1}" for i, term in enumerate(features.terms))
+    shares = (f"coalesce(theta[{i}] * {x}, 0D) AS c{i + 1}" for i, x in enumerate(features.terms))
     return lookup(picks, coefficients, ["product_code"]).selectExpr(
         *PAIR, "runner_up", *shares, "uncertainty"
     )
@@ -139,7 +139,8 @@ def exposure_spread(
     """
     head = f"slice({in_position_order('product_rankings')}, 1, {slots:d}).value"
     stored = lists.selectExpr(f"explode({head}) AS product_code", "1 AS stored", "0 AS reranked")
-    reranked = best_slots(scored_entries, slots).selectExpr("product_code", "0 AS stored", "1 AS reranked")
+    best = best_slots(scored_entries, slots)
+    reranked = best.selectExpr("product_code", "0 AS stored", "1 AS reranked")
     exposure = (
         stored.unionByName(reranked)
         .groupBy("product_code")

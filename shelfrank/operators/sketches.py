@@ -33,7 +33,8 @@ def reach_sketches(examined: DataFrame) -> DataFrame:
 
 def merge_sketches(first: DataFrame, second: DataFrame) -> DataFrame:
     """Per product, the sketch of the customers who are in either table's sketch."""
-    return first.unionByName(second).groupBy("product_code").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    both = first.unionByName(second)
+    return both.groupBy("product_code").agg(F.expr("hll_union_agg(sketch) AS sketch"))
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
@@ -73,11 +74,10 @@ def _with_grand_total(days: DataFrame, sketches: list[str]) -> DataFrame:
 def quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One ``estimate`` per ``measure_name`` and ``percent_level``, all from a single pass."""
     levels = algebra.vector(f"{percent:d}" for percent in percents)
-    shares = algebra.vector(f"{percent / 100}D" for percent in percents)
+    shares = [percent / 100 for percent in percents]
+    summaries = (F.percentile_approx(m, shares, QUANTILE_ACCURACY).alias(m) for m in measures)
     return (
-        rows.selectExpr(
-            *(f"percentile_approx({name}, {shares}, {QUANTILE_ACCURACY}) AS {name}" for name in measures)
-        )
+        rows.agg(*summaries)
         .unpivot([], list(measures), "measure_name", "estimates")
         .selectExpr("measure_name", "posexplode(estimates) AS (index, estimate)")
         .selectExpr("measure_name", f"{levels}[index] AS percent_level", "estimate")

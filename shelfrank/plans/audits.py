@@ -25,18 +25,29 @@ def validate_inputs(spark: SparkSession, data_dir: str, store_dir: str | None =
         quality.customer_faults(shop.customers),
         quality.model_faults(shop.models),
     ]
-    quality.require_unique_keys(*((table, shop.read(table)) for table in (LISTS, CUSTOMERS, MODELS)))
+    keyed = [(table, shop.read(table)) for table in (LISTS, CUSTOMERS, MODELS)]
+    quality.require_unique_keys(*keyed)
     faults = reduce(DataFrame.unionByName, findings)
     shop.store.publish(f"{new_run_id()}/validate-inputs", replace={INPUT_FAULTS: faults})
     return shop.store.read(INPUT_FAULTS)
 
 
 def model_health(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find the models that learning could not have produced, and show how settled the others are."""
+    """Find the models that learning could not have produced, and show how settled the rest are.
+
+    One row per product. A sound model's determinant grows from 1 as it learns, and the trace of its
+    inverse falls towards 0.
+    """
     return health(Shop(spark, data_dir, store_dir).models)
 
 
-def missing_references(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List the keys that a round would give stand-in values or drop, as another table lacks them."""
+def missing_references(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """List the keys that a round would give stand-in values or drop, as a table lacks them.
+
+    One row per problem and key, as it was sent, with the number of list entries or events that it
+    affects.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return quality.dangling_keys(shop.lists, shop.events, shop.customers, shop.models)

@@ -17,7 +17,11 @@ from shelfrank.sources.tables import CATALOG, CUSTOMERS, LISTS, MODELS
 def build_user_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store each customer's scaled transaction count and mean value, offline and online."""
+    """Store each customer's scaled transaction count and mean value, offline and online.
+
+    These are the customer's part of the context. Copied lines count once, refunds lower the value,
+    and other channels are left out.
+    """
     shop = Shop(spark, data_dir, store_dir)
     customers = purchases.customer_features(purchases.channel_lines(shop.purchases))
     step = f"{new_run_id()}/customer-features"
@@ -28,7 +32,11 @@ def build_user_features(
 def build_product_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store each product's scaled popularity and co-occurrence."""
+    """Store each product's scaled popularity and co-occurrence.
+
+    These are the product's part of the context: the receipts that hold it, and the other products
+    on those receipts.
+    """
     shop = Shop(spark, data_dir, store_dir)
     catalog = purchases.product_features(shop.purchases)
     step = f"{new_run_id()}/product-features"
@@ -39,7 +47,10 @@ def build_product_features(
 def build_initial_lists(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store a first list for each customer: the products that they bought, most units first."""
+    """Store a first list for each customer: the products that they bought, most units first.
+
+    Refunds count as negative units, and no list is cut short. Returns the entries with their units.
+    """
     shop = Shop(spark, data_dir, store_dir)
     entries = materialize(purchases.rank_by_units(shop.purchases), "first-entries")
     lists = LISTS.conform(pack_lists(entries))
@@ -50,15 +61,19 @@ def build_initial_lists(
 def bootstrap_from_purchases(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store features, starting models and scored lists: all that a first round needs but events."""
+    """Store features, starting models and scored lists: all that a new shop's first round needs.
+
+    The three tables come from the offline and online lines of named customers and are published
+    together. Returns the list entries with their scores.
+    """
     shop = Shop(spark, data_dir, store_dir)
     lines = purchases.channel_lines(shop.purchases).where("product_code IS NOT NULL")
     customers, catalog = purchases.customer_features(lines), purchases.product_features(lines)
     # Distinct pairs, so a customer has no more rows than the list that they are about to get.
     bought = with_product_terms(lines.select(*PAIR).distinct(), catalog)
-    entries = with_starting_score(with_customer_terms(bought, customers)).selectExpr(
-        "customer_id", f"{rank_by('ucb_score', 'customer_id')} AS ranking", "product_code", "ucb_score"
-    )
+    scored = with_starting_score(with_customer_terms(bought, customers))
+    ranking = f"{rank_by('ucb_score', 'customer_id')} AS ranking"
+    entries = scored.selectExpr("customer_id", ranking, "product_code", "ucb_score")
     entries = materialize(entries, "first-entries")
     shop.store.publish(
         f"{new_run_id()}/bootstrap",

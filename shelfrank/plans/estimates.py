@@ -34,7 +34,10 @@ def approx_product_reach(
 def approx_daily_audience(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct users, products and user-product pairs per day and over all days."""
+    """Estimate the distinct users, products and user-product pairs per day and over all days.
+
+    Only sketches are shuffled, never the ids; they are off by about 1%. The event counts are exact.
+    """
     return sketches.daily_audience(Shop(spark, data_dir, store_dir).events)
 
 
@@ -46,7 +49,11 @@ def approx_score_quantiles(
     percents: Sequence[int] = (1, 10, 50, 90, 99),
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Estimate quantiles of expected reward, uncertainty and score over all list entries."""
+    """Estimate quantiles of expected reward, uncertainty and score over all list entries.
+
+    If the uncertainty dwarfs the expected reward, alpha is too high. One row per measure and
+    percent level.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_entries(shop.lists, shop.customers, shop.models, alpha)
     return sketches.quantiles(scored, ("raw_score", "uncertainty", "ucb_score"), percents)

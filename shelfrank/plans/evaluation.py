@@ -21,7 +21,11 @@ from shelfrank.sources.shop import Shop
 def online_prediction_error(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Learn event by event and measure how well each reward was predicted just before."""
+    """Learn event by event and measure how well each reward was predicted just before.
+
+    Every examination is a test before it is learned, so no days have to be held out. One row per
+    examined product with a model.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return prediction_errors(shop.lists, shop.events, shop.customers, shop.models)
 
@@ -34,7 +38,10 @@ def holdout_ranking_quality(
     first_test_day: date = FIRST_TEST_DAY,
     alphas: Sequence[float] = (0, 0.25, 1),
 ) -> DataFrame:
-    """Train on earlier days and measure, per alpha, how high the products taken later would stand."""
+    """Train on earlier days and measure how high the products taken later would stand.
+
+    One row per alpha with the mean reciprocal rank, which is 1 if each of them would be on top.
+    """
     shop = Shop(spark, data_dir, store_dir)
     training, testing = _split_clicks(shop, first_test_day)
     trained = learn(shop.models, list_feedback(shop.lists, training, shop.customers))
@@ -49,7 +56,11 @@ def holdout_calibration(
     *,
     first_test_day: date = FIRST_TEST_DAY,
 ) -> DataFrame:
-    """Train on earlier days and compare predicted with observed reward on later days, by band."""
+    """Train on earlier days and compare predicted with observed reward on later days, by band.
+
+    One row per tenth of the prediction range that occurs. Where the two means agree, an expected
+    reward can be read as the chance of a click.
+    """
     shop = Shop(spark, data_dir, store_dir)
     training, testing = _split_clicks(shop, first_test_day)
     trained = learn(shop.models, list_feedback(shop.lists, training, shop.customers))
@@ -63,11 +74,14 @@ def feature_ablation(
     *,
     first_test_day: date = FIRST_TEST_DAY,
 ) -> DataFrame:
-    """Compare the later errors of models trained on customer features, product features or both."""
+    """Compare the later errors of models trained on customer features, product features or both.
+
+    Each set is trained from scratch on the earlier days. The gap between 'product' and 'all' is
+    what personalisation is worth.
+    """
     shop = Shop(spark, data_dir, store_dir)
-    training, testing = (
-        list_feedback(shop.lists, clicks, shop.customers) for clicks in _split_clicks(shop, first_test_day)
-    )
+    periods = _split_clicks(shop, first_test_day)
+    training, testing = (list_feedback(shop.lists, clicks, shop.customers) for clicks in periods)
     return evaluation.ablation(training, testing, shop.models)
 
 
@@ -78,14 +92,22 @@ def replay_policy_value(
     *,
     alphas: Sequence[float] = (0, 0.25, 1, 2),
 ) -> DataFrame:
-    """Estimate from logged requests how often the model's first choice would be taken, per alpha."""
+    """Estimate from logged requests how often the model's first choice would be taken.
+
+    Only requests that happened to show that choice first say anything about it; ``agreed`` counts
+    them. One row per alpha.
+    """
     shop = Shop(spark, data_dir, store_dir)
     requests = distinct_requests(shop.requests)
     return exploration.replay_value(requests, shop.customers, product_weights(shop.models), alphas)
 
 
 def model_drift(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Measure how far the cart events would move each product's coefficients."""
+    """Measure how far the cart events would move each product's coefficients.
+
+    A large shift on a well trained model points to changed demand or bad input. One row per
+    examined product with a model.
+    """
     shop = Shop(spark, data_dir, store_dir)
     feedback = list_feedback(shop.lists, count_clicks(shop.events), shop.customers)
     return evaluation.drift(shop.models, feedback)

@@ -1,6 +1,7 @@
 """Jobs that match cart events to the lists and report on the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators import click_metrics
 from shelfrank.operators.cascade import expand, pair_feedback
@@ -13,13 +14,20 @@ from shelfrank.sources.tables import LIST_UPDATES, with_row_id
 
 
 def click_sequences(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Number each customer's cart events in an order that is the same in every run."""
+    """Number each customer's cart events in an order that is the same in every run.
+
+    One row per event row. Copies take consecutive numbers, and all events without a user form one
+    sequence.
+    """
     events = with_row_id(Shop(spark, data_dir, store_dir).events)
-    return number_clicks(events).selectExpr("event_id", *PAIR, "int(click_sequence) AS click_sequence")
+    return number_clicks(events).select("event_id", *PAIR, F.col("click_sequence").cast("int"))
 
 
 def click_positions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find the first position of each cart event's product in the customer's list, or -1."""
+    """Find the first position of each cart event's product in the customer's list, or -1.
+
+    One row per event row, so that the events which learning would drop can be looked into.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return locate_clicks(shop.events, shop.lists).select("event_id", *PAIR, "click_position")
 
@@ -27,14 +35,22 @@ def click_positions(spark: SparkSession, data_dir: str, store_dir: str | None =
 def click_positions_as_shown(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find each cart event's position in the version of the list that was in force at its time."""
+    """Find each cart event's position in the version of the list that was in force at its time.
+
+    That is the newest update issued by then, or else the stored list, so a late event is not judged
+    by a later list. One row per distinct event, with -1 for a miss.
+    """
     shop = Shop(spark, data_dir, store_dir)
     events, updates = with_row_id(shop.events), with_row_id(shop.read(LIST_UPDATES))
     return locate_clicks_as_shown(events, shop.lists, updates)
 
 
 def cascade_rewards(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Expand each cart event into the entries looked at, with reward 1 for the product taken."""
+    """Expand each cart event into the entries looked at, with reward 1 for the product taken.
+
+    One row per examination: the labelled examples behind the models. Learning itself only counts
+    them and does not need this table.
+    """
     shop = Shop(spark, data_dir, store_dir)
     clicks = number_clicks(with_row_id(shop.events))
     lanes = Lanes(as_clicks(shop.events), "customer_id")
@@ -52,20 +68,31 @@ def cascade_rewards(spark: SparkSession, data_dir: str, store_dir: str | None =
 def pair_exposure_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Count how often each customer looked at and took each product."""
+    """Count how often each customer looked at and took each product.
+
+    One row per examined pair. It holds all that learning needs from the events, and the counts of
+    separate batches add up.
+    """
     shop = Shop(spark, data_dir, store_dir)
     pairs = pair_feedback(shop.lists, count_clicks(shop.events))
     return pairs.where("product_code IS NOT NULL").select(*PAIR, "examinations", "rewards")
 
 
 def reward_histogram(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count the positive and the negative training signals in the cart events."""
+    """Count the positive and the negative training signals in the cart events.
+
+    One row per reward that occurs; a shift in their balance is an early sign of broken tracking.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return click_metrics.reward_counts(shop.lists, count_clicks(shop.events))
 
 
 def click_match_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Report per day how many cart events can be learned from, and why the others are lost."""
+    """Report per day how many cart events can be learned from, and why the others are lost.
+
+    An event falls under the first reason that applies: a null key, a user without a list, or a
+    product that the list lacks.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return click_metrics.daily_match_rate(shop.lists, shop.events)
 
@@ -73,7 +100,11 @@ def click_match_rate(spark: SparkSession, data_dir: str, store_dir: str | None =
 def position_click_curve(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show position bias: how often each list position is looked at and taken."""
+    """Show position bias: how often each list position is looked at and taken.
+
+    One row per examined position. ``ctr`` is in percent and ``reach`` is the share of all matches
+    that got this far.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return click_metrics.position_curve(shop.lists, count_clicks(shop.events))
 
@@ -81,6 +112,10 @@ def position_click_curve(
 def product_click_rates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give each product's click-through rate, mean clicked position and demand outside the lists."""
+    """Give each product's click-through rate, mean clicked position and demand off the lists.
+
+    One row per product that was examined or put in a cart. Many ``unmatched_events`` mark a product
+    that customers have to look for elsewhere.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return click_metrics.product_rates(shop.lists, count_clicks(shop.events))

@@ -19,25 +19,43 @@ def alpha_sweep(
     *,
     alphas: Sequence[float] = (0, 0.25, 0.5, 1, 2),
 ) -> DataFrame:
-    """Compare exploration strengths by how much they reshuffle and where they put what was taken."""
+    """Compare exploration strengths by how far they reshuffle and where they put what was taken.
+
+    One row per alpha, over all stored lists. It helps to choose the alpha of the rounds.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_entries(shop.lists, shop.customers, shop.models)
     return exploration.compare_alphas(scored, count_clicks(shop.events), alphas)
 
 
 def top_pick_explanation(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Split the score of each customer's best product into its features and its uncertainty."""
+    """Split the score of each customer's best product into its features and its uncertainty.
+
+    The seven parts add up to the score, which answers why a product is on top. One row per customer
+    with a listed product.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_candidates(shop.lists, shop.customers, shop.models, alpha)
     return rank_metrics.explain_top_picks(scored, shop.models)
 
 
 def exploration_picks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Show which products reach the top slot only through exploration, and which lose it."""
+    """Show which products reach the top slot only through exploration, and which lose it.
+
+    One row per product that tops some list at ``alpha`` or at alpha 0.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return exploration.count_picks(score_candidates(shop.lists, shop.customers, shop.models, alpha))
 
@@ -50,16 +68,28 @@ def exploration_regret(
     alphas: Sequence[float] = (0, 0.25, 0.5, 1, 2),
     slots: int = 3,
 ) -> DataFrame:
-    """Estimate the share of visits that lose their click to exploration in the top slots."""
+    """Estimate the share of visits that lose their click to exploration in the top slots.
+
+    This is the short-term price of each alpha, by the models' own expected rewards. One row per
+    alpha; the regret at alpha 0 is 0.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_candidates(shop.lists, shop.customers, shop.models)
     return exploration.regret(scored, alphas, slots)
 
 
 def rank_changes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Measure how far re-ranking moves the list of each customer with cart events."""
+    """Measure how far re-ranking moves the list of each customer with cart events.
+
+    Large moves are the ones that customers notice. One row per non-empty list, with its moved
+    entries, their mean distance and the pairs that swap.
+    """
     shop = Shop(spark, data_dir, store_dir)
     active = of_active(shop.lists, as_clicks(shop.events))
     scored = score_entries(active, shop.customers, shop.models, alpha)
@@ -67,9 +97,17 @@ def rank_changes(
 
 
 def clicked_product_improvement(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Show whether re-ranking lifts each product in the lists of the customers who took it."""
+    """Show whether re-ranking lifts each product in the lists of the customers who took it.
+
+    One row per product that was taken from a list. A customer counts once, and a positive
+    improvement is a move towards the top.
+    """
     shop = Shop(spark, data_dir, store_dir)
     clicks = count_clicks(shop.events)
     scored = score_entries(of_active(shop.lists, clicks), shop.customers, shop.models, alpha)
@@ -91,7 +129,11 @@ def exposure_concentration(
     slots: int = 3,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Check whether re-ranking spreads the top slots over more products than the stored lists do."""
+    """Check whether re-ranking spreads the top slots over more products than the stored lists.
+
+    One row for each of the two orders. ``gini`` is 0 if all products with a model are shown equally
+    often, and nears 1 if a few take every slot.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_entries(shop.lists, shop.customers, shop.models, alpha)
     return rank_metrics.exposure_spread(shop.lists, scored, shop.models, slots)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES
-from shelfrank.operators.clicks import count_clicks
 from shelfrank.operators.history import feedback_as_shown
 from shelfrank.operators.learning import (
     learn,
@@ -28,6 +27,7 @@ from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
 from shelfrank.sources.tables import LIST_UPDATES, MODELS, with_row_id
 
+EXAMINED_PRODUCTS = "examined_products"
 EXPORTED_MODELS = "exported_product_matrices"
 QUARANTINED_MODELS = "quarantined_product_matrices"
 RETRAINED_MODELS = "retrained_product_matrices"
@@ -67,7 +67,11 @@ def learn_as_shown(
 def learn_last_update(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Store models that have each learned only from their last examination in the batch."""
+    """Store models that have each learned only from their last examination in the batch.
+
+    A product then moves by one step per batch, however popular it is. Returns the stored models,
+    row by row and rounded.
+    """
     learned = learn_and_store(spark, data_dir, store_dir, run_id=run_id, update_rule="last")
     return learned.drop("examinations")
 
@@ -77,22 +81,32 @@ def learn_with_new_products(
 ) -> DataFrame:
     """Learn from cart events and add models for examined products that had none.
 
-    Returns the examined products' models row by row.
+    A round would drop their feedback. Returns the examined products' models row by row.
     """
     shop = Shop(spark, data_dir, store_dir)
     models = shop.models
     feedback = materialize(_feedback(shop), "feedback")
     learned = learn_and_insert(models, feedback, shop.catalog)
-    step = f"{run_id or new_run_id()}/learn"
-    shop.store.publish(step, replace={MODELS.name: learned.select(*models.columns)})
-    examined = learned.where("examinations > 0").select("product_code", "inserted")
+    step = f"{run_id or new_run_id()}/learn-new-products"
+    shop.store.publish(
+        step,
+        replace={
+            MODELS.name: learned.select(*models.columns),
+            EXAMINED_PRODUCTS: learned.where("examinations > 0").select(MODELS.key, "inserted"),
+        },
+    )
+    examined = shop.store.written_by(step, EXAMINED_PRODUCTS)
     return by_dimension(shop.models.join(examined, MODELS.key), "inserted")
 
 
 def export_models_decimal(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Learn from cart events and export the models in fixed point, quarantining any that overflow."""
+    """Learn from cart events and export the models as decimal(10,6), for fixed-point readers.
+
+    A model with a cell of 10,000 or more goes to a quarantine table with its full values instead of
+    failing the job. One row per product, with null arrays unless it ``fits``.
+    """
     shop = Shop(spark, data_dir, store_dir)
     learned = completed(learn(shop.models, _feedback(shop))).select(*MODELS.columns)
     learned = materialize(with_fit(learned), "learned")
@@ -103,15 +117,19 @@ def export_models_decimal(
             QUARANTINED_MODELS: learned.where("NOT fits").drop("fits"),
         },
     )
-    exported = shop.store.read(EXPORTED_MODELS).selectExpr("product_code", "true AS fits", "a_i", "b_i")
-    quarantined = shop.store.read(QUARANTINED_MODELS).selectExpr("product_code", "false AS fits")
+    exported = shop.store.read(EXPORTED_MODELS).selectExpr(MODELS.key, "true AS fits", "a_i", "b_i")
+    quarantined = shop.store.read(QUARANTINED_MODELS).selectExpr(MODELS.key, "false AS fits")
     return exported.unionByName(quarantined, allowMissingColumns=True)
 
 
 def retrain_from_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild all models from the starting state into a new table, and return their coefficients."""
+    """Rebuild all models from the starting state and the whole event log, into a new table.
+
+    This is the way out when the stored models cannot be trusted; they are neither used nor changed.
+    One row per product, with its examinations and coefficients.
+    """
     shop = Shop(spark, data_dir, store_dir)
     rebuilt = learn(with_starting_model(shop.models), _feedback(shop))
     rebuilt = rebuilt.select(*MODELS.columns, "examinations")

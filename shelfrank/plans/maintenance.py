@@ -18,21 +18,34 @@ COEFFICIENTS = "model_coefficients"
 REJECTED_LIST_UPDATES = "rejected_ranking_updates"
 
 
-def initialize_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Give new catalog products, and products whose model is incomplete, the starting model."""
+def initialize_models(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Give new catalog products, and products whose model is incomplete, the starting model.
+
+    Rounds only update products that have a row, so run this when the catalog grows. Returns the
+    stored models row by row, each 'inserted', 'reset' or 'kept'.
+    """
     shop = Shop(spark, data_dir, store_dir)
     initialized = initialize(shop.models, shop.catalog)
-    shop.store.publish(f"{new_run_id()}/initialize", replace={MODELS.name: initialized.drop("outcome")})
+    step = f"{new_run_id()}/initialize"
+    shop.store.publish(step, replace={MODELS.name: initialized.drop("outcome")})
     stored = shop.models.join(initialized.select(MODELS.key, "outcome"), MODELS.key)
     return by_dimension(stored, "outcome")
 
 
-def model_coefficients(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish each product's coefficients and inverse matrix, for systems that score on their own."""
+def model_coefficients(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Publish each product's coefficients and inverse matrix, for systems that score alone.
+
+    Returns them row by row. ``model_status`` is 'prior' where the starting model stood in,
+    'singular' where there is no inverse, and 'ok' otherwise.
+    """
     shop = Shop(spark, data_dir, store_dir)
     status = "CASE WHEN NOT complete THEN 'prior' WHEN singular THEN 'singular' ELSE 'ok' END"
     coefficients = solved(shop.models).selectExpr(
-        "product_code", f"{status} AS model_status", "theta", "if(singular, NULL, inverse) AS inverse"
+        MODELS.key, f"{status} AS model_status", "theta", "if(singular, NULL, inverse) AS inverse"
     )
     shop.store.publish(f"{new_run_id()}/coefficients", replace={COEFFICIENTS: coefficients})
     cells = algebra.elements("inverse[index]", SHOP_FEATURES.size)
@@ -52,7 +65,8 @@ def model_coefficients(spark: SparkSession, data_dir: str, store_dir: str | None
 def upsert_rankings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the newest list that other systems sent for each customer into the list table.
 
-    Updates without a customer are set aside in a table of their own.
+    It replaces the whole list as sent, even if null or empty. Updates without a customer are set
+    aside in a table of their own. Returns every stored list as 'replaced', 'inserted' or 'kept'.
     """
     shop = Shop(spark, data_dir, store_dir)
     updates = shop.read(LIST_UPDATES)
@@ -68,7 +82,11 @@ def upsert_rankings(spark: SparkSession, data_dir: str, store_dir: str | None =
         shop.lists.join(merged.select(LISTS.key, "outcome", "update_id"), LISTS.key)
         .selectExpr("*", f"{in_position_order('product_rankings')} AS entries")
         .selectExpr(
-            "customer_id", "outcome", "update_id", "entries.key AS positions", "entries.value AS products"
+            "customer_id",
+            "outcome",
+            "update_id",
+            "entries.key AS positions",
+            "entries.value AS products",
         )
     )
 
@@ -76,7 +94,11 @@ def upsert_rankings(spark: SparkSession, data_dir: str, store_dir: str | None =
 def merge_weight_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest model that was trained elsewhere into each known product's row."""
+    """Merge the newest model that was trained elsewhere into each known product's row.
+
+    The arrays are taken as sent, even if malformed, and no product is inserted. Returns every
+    stored model with the update that it came from, if any.
+    """
     shop = Shop(spark, data_dir, store_dir)
     winners = latest_per_key(shop.read(MODEL_UPDATES), MODELS.key, ISSUE_ORDER)
     merged = merge(shop.models, winners, MODELS.key, insert=False).select(*MODELS.columns)
@@ -88,7 +110,11 @@ def merge_weight_updates(
 def refresh_product_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Bring the catalog's features into the model table, leaving the models as they are."""
+    """Bring the catalog's features into the model table, leaving the models as they are.
+
+    NaN and infinite features become null. Returns each stored product's features and whether they
+    ``changed``.
+    """
     shop = Shop(spark, data_dir, store_dir)
     finite = {name: F.expr(finite_or_null(name)) for name in PRODUCT_FEATURES}
     earlier = shop.models.withColumns(finite)
@@ -101,7 +127,11 @@ def refresh_product_features(
 
 
 def repair_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rewrite every list as positions 1 to n, each holding a different known product."""
+    """Rewrite every list as positions 1 to n, each holding a different known product.
+
+    Null products go first, then those in neither product table, then later repeats. Returns each
+    customer's products in their old order, and how many entries each rule dropped.
+    """
     shop = Shop(spark, data_dir, store_dir)
     known = shop.models.select("product_code").union(shop.catalog.select("product_code"))
     repaired = materialize(repair(shop.lists, known), "repaired")

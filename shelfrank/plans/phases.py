@@ -22,7 +22,7 @@ from shelfrank.sources.tables import CUSTOMERS, EVENTS, LISTS, MODELS
 
 
 def load_phase(shop: Shop, step: str) -> None:
-    """Check the schemas of a round's four tables before anything changes, and record their sizes."""
+    """Check the schemas of a round's four tables before anything changes; record their sizes."""
     tables = (LISTS, EVENTS, CUSTOMERS, MODELS)
     tagged = (shop.read(table).selectExpr(f"{n} AS table_no") for n, table in enumerate(tables))
     sizes = reduce(DataFrame.union, tagged).selectExpr(
@@ -69,7 +69,7 @@ def learn_phase(shop: Shop, step: str, clicks: DataFrame, update_rule: str = "su
 
 
 def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
-    """Merge ``list_feedback`` into the model table; products without a row there are only counted."""
+    """Merge ``list_feedback`` into the model table; a product that it lacks is only counted."""
     models = shop.models
     learned, sums = observe_sums(
         apply_feedback(models, feedback),

@@ -6,7 +6,7 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators.catalog_search import top_products
 from shelfrank.operators.clicks import as_clicks, count_clicks
 from shelfrank.operators.learning import learn, list_feedback
-from shelfrank.operators.lists import of_active, cut_page, list_entries
+from shelfrank.operators.lists import cut_page, list_entries, of_active
 from shelfrank.operators.ranking import (
     best_slots,
     entry_contexts,
@@ -46,7 +46,11 @@ def rerank_and_store(
 
 
 def context_vectors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Flatten the lists of customers with cart events and attach each entry's context x."""
+    """Flatten the lists of customers with cart events and attach each entry's context x.
+
+    This is exactly what the models see. Two flags tell a true 0 from one that stands in for a
+    customer or product without a row.
+    """
     shop = Shop(spark, data_dir, store_dir)
     active = of_active(shop.lists, as_clicks(shop.events))
     return entry_contexts(active, shop.customers, shop.models).select(
@@ -55,9 +59,17 @@ def context_vectors(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def ucb_scores(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Give every list entry its expected reward, its uncertainty and their sum."""
+    """Give every list entry its expected reward, its uncertainty and their sum.
+
+    All stored lists are scored in their stored order, with their null, repeated and unknown
+    products.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_entries(shop.lists, shop.customers, shop.models, alpha)
     return scored.select(*ENTRY, "raw_score", "uncertainty", "ucb_score")
@@ -71,32 +83,58 @@ def top_slots(
     slots: int = 3,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Choose the best few distinct products of each list, for places with little room."""
+    """Choose the best few distinct products of each list, for places with little room.
+
+    One row per customer and slot; a shorter list gives fewer rows, and a tie never gives more.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = score_candidates(shop.lists, shop.customers, shop.models, alpha)
     return best_slots(scored, slots).select(*SLOT)
 
 
 def list_page(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, first: int = 6, last: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    first: int = 6,
+    last: int = 10,
 ) -> DataFrame:
-    """Cut a range of positions out of every list, by default the second page of five."""
+    """Cut a range of positions out of every list, by default the second page of five.
+
+    One row per customer. Both ends are included, and no entry moves up to fill a gap.
+    """
     return cut_page(Shop(spark, data_dir, store_dir).lists, first, last)
 
 
 def learn_then_rerank(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Learn from cart events on the lists that customers saw, then order those lists afresh."""
+    """Learn from cart events on the lists that customers saw, then order those lists afresh.
+
+    Nothing is stored, so this previews what a batch of events would do. One row per entry of each
+    list whose customer has events.
+    """
     shop = Shop(spark, data_dir, store_dir)
     clicks = count_clicks(shop.events)
     models = learn(shop.models, list_feedback(shop.lists, clicks, shop.customers))
     scored = score_entries(of_active(shop.lists, clicks), shop.customers, models, alpha)
-    return with_new_ranking(scored).select("customer_id", "new_ranking", "product_code", "ucb_score")
+    ranked = with_new_ranking(scored)
+    return ranked.select("customer_id", "new_ranking", "product_code", "ucb_score")
 
 
-def rerank_cold_start(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Order every list as if nothing had been learned, as a baseline for the learned order."""
+def rerank_cold_start(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Order every list as if nothing had been learned, as a baseline for the learned order.
+
+    Under the starting model the score is the length of x. One row per entry, with its old and new
+    position.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored = with_starting_score(entry_contexts(shop.lists, shop.customers, shop.models))
     return with_new_ranking(scored).selectExpr(
@@ -113,6 +151,10 @@ def approx_catalog_top_products(
     tolerance: float = 0.02,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Recommend each customer's best products from the whole catalog, to within ``tolerance``."""
+    """Recommend each customer's best products from the whole catalog, beyond their own list.
+
+    One row per customer with features and slot. The scores are the true ones, and each is at most
+    ``tolerance`` below that slot of an exhaustive search.
+    """
     shop = Shop(spark, data_dir, store_dir)
     return top_products(shop.customers, shop.models, slots, tolerance, alpha).select(*SLOT)

@@ -16,9 +16,17 @@ from shelfrank.sources.tables import MODELS
 
 
 def search_rerank(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Re-order the results of each search for the customer who asked."""
+    """Re-order the results of each search for the customer who asked.
+
+    Uncertain products get a boost, so that they can gather feedback. One row per request and
+    distinct candidate, with its place before and after.
+    """
     shop = Shop(spark, data_dir, store_dir)
     searches = requests.distinct_requests(shop.requests.where("surface = 'search'"))
     ranked = requests.rerank_requests(searches, shop.customers, product_weights(shop.models), alpha)
@@ -26,13 +34,20 @@ def search_rerank(
 
 
 def ad_slot_selection(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, alpha: float = DEFAULT_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Fill the slots of each ad or feed request with its best candidates."""
+    """Fill the slots of each ad or feed request with its best candidates.
+
+    One row per request and filled slot; a request without room or candidates gives none.
+    """
     shop = Shop(spark, data_dir, store_dir)
-    calls = shop.requests.where("surface IN ('ad', 'feed') AND slot_count > 0")
-    weights = product_weights(shop.models)
-    scored = requests.score_requests(requests.distinct_requests(calls), shop.customers, weights, alpha)
+    with_room = shop.requests.where("surface IN ('ad', 'feed') AND slot_count > 0")
+    calls = requests.distinct_requests(with_room)
+    scored = requests.score_requests(calls, shop.customers, product_weights(shop.models), alpha)
     return requests.fill_slots(scored).select("request_id", "slot", "product_code", "ucb_score")
 
 
@@ -58,9 +73,14 @@ def engagement_model(
     *,
     first_test_day: date = FIRST_TEST_DAY,
 ) -> DataFrame:
-    """Train on earlier requests, then predict engagement and its uncertainty for later candidates."""
+    """Train on earlier requests, then predict engagement and its uncertainty for later ones.
+
+    One row per distinct candidate of each request from ``first_test_day`` on. The clicks of those
+    requests are never used, and nothing is stored.
+    """
     shop = Shop(spark, data_dir, store_dir)
-    earlier, later = map(requests.distinct_requests, split_at(shop.requests, "request_ts", first_test_day))
+    periods = split_at(shop.requests, "request_ts", first_test_day)
+    earlier, later = map(requests.distinct_requests, periods)
     trained = learn(shop.models, requests.request_feedback(earlier, shop.customers))
     return requests.score_requests(later, shop.customers, product_weights(trained)).selectExpr(
         "request_id", "product_code", "raw_score AS engagement", "uncertainty"

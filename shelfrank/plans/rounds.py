@@ -9,7 +9,7 @@ from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
 from shelfrank.operators.clicks import as_clicks, count_clicks, with_received_date
-from shelfrank.operators.learning import summarise_clicks
+from shelfrank.operators.learning import require_update_rule, summarise_clicks
 from shelfrank.operators.lists import of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
 from shelfrank.operators.ranking import score_entries, with_new_ranking
@@ -35,13 +35,20 @@ def play_round(
 
     ``stop_after`` names a phase after which to pause, for instance to look over the new lists.
     """
-    events = shop.events
+
+    def learn(step: str) -> None:
+        clicks = summarise_clicks(with_row_id(shop.events), update_rule)
+        learn_phase(shop, step, clicks, update_rule)
+
     phases = {
         "load": lambda step: load_phase(shop, step),
-        "rerank": lambda step: rerank_phase(shop, step, as_clicks(events), alpha),
-        "learn": lambda step: learn_phase(shop, step, summarise_clicks(with_row_id(events), update_rule), update_rule),
+        "rerank": lambda step: rerank_phase(shop, step, as_clicks(shop.events), alpha),
+        "learn": learn,
         "validate": lambda step: validate_phase(shop, step),
     }
+    require_update_rule(update_rule)
+    if stop_after not in (None, *phases):
+        raise ValueError(f"stop_after must be one of {tuple(phases)}, not {stop_after!r}")
     for name, run in phases.items():
         if not shop.store.finished(f"{round_id}/{name}"):
             run(f"{round_id}/{name}")
@@ -57,14 +64,17 @@ def run_round(
     run_id: str | None = None,
     alpha: float = DEFAULT_ALPHA,
     update_rule: str = "sum",
+    stop_after: str | None = None,
 ) -> DataFrame:
     """Re-rank and store the lists, learn from the cart events on them, store the models, validate.
 
-    Returns the stored models, row by row and rounded. Submitted again with the same store and
-    ``run_id``, it finishes what is open and repeats nothing.
+    This is the job to schedule. Each phase is published whole or not at all, with its row counts in
+    the run log. Submitted again with the same store and ``run_id``, it finishes what is open and
+    repeats nothing; ``stop_after`` pauses it after 'load', 'rerank' or 'learn'. Returns the stored
+    models, row by row and rounded.
     """
     shop = Shop(spark, data_dir, store_dir)
-    play_round(shop, run_id or new_run_id(), alpha, update_rule)
+    play_round(shop, run_id or new_run_id(), alpha, update_rule, stop_after)
     return by_dimension(rounded(completed(shop.models)))
 
 
@@ -99,7 +109,11 @@ def round_report(
     run_id: str | None = None,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Record the rewards, click-through rate and ranking improvement of a round on the current tables."""
+    """Record the rewards, click-through rate and ranking improvement of the coming round.
+
+    The cart events are read against the lists as a round would re-rank them, but no list or model
+    changes. The single result row is added to the metrics table once per ``run_id``.
+    """
     shop = Shop(spark, data_dir, store_dir)
     ranked = with_new_ranking(_scored_entries(shop, alpha))
     outcome = rank_metrics.round_outcome(ranked, count_clicks(shop.events))
@@ -115,7 +129,11 @@ def round_stage_counts(
     run_id: str | None = None,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Record how many rows pass each stage of a round on the current tables."""
+    """Record how many rows pass each stage of the coming round, to show where data gets lost.
+
+    No list or model changes. The single result row is added to the table of stage counts once per
+    ``run_id``.
+    """
     shop = Shop(spark, data_dir, store_dir)
     scored, clicks = _scored_entries(shop, alpha), count_clicks(shop.events)
     counts = rank_metrics.stage_counts(scored, clicks, shop.customers, shop.models)
@@ -125,11 +143,16 @@ def round_stage_counts(
 def validate_rankings(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Record and return the number of customers and the mean list length of the list table."""
+    """Record and return the number of customers and the mean list length of the list table.
+
+    Re-ranking keeps both, so a change points to lost or doubled lists. A null map has no length; an
+    empty one counts as 0.
+    """
     shop = Shop(spark, data_dir, store_dir)
     step = f"{run_id or new_run_id()}/validate"
     validate_phase(shop, step)
-    return shop.store.run_log().where(F.col("step") == step).selectExpr(
+    recorded = shop.store.run_log().where(F.col("step") == step)
+    return recorded.selectExpr(
         "bigint(figures.total_customers) AS total_customers",
         "figures.avg_products_per_customer AS avg_products_per_customer",
     )
@@ -157,7 +180,8 @@ def backfill_daily_rounds(
         clicks = daily.where(F.col("received_date") == day).drop("received_date")
         rerank_phase(shop, f"backfill/{day}/rerank", clicks, alpha)
         learn_phase(shop, f"backfill/{day}/learn", clicks)
-    return shop.store.run_log().where("step LIKE 'backfill/%/learn'").selectExpr(
+    learned_days = shop.store.run_log().where("step LIKE 'backfill/%/learn'")
+    return learned_days.selectExpr(
         "date(split_part(step, '/', 2)) AS received_date",
         "bigint(figures.examinations) AS examinations",
         "figures.avg_click_position AS avg_click_position",
@@ -198,6 +222,6 @@ def _scored_entries(shop: Shop, alpha: float) -> DataFrame:
 
 def _record_once(shop: Shop, table: str, round_id: str, row: DataFrame) -> DataFrame:
     """Append a round's row to ``table`` unless it is there already, and read it back."""
-    tagged = row.withColumn("round_id", F.lit(round_id))
-    shop.store.publish(f"{round_id}/{table}", append={table: tagged})
-    return shop.store.read(table).where(F.col("round_id") == round_id).drop("round_id")
+    step = f"{round_id}/{table}"
+    shop.store.publish(step, append={table: row.withColumn("round_id", F.lit(round_id))})
+    return shop.store.written_by(step, table).drop("round_id")

@@ -11,7 +11,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Folder:
-    """A folder reached with the session's own Hadoop settings, so any URI that Spark reads works."""
+    """A folder reached with the session's Hadoop settings, so any URI that Spark reads works."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")

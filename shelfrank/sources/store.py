@@ -6,6 +6,7 @@ exists the step is never applied again. Nothing is overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
@@ -18,6 +19,8 @@ from shelfrank.operators.merge import latest_per_key
 from shelfrank.sources.files import Folder
 from shelfrank.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG = Table(
     "run_log",
     {
@@ -43,23 +46,31 @@ class Store:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.folder = Folder(spark, uri)
-        self._steps: set[str] = set()
+        self._steps: dict[str, list[dict]] = {}
         self._parts: dict[str, list[dict]] = {}
         for name in self.folder.children("log"):
             self._remember(json.loads(self.folder.read_text(f"log/{name}")))
 
     def finished(self, step: str) -> bool:
+        """Whether the run log has this step."""
         return step in self._steps
 
     def tables(self) -> list[str]:
+        """The names of the published tables."""
         return sorted(self._parts)
 
     def holds(self, table: str) -> bool:
+        """Whether some step has published this table."""
         return table in self._parts
 
     def read(self, table: str) -> DataFrame:
+        """The current rows of a published table."""
         return self._assemble(self._parts[table])
 
+    def written_by(self, step: str, table: str) -> DataFrame:
+        """The rows that one finished step wrote to a table."""
+        return self._scan(*(part for part in self._steps[step] if part["table"] == table))
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """A table that starts without rows and may not have been published yet."""
         return self.read(table.name) if self.holds(table.name) else table.empty(self.spark)
@@ -112,9 +123,10 @@ class Store:
         self.folder.make("log")
         self.folder.create_text(f"log/{entry['version']:010d}.json", json.dumps(entry))
         self._remember(entry)
+        logger.info("finished %s %s", step, entry["figures"])
 
     def _remember(self, entry: dict) -> None:
-        self._steps.add(entry["step"])
+        self._steps[entry["step"]] = entry["parts"]
         for part in entry["parts"]:
             if part["mode"] == "replace":
                 self._parts.pop(part["table"], None)
@@ -151,7 +163,9 @@ class Store:
         return untouched.unionByName(newest.drop("patch_no"))
 
 
-def observe_sums(rows: DataFrame, **values: str) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+def observe_sums(
+    rows: DataFrame, /, **values: str
+) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
     """Sum SQL values while ``rows`` is written; the returned function then gives the totals."""
     observation = Observation()
     sums = (F.expr(f"sum({value}) AS {name}") for name, value in values.items())

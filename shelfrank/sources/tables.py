@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG_PREFIX = "catalog:"
+
 
 class InvalidTable(ValueError):
     """A table breaks its declaration in a way that no job can work around."""
@@ -28,6 +30,18 @@ class Table:
         nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def check(self, found: dict[str, str]) -> None:
+        """Raise ``InvalidTable`` unless every declared column is ``found`` with its type.
+
+        Spark would fill a missing column with nulls, which pass for missing features or unmatched
+        events.
+        """
+        for name, declared in self.columns.items():
+            if name not in found:
+                raise InvalidTable(f"{self.name} lacks the column {name}")
+            if found[name] != declared:
+                raise InvalidTable(f"{self.name}.{name} is {found[name]}, expected {declared}")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in their declared order and types."""
         return rows.selectExpr(
@@ -123,19 +137,20 @@ INPUTS = (
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+    """Read a table with its declared schema.
 
-    Spark fills a declared column that the files lack with nulls, which would pass for missing
-    features or unmatched events, so the schema in the files is checked first.
+    ``data_dir`` is a folder that holds ``<name>.parquet``, or ``catalog:<namespace>`` for the
+    tables of a Spark catalog.
     """
+    if data_dir.startswith(CATALOG_PREFIX):
+        rows = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
+        table.check(dict(rows.dtypes))
+        return rows.select(*table.columns)
     path = f"{data_dir}/{table.name}.parquet"
-    found = dict(spark.read.parquet(path).dtypes)
-    for name, declared in table.columns.items():
-        if name not in found:
-            raise InvalidTable(f"{table.name} lacks the column {name}")
-        read_as_utc = (found[name], declared) == ("timestamp", "timestamp_ntz")
-        if found[name] != declared and not read_as_utc:
-            raise InvalidTable(f"{table.name}.{name} is {found[name]}, expected {declared}")
+    # Parquet keeps a timestamp with a zone in UTC, which is what one without a zone means here.
+    readable_as = {"timestamp": "timestamp_ntz"}
+    found = spark.read.parquet(path).dtypes
+    table.check({name: readable_as.get(kind, kind) for name, kind in found})
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -72,7 +72,7 @@ def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWri
     A watermark would drop rows by the order in which they happen to come. Each row is measured
     against its own time of receipt instead, so the figures are the same for any batching.
     """
-    on_time = f"event_ts BETWEEN received_ts - {CLOCK_TOLERANCE} AND received_ts + {CLOCK_TOLERANCE}"
+    on_time = f"abs(event_ts - received_ts) <= {CLOCK_TOLERANCE}"
     hour = "cast(date(event_ts) AS timestamp_ntz) + make_dt_interval(0, hour(event_ts))"
 
     def apply(batch: DataFrame, step: str) -> None:
@@ -91,7 +91,7 @@ def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWri
 
 
 def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
-    """Keep each product's examinations and rewards, counting an event once however often it comes."""
+    """Keep each product's examinations and rewards; an event counts once, whatever its copies."""
 
     def apply(batch: DataFrame, step: str) -> None:
         clicks = count_clicks(batch, F.expr("max(received_ts) AS received_ts"))
@@ -99,9 +99,14 @@ def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> DataStream
             examined_entries(of_active(shop.lists, clicks), clicks, seen_ts="max(received_ts)")
             .where("product_code IS NOT NULL")
             .groupBy("product_code")
-            .agg(F.sum("examinations").alias("seen"), F.sum("rewards").alias("taken"), F.max("seen_ts").alias("seen_ts"))
+            .agg(
+                F.sum("examinations").alias("seen"),
+                F.sum("rewards").alias("taken"),
+                F.max("seen_ts").alias("seen_ts"),
+            )
         )
-        changed = added.join(shop.store.read_or_empty(FEEDBACK_COUNTS), "product_code", "left").selectExpr(
+        earlier = shop.store.read_or_empty(FEEDBACK_COUNTS)
+        changed = added.join(earlier, "product_code", "left").selectExpr(
             "product_code",
             "coalesce(examinations, 0) + seen AS examinations",
             "coalesce(rewards, 0) + taken AS rewards",
