@@ -1,36 +1,48 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfrank.session import build_session
+from shelfrank.jobs import JOBS
+from shelfrank.session import build_session, session_settings
+from shelfrank.sources.store import Store
 from tests.support.by_hand import Expected
 from tests.support.made_up import odd_shop, write_tables
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the zone, so use one that is not UTC and has summer time.
         "spark.sql.session.timeZone": "America/New_York",
         # Tiny Arrow batches make the NumPy helpers carry their state from batch to batch.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[2]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("local[4,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plan every join as if its tables were large."""
+    with session_settings(spark, NO_BROADCAST):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_shop())
@@ -55,3 +67,40 @@ def sample_dir():
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory):
+    """Start the job of every selected test in the module that asks for ``rows`` or ``store``.
+
+    On tables this small a job spends most of its time planning, so several run side by side. Those
+    on the sample tables run without broadcasts, so both kinds of plan are checked.
+    """
+
+    def run(name, data_dir, store_dir, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return JOBS[name](session, data_dir, store_dir).collect(), store_dir
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module and "started_jobs" in item.fixturenames:
+            name, folder = item.callspec.params["name"], item.callspec.params["folder"]
+            if (name, folder) not in started:
+                data_dir, store = request.getfixturevalue(folder), tmp_path_factory.mktemp("store")
+                settings = NO_BROADCAST if folder == "sample_dir" else {}
+                started[name, folder] = pool.submit(run, name, data_dir, str(store), settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(started_jobs, name, folder):
+    """What the job ``name`` returned for the data folder that the fixture ``folder`` gives."""
+    return started_jobs[name, folder].result()[0]
+
+
+@pytest.fixture
+def store(spark, started_jobs, name, folder):
+    """What that job published."""
+    return Store(spark, started_jobs[name, folder].result()[1])

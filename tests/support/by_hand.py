@@ -1,241 +1,38 @@
-"""What every job should return, worked out the slow and obvious way.
-
-Nothing here shares code or shortcuts with the library: examinations are walked one by one, every
-pair is scored with its own solve, and pairs are counted by forming them.
-"""
+"""What every job should return, worked out by brute force."""
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations, groupby
-from statistics import fmean
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow.parquet as pq
-
-CUSTOMER_COLUMNS = [
-    f"norm_{channel}_{measure}"
-    for channel in ("offline", "online")
-    for measure in ("transactions", "atv")
-]
-PRODUCT_COLUMNS = ["norm_global_popularity", "norm_co_occurrence"]
-TEST_DAYS_START = datetime(2025, 3, 8)
-
-
-class Look(NamedTuple):
-    """One examination of a list entry."""
-
-    event: dict
-    customer: str | None
-    click_position: int
-    position: int
-    product: str | None
-    reward: int
-
-
-def mean(values):
-    values = list(values)
-    return fmean(values) if values else None
-
-
-def ratio(top, bottom):
-    return top / bottom if bottom else None
-
-
-def finite(value):
-    return value if value is not None and math.isfinite(value) else None
-
-
-def grouped(items, key):
-    groups = defaultdict(list)
-    for item in items:
-        groups[key(item)].append(item)
-    return groups
-
-
-def distinct(rows, *key):
-    return list({tuple(row[name] for name in key): row for row in rows}.values())
-
-
-def newest(updates, key):
-    ordered = sorted(updates, key=lambda row: (row["issued_ts"], row["update_id"]))
-    return {row[key]: row for row in ordered if row[key] is not None}
-
-
-def is_complete(row):
-    a, b = row["a_i"], row["b_i"]
-    if a is None or len(a) != 6:
-        return False
-    return all(cells is not None and len(cells) == 6 and None not in cells for cells in [*a, b])
-
-
-def starting_model(size=6):
-    return np.eye(size), np.zeros(size)
-
-
-def is_untrained(model):
-    return (model[0] == np.eye(6)).all() and not model[1].any()
-
-
-def inverse(a):
-    """The inverse, or zeros for a singular matrix."""
-    return np.linalg.inv(a) if np.linalg.matrix_rank(a, rtol=1e-12) == len(a) else np.zeros_like(a)
-
 
-def theta(model):
-    return inverse(model[0]) @ model[1]
-
-
-def first_position(entries, item):
-    return min((at for at, product in entries or [] if item is not None and product == item), default=None)
-
-
-def best_first(score, product, *rest):
-    return (-round(score, 9), product is None, product or "", *rest)
-
-
-def flat(models, *, places=None, extra=lambda code: ()):
-    def cell(value):
-        return value if places is None else round(value, places)
-
-    return [
-        (code, dim + 1, *map(cell, a[dim].tolist()), cell(float(b[dim])), *extra(code))
-        for code, (a, b) in models.items()
-        for dim in range(6)
-    ]
-
-
-def scaled(measures):
-    if not measures:
-        return {}
-    table = np.array(list(measures.values()), dtype=float)
-    span = np.ptp(table, axis=0)
-    return dict(zip(measures, (table - table.min(axis=0)) / np.where(span, span, 1), strict=True))
-
-
-class Shop:
-    """The tables of one data folder in memory, and the rules that all jobs share."""
-
-    def __init__(self, data_dir):
-        def rows(name):
-            return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-        self.lists = {
-            row["customer_id"]: row["product_rankings"] and sorted(row["product_rankings"])
-            for row in rows("user_product_rankings")
-        }
-        self.events = rows("add_to_cart_data")
-        self.customers = {row["customer_id"]: row for row in rows("user_features")}
-        self.products = {row["product_code"]: row for row in rows("product_matrices")}
-        self.catalog = {row["product_code"]: row for row in rows("product_features")}
-        self.list_updates = rows("ranking_updates")
-        self.model_updates = rows("weight_updates")
-        self.requests = distinct(rows("slot_requests"), "request_id")
-        self.lines = distinct(rows("purchase_lines"), "transaction_id", "line_no")
-        self.models = {
-            code: (np.array(row["a_i"], dtype=float), np.array(row["b_i"], dtype=float))
-            if is_complete(row)
-            else starting_model()
-            for code, row in self.products.items()
-        }
-        self.users = {event["user_id"] for event in self.events}
-        for own in grouped(self.events, lambda event: event["user_id"]).values():
-            own.sort(key=lambda e: (e["event_ts"] or datetime.max, e["event_id"]))
-            for number, event in enumerate(own, 1):
-                event["sequence"] = number
-
-    def context(self, customer, product, products=None):
-        person = self.customers.get(customer, {})
-        item = (products or self.products).get(product, {})
-        values = [*map(person.get, CUSTOMER_COLUMNS), *map(item.get, PRODUCT_COLUMNS)]
-        return np.array([finite(value) or 0.0 for value in values])
-
-    def parts(self, customer, product, models=None):
-        """Expected reward and uncertainty."""
-        a, b = (models or self.models).get(product, starting_model())
-        x, a_inverse = self.context(customer, product), inverse(a)
-        return float(x @ a_inverse @ b), math.sqrt(max(0.0, x @ a_inverse @ x))
-
-    def score(self, customer, product, models=None, alpha=1.0):
-        expected, uncertainty = self.parts(customer, product, models)
-        return expected + alpha * uncertainty
-
-    def ordered(self, customer, products, models=None, alpha=1.0):
-        """(score, product) for the distinct non-null products, best first."""
-        scored = [(self.score(customer, p, models, alpha), p) for p in set(products or []) - {None}]
-        return sorted(scored, key=lambda pair: best_first(*pair))
-
-    def moves(self, customer, entries, models=None, alpha=1.0):
-        """(new position, score, product, old position) for every entry."""
-        scored = [(self.score(customer, p, models, alpha), p, at) for at, p in entries or []]
-        return [(new, *s) for new, s in enumerate(sorted(scored, key=lambda s: best_first(*s)), 1)]
-
-    def reranked(self, lists, users, models=None, alpha=1.0):
-        return {
-            customer: [(new, p) for new, _, p, _ in self.moves(customer, entries, models, alpha)]
-            if entries and customer in users
-            else entries
-            for customer, entries in lists.items()
-        }
-
-    def entries(self, lists=None):
-        return [(c, at, p) for c, entries in (lists or self.lists).items() for at, p in entries or []]
-
-    def looks(self, lists=None, events=None):
-        found = []
-        for event in self.events if events is None else events:
-            entries = (lists or self.lists).get(event["user_id"]) or []
-            for click_position, clicked in entries:
-                if clicked is not None and clicked == event["item_id"]:
-                    found += [
-                        Look(event, event["user_id"], click_position, at, p, int(p == clicked))
-                        for at, p in entries
-                        if at <= click_position
-                    ]
-        return found
-
-    def request_looks(self, requests):
-        found = []
-        for request in requests:
-            shown, clicked = request["candidates"] or [], request["clicked_item"]
-            if clicked is not None and clicked in shown:
-                depth = shown.index(clicked) + 1
-                found += [
-                    Look(request, request["customer_id"], depth, at, p, int(at == depth))
-                    for at, p in enumerate(shown[:depth], 1)
-                ]
-        return found
-
-    def learned(self, looks, models=None, products=None):
-        models = dict(self.models if models is None else models)
-        for look in looks:
-            if look.product in models:
-                x, (a, b) = self.context(look.customer, look.product, products), models[look.product]
-                models[look.product] = a + np.outer(x, x), b + look.reward * x
-        return models
-
-    def days(self):
-        return sorted(grouped(self.events, lambda event: event["received_ts"].date()).items())
-
-    def split(self):
-        earlier = [event for event in self.events if event["received_ts"] < TEST_DAYS_START]
-        return earlier, [event for event in self.events if event["received_ts"] >= TEST_DAYS_START]
-
-    def learn_and_rerank(self, batches):
-        lists, models = self.lists, self.models
-        for events in batches:
-            models = self.learned(self.looks(lists, events), models)
-            lists = self.reranked(lists, {event["user_id"] for event in events}, models)
-        return lists
-
-
-def matched(looks):
-    return [look for look in looks if look.position == look.click_position]
-
-
-class Expected(Shop):
+from tests.support.plain_shop import (
+    CUSTOMER_COLUMNS,
+    PRODUCT_COLUMNS,
+    TEST_DAYS_START,
+    PlainShop,
+    best_first,
+    distinct,
+    finite,
+    first_position,
+    flat,
+    grouped,
+    inverse,
+    is_complete,
+    is_untrained,
+    matched,
+    mean,
+    newest,
+    ratio,
+    scaled,
+    starting_model,
+    theta,
+)
+
+
+class Expected(PlainShop):
     """One method per job, returning its rows as tuples."""
 
     def _round(self):
@@ -340,7 +137,7 @@ class Expected(Shop):
         ]
 
     def list_page(self):
-        pages = {c: [e for e in entries or [] if 6 <= e[0] <= 10] for c, entries in self.lists.items()}
+        pages = {c: [e for e in own or [] if 6 <= e[0] <= 10] for c, own in self.lists.items()}
         return [(c, [at for at, _ in page], [p for _, p in page]) for c, page in pages.items()]
 
     def learn_then_rerank(self):
@@ -461,7 +258,8 @@ class Expected(Shop):
                 return 0
             if not self.lists.get(event["user_id"]):
                 return 1
-            return 2 if first_position(self.lists[event["user_id"]], event["item_id"]) is None else 3
+            at = first_position(self.lists[event["user_id"]], event["item_id"])
+            return 2 if at is None else 3
 
         rows = []
         for day, events in self.days():
@@ -502,7 +300,8 @@ class Expected(Shop):
         rows = []
         for code, model in self.models.items():
             singular = not inverse(model[0]).any()
-            status = "singular" if singular else "ok" if is_complete(self.products[code]) else "prior"
+            status = "ok" if is_complete(self.products[code]) else "prior"
+            status = "singular" if singular else status
             cells = [[None] * 6] * 6 if singular else inverse(model[0])
             rows += [(code, dim + 1, status, theta(model)[dim], *cells[dim]) for dim in range(6)]
         return rows
@@ -517,8 +316,8 @@ class Expected(Shop):
 
     def upsert_rankings(self):
         return [
-            (customer, outcome, update_id, entries and [at for at, _ in entries], entries and [p for _, p in entries])
-            for customer, (outcome, update_id, entries) in self._upserted().items()
+            (customer, outcome, update_id, own and list(dict(own)), own and [p for _, p in own])
+            for customer, (outcome, update_id, own) in self._upserted().items()
         ]
 
     def merge_weight_updates(self):
@@ -546,8 +345,12 @@ class Expected(Shop):
         return rows
 
     def _channel_lines(self):
-        lines = [line | {"channel": (line["sales_channel"] or "").strip(" ").lower()} for line in self.lines]
-        return [x for x in lines if x["customer_id"] is not None and x["channel"] in ("offline", "online")]
+        lines = [
+            line | {"channel": (line["sales_channel"] or "").strip(" ").lower()}
+            for line in self.lines
+            if line["customer_id"] is not None
+        ]
+        return [line for line in lines if line["channel"] in ("offline", "online")]
 
     @staticmethod
     def _customer_features(lines):
@@ -570,7 +373,7 @@ class Expected(Shop):
         return scaled(measures)
 
     def build_user_features(self):
-        return [(c, *values) for c, values in self._customer_features(self._channel_lines()).items()]
+        return [(c, *own) for c, own in self._customer_features(self._channel_lines()).items()]
 
     def build_product_features(self):
         return [(code, *values) for code, values in self._product_features(self.lines).items()]
@@ -606,7 +409,8 @@ class Expected(Shop):
             (r["request_id"], new, product, r["candidates"].index(product) + 1, score)
             for r in self.requests
             if r["surface"] == "search"
-            for new, (score, product) in enumerate(self.ordered(r["customer_id"], r["candidates"]), 1)
+            for best in [self.ordered(r["customer_id"], r["candidates"])]
+            for new, (score, product) in enumerate(best, 1)
         ]
 
     def ad_slot_selection(self):
@@ -620,7 +424,7 @@ class Expected(Shop):
     def learn_from_requests(self):
         looks = self.request_looks(self.requests)
         examined = {look.product for look in looks}
-        return flat({code: model for code, model in self.learned(looks).items() if code in examined})
+        return flat({code: own for code, own in self.learned(looks).items() if code in examined})
 
     def engagement_model(self):
         earlier = [request for request in self.requests if request["request_ts"] < TEST_DAYS_START]
@@ -690,10 +494,12 @@ class Expected(Shop):
     def rank_changes(self):
         rows = []
         for customer in self.users:
-            if moves := [(new, old) for new, _, _, old in self.moves(customer, self.lists.get(customer))]:
+            entries = self.lists.get(customer)
+            if moves := [(new, old) for new, _, _, old in self.moves(customer, entries)]:
                 distances = [abs(new - old) for new, old in moves]
                 swapped = sum(above[1] > below[1] for above, below in combinations(moves, 2))
-                rows.append((customer, len(moves), sum(map(bool, distances)), mean(distances), swapped))
+                moved = sum(map(bool, distances))
+                rows.append((customer, len(moves), moved, mean(distances), swapped))
         return rows
 
     def clicked_product_improvement(self):
@@ -701,12 +507,14 @@ class Expected(Shop):
         improvements = self._improvements(self.reranked(self.lists, self.users))
         for code, own in grouped(improvements, lambda pair: pair[0]).items():
             gains = np.array([gain for _, gain in own])
-            rows.append((code, len(gains), int((gains > 0).sum()), int((gains < 0).sum()), gains.mean()))
+            improved, worsened = int((gains > 0).sum()), int((gains < 0).sum())
+            rows.append((code, len(gains), improved, worsened, gains.mean()))
         return rows
 
     def exposure_concentration(self):
         rows = []
-        for order, lists in ("stored", self.lists), ("reranked", self.reranked(self.lists, self.lists)):
+        reranked = self.reranked(self.lists, self.lists)
+        for order, lists in ("stored", self.lists), ("reranked", reranked):
             counts = Counter(p for entries in lists.values() for _, p in (entries or [])[:3])
             shown = [counts[code] for code in self.products]
             differences = sum(int(abs(np.array(shown) - own).sum()) for own in shown)
@@ -733,7 +541,8 @@ class Expected(Shop):
             models, errors = {code: self.models[code]}, []
             for _, together in groupby(sorted(own, key=arrival), arrival):
                 together = list(together)
-                errors += [(k.reward - self.parts(k.customer, code, models)[0]) ** 2 for k in together]
+                for look in together:
+                    errors.append((look.reward - self.parts(look.customer, code, models)[0]) ** 2)
                 models = self.learned(together, models)
             rows.append((code, len(own), mean(errors)))
         return rows
@@ -783,7 +592,7 @@ class Expected(Shop):
             rows.extend((table, str(key), name, count) for name, found in problems.items() if found)
 
         def feature_problems(row, columns):
-            numbers = [row[name] for name in columns if row[name] is not None and not math.isnan(row[name])]
+            numbers = [n for n in map(row.get, columns) if n is not None and not math.isnan(n)]
             return {
                 "feature_missing": len(numbers) < len(columns),
                 "feature_range": any(not 0 <= number <= 1 for number in numbers),
@@ -807,7 +616,8 @@ class Expected(Shop):
             note("user_product_rankings", customer, problems)
         for event_id, own in grouped(self.events, lambda event: event["event_id"]).items():
             keyless = not own[0]["user_id"] or not own[0]["item_id"]
-            note("add_to_cart_data", event_id, {"key_missing": keyless, "repeated_event": own[1:]}, len(own))
+            problems = {"key_missing": keyless, "repeated_event": own[1:]}
+            note("add_to_cart_data", event_id, problems, len(own))
         return rows
 
     def model_health(self):
@@ -852,19 +662,23 @@ class Expected(Shop):
         if not times:
             return self.entries()
         first, span = min(times), max(times) - min(times) + timedelta(seconds=1)
-        thirds = grouped(self.events, lambda e: 3 * (e["received_ts"].replace(microsecond=0) - first) // span)
+        thirds = grouped(
+            self.events, lambda e: 3 * (e["received_ts"].replace(microsecond=0) - first) // span
+        )
         return self.entries(self.learn_and_rerank(thirds[n] for n in sorted(thirds)))
 
     def on_time_events(self):
         return [
             event
             for event in self.events
-            if event["event_ts"] and abs(event["event_ts"] - event["received_ts"]) <= timedelta(hours=1)
+            if event["event_ts"]
+            and abs(event["event_ts"] - event["received_ts"]) <= timedelta(hours=1)
         ]
 
     def stream_hourly_click_stats(self):
         rows = []
-        hours = grouped(self.on_time_events(), lambda e: e["event_ts"].replace(minute=0, second=0, microsecond=0))
+        on_the_hour = {"minute": 0, "second": 0, "microsecond": 0}
+        hours = grouped(self.on_time_events(), lambda e: e["event_ts"].replace(**on_the_hour))
         for hour, events in hours.items():
             looks = self.looks(events=events)
             hits = matched(looks)
@@ -882,7 +696,10 @@ class Expected(Shop):
 
     def stream_slot_decisions(self):
         answers = {request["request_id"]: self._answer(request) for request in self.requests}
-        return [(n, [p for _, p in best], best[0][0] if best else None) for n, best in answers.items()]
+        return [
+            (request_id, [product for _, product in best], best[0][0] if best else None)
+            for request_id, best in answers.items()
+        ]
 
     def stream_ranking_upserts(self):
         return [

@@ -2,12 +2,13 @@
 
 import math
 from decimal import Decimal
+from types import NoneType
 
 _INEXACT = (float, Decimal)
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, (*_INEXACT, list))]
+    exact = [repr(value) for value in row if not isinstance(value, (*_INEXACT, list, NoneType))]
     return exact, [round(float(value), 4) for value in row if isinstance(value, _INEXACT)]
 
 
@@ -30,3 +31,27 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def rows_of(frame):
     """A DataFrame's rows as tuples."""
     return [tuple(row) for row in frame.collect()]
+
+
+def stored_lists(store):
+    """The list table as each customer's sorted entries, or None for a null map."""
+    rows = store.read("user_product_rankings").collect()
+    return {key: None if entries is None else sorted(entries.items()) for key, entries in rows}
+
+
+def stored_models(store, table="product_matrices"):
+    """A model table's rows by product."""
+    return {row.product_code: row.asDict() for row in store.read(table).collect()}
+
+
+def logged_figures(store):
+    """The figures of the run log by step, in the order of publication."""
+    return {row.step: row.figures for row in store.run_log().orderBy("version").collect()}
+
+
+def same_cells(left, right, *columns):
+    """Whether two rows agree in these columns; NaN equals NaN and a decimal its double."""
+    return all(
+        repr(left[name]) == repr(right[name]) or _same(left[name], right[name], 1e-12)
+        for name in columns
+    )

@@ -27,6 +27,7 @@ ARROW_TYPES = {
 # The logs span both sides of the default test day, and the night on which US clocks jump ahead.
 START = datetime(2025, 3, 7)
 NAN, INF = float("nan"), float("inf")
+CHANNELS = ["offline", "online"] * 3 + [" Online ", "OFFLINE", "phone", None]
 
 
 def write_file(path, table, rows):
@@ -109,6 +110,9 @@ def odd_shop():
         entries = list(enumerate(dice.sample(listed, dice.randrange(1, 14)), 1))
         return dice.sample(entries, len(entries))
 
+    def some_model():
+        return map(fixed, dice.choice([*models.values()]))
+
     def with_copies(rows):
         return rows + dice.sample(rows, len(rows) // 8) + rows[:1] * 5
 
@@ -137,7 +141,8 @@ def odd_shop():
 
     requests = []
     for request_id in range(90):
-        shown = dice.choice([None, [], [None], *[dice.choices(listed, k=dice.randrange(1, 9))] * 12])
+        candidates = dice.choices(listed, k=dice.randrange(1, 9))
+        shown = dice.choice([None, [], [None], *[candidates] * 12])
         clicked = dice.choice([None, "not shown", *(shown or [])[:1] * 2, *(shown or [])])
         surface = dice.choice(["search", "search", "feed", "ad", "Ad", None])
         slots = dice.choice([None, 0, -1, 1, 2, 3, 3, 10, 2**31 - 1])
@@ -148,10 +153,11 @@ def odd_shop():
         for line_no in range(dice.randrange(1, 6)):
             if line_no == 0 or dice.random() < 0.1:
                 buyer = somebody()
-                channel = dice.choice(["offline", "online"] * 3 + [" Online ", "OFFLINE", "phone", None])
+                channel = dice.choice(CHANNELS)
             quantity = dice.choice([None, -1, 1, 1, 2, 3])
             amount = dice.choice([None, *[Decimal(dice.randrange(-500, 9000)) / 100] * 8])
-            lines.append((receipt, line_no, buyer, dice.choice(listed), channel, quantity, amount, START))
+            product = dice.choice(listed)
+            lines.append((receipt, line_no, buyer, product, channel, quantity, amount, START))
 
     def issued():
         return START + timedelta(hours=12 * dice.randrange(6))
@@ -160,7 +166,7 @@ def odd_shop():
     return {
         "user_product_rankings": list(lists.items()),
         "add_to_cart_data": with_copies(events),
-        "user_features": [(person, *features(4)) for person in [*lists, "no list"] if person != "c3"],
+        "user_features": [(one, *features(4)) for one in [*lists, "no list"] if one != "c3"],
         "product_matrices": [
             *((code, *stored[code], *map(fixed, model)) for code, model in models.items()),
             ("never listed", 0.1, 0.2, None, None),
@@ -180,7 +186,7 @@ def odd_shop():
         ),
         "weight_updates": with_copies(
             [
-                (n, dice.choice(listed[::2] + [None]), *map(fixed, dice.choice([*models.values()])), issued())
+                (n, dice.choice([*listed[::2], None]), *some_model(), issued())
                 for n in dice.sample(range(100), 30)
             ]
         ),
