@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.context import SHOP_FEATURES, Features
-from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.clicks import PAIR, with_matches
 from shelfrank.operators.lists import by_customer, never_broadcast, shown_lists
 from shelfrank.operators.ranking import entry_contexts
 from shelfrank.operators.skew import Lanes
@@ -37,10 +37,9 @@ def match_clicks(shown: DataFrame, clicks: DataFrame) -> DataFrame:
     A product that is listed several times is rewarded at each place by its matches there and below.
     """
     at_or_below = "row_number() OVER (PARTITION BY customer_id, product_code ORDER BY depth DESC)"
-    matched = never_broadcast(match_places(shown)).join(clicks, PAIR)
-    return matched.selectExpr(
-        "* EXCEPT (clicks)", "clicks AS matches", f"clicks * {at_or_below} AS rewards"
-    )
+    # A filter on both sides keeps this a left join, which can never broadcast the exploded lists.
+    matched = with_matches(match_places(shown), clicks).where("matches * depth > 0")
+    return matched.selectExpr("*", f"matches * {at_or_below} AS rewards")
 
 
 def examined_stretches(lists: DataFrame, clicks: DataFrame, **aggregates: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfrank.functions.ordering import SCORE_UNITS
 from shelfrank.operators.learning import learn, matrix_increment, vector_increment
 from shelfrank.operators.models import completed
 from shelfrank.operators.scoring import apply_weights, product_weights, with_customer_terms
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup_numbers
 
 CALIBRATION_BANDS = 10
 
@@ -30,7 +30,7 @@ def calibration(
 ) -> DataFrame:
     """Predicted against observed reward of ``examined_entries``, per tenth of the range."""
     contexts = with_customer_terms(examined, customers, features)
-    weighted = lookup(contexts, product_weights(models, features), ["product_code"], "inner")
+    weighted = lookup_numbers(contexts, product_weights(models, features), "product_code", "inner")
     band = f"least(int(units * {CALIBRATION_BANDS} / {SCORE_UNITS}), {CALIBRATION_BANDS - 1})"
     predicted = f"sum(examinations * units) / {SCORE_UNITS}"
     return (

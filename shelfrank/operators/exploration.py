@@ -66,14 +66,13 @@ def regret(scored_candidates: DataFrame, alphas: Sequence[float], slots: int) ->
 
 def replay_value(
     requests: DataFrame,
-    customers: DataFrame,
     weights: DataFrame,
     alphas: Sequence[float],
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
-    """Per alpha, the click rate of the distinct requests that happened to show its pick first."""
+    """Per alpha, the click rate of those ``distinct_requests`` that showed its pick first."""
     logged = requests.selectExpr("*", "get(candidates, 0) AS first_shown")
-    scored = score_requests(logged, customers, weights, features=features).selectExpr(
+    scored = score_requests(logged, weights, features=features).selectExpr(
         "*", "product_code = first_shown AS agreed", "product_code = clicked_item AS taken"
     )
     ordered = _ordered(scored, "request_id", alphas, "agreed", "taken")

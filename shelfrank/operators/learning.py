@@ -104,9 +104,9 @@ def vector_increment(
 
 
 def apply_feedback(
-    models: DataFrame, feedback: DataFrame, features: Features = SHOP_FEATURES
+    models: DataFrame, feedback: DataFrame, features: Features = SHOP_FEATURES, how: str = "full"
 ) -> DataFrame:
-    """One row per product in either table, with its model after learning, in double cells.
+    """Join the tables and give each product its model after learning, in double cells.
 
     An examined product learns on top of its model, or of the starting model if that is incomplete;
     an unexamined one keeps its arrays as they are. ``known`` is false without a row in ``models``.
@@ -123,7 +123,7 @@ def apply_feedback(
     return (
         with_double_cells(models)
         .selectExpr("*", "true AS known")
-        .join(feedback, "product_code", "full")
+        .join(feedback, "product_code", how)
         .selectExpr("*", *features.clean_product())
         .selectExpr(
             *models.columns,
@@ -143,7 +143,7 @@ def apply_feedback(
 
 def learn(models: DataFrame, feedback: DataFrame, features: Features = SHOP_FEATURES) -> DataFrame:
     """The model table after learning; feedback on products that it lacks is ignored."""
-    return apply_feedback(models, feedback, features).where("known").drop("known")
+    return apply_feedback(models, feedback, features, "left").drop("known")
 
 
 def learn_and_insert(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.merge import ISSUE_ORDER, latest_per_key
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup_numbers
 
 
 def by_customer(rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def repair(lists: DataFrame, known_products: DataFrame) -> DataFrame:
     )
     known = known_products.select("product_code").distinct().selectExpr("*", "true AS known")
     return (
-        by_customer(lookup(entries, known, ["product_code"]))
+        by_customer(lookup_numbers(entries, known, "product_code"))
         .groupBy("customer_id")
         .agg(
             F.expr("collect_list(struct(ranking, product_code)) FILTER (WHERE known) AS usable"),

@@ -17,7 +17,7 @@ from shelfrank.functions import algebra, solver
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.cascade import expand
 from shelfrank.operators.clicks import as_clicks, count_clicks
-from shelfrank.operators.learning import apply_feedback, moments, product_feedback
+from shelfrank.operators.learning import learn, moments, product_feedback
 from shelfrank.operators.lists import shown_lists
 from shelfrank.operators.models import completed
 from shelfrank.operators.scoring import with_customer_terms
@@ -89,7 +89,7 @@ def _slice_heads(sliced: DataFrame, models: DataFrame, features: Features) -> Da
     rows = (f"a_i[{i}], array(b_i[{i}])" for i in range(features.size))
     head = f"concat({', '.join(rows)}, {algebra.vector(features.product_terms)})"
     return (
-        completed(apply_feedback(models, earlier, features).where("known"), features)
+        completed(learn(models, earlier, features), features)
         .selectExpr("*", *features.clean_product())
         .selectExpr("product_code", "slice", f"{head} AS head")
     )

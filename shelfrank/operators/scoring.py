@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import algebra, solver
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.models import completed
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup_numbers
 
 DEFAULT_ALPHA = 1.0
 
@@ -19,8 +19,8 @@ def with_customer_terms(
     Set ``hot`` unless the rows of one customer are bounded by their list.
     """
     known = customers.selectExpr("customer_id", *features.customer, "true AS found")
-    join = lookup if hot else DataFrame.join
-    return join(rows, known, ["customer_id"], "left").selectExpr(
+    join = lookup_numbers if hot else DataFrame.join
+    return join(rows, known, "customer_id", "left").selectExpr(
         *rows.columns, *features.clean_customer(), "found IS NOT NULL AS has_customer_row"
     )
 
@@ -30,7 +30,7 @@ def with_product_terms(
 ) -> DataFrame:
     """Add the product's part of x, and ``has_product_row``; an unknown product's terms are 0."""
     known = products.selectExpr("product_code", *features.product, "true AS found")
-    return lookup(rows, known, ["product_code"]).selectExpr(
+    return lookup_numbers(rows, known, "product_code").selectExpr(
         *rows.columns, *features.clean_product(), "found IS NOT NULL AS has_product_row"
     )
 
@@ -57,7 +57,7 @@ def score(
 
     A product without weights is scored under the starting model; a singular one scores 0.
     """
-    return apply_weights(lookup(pairs, weights, ["product_code"]), alpha, features)
+    return apply_weights(lookup_numbers(pairs, weights, "product_code"), alpha, features)
 
 
 def apply_weights(

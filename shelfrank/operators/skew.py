@@ -7,6 +7,7 @@ There are three tools, for three kinds of work on a hot key:
 * slices for a running count or maximum, which needs the key's rows in order.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,12 +18,18 @@ from shelfrank.sources.files import materialize
 # Hot keys are cut into pieces so small that this many fill a shuffle partition.
 PIECES_PER_PARTITION = 8
 
-# The bound on the number of pieces, and with it on everything that this module broadcasts.
+# The bound on the number of pieces, and with it on the lanes and cut points that are broadcast.
 MAX_PIECES = 100_000
 
 # Fewer rows than this are not worth another copy of what they are joined to.
 MIN_ROWS_PER_LANE = 2_000
 
+# Spark's broadcast threshold is meant for estimates from compressed files. A size that was measured
+# in memory may be this many times as large, up to a fixed bound.
+MEASURED_SIZE_FACTOR = 10
+MAX_BROADCAST_BYTES = 128 * 2**20
+ROW_OVERHEAD_BYTES = 64
+
 
 def _pieces(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
@@ -31,6 +38,17 @@ def _pieces(rows: DataFrame) -> int:
     return min(PIECES_PER_PARTITION * int(partitions), MAX_PIECES)
 
 
+def _row_id(rows: DataFrame) -> list[str]:
+    return ["row_id"] if "row_id" in rows.columns else []
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return min(MEASURED_SIZE_FACTOR * threshold, MAX_BROADCAST_BYTES)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on keys that may be hot in ``rows``. Null keys never match.
 
@@ -44,6 +62,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` in a table of fixed-width columns, broadcast if it is measured to be small.
+
+    Its size in memory follows from one pass over its keys. That is far cheaper than shuffling the
+    rows there and back, which remains the way for a larger table or with broadcasts turned off.
+    """
+    limit = _broadcast_limit(table)
+    row_bytes = f"octet_length(string({key})) + {8 * len(table.columns) + ROW_OVERHEAD_BYTES}"
+    if limit > 0 and table.selectExpr(f"sum({row_bytes}) <= {limit}").first()[0]:
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, [key], how)
+
+
 class Lanes:
     """Salt for the most frequent values of ``key`` in ``rows``; all other keys have one lane.
 
@@ -64,8 +95,9 @@ class Lanes:
         )
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Put each row into one ``lane`` of its key. Copies part by the partition they are in."""
-        return self._with(rows, f"pmod(xxhash64({by}, spark_partition_id()), coalesce(lanes, 1))")
+        """Put each row into one ``lane`` of its key. A ``row_id`` column parts exact copies."""
+        identity = ", ".join([by, *_row_id(rows)])
+        return self._with(rows, f"pmod(xxhash64({identity}), coalesce(lanes, 1))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every ``lane`` of its key."""
@@ -86,8 +118,7 @@ def with_slices(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
     ``rows`` is read several times, so it should come straight from files.
     """
-    tie_break = ["row_id"] if "row_id" in rows.columns else []
-    placed = rows.selectExpr("*", f"struct({', '.join(order + tie_break)}) AS place")
+    placed = rows.selectExpr("*", f"struct({', '.join(order + _row_id(rows))}) AS place")
     pieces = _pieces(rows)
     most_cuts = 2 * pieces - 1
     cuts = materialize(

@@ -98,8 +98,8 @@ def replay_policy_value(
     them. One row per alpha.
     """
     shop = Shop(spark, data_dir, store_dir)
-    requests = distinct_requests(shop.requests)
-    return exploration.replay_value(requests, shop.customers, product_weights(shop.models), alphas)
+    requests = distinct_requests(shop.requests, shop.customers)
+    return exploration.replay_value(requests, product_weights(shop.models), alphas)
 
 
 def model_drift(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -28,8 +28,8 @@ def search_rerank(
     distinct candidate, with its place before and after.
     """
     shop = Shop(spark, data_dir, store_dir)
-    searches = requests.distinct_requests(shop.requests.where("surface = 'search'"))
-    ranked = requests.rerank_requests(searches, shop.customers, product_weights(shop.models), alpha)
+    searches = requests.distinct_requests(shop.requests.where("surface = 'search'"), shop.customers)
+    ranked = requests.rerank_requests(searches, product_weights(shop.models), alpha)
     return ranked.select("request_id", "new_ranking", "product_code", "old_ranking", "ucb_score")
 
 
@@ -46,8 +46,8 @@ def ad_slot_selection(
     """
     shop = Shop(spark, data_dir, store_dir)
     with_room = shop.requests.where("surface IN ('ad', 'feed') AND slot_count > 0")
-    calls = requests.distinct_requests(with_room)
-    scored = requests.score_requests(calls, shop.customers, product_weights(shop.models), alpha)
+    calls = requests.distinct_requests(with_room, shop.customers)
+    scored = requests.score_requests(calls, product_weights(shop.models), alpha)
     return requests.fill_slots(scored).select("request_id", "slot", "product_code", "ucb_score")
 
 
@@ -59,7 +59,8 @@ def learn_from_requests(
     Returns the examined products' models row by row.
     """
     shop = Shop(spark, data_dir, store_dir)
-    feedback = requests.request_feedback(requests.distinct_requests(shop.requests), shop.customers)
+    clicked = shop.requests.where("clicked_item IS NOT NULL")
+    feedback = requests.request_feedback(requests.distinct_requests(clicked, shop.customers))
     feedback = materialize(feedback, "feedback")
     learned = learn(shop.models, feedback).select(*MODELS.columns)
     shop.store.publish(f"{run_id or new_run_id()}/learn-requests", replace={MODELS.name: learned})
@@ -80,8 +81,8 @@ def engagement_model(
     """
     shop = Shop(spark, data_dir, store_dir)
     periods = split_at(shop.requests, "request_ts", first_test_day)
-    earlier, later = map(requests.distinct_requests, periods)
-    trained = learn(shop.models, requests.request_feedback(earlier, shop.customers))
-    return requests.score_requests(later, shop.customers, product_weights(trained)).selectExpr(
+    earlier, later = (requests.distinct_requests(period, shop.customers) for period in periods)
+    trained = learn(shop.models, requests.request_feedback(earlier))
+    return requests.score_requests(later, product_weights(trained)).selectExpr(
         "request_id", "product_code", "raw_score AS engagement", "uncertainty"
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +12,36 @@ from shelfrank.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _hadoop_path(spark: SparkSession, uri: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(uri)
+
+
+def _file_system(spark: SparkSession, uri: str):
+    return _hadoop_path(spark, uri).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """A folder reached with the session's Hadoop settings, so any URI that Spark reads works."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._fs = _file_system(spark, uri)
 
     @property
     def scheme(self) -> str:
+        """The kind of file system, such as 'hdfs' or 'file'."""
         return self._fs.getUri().getScheme()
 
     def _path(self, name: str):
-        return self._path_class(f"{self.uri}/{name}")
+        return _hadoop_path(self._spark, f"{self.uri}/{name}")
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
         return self._fs.exists(self._path(name))
 
     def make(self, name: str) -> None:
+        """Create a subfolder and its parents, unless it is there."""
         self._fs.mkdirs(self._path(name))
 
     def children(self, name: str) -> list[str]:
@@ -79,3 +92,19 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     uri = new_scratch_uri(rows.sparkSession, purpose)
     rows.write.parquet(uri, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one batch of a stream: the folder written here is removed after.
+
+    Spark sees the true size of the files, so it joins a small batch to a large table without
+    shuffling that table.
+    """
+    spark = rows.sparkSession
+    own_folder = new_scratch_uri(spark, purpose)
+    rows.write.parquet(own_folder, mode="errorifexists")
+    try:
+        yield spark.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)

@@ -1,7 +1,6 @@
 """What the streaming queries share: their settings, per-batch steps, and dropping redeliveries."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.session import is_local, session_settings
-from shelfrank.sources.files import Folder
+from shelfrank.sources.files import Folder, scratch_table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -45,19 +44,6 @@ def query_settings(spark: SparkSession, checkpoints: Folder) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows now and keep them for the batch; lost blocks are computed again.
-
-    Spark then knows their true size, and joins a small batch without shuffling the large table.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def for_each_step(
     stream: DataFrame, name: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
@@ -91,9 +77,9 @@ def for_each_new(
             yield batch.take(firsts)
 
     def remember_and_apply(batch: DataFrame, step: str) -> None:
-        # The state only takes in rows that are read, and a replayed step would read none.
-        with cached(batch):
-            apply(batch, step)
+        # The state takes in the rows as they are read: once, even if a replayed step needs none.
+        with scratch_table(batch, "new-rows") as new_rows:
+            apply(new_rows, step)
 
     first_deliveries = stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
     return for_each_step(first_deliveries, name, remember_and_apply)

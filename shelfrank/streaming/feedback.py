@@ -55,7 +55,10 @@ CLOCK_TOLERANCE = "INTERVAL 1 HOUR"
 
 
 def log_examinations(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
-    """Append every examination, with its reward and context, to a table that only grows."""
+    """Append every examination, with its reward and context, to a table that only grows.
+
+    Give the events a ``row_id``, such as their offset, to spread a flood of copies over many tasks.
+    """
     shown = materialize(shown_contexts(shop.lists, shop.customers, shop.models), "contexts")
 
     def apply(batch: DataFrame, step: str) -> None:

@@ -1,7 +1,9 @@
-"""Comparing two bags of rows, with a tolerance on floating-point values only."""
+"""Reading results and comparing bags of rows, with a tolerance on floating-point values only."""
 
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from types import NoneType
 
 _INEXACT = (float, Decimal)
@@ -33,6 +35,13 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def stored_lists(store):
     """The list table as each customer's sorted entries, or None for a null map."""
     rows = store.read("user_product_rankings").collect()

@@ -5,15 +5,16 @@ import re
 import pytest
 
 from shelfrank.jobs import JOBS
+from shelfrank.operators.clicks import count_clicks
+from shelfrank.operators.learning import learn, list_feedback
+from shelfrank.operators.scoring import product_weights
+from shelfrank.sources.shop import Shop
+from tests.support.compare import plan_of
 
 
 @pytest.fixture
-def plan(spark, odd_dir, no_broadcast, capsys):
-    def explain(name):
-        JOBS[name](spark, odd_dir).explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan(spark, odd_dir, no_broadcast):
+    return lambda name: plan_of(JOBS[name](spark, odd_dir))
 
 
 def operators(plan_text):
@@ -45,6 +46,20 @@ def test_models_are_inverted_once_and_before_they_meet_the_lists(plan):
     assert "customer_id" not in inversion
 
 
+def test_feedback_scans_each_table_once(spark, odd_dir, no_broadcast):
+    shop = Shop(spark, odd_dir)
+    feedback = list_feedback(shop.lists, count_clicks(shop.events), shop.customers)
+    feedback.collect()
+    assert plan_of(feedback).partition("== Initial Plan ==")[0].count("Scan parquet") == 3
+
+
+def test_measuring_trained_weights_neither_trains_nor_inverts(spark, odd_dir):
+    shop = Shop(spark, odd_dir)
+    feedback = list_feedback(shop.lists, count_clicks(shop.events), shop.customers)
+    keys = product_weights(learn(shop.models, feedback)).selectExpr("max(length(product_code))")
+    assert not re.findall("Join|Python", " ".join(operators(plan_of(keys))))
+
+
 def test_top_slots_are_cut_before_the_shuffle(plan):
     assert operators(plan("top_slots")).count("WindowGroupLimit") == 2
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs import JOBS
 from shelfrank.operators import catalog_search, skew
 from shelfrank.session import session_settings
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 ROWS = 30_000
 
@@ -52,7 +52,7 @@ def test_lanes_split_copies_and_replicate_only_hot_keys(log):
     keyed = log.where("key IS NOT NULL")
     table, lanes = keyed.select("key").distinct(), skew.Lanes(log, "key")
     spread, replicated = lanes.spread(keyed, by="time"), lanes.replicate(table)
-    assert largest_group(spread, "key", "lane") < largest_group(keyed, "key") * 0.6
+    assert largest_group(spread, "key", "lane") < largest_group(keyed, "key") / 4
     assert rows_of(replicated.where("lane > 0").select("key").distinct()) == [("copied",)]
     assert spread.join(replicated, ["key", "lane"]).count() == keyed.count()
 
@@ -67,7 +67,16 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_an_aggregation(spark, log, no
         joined = skew.lookup(log, log.groupBy("key").count(), ["key"])
         totals = joined.groupBy("key").agg(F.max("count"), F.max("row_id"))
         assert {row[0]: row[1] for row in totals.collect()}["copied"] == ROWS / 3
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
+
+
+@pytest.mark.parametrize(
+    "threshold, key_length, broadcast", [("4KB", 10, True), ("4k", 1000, False), ("-1", 10, False)]
+)
+def test_a_table_is_broadcast_only_if_measured_small(spark, log, threshold, key_length, broadcast):
+    table = spark.range(300).selectExpr(f"lpad(id, {key_length}, '0') AS key", "id AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert ("Broadcast" in plan_of(skew.lookup_numbers(log, table, "key"))) == broadcast
 
 
 @pytest.mark.parametrize("name", ["cascade_rewards", "online_prediction_error"])

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from shelfrank.jobs import JOBS
 from shelfrank.sources import store as store_module
-from shelfrank.sources.files import materialize, new_scratch_uri
+from shelfrank.sources.files import materialize, new_scratch_uri, scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import Store, observe_sums
 from shelfrank.sources.tables import CATALOG, EVENTS, LISTS, InvalidTable, read_table
@@ -124,6 +124,15 @@ class TestScratch:
         files = materialize(spark.range(3), "numbers").inputFiles()
         assert files and all(shared in file for file in files)
 
+    def test_a_batch_removes_its_own_table_and_nothing_else(self, spark):
+        kept = materialize(spark.range(3), "numbers")
+        with pytest.raises(ZeroDivisionError), scratch_table(kept, "numbers") as passing:
+            folder = Path(passing.inputFiles()[0].removeprefix("file://")).parent
+            assert folder.exists() and passing.count() == 3
+            raise ZeroDivisionError
+        assert not folder.exists()
+        assert kept.count() == 3
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
