@@ -8,46 +8,57 @@ from collections.abc import Iterable
 
 
 def vector(cells: Iterable[str]) -> str:
+    """An array of these cells."""
     return f"array({', '.join(cells)})"
 
 
 def matrix(rows: Iterable[Iterable[str]]) -> str:
+    """An array of arrays, from rows of cells."""
     return vector(map(vector, rows))
 
 
 def zeros(size: int) -> str:
+    """The zero vector."""
     return vector(["0D"] * size)
 
 
 def identity(size: int) -> str:
+    """The identity matrix."""
     return matrix([f"{int(i == j)}D" for j in range(size)] for i in range(size))
 
 
 def elements(array: str, size: int) -> list[str]:
+    """The cells of an array column: ``b_i[0]``, ``b_i[1]``, ..."""
     return [f"{array}[{i}]" for i in range(size)]
 
 
 def times(*factors: str) -> str:
+    """The product of the factors."""
     return " * ".join(factors)
 
 
 def total(terms: Iterable[str]) -> str:
+    """The sum of the terms, in parentheses."""
     return f"({' + '.join(terms)})"
 
 
 def dot(left: Iterable[str], right: Iterable[str]) -> str:
+    """The dot product of two rows of cells."""
     return total(times(*pair) for pair in zip(left, right, strict=True))
 
 
 def length(cells: list[str]) -> str:
+    """The Euclidean length of a row of cells."""
     return f"sqrt{dot(cells, cells)}"
 
 
 def add_vectors(left: str, right: str) -> str:
+    """The cell-wise sum of two arrays."""
     return f"zip_with({left}, {right}, (p, q) -> p + q)"
 
 
 def add_matrices(left: str, right: str) -> str:
+    """The cell-wise sum of two arrays of arrays."""
     return f"zip_with({left}, {right}, (ps, qs) -> {add_vectors('ps', 'qs')})"
 
 
@@ -57,10 +68,12 @@ def round_cell(cell: str, places: int) -> str:
 
 
 def round_vector(array: str, places: int) -> str:
+    """``round_cell`` on every cell of an array."""
     return f"transform({array}, cell -> {round_cell('cell', places)})"
 
 
 def round_matrix(array: str, places: int) -> str:
+    """``round_cell`` on every cell of an array of arrays."""
     return f"transform({array}, cells -> {round_vector('cells', places)})"
 
 
@@ -70,5 +83,6 @@ def is_full_vector(array: str, size: int) -> str:
 
 
 def is_full_matrix(array: str, size: int) -> str:
+    """Whether the array has exactly ``size`` full rows; never null itself."""
     full_rows = f"forall({array}, cells -> {is_full_vector('cells', size)})"
     return f"coalesce(size({array}) = {size} AND {full_rows}, false)"

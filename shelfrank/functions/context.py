@@ -19,18 +19,22 @@ class Features:
 
     @property
     def size(self) -> int:
+        """The length of x."""
         return len(self.customer) + len(self.product)
 
     @property
     def terms(self) -> list[str]:
+        """The column names of all of x."""
         return [f"x{dim}" for dim in range(1, self.size + 1)]
 
     @property
     def customer_terms(self) -> list[str]:
+        """The leading terms, which describe the customer."""
         return self.terms[: len(self.customer)]
 
     @property
     def product_terms(self) -> list[str]:
+        """The trailing terms, which describe the product."""
         return self.terms[len(self.customer) :]
 
     def clean_customer(self) -> list[str]:

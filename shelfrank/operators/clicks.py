@@ -1,5 +1,8 @@
 """Cart events, called clicks once they carry the list table's key names, and their positions."""
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,16 @@ def as_clicks(events: DataFrame) -> DataFrame:
 
 
 def with_received_date(events: DataFrame) -> DataFrame:
+    """Add ``received_date``, the day on which the collector got each event."""
     return events.selectExpr("*", "cast(received_ts AS date) AS received_date")
 
 
+def day_by_day(dated: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each ``received_date`` in order, with its rows. Only the dates are collected."""
+    for (day,) in sorted(dated.select("received_date").distinct().collect()):
+        yield day, dated.where(F.col("received_date") == day).drop("received_date")
+
+
 def count_clicks(events: DataFrame, *measures: Column, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer and product, and ``per`` columns, with its number of ``clicks``.
 

@@ -38,7 +38,11 @@ def summarise_clicks(events: DataFrame, update_rule: str = "sum") -> DataFrame:
 
 
 def moments(features: Features = SHOP_FEATURES) -> dict[str, str]:
-    """The columns of a feedback table, each with the SQL of one row's share in it."""
+    """The columns of a feedback table, each with the SQL of one row's share in it.
+
+    For instance, ``examinations_x1_x2`` sums ``examinations * x1 * x2`` and ``rewards_x3`` sums
+    ``rewards * x3``.
+    """
     terms = features.customer_terms
     singles = [(), *((term,) for term in terms)]
     factors = [
@@ -80,7 +84,8 @@ def list_feedback(
 def increment(weight: str, terms: Iterable[str], features: Features, source: str = "") -> str:
     """SQL for Σ weight·Π terms, on a row with feedback and the product's own terms.
 
-    ``weight`` is 'examinations' or 'rewards'; ``source`` is a prefix for nested feedback.
+    ``weight`` is 'examinations' or 'rewards'; ``source`` is a prefix for nested feedback. The cell
+    of A for the customer term x2 and the product term x5 grows by ``examinations_x2 * x5``.
     """
     ordered = sorted(terms, key=features.terms.index)
     moment = "_".join([weight, *(term for term in ordered if term in features.customer_terms)])

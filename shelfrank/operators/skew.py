@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfrank.sources.files import materialize
+from shelfrank.sources.tables import row_id_if_any
 
 # Hot keys are cut into pieces so small that this many fill a shuffle partition.
 PIECES_PER_PARTITION = 8
@@ -38,10 +39,6 @@ def _pieces(rows: DataFrame) -> int:
     return min(PIECES_PER_PARTITION * int(partitions), MAX_PIECES)
 
 
-def _row_id(rows: DataFrame) -> list[str]:
-    return ["row_id"] if "row_id" in rows.columns else []
-
-
 def _broadcast_limit(table: DataFrame) -> int:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
@@ -78,7 +75,7 @@ def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left
 class Lanes:
     """Salt for the most frequent values of ``key`` in ``rows``; all other keys have one lane.
 
-    Only as many keys are salted as there are pieces, so any other key holds less than a piece.
+    At most as many keys are salted as there are pieces, so any other key holds less than a piece.
     The lanes steer the balance of a join on ``key`` and ``lane``, never its result.
     """
 
@@ -96,7 +93,7 @@ class Lanes:
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Put each row into one ``lane`` of its key. A ``row_id`` column parts exact copies."""
-        identity = ", ".join([by, *_row_id(rows)])
+        identity = ", ".join([by, *row_id_if_any(rows)])
         return self._with(rows, f"pmod(xxhash64({identity}), coalesce(lanes, 1))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def with_slices(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
     ``rows`` is read several times, so it should come straight from files.
     """
-    placed = rows.selectExpr("*", f"struct({', '.join(order + _row_id(rows))}) AS place")
+    placed = rows.selectExpr("*", f"struct({', '.join(order + row_id_if_any(rows))}) AS place")
     pieces = _pieces(rows)
     most_cuts = 2 * pieces - 1
     cuts = materialize(

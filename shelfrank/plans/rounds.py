@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
-from shelfrank.operators.clicks import as_clicks, count_clicks, with_received_date
+from shelfrank.operators.clicks import as_clicks, count_clicks, day_by_day, with_received_date
 from shelfrank.operators.learning import require_update_rule, summarise_clicks
 from shelfrank.operators.lists import of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
@@ -174,10 +174,9 @@ def backfill_daily_rounds(
     shop = Shop(spark, data_dir, store_dir)
     daily = count_clicks(with_received_date(shop.events), per=("received_date",))
     daily = materialize(daily, "daily-clicks", partition_by="received_date")
-    for (day,) in sorted(daily.select("received_date").distinct().collect()):
+    for day, clicks in day_by_day(daily):
         if until and day > until:
             break
-        clicks = daily.where(F.col("received_date") == day).drop("received_date")
         rerank_phase(shop, f"backfill/{day}/rerank", clicks, alpha)
         learn_phase(shop, f"backfill/{day}/learn", clicks)
     learned_days = shop.store.run_log().where("step LIKE 'backfill/%/learn'")

@@ -59,6 +59,7 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

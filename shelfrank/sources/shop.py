@@ -22,6 +22,7 @@ class Shop:
         self._inputs: dict[str, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
+        """The table as last published, or else as given."""
         if self.store.holds(table.name):
             return self.store.read(table.name)
         if table.name not in self._inputs:
@@ -47,28 +48,35 @@ class Shop:
 
     @property
     def lists(self) -> DataFrame:
+        """One ranked list per customer."""
         return self.read(tables.LISTS)
 
     @property
     def events(self) -> DataFrame:
+        """The cart events."""
         return self.read(tables.EVENTS)
 
     @property
     def customers(self) -> DataFrame:
+        """The features of each customer."""
         return self.read(tables.CUSTOMERS)
 
     @property
     def models(self) -> DataFrame:
+        """The features and the model of each product."""
         return self.read(tables.MODELS)
 
     @property
     def catalog(self) -> DataFrame:
+        """The catalog's newer product features."""
         return self.read(tables.CATALOG)
 
     @property
     def requests(self) -> DataFrame:
+        """The logged searches, feeds and ad calls."""
         return self.read(tables.REQUESTS)
 
     @property
     def purchases(self) -> DataFrame:
+        """The lines of past receipts."""
         return self.read(tables.PURCHASES)

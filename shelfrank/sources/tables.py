@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CATALOG_PREFIX = "catalog:"
 
@@ -20,13 +22,16 @@ class Table:
 
     @property
     def key(self) -> str:
+        """The name of the first column."""
         return next(iter(self.columns))
 
     @property
     def schema(self) -> str:
+        """The columns as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that the optimizer knows to be empty."""
         nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -140,7 +145,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema.
 
     ``data_dir`` is a folder that holds ``<name>.parquet``, or ``catalog:<namespace>`` for the
-    tables of a Spark catalog.
+    tables or views of a Spark catalog.
     """
     if data_dir.startswith(CATALOG_PREFIX):
         rows = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
@@ -157,6 +162,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def with_row_id(scanned: DataFrame) -> DataFrame:
     """Add ``row_id``, a hash of each row's place in its file.
 
-    It tells exact copies apart and stays the same when a lost task reads the file again.
+    It tells exact copies apart and stays the same when a lost task reads the file again. That only
+    serves to balance tasks, so a source without files of its own, such as a view, goes without.
     """
-    return scanned.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS row_id")
+    try:
+        place = scanned.metadataColumn("_metadata")
+        return scanned.withColumn("row_id", F.xxhash64(place["file_name"], place["row_index"]))
+    except AnalysisException:
+        return scanned
+
+
+def row_id_if_any(rows: DataFrame) -> list[str]:
+    """The column that ``with_row_id`` added, as a list that may be empty."""
+    return ["row_id"] if "row_id" in rows.columns else []

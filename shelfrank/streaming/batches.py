@@ -50,7 +50,8 @@ def for_each_step(
     """Call ``apply(batch, step)`` for each batch.
 
     After a failure Spark replays a batch under its old number. It then gets the same ``step``, so
-    whatever ``apply`` has published under that name is not applied again.
+    whatever ``apply`` has published under that name is not applied again. Batch numbers start anew
+    with a new checkpoint, so each checkpoint needs a ``name`` of its own.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,16 @@ from shelfrank.sources import store as store_module
 from shelfrank.sources.files import materialize, new_scratch_uri, scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import Store, observe_sums
-from shelfrank.sources.tables import CATALOG, EVENTS, LISTS, InvalidTable, read_table
+from shelfrank.sources.tables import (
+    CATALOG,
+    CUSTOMERS,
+    EVENTS,
+    LISTS,
+    MODELS,
+    InvalidTable,
+    read_table,
+    with_row_id,
+)
 from tests.support.compare import assert_same_rows, logged_figures, rows_of
 from tests.support.made_up import write_file, write_tables
 
@@ -49,9 +58,19 @@ class TestReading:
         spark.sql("CREATE DATABASE shop")
         for table in (LISTS, EVENTS):
             read_table(spark, odd_dir, table).write.saveAsTable(f"shop.{table.name}")
+        assert "row_id" in with_row_id(read_table(spark, "catalog:shop", EVENTS)).columns
         found = JOBS["cascade_rewards"](spark, "catalog:shop")
         assert_same_rows(rows_of(found), expected.cascade_rewards())
 
+    def test_a_round_runs_on_views(self, spark, odd_dir, expected):
+        spark.sql("CREATE DATABASE mapped")
+        for table in (LISTS, EVENTS, CUSTOMERS, MODELS):
+            files = f"parquet.`{odd_dir}/{table.name}.parquet`"
+            spark.sql(f"CREATE VIEW mapped.{table.name} AS SELECT * FROM {files}")
+        for name in "run_round", "click_sequences":
+            found = JOBS[name](spark, "catalog:mapped")
+            assert_same_rows(rows_of(found), getattr(expected, name)())
+
     def test_views_show_what_was_published_last(self, spark, odd_dir, store_dir):
         shop = Shop(spark, odd_dir, store_dir)
         shop.store.publish("trim", replace={LISTS.name: shop.lists.where("customer_id = 'single'")})
