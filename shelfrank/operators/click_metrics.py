@@ -12,7 +12,6 @@ from shelfrank.operators.lists import (
     of_active,
     shown_lists,
 )
-from shelfrank.operators.skew import lookup
 from shelfrank.sources.files import materialize
 
 # Both are null where there is nothing to divide by.
@@ -67,20 +66,24 @@ def daily_match_rate(lists: DataFrame, events: DataFrame) -> DataFrame:
     clicks = count_clicks(with_received_date(events), per=("received_date",))
     owners = lists.where("size(product_rankings) > 0").selectExpr("customer_id", "true AS has_list")
     listed = listed_products(by_customer(lists)).selectExpr(*PAIR, "true AS listed")
-    outcome = """
-        CASE WHEN isnull(customer_id) OR isnull(product_code) THEN 'no_key'
-             WHEN isnull(has_list) THEN 'no_list'
-             WHEN isnull(listed) THEN 'not_listed'
-             ELSE 'matched_events' END AS outcome"""
-    counts = (
-        F.expr(f"sum(if(outcome = '{name}', clicks, 0)) AS {name}")
-        for name in ("no_key", "no_list", "not_listed", "matched_events")
-    )
+    keyed = "customer_id IS NOT NULL AND product_code IS NOT NULL"
     return (
-        lookup(clicks.join(never_broadcast(listed), PAIR, "left"), owners, ["customer_id"])
-        .selectExpr("received_date", "clicks", outcome)
+        clicks.join(never_broadcast(listed), PAIR, "left")
+        .groupBy("received_date", "customer_id")
+        .agg(
+            F.expr("sum(clicks) AS clicks"),
+            F.expr(f"sum(if({keyed}, clicks, 0)) AS keyed"),
+            F.expr("sum(if(listed, clicks, 0)) AS matched"),
+        )
+        .join(owners, "customer_id", "left")
         .groupBy("received_date")
-        .agg(F.expr("sum(clicks) AS cart_events"), *counts)
+        .agg(
+            F.expr("sum(clicks) AS cart_events"),
+            F.expr("sum(clicks - keyed) AS no_key"),
+            F.expr("sum(if(has_list, 0, keyed)) AS no_list"),
+            F.expr("sum(if(has_list, keyed - matched, 0)) AS not_listed"),
+            F.expr("sum(matched) AS matched_events"),
+        )
         .selectExpr("*", "matched_events / cart_events AS match_rate")
     )
 

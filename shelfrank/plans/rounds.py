@@ -109,16 +109,16 @@ def round_report(
     run_id: str | None = None,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Record the rewards, click-through rate and ranking improvement of the coming round.
+    """Record the rewards, click-through rate and ranking improvement of a round.
 
-    The cart events are read against the lists as a round would re-rank them, but no list or model
-    changes. The single result row is added to the metrics table once per ``run_id``.
+    It works from the tables that round ``run_id`` started from, or from the current ones if that
+    round is still to come. The single result row is added to the metrics table once per round.
     """
-    shop = Shop(spark, data_dir, store_dir)
-    ranked = with_new_ranking(_scored_entries(shop, alpha))
-    outcome = rank_metrics.round_outcome(ranked, count_clicks(shop.events))
-    metrics = rank_metrics.round_metrics(outcome)
-    return _record_once(shop, ROUND_METRICS, run_id or new_run_id(), metrics)
+    shop, run_id = Shop(spark, data_dir, store_dir), run_id or new_run_id()
+    start = shop.reopened(before=f"{run_id}/rerank")
+    ranked = with_new_ranking(_scored_entries(start, alpha))
+    outcome = rank_metrics.round_outcome(ranked, count_clicks(start.events))
+    return _record_once(shop, ROUND_METRICS, run_id, rank_metrics.round_metrics(outcome))
 
 
 def round_stage_counts(
@@ -129,15 +129,16 @@ def round_stage_counts(
     run_id: str | None = None,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
-    """Record how many rows pass each stage of the coming round, to show where data gets lost.
+    """Record how many rows pass each stage of a round, to show where data gets lost.
 
-    No list or model changes. The single result row is added to the table of stage counts once per
-    ``run_id``.
+    Like ``round_report``, it can run before or after round ``run_id``. The single result row is
+    added to the table of stage counts once per round.
     """
-    shop = Shop(spark, data_dir, store_dir)
-    scored, clicks = _scored_entries(shop, alpha), count_clicks(shop.events)
-    counts = rank_metrics.stage_counts(scored, clicks, shop.customers, shop.models)
-    return _record_once(shop, STAGE_COUNTS, run_id or new_run_id(), counts)
+    shop, run_id = Shop(spark, data_dir, store_dir), run_id or new_run_id()
+    start = shop.reopened(before=f"{run_id}/rerank")
+    scored, clicks = _scored_entries(start, alpha), count_clicks(start.events)
+    counts = rank_metrics.stage_counts(scored, clicks, start.customers, start.models)
+    return _record_once(shop, STAGE_COUNTS, run_id, counts)
 
 
 def validate_rankings(

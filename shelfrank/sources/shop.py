@@ -1,5 +1,7 @@
 """The current state of a shop: its input tables, overlaid with what jobs have published."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources import tables
@@ -29,10 +31,10 @@ class Shop:
             self._inputs[table.name] = read_table(self.spark, self._data_dir, table)
         return self._inputs[table.name]
 
-    def reopened(self) -> "Shop":
-        """The same shop with its store read anew from the run log, as after a restart."""
-        shop = Shop(self.spark, self._data_dir, self.store.folder.uri)
-        shop._inputs = self._inputs
+    def reopened(self, before: str | None = None) -> "Shop":
+        """The same shop with its store read anew: as after a restart, or as ahead of a step."""
+        shop = copy(self)
+        shop.store = Store(self.spark, self.store.folder.uri, before)
         return shop
 
     def sandbox(self) -> "Shop":

@@ -40,16 +40,20 @@ Tables = Mapping[str, DataFrame]
 class Store:
     """The published tables and run log under one folder, as of the moment it was opened.
 
-    A store has one writer at a time: one that has fallen behind fails when it publishes.
+    Given ``before``, it shows them as they were ahead of that step. A store has one writer at a
+    time: one that has fallen behind, or looks back like this, fails when it publishes.
     """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, before: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, uri)
         self._steps: dict[str, list[dict]] = {}
         self._parts: dict[str, list[dict]] = {}
         for name in self.folder.children("log"):
-            self._remember(json.loads(self.folder.read_text(f"log/{name}")))
+            entry = json.loads(self.folder.read_text(f"log/{name}"))
+            if entry["step"] == before:
+                break
+            self._remember(entry)
 
     def finished(self, step: str) -> bool:
         """Whether the run log has this step."""
@@ -116,9 +120,9 @@ class Store:
         entry = {
             "version": len(self._steps) + 1,
             "step": step,
-            "published_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
             "parts": parts,
             "figures": dict(figures()),
+            "published_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
         }
         self.folder.make("log")
         self.folder.create_text(f"log/{entry['version']:010d}.json", json.dumps(entry))

@@ -52,6 +52,12 @@ def test_a_misspelt_option_stops_a_round_before_any_change(spark, run, store_dir
     assert logged_figures(Store(spark, store_dir)) == {}
 
 
+def test_reports_on_a_played_round_describe_that_round(run, expected):
+    run("run_round", run_id="monday")
+    for name in "round_report", "round_stage_counts":
+        assert_same_rows(rows_of(run(name, run_id="monday")), getattr(expected, name)())
+
+
 def test_a_paused_backfill_goes_on_with_the_next_day(run, expected):
     first_day, *_ = wanted = expected.backfill_daily_rounds()
     assert_same_rows(rows_of(run("backfill_daily_rounds", until=first_day[0])), [first_day])

@@ -104,6 +104,13 @@ class TestStore:
         assert rows_of(store.read("t")) == [("a", 2)]
         assert rows_of(earlier) == rows_of(spark.read.parquet(unused)) == [("a", 1)]
 
+    def test_a_step_is_undone_by_publishing_the_state_before_it(self, spark, store_dir):
+        store = Store(spark, store_dir)
+        store.publish("good", replace={"t": pairs(spark, ("a", 1))})
+        store.publish("bad", patch={"t": pairs(spark, ("a", 2), ("b", 2))})
+        store.publish("undo", replace={"t": Store(spark, store_dir, before="bad").read("t")})
+        assert rows_of(Store(spark, store_dir).read("t")) == [("a", 1)]
+
     def test_a_writer_that_fell_behind_fails(self, spark, store_dir):
         quick, slow = Store(spark, store_dir), Store(spark, store_dir)
         quick.publish("quick", replace={"t": pairs(spark, ("a", 1))})
