@@ -25,13 +25,19 @@ class ScoreBounds:
             form[:, i, j] = weights[name].to_numpy()
         form = np.nan_to_num(form + form.mT) / 2
         scales, axes = np.linalg.eigh(form)
-        self._alpha = alpha
+        self._alpha, self._variance = alpha, form
         self._means = np.column_stack([weights[name].to_numpy() for name in means])
         # The variance is zᵀ(P - N)z with both P and N positive semidefinite.
         self._n = axes * np.maximum(-scales, 0)[:, None] @ axes.mT
         self._p = form + self._n
         self._sound = scales[:, :1] > -_NOISE
 
+    def exact(self, customer_terms: np.ndarray) -> np.ndarray:
+        """The scores themselves, one row per customer and one column per product."""
+        z = np.column_stack([customer_terms, np.ones(len(customer_terms))])
+        variance = _form(self._variance, z, z).T
+        return z @ self._means.T + self._alpha * np.sqrt(np.maximum(variance, 0))
+
     def at_corners(self, low: list[float], high: list[float]) -> tuple[np.ndarray, np.ndarray]:
         """The lower and the upper bounds, one row per product and one column per corner.
 
@@ -51,6 +57,22 @@ class ScoreBounds:
         return expected + self._alpha * lower, expected + self._alpha * upper
 
 
+def contenders(lower: np.ndarray, upper: np.ndarray, slots: int, slack: float) -> np.ndarray:
+    """Which products stay in the running, given their bounds ``at_corners``.
+
+    The judges are the products that do best on average or at their worst corner, and always stay.
+    Any other is out once ``slots`` judges are nowhere more than ``slack`` below it.
+    """
+    merits = (lower.mean(axis=1), lower.min(axis=1))
+    judges = np.unique([np.argsort(-merit)[: 2 * slots] for merit in merits])
+    by_corner = np.ascontiguousarray(upper.T)
+    defeats = np.zeros(len(upper), dtype=int)
+    for bar in lower[judges] + slack:
+        defeats += (by_corner <= bar[:, None]).all(axis=0)
+    defeats[judges] = 0
+    return defeats < slots
+
+
 def _form(matrices: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """leftᵀ·M·right for every matrix and every row of the two sets of points."""
     return np.tensordot(matrices, left[:, :, None] * right[:, None, :], axes=([1, 2], [1, 2]))

@@ -9,17 +9,16 @@ that, everywhere in the cell, enough other products score at least about as well
 The work per cell grows with 2 to the number of customer features, so this suits a handful of them.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfrank.functions.bounds import ScoreBounds
+from shelfrank.functions.bounds import ScoreBounds, contenders
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.ranking import best_slots
-from shelfrank.operators.scoring import DEFAULT_ALPHA, apply_weights, product_weights
+from shelfrank.operators.scoring import DEFAULT_ALPHA, product_weights, require_alpha
 from shelfrank.operators.skew import Lanes
 from shelfrank.sources.files import materialize
 
@@ -27,11 +26,14 @@ from shelfrank.sources.files import materialize
 MAX_DEPTH = 8
 
 # Refining stops once the average customer is left with this many candidates per slot.
-SHORT_ENOUGH = 5
+SHORT_ENOUGH = 50
 
-# About this many products of a shortlist are held in memory and pruned together.
+# A longer shortlist is split into portions that go to separate tasks.
 PORTION_SIZE = 10_000
 
+# About this many scores are held in memory at once.
+BLOCK_SIZE = 500_000
+
 
 def top_products(
     customers: DataFrame,
@@ -45,24 +47,18 @@ def top_products(
 
     For every customer, each slot scores at most ``tolerance`` below that slot of their exact best.
     """
+    require_alpha(alpha)
     people = customers.selectExpr("customer_id", *features.clean_customer())
     weights = _without_surplus_twins(product_weights(models, features), slots)
-    shortlists, longest = weights.selectExpr("*", "0L AS cell"), models.count()
+    shortlists = materialize(weights.selectExpr("*", "0L AS cell", "0L AS members"), "shortlists")
     for depth in range(1, MAX_DEPTH + 1):
         boxes = _occupied_cells(people, depth, features)
-        portions = max(1, math.ceil(longest / PORTION_SIZE))
-        pruned = _prune(shortlists, boxes, portions, slots, tolerance / MAX_DEPTH, alpha, features)
-        pruned = materialize(pruned, "shortlists")
-        shortlists = pruned.drop("members")
-        per_customer, longest = _shortlist_lengths(pruned)
-        if per_customer <= SHORT_ENOUGH * slots:
+        pruned = _prune(shortlists, boxes, slots, tolerance / MAX_DEPTH, alpha, features)
+        shortlists = materialize(pruned, "shortlists")
+        if _candidates_per_customer(shortlists) <= SHORT_ENOUGH * slots:
             break
     placed = people.withColumn("cell", _cell(depth, features))
-    lanes = Lanes(placed, "cell")
-    candidates = lanes.spread(placed.repartition("customer_id"), by="customer_id").join(
-        lanes.replicate(shortlists), ["cell", "lane"]
-    )
-    return best_slots(apply_weights(candidates, alpha, features), slots)
+    return best_slots(_pick(shortlists, placed, slots, alpha, features), slots)
 
 
 def _without_surplus_twins(weights: DataFrame, slots: int) -> DataFrame:
@@ -86,27 +82,23 @@ def _cell(depth: int, features: Features) -> Column:
 
 
 def _occupied_cells(people: DataFrame, depth: int, features: Features) -> DataFrame:
-    """Each cell with its parent, its number of ``members`` and the box that they span."""
-    cell, parent = _cell(depth, features), _cell(depth - 1, features)
-    return people.groupBy(cell.alias("cell"), parent.alias("parent")).agg(
+    """Each ``child`` of a coarser ``cell``, with its ``members`` and the box that they span."""
+    cell, child = _cell(depth - 1, features), _cell(depth, features)
+    return people.groupBy(cell.alias("cell"), child.alias("child")).agg(
         F.count("*").alias("members"),
         F.array(*map(F.min, features.customer_terms)).alias("low"),
         F.array(*map(F.max, features.customer_terms)).alias("high"),
     )
 
 
-def _shortlist_lengths(shortlists: DataFrame) -> tuple[float, int]:
-    """The length of the average customer's shortlist, and that of the longest."""
+def _candidates_per_customer(shortlists: DataFrame) -> float:
     lengths = shortlists.groupBy("cell", "members").count()
-    summary = lengths.selectExpr("sum(double(members) * count) / sum(members)", "max(count)")
-    per_customer, longest = summary.first()
-    return per_customer or 0.0, longest or 0
+    return lengths.selectExpr("sum(double(members) * count) / sum(members)").first()[0] or 0.0
 
 
 def _prune(
     shortlists: DataFrame,
     boxes: DataFrame,
-    portions: int,
     slots: int,
     slack: float,
     alpha: float,
@@ -114,31 +106,61 @@ def _prune(
 ) -> DataFrame:
     """Hand each shortlist down to the boxes inside its cell, without their hopeless products.
 
-    Any ``slots`` products prove a bound, so a long shortlist is pruned in separate portions.
+    Any ``slots`` better products rule one out, so each portion can be pruned on its own.
     """
+    arrow_schema = to_arrow_schema(shortlists.schema)
 
     def hand_down(products: pa.Table, children: pa.Table) -> pa.Table:
         keep = np.zeros((len(children), len(products)), dtype=bool)
+        products = products.sort_by("product_code")
         bounds = ScoreBounds(products, alpha, len(features.customer))
         for kept, box in zip(keep, children.to_pylist(), strict=True):
-            lower, upper = bounds.at_corners(box["low"], box["high"])
-            leaders = np.argsort(-lower.mean(axis=1))[:slots]
-            bar = lower[leaders].min(axis=0, initial=np.inf) + slack
-            kept[:] = (upper > bar).any(axis=1)
-            kept[leaders] = True
+            kept[:] = contenders(*bounds.at_corners(box["low"], box["high"]), slots, slack)
         child, product = np.nonzero(keep)
         return (
-            products.drop_columns(["cell", "portion"])
+            products.drop_columns(["cell", "members", "portion"])
             .take(product)
-            .append_column("cell", children["cell"].take(child))
+            .append_column("cell", children["child"].take(child))
             .append_column("members", children["members"].take(child))
+            .cast(arrow_schema)
         )
 
-    portioned = shortlists.selectExpr("*", f"pmod(xxhash64(product_code), {portions}) AS portion")
-    repeated = boxes.selectExpr("*", f"explode(sequence(0L, {portions - 1})) AS portion")
-    columns = [*shortlists.drop("cell").dtypes, ("cell", "bigint"), ("members", "bigint")]
+    portions = Lanes(shortlists, "cell", "portion", PORTION_SIZE)
     return (
-        portioned.groupBy("cell", "portion")
-        .cogroup(repeated.groupBy("parent", "portion"))
-        .applyInArrow(hand_down, ", ".join(f"{name} {kind}" for name, kind in columns))
+        portions.spread(shortlists, by="product_code")
+        .groupBy("cell", "portion")
+        .cogroup(portions.replicate(boxes).groupBy("cell", "portion"))
+        .applyInArrow(hand_down, shortlists.schema)
     )
+
+
+def _pick(
+    shortlists: DataFrame, placed: DataFrame, slots: int, alpha: float, features: Features
+) -> DataFrame:
+    """Each customer's best ``slots`` products in every portion of their cell's shortlist."""
+    schema = placed.select("customer_id", F.lit(0.0).alias("ucb_score")).schema
+    schema.add(shortlists.schema["product_code"])
+    arrow_schema = to_arrow_schema(schema)
+
+    def best_of(products: pa.Table, members: pa.Table) -> pa.Table:
+        products = products.sort_by("product_code")
+        bounds = ScoreBounds(products, alpha, len(features.customer))
+        count = min(slots, len(products))
+        picks = [arrow_schema.empty_table()]
+        for block in members.to_batches(BLOCK_SIZE // len(products) + 1) if count else []:
+            scores = bounds.exact(np.column_stack([block[x] for x in features.customer_terms]))
+            product = np.argpartition(scores, -count, axis=1)[:, -count:].ravel()
+            member = np.repeat(np.arange(len(block)), count)
+            columns = {
+                "customer_id": block["customer_id"].take(member),
+                "ucb_score": scores[member, product],
+                "product_code": products["product_code"].take(product),
+            }
+            picks.append(pa.table(columns).cast(arrow_schema))
+        return pa.concat_tables(picks)
+
+    portions, lanes = Lanes(shortlists, "cell", "portion", PORTION_SIZE), Lanes(placed, "cell")
+    offered = lanes.replicate(portions.spread(shortlists, by="product_code"))
+    asking = portions.replicate(lanes.spread(placed, by="customer_id"))
+    keys = ("cell", "portion", "lane")
+    return offered.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(best_of, schema)

@@ -86,10 +86,15 @@ def apply_weights(
     )
 
 
-def alpha_literal(alpha: float) -> str:
-    """An exploration strength as a SQL double."""
+def require_alpha(alpha: float) -> None:
+    """Raise ``ValueError`` for an exploration strength that makes no sense."""
     if not 0 <= alpha < float("inf"):
         raise ValueError(f"alpha must be a finite number of at least 0, not {alpha}")
+
+
+def alpha_literal(alpha: float) -> str:
+    """An exploration strength as a SQL double."""
+    require_alpha(alpha)
     return f"{float(alpha)}D"
 
 

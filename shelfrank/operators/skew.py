@@ -76,33 +76,33 @@ class Lanes:
     """Salt for the most frequent values of ``key`` in ``rows``; all other keys have one lane.
 
     At most as many keys are salted as there are pieces, so any other key holds less than a piece.
-    The lanes steer the balance of a join on ``key`` and ``lane``, never its result.
+    The lanes steer the balance of a join on ``key`` and the column ``name``, never its result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        pieces = _pieces(rows)
-        self._key = key
+    def __init__(self, rows: DataFrame, key: str, name: str = "lane", lane_size: int | None = None):
+        pieces, lane_size = _pieces(rows), lane_size or MIN_ROWS_PER_LANE
+        self._key, self._name = key, name
         self._salted = F.broadcast(
-            rows.groupBy(key)
+            rows.groupBy(F.col(key).alias("hot_key"))
             .count()
-            .where(f"count > {MIN_ROWS_PER_LANE} AND {key} IS NOT NULL")
-            .orderBy(F.desc("count"), key)
+            .where(f"count > {lane_size} AND hot_key IS NOT NULL")
+            .orderBy(F.desc("count"), "hot_key")
             .limit(pieces)
-            .selectExpr(key, f"least(ceil(count / {MIN_ROWS_PER_LANE}), {pieces}) AS lanes")
+            .selectExpr("hot_key", f"least(ceil(count / {lane_size}), {pieces}) AS lanes")
         )
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Put each row into one ``lane`` of its key. A ``row_id`` column parts exact copies."""
+        """Put each row into one lane of its key. A ``row_id`` column parts exact copies."""
         identity = ", ".join([by, *row_id_if_any(rows)])
         return self._with(rows, f"pmod(xxhash64({identity}), coalesce(lanes, 1))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row for every ``lane`` of its key."""
+        """Repeat each row for every lane of its key."""
         return self._with(table, "explode(sequence(0, coalesce(lanes, 1) - 1))")
 
     def _with(self, rows: DataFrame, lane: str) -> DataFrame:
-        salted = rows.join(self._salted, self._key, "left")
-        return salted.selectExpr(*rows.columns, f"{lane} AS lane")
+        salted = rows.join(self._salted, F.expr(f"{self._key} = hot_key"), "left")
+        return salted.selectExpr(*rows.columns, f"{lane} AS {self._name}")
 
 
 def with_slices(rows: DataFrame, group: str, order: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that fail, are stopped or are submitted again on the same store."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import pytest
@@ -37,6 +38,22 @@ def test_a_round_that_fails_while_learning_is_finished_once(
     assert sorted(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize(
+    "name", ["backfill_daily_rounds", "cascade_rewards", "stream_distinct_feedback"]
+)
+def test_lost_shuffle_output_changes_neither_rows_nor_figures(
+    spark, run, expected, no_broadcast, name
+):
+    """Spark forgets its map outputs again and again, as it does when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lambda: rows_of(run(name)))
+        for _ in range(30):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            wait([job], timeout=0.15)
+    assert_same_rows(job.result(), getattr(expected, name)())
+
+
 def test_a_missing_column_stops_a_round_before_any_change(spark, tmp_path, store_dir):
     data_dir = write_tables(tmp_path, **odd_shop())
     write_file(tmp_path / f"{EVENTS.name}.parquet", replace(EVENTS, columns={"id": "int"}), [])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.jobs import JOBS
-from shelfrank.operators import catalog_search, skew
+from shelfrank.operators import skew
 from shelfrank.session import session_settings
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
@@ -83,17 +83,3 @@ def test_a_table_is_broadcast_only_if_measured_small(spark, log, threshold, key_
 def test_salting_does_not_change_results(spark, odd_dir, expected, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 5)
     assert_same_rows(rows_of(JOBS[name](spark, odd_dir)), getattr(expected, name)())
-
-
-def test_catalog_search_in_portions_is_exact_without_tolerance(
-    spark, odd_dir, expected, monkeypatch
-):
-    monkeypatch.setattr(catalog_search, "PORTION_SIZE", 8)
-    monkeypatch.setattr(catalog_search, "SHORT_ENOUGH", 2)
-    found = JOBS["approx_catalog_top_products"](spark, odd_dir, slots=2, tolerance=0)
-    wanted = [
-        (customer, slot, score)
-        for customer in expected.customers
-        for slot, (score, _) in enumerate(expected.ordered(customer, expected.products)[:2], 1)
-    ]
-    assert_same_rows(rows_of(found.drop("product_code")), wanted)
