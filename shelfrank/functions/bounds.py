@@ -60,16 +60,16 @@ class ScoreBounds:
 def contenders(lower: np.ndarray, upper: np.ndarray, slots: int, slack: float) -> np.ndarray:
     """Which products stay in the running, given their bounds ``at_corners``.
 
-    The judges are the products that do best on average or at their worst corner, and always stay.
-    Any other is out once ``slots`` judges are nowhere more than ``slack`` below it.
+    The leaders are the products that do best on average or at their worst corner, and always stay.
+    Any other is out once ``slots`` leaders are nowhere more than ``slack`` below it.
     """
     merits = (lower.mean(axis=1), lower.min(axis=1))
-    judges = np.unique([np.argsort(-merit)[: 2 * slots] for merit in merits])
+    leaders = np.unique([np.argsort(-merit)[: 2 * slots] for merit in merits])
     by_corner = np.ascontiguousarray(upper.T)
     defeats = np.zeros(len(upper), dtype=int)
-    for bar in lower[judges] + slack:
+    for bar in lower[leaders] + slack:
         defeats += (by_corner <= bar[:, None]).all(axis=0)
-    defeats[judges] = 0
+    defeats[leaders] = 0
     return defeats < slots
 
 

@@ -27,9 +27,9 @@ def never_broadcast(entries: DataFrame) -> DataFrame:
     return entries.hint("merge")
 
 
-def of_active(table: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The lists or features of the customers who appear in ``clicks``."""
-    return table.join(clicks.select("customer_id").distinct(), "customer_id", "left_semi")
+def of_active(table: DataFrame, activity: DataFrame) -> DataFrame:
+    """The rows of the customers who appear in ``activity``, such as a batch of clicks."""
+    return table.join(activity.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def list_entries(lists: DataFrame) -> DataFrame:

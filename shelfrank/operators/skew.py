@@ -2,7 +2,7 @@
 
 There are three tools, for three kinds of work on a hot key:
 
-* ``lookup`` for a join that adds columns, where adaptive execution can judge the work by its bytes;
+* ``lookup`` for a join that adds columns, where adaptive execution can gauge the work by its bytes;
 * lanes (salting) for a join whose output is far larger than its input;
 * slices for a running count or maximum, which needs the key's rows in order.
 """
@@ -29,6 +29,8 @@ MIN_ROWS_PER_LANE = 2_000
 # in memory may be this many times as large, up to a fixed bound.
 MEASURED_SIZE_FACTOR = 10
 MAX_BROADCAST_BYTES = 128 * 2**20
+
+# What a row of a broadcast hash table takes beyond its values.
 ROW_OVERHEAD_BYTES = 64
 
 
@@ -59,15 +61,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``lookup`` in a table of fixed-width columns, broadcast if it is measured to be small.
+def fits_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether a table of fixed-width columns besides ``key`` is small enough to broadcast.
 
-    Its size in memory follows from one pass over its keys. That is far cheaper than shuffling the
-    rows there and back, which remains the way for a larger table or with broadcasts turned off.
+    Its size in memory follows from one pass over its keys. With broadcasts turned off, none is.
     """
     limit = _broadcast_limit(table)
     row_bytes = f"octet_length(string({key})) + {8 * len(table.columns) + ROW_OVERHEAD_BYTES}"
-    if limit > 0 and table.selectExpr(f"sum({row_bytes}) <= {limit}").first()[0]:
+    return limit > 0 and (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+
+
+def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup``, with a broadcast if the table is measured to be small.
+
+    Measuring is far cheaper than shuffling the rows there and back, as a larger table requires.
+    """
+    if fits_broadcast(table, key):
         return rows.join(F.broadcast(table), key, how)
     return lookup(rows, table, [key], how)
 

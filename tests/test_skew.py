@@ -79,7 +79,11 @@ def test_a_table_is_broadcast_only_if_measured_small(spark, log, threshold, key_
         assert ("Broadcast" in plan_of(skew.lookup_numbers(log, table, "key"))) == broadcast
 
 
-@pytest.mark.parametrize("name", ["cascade_rewards", "online_prediction_error"])
-def test_salting_does_not_change_results(spark, odd_dir, expected, no_broadcast, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["cascade_rewards", "online_prediction_error", "stream_slot_decisions"]
+)
+def test_the_plans_for_large_tables_give_the_same_results(
+    spark, odd_dir, expected, no_broadcast, monkeypatch, name
+):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 5)
     assert_same_rows(rows_of(JOBS[name](spark, odd_dir)), getattr(expected, name)())
