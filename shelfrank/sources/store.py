@@ -83,7 +83,8 @@ class Store:
         """One row per finished step, with the figures that it recorded."""
         if not self._steps:
             return RUN_LOG.empty(self.spark)
-        return self.spark.read.schema(RUN_LOG.schema).json(f"{self.folder.uri}/log")
+        entries = self.spark.read.schema(RUN_LOG.schema).json(f"{self.folder.uri}/log")
+        return entries.where(F.col("version") <= len(self._steps))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and failed steps, for a retention policy to expire."""

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
@@ -14,6 +15,14 @@ from tests.support.made_up import odd_shop, write_tables
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+class Outcome(NamedTuple):
+    """What one run of a job returned and published."""
+
+    dtypes: list
+    rows: list
+    store: Store
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -72,7 +81,7 @@ def store_dir(tmp_path):
 
 @pytest.fixture(scope="module")
 def started_jobs(request, spark, tmp_path_factory):
-    """Start the job of every selected test in the module that asks for ``rows`` or ``store``.
+    """Start the job of every selected test in the module that asks for its ``outcome``.
 
     On tables this small a job spends most of its time planning, so several run side by side. Those
     on the sample tables run without broadcasts, so both kinds of plan are checked.
@@ -81,7 +90,8 @@ def started_jobs(request, spark, tmp_path_factory):
     def run(name, data_dir, store_dir, settings):
         session = spark.newSession()
         with session_settings(session, settings):
-            return JOBS[name](session, data_dir, store_dir).collect(), store_dir
+            result = JOBS[name](session, data_dir, store_dir)
+            return Outcome(result.dtypes, result.collect(), Store(spark, store_dir))
 
     pool, started = ThreadPoolExecutor(4), {}
     for item in request.session.items:
@@ -96,12 +106,16 @@ def started_jobs(request, spark, tmp_path_factory):
 
 
 @pytest.fixture
-def rows(started_jobs, name, folder):
-    """What the job ``name`` returned for the data folder that the fixture ``folder`` gives."""
-    return started_jobs[name, folder].result()[0]
+def outcome(started_jobs, name, folder):
+    """That of the job ``name`` on the data folder which the fixture ``folder`` gives."""
+    return started_jobs[name, folder].result()
+
+
+@pytest.fixture
+def rows(outcome):
+    return outcome.rows
 
 
 @pytest.fixture
-def store(spark, started_jobs, name, folder):
-    """What that job published."""
-    return Store(spark, started_jobs[name, folder].result()[1])
+def store(outcome):
+    return outcome.store

@@ -1,5 +1,7 @@
 """The NumPy helpers that run inside tasks, against exact or exhaustive arithmetic."""
 
+import subprocess
+import sys
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,6 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import cloudpickle
 
 from shelfrank.functions import solver
 from shelfrank.functions.bounds import ScoreBounds
@@ -106,3 +109,13 @@ def test_corner_bounds_hold_everywhere_in_the_box(dice, sound):
         shares = np.outer([1 - p, p], [1 - q, q]).ravel()
         assert (lower @ shares <= score + 1e-9).all()
         assert (upper @ shares >= score - 1e-9).all()
+
+
+def test_helpers_run_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((solver.expected_rewards, np.ones((1, 2, 1)), np.ones((1, 1))))
+    worker = (
+        "import pickle, sys; sys.modules['shelfrank'] = None;"
+        "helper, *arguments = pickle.load(sys.stdin.buffer); print(helper(*arguments))"
+    )
+    answer = subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path)
+    assert answer.strip() == b"[1.]"
