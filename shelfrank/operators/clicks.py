@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.lists import by_customer, list_entries, never_broadcast
-from shelfrank.operators.skew import lookup, number_rows
+from shelfrank.operators.skew import lookup, lookup_with_copies, number_rows
+from shelfrank.sources.tables import row_id_if_any
 
 PAIR = ["customer_id", "product_code"]
 
@@ -54,12 +55,16 @@ def number_clicks(events: DataFrame) -> DataFrame:
 
 
 def locate_clicks(events: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add ``click_position``, the smallest position that holds each event's product."""
+    """Add ``click_position``, the smallest position that holds each event's product.
+
+    Give the events a ``row_id`` unless they are distinct, so that a flood of copies is spread out.
+    """
     first_positions = (
         list_entries(by_customer(lists))
         .where("product_code IS NOT NULL")
         .groupBy(*PAIR)
         .agg(F.expr("min(ranking) AS click_position"))
     )
-    located = lookup(as_clicks(events), never_broadcast(first_positions), PAIR)
+    join = lookup_with_copies if row_id_if_any(events) else lookup
+    located = join(as_clicks(events), never_broadcast(first_positions), PAIR)
     return located.fillna(NOT_LISTED, "click_position")

@@ -1,9 +1,10 @@
 """Joins and ordered computations that stay parallel when one key holds much of the data.
 
-There are three tools, for three kinds of work on a hot key:
+There is a tool for each kind of work on a hot key:
 
 * ``lookup`` for a join that adds columns, where adaptive execution can gauge the work by its bytes;
-* lanes (salting) for a join whose output is far larger than its input;
+* ``lookup_with_copies`` where it cannot, because exact copies compress to almost nothing;
+* lanes (salting) for a join whose work is far larger than its input;
 * slices for a running count or maximum, which needs the key's rows in order.
 """
 
@@ -25,6 +26,10 @@ MAX_PIECES = 100_000
 # Fewer rows than this are not worth another copy of what they are joined to.
 MIN_ROWS_PER_LANE = 2_000
 
+# A key counts as flooded from this many rows in a sample of this size: about a thousandth of all.
+FLOOD_SAMPLE_ROWS = 20_000
+FLOOD_HITS = 20
+
 # Spark's broadcast threshold is meant for estimates from compressed files. A size that was measured
 # in memory may be this many times as large, up to a fixed bound.
 MEASURED_SIZE_FACTOR = 10
@@ -56,11 +61,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     keys as well makes that hold next to any aggregation on the same keys. A table that Spark finds
     small enough is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different widths would hash differently, so both sides hash the same types.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     left, right = rows.withColumn("key_hash", key_hash), table.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def lookup_with_copies(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``lookup`` for rows that may be a flood of copies, which their ``row_id`` tells apart.
+
+    A sample finds the flooded keys, about a thousand at most, and only their hashes are collected.
+    Their rows are salted. That steers the balance, never the result.
+    """
+    share = FLOOD_SAMPLE_ROWS / max(rows.count(), FLOOD_SAMPLE_ROWS)
+    key_hash, lanes = F.xxhash64(*keys), _pieces(rows)
+    hits = rows.sample(share, seed=0).groupBy(key_hash).count()
+    frequent = hits.where(F.col("count") > max(FLOOD_HITS, share * MIN_ROWS_PER_LANE))
+    flooded = key_hash.isin([row[0] for row in frequent.collect()])
+    lane = F.when(flooded, F.pmod("row_id", lanes)).otherwise(0)
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(flooded, lanes - 1).otherwise(0)))
+    salted, repeated = rows.withColumn("lane", lane), table.withColumn("lane", every_lane)
+    return lookup(salted, repeated, [*keys, "lane"]).drop("lane")
+
+
 def fits_broadcast(table: DataFrame, key: str) -> bool:
     """Whether a table of fixed-width columns besides ``key`` is small enough to broadcast.
 

@@ -29,7 +29,8 @@ def click_positions(spark: SparkSession, data_dir: str, store_dir: str | None =
     One row per event row, so that the events which learning would drop can be looked into.
     """
     shop = Shop(spark, data_dir, store_dir)
-    return locate_clicks(shop.events, shop.lists).select("event_id", *PAIR, "click_position")
+    located = locate_clicks(with_row_id(shop.events), shop.lists)
+    return located.select("event_id", *PAIR, "click_position")
 
 
 def click_positions_as_shown(

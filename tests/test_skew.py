@@ -57,6 +57,19 @@ def test_lanes_split_copies_and_replicate_only_hot_keys(log):
     assert spread.join(replicated, ["key", "lane"]).count() == keyed.count()
 
 
+def test_a_flood_of_copies_is_spread_without_adaptive_execution(spark, log, no_broadcast):
+    table = log.groupBy("key").count().where("key != '1'")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.lookup_with_copies(log, table, ["key"])
+        assert largest_group(joined.withColumn("task", F.spark_partition_id()), "task") < ROWS / 5
+        assert_same_rows(rows_of(joined), rows_of(log.join(table, "key", "left")))
+
+
+def test_lookup_matches_keys_of_different_widths(spark):
+    table = spark.sql("VALUES (1L, 'one'), (5000000000L, 'too wide') AS t(key, value)")
+    assert rows_of(skew.lookup(spark.sql("SELECT 1 AS key"), table, ["key"])) == [(1, "one")]
+
+
 def test_lookup_lets_spark_split_a_hot_key_next_to_an_aggregation(spark, log, no_broadcast):
     small_is_large = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -80,7 +93,14 @@ def test_a_table_is_broadcast_only_if_measured_small(spark, log, threshold, key_
 
 
 @pytest.mark.parametrize(
-    "name", ["cascade_rewards", "online_prediction_error", "stream_slot_decisions"]
+    "name",
+    [
+        "click_positions",
+        "click_positions_as_shown",
+        "cascade_rewards",
+        "online_prediction_error",
+        "stream_slot_decisions",
+    ],
 )
 def test_the_plans_for_large_tables_give_the_same_results(
     spark, odd_dir, expected, no_broadcast, monkeypatch, name
