@@ -10,9 +10,8 @@ to be such furniture has no say.
 """
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -54,6 +53,21 @@ FURNITURE_WORDS = frozenset(
 # A class with one of these words tells about its element instead of naming it: "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# A comment, a declaration or a tag. Each may run to the end, so broken pages take linear time.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Elements whose content is not markup, and what ends them.
+_RAW_UNTIL = {
+    tag: re.compile(rf"(?=</{tag}[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# A reference to no character at all, with more digits than Python will convert.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PUNCTUATION = ".,;:!?…。，、；：！？؟।"
@@ -84,9 +98,7 @@ def main_text(html: str | None, threshold: float = 0.15) -> str:
     tie are all kept. Broken markup is read as far as it goes. A page that is null, empty or nothing
     but furniture gives the empty string.
     """
-    page = _Page()
-    page.feed(html or "")
-    page.close()
+    page = _Page(_OVERLONG_REFERENCE.sub("\ufffd", html or ""))
     text = _smoothed(page.paths, [path.characters / max(path.blocks, 1) for path in page.paths])
     marks = _smoothed(page.paths, [1 + path.marks / max(path.blocks, 1) for path in page.paths])
     scores = [text[number] * marks[number] * path.weight for number, path in enumerate(page.paths)]
@@ -99,9 +111,9 @@ class _Path:
     """A tag path, and the totals of the blocks that end on it."""
 
     parent: int
+    tag: str = ""
     # Lists, tables, quotes and all parts of an article belong to the text around them.
     attached: bool = False
-    heading: bool = False
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -123,7 +135,7 @@ def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
         smoothed[path.parent] = max(smoothed[path.parent], lent)
     for number, path in enumerate(paths):
         # A heading often stands just outside the region that it names.
-        inherited = min(smoothed[path.parent] / (SMOOTHING if path.heading else 1), best)
+        inherited = min(smoothed[path.parent] / (SMOOTHING if path.tag in _HEADINGS else 1), best)
         smoothed[number] = max(smoothed[number], inherited)
     return smoothed
 
@@ -145,32 +157,31 @@ class _Element(NamedTuple):
         return not self.unread and (not self.furniture or is_headline)
 
 
-def _furniture(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+def _furniture(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words by which an element declares itself to be page furniture."""
     words = FURNITURE_TAGS & {tag}
     for attribute in attributes.keys() & {"class", "id", "role"}:
         # The id of a heading or a section is made from its title, which may say anything.
         is_title = attribute == "id" and (tag in _HEADINGS or tag == "section")
-        for name in (attributes[attribute] or "").split():
+        for name in attributes[attribute].split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
             if not parts & _QUALIFIERS and (not is_title or parts <= FURNITURE_WORDS):
                 words |= parts & FURNITURE_WORDS
     return words
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
 
 
-class _Page(HTMLParser):
+class _Page:
     """Gathers the blocks of a page, in order, and the tree of their paths."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.paths = [_Path(parent=0)]
         self.blocks: list[tuple[int, str]] = []
         self._open = [_Element()]
@@ -178,34 +189,44 @@ class _Page(HTMLParser):
         self._scraps: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            at, tag = markup.end(), tag.lower()
+            if is_end:
+                self._end(tag)
+            elif tag and not (tag in _UNREAD and attributes.endswith("/")):
+                self._start(tag, attributes)
+                at = _RAW_UNTIL[tag].search(html, at).end() if tag in _RAW_UNTIL else at
+        self._text(html[at:])
+        self._end_block()
+
+    def _start(self, tag: str, written: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._end_implied(tag)
         if tag == "br":
             self._scraps.append(" ")
         if tag not in _VOID and tag not in _FRAME:
+            attributes = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(written)}
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append(self._element(tag, dict(attrs)))
+            self._open.append(self._element(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         depth = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._innermost(tag)
         if tag in _BLOCKS:
             self._end_block()
         self._close(depth)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, written: str) -> None:
         element = self._open[-1]
-        if element.is_content:
-            self._scraps.append(data)
+        if written and element.is_content:
+            self._scraps.append(unescape(written))
             if element.in_link and not (element.in_heading and element.in_article):
-                self._linked += len(data) + 1
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._linked += len(self._scraps[-1]) + 1
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
@@ -222,12 +243,12 @@ class _Page(HTMLParser):
             outer.in_link or tag == "a" and "href" in attributes,
         )
 
-    def _path(self, outer: _Element, tag: str, attributes: dict[str, str | None]) -> int:
+    def _path(self, outer: _Element, tag: str, attributes: dict[str, str]) -> int:
         step = tag, attributes.get("class") or attributes.get("id") or ""
         number = self.paths[outer.path].children.setdefault(step, len(self.paths))
         if number == len(self.paths):
             is_region = tag in _REGIONS or tag == "section" and "class" in attributes
-            self.paths.append(_Path(outer.path, outer.in_article or not is_region, tag in _HEADINGS))
+            self.paths.append(_Path(outer.path, tag, outer.in_article or not is_region))
         return number
 
     def _innermost(self, *tags: str) -> int:
@@ -249,8 +270,11 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._scraps and (block := " ".join("".join(self._scraps).split())):
-            number = self._open[-1].path
-            path, linked = self.paths[number], min(self._linked, len(block))
+            number, linked = self._open[-1].path, min(self._linked, len(block))
+            # An entry of a menu ends in a link, which parts it from the entries of other lists.
+            if linked == len(block) and self.paths[number].tag != "p":
+                number = self._path(self._open[-1], "a", {})
+            path = self.paths[number]
             path.blocks += 1
             path.characters += len(block) - linked
             path.linked += linked
