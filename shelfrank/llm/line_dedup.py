@@ -9,7 +9,7 @@ line of the corpus stays. Only lines that have a candidate travel as text.
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 from typing import Any
 
@@ -84,31 +84,48 @@ def dedup_lines(
         return _rewritten(documents, materialize(kept, "kept-lines"))
 
 
-def signatures(lines: list[str], shingle_chars: int, bins: int) -> np.ndarray:
+class MinHasher:
     """One-permutation MinHash: a shingle's hash picks a bin, and each bin keeps its least hash.
 
-    An empty bin borrows from the nearest filled one before it (Shrivastava and Li, 2014). The bins
-    are then shuffled, so that those which borrowed together fall into different bands.
+    An empty bin borrows from the first filled one in a random order of its own (Shrivastava,
+    "Optimal densification", 2017), so short lines are found as surely as long ones.
     """
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    hashes = arrays.rolling(characters, shingle_chars)
-    # The multipliers of the MurmurHash3 finaliser.
-    for multiplier in (0x85EBCA6B, 0xC2B2AE35):
-        hashes ^= hashes >> 15
-        hashes *= np.uint32(multiplier)
-    cells = np.repeat(np.arange(len(lines)) * bins, lengths)[: len(hashes)]
-    cells += (hashes >> 16) * np.uint32(bins) >> 16
-    across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, shingle_chars)
-    hashes[across_lines] = _EMPTY_BIN
-    least = np.full((len(lines), bins), _EMPTY_BIN)
-    np.minimum.at(least.reshape(-1), cells, hashes)
-
-    filled = (least != _EMPTY_BIN) * np.arange(1, bins + 1, dtype=np.int16)
-    lender = np.maximum.accumulate(filled, axis=1)
-    lender = np.where(lender > 0, lender, lender[:, -1:]) - 1
-    shuffled = np.argsort(arrays.mix(np.arange(bins, dtype=np.uint64)))
-    return np.take_along_axis(least, lender[:, shuffled], axis=1)
+
+    def __init__(self, shingle_chars: int, bins: int):
+        self._width, self._bins = shingle_chars, bins
+        turns = arrays.mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
+        np.fill_diagonal(turns, 0)
+        self._lenders = np.argsort(turns, axis=0)
+        # For each eight bins and each way in which they are filled, their first turn in every order.
+        ranks = np.pad(np.argsort(self._lenders, axis=0), [(0, -bins % 8), (0, 0)])
+        is_filled = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8, 1)
+        eights = ranks.astype(np.min_scalar_type(bins)).reshape(-1, 8, bins)
+        self._first_turns = [np.where(is_filled, own, bins - 1).min(axis=1) for own in eights]
+
+    def signatures(self, lines: list[str]) -> np.ndarray:
+        """A row of bins for each line, none of which may be shorter than a shingle."""
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        hashes = arrays.rolling(_code_points(lines), self._width)
+        # The multipliers of the MurmurHash3 finaliser.
+        for multiplier in (0x85EBCA6B, 0xC2B2AE35):
+            hashes ^= hashes >> 15
+            hashes *= np.uint32(multiplier)
+        first_cells = np.arange(len(lines)) * self._bins
+        cells = np.repeat(first_cells, lengths)[: len(hashes)]
+        cells += (hashes >> 16) * np.uint32(self._bins) >> 16
+        across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, self._width)
+        hashes[across_lines] = _EMPTY_BIN
+        least = np.full((len(lines), self._bins), _EMPTY_BIN)
+        np.minimum.at(least.reshape(-1), cells, hashes)
+
+        fillings = np.packbits(least != _EMPTY_BIN, axis=1).T
+        turns = (table.take(own, axis=0) for table, own in zip(self._first_turns, fillings))
+        lenders = np.take_along_axis(self._lenders, reduce(np.minimum, turns), axis=0)
+        return least.take(first_cells[:, None] + lenders)
+
+
+def _code_points(lines: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
 
 
 def _row_key() -> Column:
@@ -127,6 +144,7 @@ def _sign_lines(
     batches: Iterator[pa.RecordBatch], shingle_chars: int, bands: int, band_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """A row per line with the hash of its content, null if it is blank, and its band keys."""
+    hasher = MinHasher(shingle_chars, bands * band_rows)
     for batch in batches:
         done = 0
         for texts in slices(batch["text"]):
@@ -137,7 +155,7 @@ def _sign_lines(
             has_content = np.fromiter(map(bool, lines), bool, len(lines))
 
             contents = [_comparable(line, shingle_chars) for line in lines if line]
-            least = signatures(contents, shingle_chars, bands * band_rows)
+            least = hasher.signatures(contents)
             keys = np.tile(np.arange(bands, dtype=np.uint64), (len(contents), 1))
             for row in np.split(least, band_rows, axis=1):
                 keys *= arrays.CHAIN
