@@ -29,12 +29,18 @@ from shelfrank.llm.words import BYTE_MASKS, SLICE_BYTES, folded_words, slices
 # The lengths, in bytes, of the word beginnings that are features.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A feature must occur in this many toxic examples.
-MIN_EXAMPLES = 2
+# The log-likelihood ratio by which toxic examples must favour a feature for it to be used.
+MIN_EVIDENCE = 3.0
 
-STEPS = 400
+# The most that a text without any telling word may score, as log odds.
+MAX_BIAS = -2.0
+
+STEPS = 300
 LEARNING_RATE = 0.1
-SPARSITY = 1e-4
+
+# The penalties on a weight and on half its square, as shares of the loss of one toxic example.
+L1_PENALTY = 0.05
+L2_PENALTY = 0.1
 
 
 class ToxicityModel(NamedTuple):
@@ -123,27 +129,33 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 
 def train(examples: Examples, feature_count: int, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
+    """Weights and bias that minimise the non-negative risk, by Adam.
 
-    Weights stay at or above zero, so no amount of harmless text can outweigh a toxic passage.
+    The loss on toxic text is logistic, which never gives up on a missed example. That on clean text
+    is the sigmoid, which is bounded, so an error in the prior has a bounded effect. Weights stay at
+    or above zero, so no amount of harmless text can outweigh a toxic passage.
     """
     rows, columns, values, confirmed = examples
+    # Too low a prior counts toxic text as clean, while the floor absorbs one that is too high. So it
+    # is raised by two standard errors of a sample of this size.
+    prior = min(prior * (1 + 2 / math.sqrt(confirmed.sum())), (1 + prior) / 2)
     toxic_share = prior * confirmed / confirmed.sum()
     clean_share = ~confirmed / (~confirmed).sum() - toxic_share
-    theta = np.append(np.zeros(feature_count), math.log(prior / (1 - prior)))
+    theta = np.append(np.zeros(feature_count), MAX_BIAS)
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, STEPS + 1):
         chances = _sigmoid(theta[-1] + np.bincount(rows, values * theta[columns], len(confirmed)))
-        clean_risk = clean_share @ chances
-        slopes = (clean_share - toxic_share if clean_risk >= 0 else -clean_share)
-        slopes = slopes * chances * (1 - chances)
+        clean_slopes = clean_share * chances * (1 - chances)
+        is_overfitted = clean_share @ chances < 0
+        slopes = -clean_slopes if is_overfitted else clean_slopes - toxic_share * (1 - chances)
+        penalty = (L1_PENALTY + L2_PENALTY * theta[:-1]) * prior / confirmed.sum()
         by_feature = np.bincount(columns, values * slopes[rows], feature_count)
-        gradient = np.append(by_feature + SPARSITY, slopes.sum())
+        gradient = np.append(by_feature + penalty, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-12
         theta -= LEARNING_RATE * momentum / (1 - 0.9**step) / scale
-        np.maximum(theta[:-1], 0, out=theta[:-1])
+        theta = np.append(np.maximum(theta[:-1], 0), min(theta[-1], MAX_BIAS))
     return theta[:-1], float(theta[-1])
 
 
@@ -207,8 +219,10 @@ def _telling_features(sample: DataFrame, prior: float, most: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
         .selectExpr("*", f"{expected} AS expected")
-        .where(f"toxic >= {MIN_EXAMPLES} AND 2 * toxic * {prior}D > expected")
-        .orderBy(F.expr("toxic * ln(toxic / expected) - toxic + expected").desc(), "feature")
+        .where(f"2 * toxic * {prior}D > expected")
+        .selectExpr("feature", "toxic * ln(toxic / expected) - toxic + expected AS evidence")
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
         .limit(most)
     )
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
