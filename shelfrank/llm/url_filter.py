@@ -189,8 +189,9 @@ def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     pieces = names.select("name_id", F.explode(F.array_distinct(rests)).alias("rest")).selectExpr(
         "name_id", "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word"
     )
+    # Spark takes the pieces to be as small as the names, and would broadcast them.
     known = (
-        lookup(pieces, vocabulary, ["word"], "inner")
+        lookup(pieces.hint("merge"), vocabulary, ["word"], "inner")
         .groupBy("name_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("known"))
     )
