@@ -18,6 +18,7 @@ _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},

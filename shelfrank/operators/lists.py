@@ -64,6 +64,14 @@ def newest_lists(updates: DataFrame) -> DataFrame:
     return latest_per_key(supplied, "customer_id", ISSUE_ORDER)
 
 
+def newer_lists(updates: DataFrame, versions: DataFrame) -> DataFrame:
+    """Those ``newest_lists`` that were issued after the one that their customer last got."""
+    issue = f"struct({', '.join(ISSUE_ORDER)})"
+    applied = versions.selectExpr("customer_id", f"{issue} AS applied")
+    offered = newest_lists(updates).join(applied, "customer_id", "left")
+    return offered.where(f"isnull(applied) OR {issue} > applied").drop("applied")
+
+
 def cut_page(lists: DataFrame, first: int, last: int) -> DataFrame:
     """Each list's ``positions`` from ``first`` to ``last`` and the ``products`` that hold them."""
     wanted = f"map_filter(product_rankings, (at, product) -> at >= {first:d} AND at <= {last:d})"

@@ -20,6 +20,13 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*winners)
 
 
+def overlay(table: DataFrame, changes: DataFrame, order: str) -> DataFrame:
+    """The table with the latest of the ``changes`` to each key, its first column, put in."""
+    key = table.columns[0]
+    untouched = table.join(changes.select(key), key, "left_anti")
+    return untouched.unionByName(latest_per_key(changes, key, [order]).drop(order))
+
+
 def merge(target: DataFrame, source: DataFrame, key: str, *, insert: bool) -> DataFrame:
     """Apply ``source`` to ``target`` and say in ``outcome`` what happened to each row.
 

@@ -8,12 +8,28 @@ from shelfrank.functions.inversions import inversions
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR
 from shelfrank.operators.clicks import PAIR, with_matches
-from shelfrank.operators.lists import never_broadcast
+from shelfrank.operators.lists import by_customer, never_broadcast
 from shelfrank.operators.models import solved
-from shelfrank.operators.ranking import best_slots, with_new_ranking
+from shelfrank.operators.ranking import best_slots
 from shelfrank.operators.skew import lookup
 
 
+def moves(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """Every entry of the old lists with its ``new_ranking`` in a stored re-ranking of them.
+
+    Both hold the same products, so sorting each by product lines their entries up.
+    """
+
+    def by_product(lists: DataFrame, name: str) -> DataFrame:
+        entries = "arrays_zip(map_values(product_rankings), map_keys(product_rankings))"
+        typed = f"cast({entries} AS array<struct<product_code:string,ranking:int>>)"
+        return lists.selectExpr("customer_id", f"sort_array({typed}) AS {name}")
+
+    old, new = by_product(by_customer(old_lists), "old"), by_product(new_lists, "new")
+    pairs = old.join(new, "customer_id").selectExpr("customer_id", "inline(arrays_zip(old, new))")
+    return pairs.selectExpr("customer_id", "old.*", "new.ranking AS new_ranking")
+
+
 def round_outcome(ranked: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per product that was taken: how its clicks fare on the re-ranked lists.
 
@@ -60,12 +76,12 @@ def round_metrics(outcome: DataFrame) -> DataFrame:
 
 
 def stage_counts(
-    scored_entries: DataFrame, clicks: DataFrame, customers: DataFrame, models: DataFrame
+    ranked: DataFrame, clicks: DataFrame, customers: DataFrame, models: DataFrame
 ) -> DataFrame:
     """One row with the number of rows that pass each stage of a round."""
     deepest_match = "max(if(matches > 0, new_ranking, 0)) OVER (PARTITION BY customer_id)"
     listed = (
-        with_new_ranking(with_matches(scored_entries, clicks))
+        with_matches(ranked, clicks)
         .selectExpr("*", f"new_ranking <= {deepest_match} AS examined")
         .groupBy("product_code")
         .agg(

@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES, finite_or_null
 from shelfrank.functions.ordering import as_ranked_list, in_position_order
-from shelfrank.operators.lists import newest_lists, repair
+from shelfrank.operators.lists import newer_lists, repair
 from shelfrank.operators.merge import ISSUE_ORDER, latest_per_key, merge
 from shelfrank.operators.models import by_dimension, initialize, solved
 from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
-from shelfrank.sources.tables import LIST_UPDATES, LISTS, MODEL_UPDATES, MODELS, PRODUCT_FEATURES
+from shelfrank.sources.tables import (
+    LIST_UPDATES,
+    LIST_VERSIONS,
+    LISTS,
+    MODEL_UPDATES,
+    MODELS,
+    PRODUCT_FEATURES,
+)
 
 COEFFICIENTS = "model_coefficients"
 REJECTED_LIST_UPDATES = "rejected_ranking_updates"
@@ -65,16 +72,20 @@ def model_coefficients(
 def upsert_rankings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the newest list that other systems sent for each customer into the list table.
 
-    It replaces the whole list as sent, even if null or empty. Updates without a customer are set
-    aside in a table of their own. Returns every stored list as 'replaced', 'inserted' or 'kept'.
+    It replaces the whole list as sent, even if null or empty, unless this job or the stream has
+    merged that list or a newer one before. Updates without a customer are set aside in a table of
+    their own. Returns every stored list as 'replaced', 'inserted' or 'kept'.
     """
     shop = Shop(spark, data_dir, store_dir)
     updates = shop.read(LIST_UPDATES)
-    merged = merge(shop.lists, newest_lists(updates), LISTS.key, insert=True)
+    accepted = newer_lists(updates, shop.list_versions)
+    merged = merge(shop.lists, accepted, LISTS.key, insert=True)
+    issued = shop.list_versions.union(LIST_VERSIONS.conform(updates))
     shop.store.publish(
         f"{new_run_id()}/upsert",
         replace={
             LISTS.name: LISTS.conform(merged),
+            LIST_VERSIONS.name: latest_per_key(issued, LISTS.key, ISSUE_ORDER),
             REJECTED_LIST_UPDATES: updates.where("customer_id IS NULL"),
         },
     )

@@ -11,35 +11,48 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.learning import apply_feedback, list_feedback
-from shelfrank.operators.lists import of_active
+from shelfrank.operators.lists import listed_products, of_active
 from shelfrank.operators.merge import merge
 from shelfrank.operators.quality import list_summary
 from shelfrank.operators.ranking import rerank
 from shelfrank.operators.scoring import DEFAULT_ALPHA
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import observe_sums
-from shelfrank.sources.tables import CUSTOMERS, EVENTS, LISTS, MODELS
+from shelfrank.sources.store import Options, observe_sums
+from shelfrank.sources.tables import CUSTOMERS, LISTS, MODELS
 
+# With this many models per active list, it pays to find the listed products before inverting.
+MODELS_PER_ACTIVE_LIST = 20
 
-def load_phase(shop: Shop, step: str) -> None:
+
+def load_phase(shop: Shop, step: str, options: Options) -> None:
     """Check the schemas of a round's four tables before anything changes; record their sizes."""
-    tables = (LISTS, EVENTS, CUSTOMERS, MODELS)
+    tables = (LISTS, shop.event_table, CUSTOMERS, MODELS)
     tagged = (shop.read(table).selectExpr(f"{n} AS table_no") for n, table in enumerate(tables))
     sizes = reduce(DataFrame.union, tagged).selectExpr(
         *(f"count_if(table_no = {n}) AS {table.name}_rows" for n, table in enumerate(tables))
     )
-    shop.store.publish(step, figures=lambda: sizes.first().asDict())
+    shop.store.publish(step, options=options, figures=lambda: sizes.first().asDict())
 
 
 def rerank_phase(
-    shop: Shop, step: str, clicks: DataFrame | None, alpha: float = DEFAULT_ALPHA
+    shop: Shop,
+    step: str,
+    clicks: DataFrame | None,
+    alpha: float = DEFAULT_ALPHA,
+    cart_events: int | None = None,
 ) -> None:
-    """Re-rank the lists of the customers in ``clicks``, or all lists, and store the list table."""
+    """Re-rank the lists of the customers in ``clicks``, or all lists, and store the list table.
+
+    ``cart_events``, the number of events behind the clicks, is recorded along with ``alpha``.
+    """
     if shop.store.finished(step):
         return
-    lists = shop.lists
+    lists, models = shop.lists, shop.models
     chosen = lists if clicks is None else of_active(lists, clicks)
-    new_lists = rerank(chosen, shop.customers, shop.models, alpha)
+    if cart_events is not None and cart_events * MODELS_PER_ACTIVE_LIST < models.count():
+        listed = listed_products(chosen).select(MODELS.key).distinct()
+        models = models.join(listed, MODELS.key, "left_semi")
+    new_lists = rerank(chosen, shop.customers, models, alpha)
     old_lists = lists.selectExpr("*", "product_rankings AS old")
     reranked = "outcome = 'replaced'"
     reordered = f"map_values(product_rankings) != {in_position_order('old')}.value"
@@ -57,7 +70,12 @@ def rerank_phase(
         mean_change = _ratio(totals.pop("rank_change"), totals["scored_entries"])
         return totals | {"avg_rank_change": mean_change}
 
-    shop.store.publish(step, replace={LISTS.name: LISTS.conform(merged)}, figures=figures)
+    shop.store.publish(
+        step,
+        replace={LISTS.name: LISTS.conform(merged)},
+        options={"alpha": alpha, "cart_events": cart_events},
+        figures=figures,
+    )
 
 
 def learn_phase(shop: Shop, step: str, clicks: DataFrame, update_rule: str = "sum") -> None:

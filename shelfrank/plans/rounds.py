@@ -1,6 +1,7 @@
 """The feedback loop: re-rank, learn and validate, once or many times, and its reports."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +9,25 @@ from pyspark.sql import functions as F
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
-from shelfrank.operators.clicks import as_clicks, count_clicks, day_by_day, with_received_date
+from shelfrank.operators.clicks import count_clicks, with_received_date
 from shelfrank.operators.learning import require_update_rule, summarise_clicks
 from shelfrank.operators.lists import of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
 from shelfrank.operators.ranking import score_entries, with_new_ranking
-from shelfrank.operators.scoring import DEFAULT_ALPHA
+from shelfrank.operators.scoring import DEFAULT_ALPHA, require_alpha
 from shelfrank.plans.phases import learn_phase, load_phase, rerank_phase, validate_phase
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import scratch_table, scratch_tables
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import new_run_id
-from shelfrank.sources.tables import with_row_id
+from shelfrank.sources.store import StoreConflict, new_run_id
+from shelfrank.sources.tables import LISTS, with_row_id
 
 ROUND_METRICS = "round_metrics"
 STAGE_COUNTS = "round_stage_counts"
 
+PHASES = ("load", "rerank", "learn", "validate", ROUND_METRICS)
+
+NEW_RUN_ID = "other events or options need a run id of their own"
+
 
 def play_round(
     shop: Shop,
@@ -35,25 +40,32 @@ def play_round(
 
     ``stop_after`` names a phase after which to pause, for instance to look over the new lists.
     """
-
-    def learn(step: str) -> None:
-        clicks = summarise_clicks(with_row_id(shop.events), update_rule)
-        learn_phase(shop, step, clicks, update_rule)
-
-    phases = {
-        "load": lambda step: load_phase(shop, step),
-        "rerank": lambda step: rerank_phase(shop, step, as_clicks(shop.events), alpha),
-        "learn": learn,
-        "validate": lambda step: validate_phase(shop, step),
-    }
+    require_alpha(alpha)
     require_update_rule(update_rule)
-    if stop_after not in (None, *phases):
-        raise ValueError(f"stop_after must be one of {tuple(phases)}, not {stop_after!r}")
-    for name, run in phases.items():
-        if not shop.store.finished(f"{round_id}/{name}"):
-            run(f"{round_id}/{name}")
-        if name == stop_after:
-            return
+    if stop_after not in (None, *PHASES):
+        raise ValueError(f"stop_after must be one of {PHASES}, not {stop_after!r}")
+    events = shop.events.count()
+    options = {"alpha": alpha, "update_rule": update_rule, "cart_events": events}
+    shop.store.require_options(f"{round_id}/load", options, NEW_RUN_ID)
+
+    with scratch_tables() as stash:
+
+        @cache
+        def clicks() -> DataFrame:
+            return stash(summarise_clicks(with_row_id(shop.events), update_rule), "clicks")
+
+        phases = (
+            lambda step: load_phase(shop, step, options),
+            lambda step: rerank_phase(shop, step, clicks(), alpha, events),
+            lambda step: learn_phase(shop, step, clicks(), update_rule),
+            lambda step: validate_phase(shop, step),
+            lambda step: _record_metrics(shop, round_id, clicks(), alpha),
+        )
+        for name, run in zip(PHASES, phases, strict=True):
+            if not shop.store.finished(f"{round_id}/{name}"):
+                run(f"{round_id}/{name}")
+            if name == stop_after:
+                return
 
 
 def run_round(
@@ -65,15 +77,20 @@ def run_round(
     alpha: float = DEFAULT_ALPHA,
     update_rule: str = "sum",
     stop_after: str | None = None,
+    bare_events: bool = False,
 ) -> DataFrame:
     """Re-rank and store the lists, learn from the cart events on them, store the models, validate.
 
     This is the job to schedule. Each phase is published whole or not at all, with its row counts in
-    the run log. Submitted again with the same store and ``run_id``, it finishes what is open and
-    repeats nothing; ``stop_after`` pauses it after 'load', 'rerank' or 'learn'. Returns the stored
-    models, row by row and rounded.
+    the run log, and the figures of ``round_report`` come last. Submitted again with the same store
+    and ``run_id``, it finishes what is open, repeats nothing and refuses other events or options.
+    ``stop_after`` pauses it after 'load', 'rerank', 'learn' or 'validate'. With ``bare_events`` the
+    sum rule takes a cart table of only user_id and item_id. Returns the stored models, row by row
+    and rounded.
     """
-    shop = Shop(spark, data_dir, store_dir)
+    if bare_events and update_rule != "sum":
+        raise ValueError("only the sum rule can do without the ids and times of the events")
+    shop = Shop(spark, data_dir, store_dir, bare_events)
     play_round(shop, run_id or new_run_id(), alpha, update_rule, stop_after)
     return by_dimension(rounded(completed(shop.models)))
 
@@ -107,18 +124,16 @@ def round_report(
     store_dir: str | None = None,
     *,
     run_id: str | None = None,
-    alpha: float = DEFAULT_ALPHA,
+    alpha: float | None = None,
 ) -> DataFrame:
     """Record the rewards, click-through rate and ranking improvement of a round.
 
-    It works from the tables that round ``run_id`` started from, or from the current ones if that
-    round is still to come. The single result row is added to the metrics table once per round.
+    If round ``run_id`` has been played, it describes the lists that the round stored. Otherwise it
+    forecasts a round on the current tables, with ``alpha`` or 1. The single result row is added to
+    the metrics table once per round.
     """
     shop, run_id = Shop(spark, data_dir, store_dir), run_id or new_run_id()
-    start = shop.reopened(before=f"{run_id}/rerank")
-    ranked = with_new_ranking(_scored_entries(start, alpha))
-    outcome = rank_metrics.round_outcome(ranked, count_clicks(start.events))
-    return _record_once(shop, ROUND_METRICS, run_id, rank_metrics.round_metrics(outcome))
+    return _record_metrics(shop, run_id, count_clicks(shop.events), alpha)
 
 
 def round_stage_counts(
@@ -127,7 +142,7 @@ def round_stage_counts(
     store_dir: str | None = None,
     *,
     run_id: str | None = None,
-    alpha: float = DEFAULT_ALPHA,
+    alpha: float | None = None,
 ) -> DataFrame:
     """Record how many rows pass each stage of a round, to show where data gets lost.
 
@@ -135,10 +150,10 @@ def round_stage_counts(
     added to the table of stage counts once per round.
     """
     shop, run_id = Shop(spark, data_dir, store_dir), run_id or new_run_id()
-    start = shop.reopened(before=f"{run_id}/rerank")
-    scored, clicks = _scored_entries(start, alpha), count_clicks(start.events)
-    counts = rank_metrics.stage_counts(scored, clicks, start.customers, start.models)
-    return _record_once(shop, STAGE_COUNTS, run_id, counts)
+    start, clicks = shop.reopened(before=f"{run_id}/rerank"), count_clicks(shop.events)
+    moves, alpha = _moves(shop, run_id, clicks, alpha)
+    counts = rank_metrics.stage_counts(moves, clicks, start.customers, start.models)
+    return _record_once(shop, STAGE_COUNTS, run_id, alpha, counts)
 
 
 def validate_rankings(
@@ -170,16 +185,24 @@ def backfill_daily_rounds(
     """Replay the cart events as one round per day of arrival, and return the learning curve.
 
     Days that the store has finished are skipped, so a stopped backfill goes on where it was.
-    ``until`` pauses it after that day.
+    ``until`` pauses it after that day; use it to leave out a day that is not over. If a day that
+    has been passed turns out to have other events, the job stops instead of leaving them out.
     """
     shop = Shop(spark, data_dir, store_dir)
     daily = count_clicks(with_received_date(shop.events), per=("received_date",))
-    daily = materialize(daily, "daily-clicks", partition_by="received_date")
-    for day, clicks in day_by_day(daily):
-        if until and day > until:
-            break
-        rerank_phase(shop, f"backfill/{day}/rerank", clicks, alpha)
-        learn_phase(shop, f"backfill/{day}/learn", clicks)
+    remedy = "backfill a new store, and use `until` to leave out a day that is not over"
+    last_step = max(shop.store.steps("backfill/"), default="")
+    with scratch_table(daily, "daily-clicks", partition_by="received_date") as daily:
+        for day, events in sorted(daily.groupBy("received_date").sum("clicks").collect()):
+            if until and day > until:
+                break
+            step = f"backfill/{day}/rerank"
+            shop.store.require_options(step, {"cart_events": events}, remedy)
+            if step < last_step and not shop.store.finished(step):
+                raise StoreConflict(f"later days than {day} have been played; {remedy}")
+            clicks = daily.where(F.col("received_date") == day).drop("received_date")
+            rerank_phase(shop, step, clicks, alpha, events)
+            learn_phase(shop, f"backfill/{day}/learn", clicks)
     learned_days = shop.store.run_log().where("step LIKE 'backfill/%/learn'")
     return learned_days.selectExpr(
         "date(split_part(step, '/', 2)) AS received_date",
@@ -201,10 +224,10 @@ def repeated_rounds_stability(
     Learning the same events again is an experiment, so it runs in a scratch store.
     """
     shop = Shop(spark, data_dir, store_dir).sandbox()
-    clicks = materialize(count_clicks(shop.events), "clicks")
-    for number in range(1, rounds + 1):
-        rerank_phase(shop, f"{number}/rerank", clicks, alpha)
-        learn_phase(shop, f"{number}/learn", clicks)
+    with scratch_table(count_clicks(shop.events), "clicks") as clicks:
+        for number in range(1, rounds + 1):
+            rerank_phase(shop, f"{number}/rerank", clicks, alpha)
+            learn_phase(shop, f"{number}/learn", clicks)
     return (
         shop.store.run_log()
         .groupBy(F.expr("int(split_part(step, '/', 1)) AS round_no"))
@@ -215,13 +238,35 @@ def repeated_rounds_stability(
     )
 
 
-def _scored_entries(shop: Shop, alpha: float) -> DataFrame:
-    active = of_active(shop.lists, as_clicks(shop.events))
-    return score_entries(active, shop.customers, shop.models, alpha)
+def _moves(
+    shop: Shop, round_id: str, clicks: DataFrame, alpha: float | None
+) -> tuple[DataFrame, float]:
+    """The old and new positions of a round, stored if it was played, and the alpha behind them."""
+    step = f"{round_id}/rerank"
+    if not shop.store.finished(step):
+        alpha = DEFAULT_ALPHA if alpha is None else alpha
+        scored = score_entries(of_active(shop.lists, clicks), shop.customers, shop.models, alpha)
+        return with_new_ranking(scored), alpha
+    alpha = shop.store.options(step)["alpha"] if alpha is None else alpha
+    given = {"alpha": alpha, "cart_events": shop.events.count()}
+    shop.store.require_options(step, given, "report on a round with its own events and alpha")
+    old_lists = of_active(shop.reopened(before=step).lists, clicks)
+    return rank_metrics.moves(old_lists, shop.store.written_by(step, LISTS.name)), alpha
+
 
+def _record_metrics(shop: Shop, round_id: str, clicks: DataFrame, alpha: float | None) -> DataFrame:
+    moves, alpha = _moves(shop, round_id, clicks, alpha)
+    metrics = rank_metrics.round_metrics(rank_metrics.round_outcome(moves, clicks))
+    return _record_once(shop, ROUND_METRICS, round_id, alpha, metrics)
 
-def _record_once(shop: Shop, table: str, round_id: str, row: DataFrame) -> DataFrame:
-    """Append a round's row to ``table`` unless it is there already, and read it back."""
-    step = f"{round_id}/{table}"
-    shop.store.publish(step, append={table: row.withColumn("round_id", F.lit(round_id))})
-    return shop.store.written_by(step, table).drop("round_id")
+
+def _record_once(shop: Shop, table: str, round_id: str, alpha: float, row: DataFrame) -> DataFrame:
+    """Append a round's row to ``table`` unless it is there already, and read it back.
+
+    A forecast has a step of its own, so it never passes for the record of the round as played.
+    """
+    played = shop.store.finished(f"{round_id}/rerank")
+    step = f"{round_id}/{table}" if played else f"{round_id}/{table}/forecast-{float(alpha)}"
+    about = {"round_id": F.lit(round_id), "alpha": F.lit(float(alpha)), "played": F.lit(played)}
+    shop.store.publish(step, append={table: row.withColumns(about)})
+    return shop.store.written_by(step, table).drop(*about)

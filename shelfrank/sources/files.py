@@ -1,9 +1,12 @@
 """Folders on the cluster's shared file system, and scratch tables in them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,9 @@ from shelfrank.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to a scratch table named after a purpose, and reads them back.
+Stash = Callable[..., DataFrame]
+
 
 def _hadoop_path(spark: SparkSession, uri: str):
     return spark._jvm.org.apache.hadoop.fs.Path(uri)
@@ -28,14 +34,13 @@ class Folder:
         self._spark = spark
         self._fs = _file_system(spark, uri)
 
-    @property
-    def scheme(self) -> str:
-        """The kind of file system, such as 'hdfs' or 'file'."""
-        return self._fs.getUri().getScheme()
-
     def _path(self, name: str):
         return _hadoop_path(self._spark, f"{self.uri}/{name}")
 
+    def qualified(self, name: str) -> str:
+        """The absolute path of a file or subfolder, with its scheme."""
+        return self._fs.makeQualified(self._path(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or subfolder of this name."""
         return self._fs.exists(self._path(name))
@@ -52,11 +57,14 @@ class Folder:
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder; whatever already has the new name is never replaced."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.uri}/{new_name}")
-        if not self._fs.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
+        """Rename a file or folder, unless something has the new name.
+
+        Against a rival in the same instant that holds only where a rename is atomic and refuses an
+        existing target, as on HDFS. It does not on local disks, NFS mounts and S3.
+        """
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"could not rename {name} to {new_name} in {self.uri}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -68,6 +76,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.uri}/{name}")
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
@@ -77,14 +87,21 @@ class Folder:
         self.move(draft, name)
 
 
+@cache
+def _own_local_folder() -> str:
+    """Stands in for the shared folder on a single machine, until this process ends."""
+    folder = tempfile.mkdtemp(prefix="shelfrank-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
 def new_scratch_uri(spark: SparkSession, purpose: str) -> str:
     """An unused path below the folder that the cluster shares between its machines."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _own_local_folder()
     return f"{shared.rstrip('/')}/shelfrank/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -96,16 +113,25 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, for one batch of a stream: the folder written here is removed after.
+def scratch_table(
+    rows: DataFrame, purpose: str, partition_by: str | None = None
+) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that no result needs: the folder written here is removed.
 
     Spark sees the true size of the files, so it joins a small batch to a large table without
     shuffling that table.
     """
     spark = rows.sparkSession
     own_folder = new_scratch_uri(spark, purpose)
-    rows.write.parquet(own_folder, mode="errorifexists")
+    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=partition_by)
     try:
         yield spark.read.schema(rows.schema).parquet(own_folder)
     finally:
         _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Stash]:
+    """Give a function that writes any number of ``scratch_table``s, all removed on leaving."""
+    with ExitStack() as tables:
+        yield lambda *arguments: tables.enter_context(scratch_table(*arguments))

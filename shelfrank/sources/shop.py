@@ -14,11 +14,19 @@ class Shop:
     """Gives jobs the newest version of each table.
 
     Without ``store_dir`` the store is a new folder below ``spark.checkpoint.dir``, so the job
-    starts from the inputs and leaves no state for later runs.
+    starts from the inputs and leaves no state for later runs. With ``bare_events`` the cart events
+    need only their user_id and item_id.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        bare_events: bool = False,
+    ):
         self.spark = spark
+        self.event_table = tables.BARE_EVENTS if bare_events else tables.EVENTS
         self.store = Store(spark, store_dir or new_scratch_uri(spark, "store"))
         self._data_dir = data_dir
         self._inputs: dict[str, DataFrame] = {}
@@ -53,10 +61,15 @@ class Shop:
         """One ranked list per customer."""
         return self.read(tables.LISTS)
 
+    @property
+    def list_versions(self) -> DataFrame:
+        """The supplied list that was last merged for each customer."""
+        return self.store.read_or_empty(tables.LIST_VERSIONS)
+
     @property
     def events(self) -> DataFrame:
         """The cart events."""
-        return self.read(tables.EVENTS)
+        return self.read(self.event_table)
 
     @property
     def customers(self) -> DataFrame:

@@ -10,12 +10,11 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.merge import latest_per_key
+from shelfrank.operators.merge import overlay
 from shelfrank.sources.files import Folder
 from shelfrank.sources.tables import Table
 
@@ -27,38 +26,64 @@ RUN_LOG = Table(
         "version": "int",
         "step": "string",
         "published_at": "timestamp",
+        "options": "map<string,string>",
         "figures": "map<string,double>",
     },
 )
 
-# Patches that a table may gather before they are folded into a new full copy.
-MAX_PATCHES = 8
-
 Tables = Mapping[str, DataFrame]
+Options = Mapping[str, str | float | None]
+
+
+class StoreConflict(RuntimeError):
+    """A run does not fit what the store has recorded; going on would lose or repeat data."""
 
 
 class Store:
     """The published tables and run log under one folder, as of the moment it was opened.
 
-    Given ``before``, it shows them as they were ahead of that step. A store has one writer at a
-    time: one that has fallen behind, or looks back like this, fails when it publishes.
+    Given ``before``, it shows them as they were ahead of that step. Jobs may share a store as long
+    as they change different tables: publishing takes in what others have finished meanwhile, and
+    fails if they changed a table that this step changes too.
     """
 
     def __init__(self, spark: SparkSession, uri: str, before: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, uri)
-        self._steps: dict[str, list[dict]] = {}
+        self._steps: dict[str, dict] = {}
         self._parts: dict[str, list[dict]] = {}
-        for name in self.folder.children("log"):
-            entry = json.loads(self.folder.read_text(f"log/{name}"))
+        self.catch_up(before)
+
+    def catch_up(self, before: str | None = None) -> set[str]:
+        """Take in the steps that others have finished, and return the tables that they changed."""
+        changed = set()
+        while self.folder.exists(self._next_entry()):
+            entry = json.loads(self.folder.read_text(self._next_entry()))
             if entry["step"] == before:
                 break
             self._remember(entry)
+            changed |= {part["table"] for part in entry["parts"]}
+        return changed
 
     def finished(self, step: str) -> bool:
         """Whether the run log has this step."""
         return step in self._steps
 
+    def steps(self, prefix: str) -> list[str]:
+        """The finished steps whose names start like this, oldest first."""
+        return [step for step in self._steps if step.startswith(prefix)]
+
+    def options(self, step: str) -> Options:
+        """What a finished step recorded about its settings and its input."""
+        return self._steps[step].get("options", {})
+
+    def require_options(self, step: str, options: Options, remedy: str) -> None:
+        """Raise ``StoreConflict`` if the step is finished and recorded other values than these."""
+        recorded = self.options(step) if self.finished(step) else {}
+        for name, value in options.items():
+            if recorded.get(name) not in (None, value):
+                raise StoreConflict(f"{step} had {name} = {recorded[name]}, not {value}; {remedy}")
+
     def tables(self) -> list[str]:
         """The names of the published tables."""
         return sorted(self._parts)
@@ -67,33 +92,46 @@ class Store:
         """Whether some step has published this table."""
         return table in self._parts
 
+    def patches(self, table: str) -> int:
+        """How many patches a table has had since it was last published whole."""
+        return sum(part["mode"] == "patch" for part in self._parts.get(table, []))
+
     def read(self, table: str) -> DataFrame:
         """The current rows of a published table."""
-        return self._assemble(self._parts[table])
+        whole, *later = self._parts[table]
+        if self.patches(table):
+            return overlay(self._scan(whole), self._scan(*later), "patch_no")
+        return self._scan(whole, *later)
+
+    def location(self, table: str) -> str:
+        """The subfolder to which a table was last published whole."""
+        return self._parts[table][0]["folder"]
 
     def written_by(self, step: str, table: str) -> DataFrame:
         """The rows that one finished step wrote to a table."""
-        return self._scan(*(part for part in self._steps[step] if part["table"] == table))
+        return self._scan(*(part for part in self._steps[step]["parts"] if part["table"] == table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """A table that starts without rows and may not have been published yet."""
         return self.read(table.name) if self.holds(table.name) else table.empty(self.spark)
 
     def run_log(self) -> DataFrame:
-        """One row per finished step, with the figures that it recorded."""
+        """One row per finished step, with the options and figures that it recorded."""
         if not self._steps:
             return RUN_LOG.empty(self.spark)
         entries = self.spark.read.schema(RUN_LOG.schema).json(f"{self.folder.uri}/log")
         return entries.where(F.col("version") <= len(self._steps))
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded versions and failed steps, for a retention policy to expire."""
+        """Folders of superseded versions and failed steps, for a retention policy to expire.
+
+        A step that is still being written can be among them, so expire them by age.
+        """
         in_use = {part["folder"] for parts in self._parts.values() for part in parts}
         found = (
             f"tables/{table}/{version}"
             for table in self.folder.children("tables")
             for version in self.folder.children(f"tables/{table}")
-            # A higher number may belong to a step that is being written right now.
             if int(version.partition("-")[0]) <= len(self._steps)
         )
         return [f"{self.folder.uri}/{folder}" for folder in found if folder not in in_use]
@@ -105,33 +143,50 @@ class Store:
         replace: Tables | None = None,
         append: Tables | None = None,
         patch: Tables | None = None,
+        options: Options | None = None,
         figures: Callable[[], Mapping[str, float | None]] = dict,
     ) -> None:
         """Apply the changes of ``step`` together, unless that step is already finished.
 
         ``replace`` gives whole tables and ``append`` adds rows to a log-like table. ``patch`` gives
-        whole rows that take the place of those with the same first column, or are inserted; it
-        lets a stream write only what a batch changed. ``figures`` is called after the writes.
+        rows of a published table that take the place of those with the same first column, or are
+        inserted; it lets a stream write only what a batch changed. ``figures`` is called after the
+        writes.
         """
         if self.finished(step):
             return
         parts = [self._write(name, rows, "replace") for name, rows in (replace or {}).items()]
         parts += [self._write(name, rows, "append") for name, rows in (append or {}).items()]
-        parts += [self._patch(name, rows) for name, rows in (patch or {}).items()]
-        entry = {
-            "version": len(self._steps) + 1,
-            "step": step,
-            "parts": parts,
-            "figures": dict(figures()),
-            "published_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
-        }
+        for name, rows in (patch or {}).items():
+            numbered = rows.withColumn("patch_no", F.lit(len(self._parts[name])))
+            parts.append(self._write(name, numbered, "patch"))
+        entry = {"step": step, "parts": parts, "options": dict(options or {})}
+        entry["figures"] = dict(figures())
         self.folder.make("log")
-        self.folder.create_text(f"log/{entry['version']:010d}.json", json.dumps(entry))
+        while not self._commit(entry):
+            clashing = self.catch_up() & {part["table"] for part in parts}
+            if self.finished(step):
+                return
+            if clashing:
+                raise StoreConflict(f"another job changed {min(clashing)} during {step}")
         self._remember(entry)
         logger.info("finished %s %s", step, entry["figures"])
 
+    def _next_entry(self) -> str:
+        return f"log/{len(self._steps) + 1:010d}.json"
+
+    def _commit(self, entry: dict) -> bool:
+        """Add the entry to the run log, unless another job has taken its place."""
+        now = datetime.now(UTC).isoformat(timespec="milliseconds")
+        stamped = entry | {"version": len(self._steps) + 1, "published_at": now}
+        try:
+            self.folder.create_text(self._next_entry(), json.dumps(stamped))
+        except FileExistsError:
+            return False
+        return True
+
     def _remember(self, entry: dict) -> None:
-        self._steps[entry["step"]] = entry["parts"]
+        self._steps[entry["step"]] = entry
         for part in entry["parts"]:
             if part["mode"] == "replace":
                 self._parts.pop(part["table"], None)
@@ -143,30 +198,10 @@ class Store:
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         return {"table": table, "mode": mode, "folder": folder, "schema": schema}
 
-    def _patch(self, table: str, rows: DataFrame) -> dict:
-        parts = [*self._parts.get(table, []), self._write(table, rows, "patch")]
-        if len(parts) <= MAX_PATCHES:
-            return parts[-1]
-        return self._write(table, self._assemble(parts), "replace")
-
     def _scan(self, *parts: dict) -> DataFrame:
         folders = (f"{self.folder.uri}/{part['folder']}" for part in parts)
         return self.spark.read.schema(parts[-1]["schema"]).parquet(*folders)
 
-    def _assemble(self, parts: list[dict]) -> DataFrame:
-        first, *later = parts
-        if all(part["mode"] == "append" for part in later):
-            return self._scan(*parts)
-        base = self._scan(first)
-        key = base.columns[0]
-        patches = reduce(
-            DataFrame.unionByName,
-            (self._scan(part).withColumn("patch_no", F.lit(n)) for n, part in enumerate(later)),
-        )
-        newest = latest_per_key(patches, key, ["patch_no"]) if len(later) > 1 else patches
-        untouched = base.join(patches.select(key), key, "left_anti")
-        return untouched.unionByName(newest.drop("patch_no"))
-
 
 def observe_sums(
     rows: DataFrame, /, **values: str

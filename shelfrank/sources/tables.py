@@ -77,6 +77,8 @@ EVENTS = Table(
         "received_ts": "timestamp_ntz",
     },
 )
+# All that learning under the sum rule needs of them.
+BARE_EVENTS = Table(EVENTS.name, {"user_id": "string", "item_id": "string"})
 CUSTOMERS = Table(
     "user_features", {"customer_id": "string", **dict.fromkeys(CUSTOMER_FEATURES, "double")}
 )
@@ -128,6 +130,11 @@ PURCHASES = Table(
     },
 )
 
+# The supplied list that was last merged for each customer, by the batch job or by the stream.
+LIST_VERSIONS = Table(
+    "list_versions", {"customer_id": "string", "issued_ts": "timestamp_ntz", "update_id": "bigint"}
+)
+
 INPUTS = (
     LISTS,
     EVENTS,

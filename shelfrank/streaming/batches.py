@@ -1,60 +1,68 @@
-"""What the streaming queries share: their settings, per-batch steps, and dropping redeliveries."""
+"""What the streaming queries share: per-batch steps, pruned lookups, and dropping redeliveries."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfrank.session import is_local, session_settings
-from shelfrank.sources.files import Folder, scratch_table
+from shelfrank.session import session_settings
+from shelfrank.sources.files import scratch_table
+from shelfrank.sources.store import Store, StoreConflict
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE = "spark.sql.streaming.stateStore"
 
 QUERY_SETTINGS = {
     # State lives on the executors' disks instead of their heaps; a batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     # A restarted query keeps the compiled code and the Python workers of the one before.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# For checkpoints under file: paths. Hadoop keeps checksums there already, and Spark's default way
-# of renaming starts several helper processes per file.
-MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+# Up to this many keys of a batch become a filter that Parquet applies while it scans.
+MAX_FILTER_KEYS = 200
+
+_RESTORE = "restore the stream's latest checkpoint, or start again on a new store"
+
+
+def sorted_by_key(table: DataFrame) -> DataFrame:
+    """Lay a table out by its first column, so that a filter on a few keys skips most of it."""
+    return table.orderBy(table.columns[0])
 
 
-def query_settings(spark: SparkSession, checkpoints: Folder) -> dict[str, str]:
-    """The settings under which a query starts; it keeps its own copy of them."""
-    settings = dict(QUERY_SETTINGS)
-    if checkpoints.scheme == "file":
-        settings |= MOUNTED_DISK_SETTINGS
-    if is_local(spark):
-        # Every state partition is committed in every batch, and one machine gains no more cores.
-        partitions = "spark.sql.shuffle.partitions"
-        cores = spark.sparkContext.defaultParallelism
-        settings[partitions] = str(min(int(spark.conf.get(partitions)), cores))
-    return settings
+def keys_of(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts any table down to the rows whose ``key`` occurs in the batch."""
+    keys = batch.select(key).dropna().distinct()
+    few = [row[0] for row in keys.take(MAX_FILTER_KEYS + 1)]
+    if len(few) > MAX_FILTER_KEYS:
+        return lambda table: table.join(keys, key, "left_semi")
+    return lambda table: table.where(F.col(key).isin(few))
 
 
 def for_each_step(
-    stream: DataFrame, name: str, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call ``apply(batch, step)`` for each batch.
+    """Call ``apply(batch, step)`` for each batch, on the store as it is by then.
 
-    After a failure Spark replays a batch under its old number. It then gets the same ``step``, so
-    whatever ``apply`` has published under that name is not applied again. Batch numbers start anew
-    with a new checkpoint, so each checkpoint needs a ``name`` of its own.
+    After a failure Spark replays its last batch under the old number. It then gets the same
+    ``step``, so whatever ``apply`` has published under that name is not applied again. Another or
+    an older checkpoint would give new rows such a number, so it raises ``StoreConflict``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        context = batch.sparkSession.sparkContext
+        checkpoint = {"query_id": context.getLocalProperty("sql.streaming.queryId")}
+        store.catch_up()
+        store.publish(f"{name}/start", options=checkpoint)
+        store.require_options(f"{name}/start", checkpoint, _RESTORE)
+        if store.finished(f"{name}/{batch_id + 1}"):
+            raise StoreConflict(f"{name} is past its batch {batch_id}; {_RESTORE}")
         # Stateful queries turn adaptive execution off, but the joins on a batch need it for skew.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch, f"{name}/{batch_id}")
@@ -63,13 +71,13 @@ def for_each_step(
 
 
 def for_each_new(
-    stream: DataFrame, key: str, name: str, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame, key: str, store: Store, name: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Like ``for_each_step``, with only the first delivery of each ``key``.
 
     A copy may come at any distance, so there is no watermark and the state keeps every key. Spark
     drops a stream's copies only after its shuffle, where a flood of them would meet in one task.
-    So they are thinned out before it, one Arrow batch at a time.
+    So they are thinned out before it, one Arrow batch at a time; pass only the columns needed.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,4 +91,4 @@ def for_each_new(
             apply(new_rows, step)
 
     first_deliveries = stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-    return for_each_step(first_deliveries, name, remember_and_apply)
+    return for_each_step(first_deliveries, store, name, remember_and_apply)

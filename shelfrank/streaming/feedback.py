@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators.cascade import examined_entries, expand, shown_contexts
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR, click_totals
 from shelfrank.operators.clicks import as_clicks, count_clicks
-from shelfrank.operators.lists import of_active
+from shelfrank.operators.lists import listed_products
 from shelfrank.operators.skew import Lanes
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import observe_sums
 from shelfrank.sources.tables import Table
-from shelfrank.streaming.batches import for_each_new, for_each_step
+from shelfrank.streaming.batches import for_each_new, for_each_step, keys_of
+from shelfrank.streaming.feed import Query
 
 EXAMINATIONS = Table(
     "examinations",
@@ -54,22 +54,26 @@ FEEDBACK_COUNTS = Table(
 CLOCK_TOLERANCE = "INTERVAL 1 HOUR"
 
 
-def log_examinations(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
+def log_examinations(events: DataFrame, shop: Shop, name: str) -> Query:
     """Append every examination, with its reward and context, to a table that only grows.
 
     Give the events a ``row_id``, such as their offset, to spread a flood of copies over many tasks.
     """
-    shown = materialize(shown_contexts(shop.lists, shop.customers, shop.models), "contexts")
+    lists, customers, models = shop.lists, shop.customers, shop.models
 
     def apply(batch: DataFrame, step: str) -> None:
         clicks = as_clicks(batch)
-        examinations = expand(clicks, of_active(shown, clicks), Lanes(clicks, "customer_id"))
-        shop.store.publish(step, append={EXAMINATIONS.name: EXAMINATIONS.conform(examinations)})
+        of_batch = keys_of(clicks, "customer_id")
+        listed = keys_of(listed_products(of_batch(lists)), "product_code")
+        contexts = shown_contexts(of_batch(lists), of_batch(customers), listed(models))
+        with scratch_table(contexts, "contexts") as shown:
+            examinations = EXAMINATIONS.conform(expand(clicks, shown, Lanes(clicks, "customer_id")))
+            shop.store.publish(step, append={EXAMINATIONS.name: examinations})
 
-    return for_each_step(events, name, apply)
+    return Query(for_each_step(events, shop.store, name, apply))
 
 
-def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
+def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> Query:
     """Keep click statistics per hour of event time, and log each batch's ``set_aside`` rows.
 
     A watermark would drop rows by the order in which they happen to come. Each row is measured
@@ -80,7 +84,8 @@ def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWri
 
     def apply(batch: DataFrame, step: str) -> None:
         timed = batch.selectExpr("*", f"if({on_time}, {hour}, NULL) AS hour_start")
-        added = click_totals(shop.lists, timed, "hour_start")
+        lists = keys_of(as_clicks(batch), "customer_id")(shop.lists)
+        added = click_totals(lists, timed, "hour_start")
         earlier = shop.store.read_or_empty(HOURLY_STATS).select(*added.columns)
         sums = (F.expr(f"sum({name}) AS {name}") for name in added.columns[1:])
         totals, figures = observe_sums(
@@ -90,16 +95,17 @@ def keep_hourly_stats(events: DataFrame, shop: Shop, name: str) -> DataStreamWri
         stats = totals.where("hour_start IS NOT NULL").selectExpr("*", CTR, AVG_CLICK_POSITION)
         shop.store.publish(step, replace={HOURLY_STATS.name: stats}, figures=figures)
 
-    return for_each_step(events, name, apply)
+    return Query(for_each_step(events, shop.store, name, apply))
 
 
-def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> DataStreamWriter:
+def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> Query:
     """Keep each product's examinations and rewards; an event counts once, whatever its copies."""
 
     def apply(batch: DataFrame, step: str) -> None:
         clicks = count_clicks(batch, F.expr("max(received_ts) AS received_ts"))
+        lists = keys_of(clicks, "customer_id")(shop.lists)
         added = (
-            examined_entries(of_active(shop.lists, clicks), clicks, seen_ts="max(received_ts)")
+            examined_entries(lists, clicks, seen_ts="max(received_ts)")
             .where("product_code IS NOT NULL")
             .groupBy("product_code")
             .agg(
@@ -108,13 +114,15 @@ def keep_feedback_counts(events: DataFrame, shop: Shop, name: str) -> DataStream
                 F.max("seen_ts").alias("seen_ts"),
             )
         )
-        earlier = shop.store.read_or_empty(FEEDBACK_COUNTS)
-        changed = added.join(earlier, "product_code", "left").selectExpr(
-            "product_code",
-            "coalesce(examinations, 0) + seen AS examinations",
-            "coalesce(rewards, 0) + taken AS rewards",
-            "greatest(last_received_ts, seen_ts) AS last_received_ts",
-        )
-        shop.store.publish(step, patch={FEEDBACK_COUNTS.name: changed})
+        with scratch_table(added, "feedback") as added:
+            earlier = keys_of(added, "product_code")(shop.store.read(FEEDBACK_COUNTS.name))
+            changed = added.join(earlier, "product_code", "left").selectExpr(
+                "product_code",
+                "coalesce(examinations, 0) + seen AS examinations",
+                "coalesce(rewards, 0) + taken AS rewards",
+                "greatest(last_received_ts, seen_ts) AS last_received_ts",
+            )
+            shop.store.publish(step, patch={FEEDBACK_COUNTS.name: changed})
 
-    return for_each_new(events, "event_id", name, apply)
+    writer = for_each_new(events.drop("event_ts"), "event_id", shop.store, name, apply)
+    return Query(writer, {FEEDBACK_COUNTS.name: lambda: shop.store.read_or_empty(FEEDBACK_COUNTS)})
