@@ -14,6 +14,7 @@ from shelfrank.plans import (
     insights,
     learning,
     maintenance,
+    named,
     ranking,
     requests,
     rounds,
@@ -22,6 +23,7 @@ from shelfrank.streaming import jobs as streams
 
 _MODULES = (
     rounds,
+    named,
     ranking,
     learning,
     feedback,

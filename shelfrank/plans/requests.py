@@ -86,3 +86,14 @@ def engagement_model(
     return requests.score_requests(later, product_weights(trained)).selectExpr(
         "request_id", "product_code", "raw_score AS engagement", "uncertainty"
     )
+
+
+def impression_report(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Report the click-through rate over everything that was shown, per day and surface.
+
+    Unlike the cart events, the requests include those that ended without a click. Each is unfilled,
+    abandoned, a click on a candidate or a stray click. Every non-null candidate is an impression.
+    """
+    return requests.impression_totals(Shop(spark, data_dir, store_dir).requests)
