@@ -6,10 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.functions import solver
+from shelfrank.functions.ordering import SCORE_UNITS
 
 # An eigenvalue that is negative by less than this is a rounded zero.
 _NOISE = 1e-14
 
+# A lead that survives both that noise and the rounding of scores.
+_CLEAR_LEAD = 1e-6
+
 
 class ScoreBounds:
     """For products with ``score_weights``: a concave lower and a convex upper bound of each score.
@@ -57,22 +61,30 @@ class ScoreBounds:
         return expected + self._alpha * lower, expected + self._alpha * upper
 
 
-def contenders(lower: np.ndarray, upper: np.ndarray, slots: int, slack: float) -> np.ndarray:
+def contenders(lower: np.ndarray, upper: np.ndarray, slots: int) -> np.ndarray:
     """Which products stay in the running, given their bounds ``at_corners``.
 
     The leaders are the products that do best on average or at their worst corner, and always stay.
-    Any other is out once ``slots`` leaders are nowhere more than ``slack`` below it.
+    Any other is out once ``slots`` leaders are everywhere above it by more than a tie.
     """
     merits = (lower.mean(axis=1), lower.min(axis=1))
     leaders = np.unique([np.argsort(-merit)[: 2 * slots] for merit in merits])
     by_corner = np.ascontiguousarray(upper.T)
     defeats = np.zeros(len(upper), dtype=int)
-    for bar in lower[leaders] + slack:
+    for bar in lower[leaders] - _CLEAR_LEAD:
         defeats += (by_corner <= bar[:, None]).all(axis=0)
     defeats[leaders] = 0
     return defeats < slots
 
 
+def best_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    """A mask of each row's ``count`` highest rounded scores; of equal ones the first are taken."""
+    units = np.rint(scores * float(SCORE_UNITS))
+    last_place = np.partition(units, -count, axis=1)[:, -count, None]
+    above, tied = units > last_place, units == last_place
+    return above | tied & (tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True))
+
+
 def _form(matrices: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """leftᵀ·M·right for every matrix and every row of the two sets of points."""
     return np.tensordot(matrices, left[:, :, None] * right[:, None, :], axes=([1, 2], [1, 2]))

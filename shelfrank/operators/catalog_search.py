@@ -1,29 +1,26 @@
 """Each customer's best products in the whole catalog, without scoring every pair.
 
-Customers with similar features have the same few best products. The feature space is split into a
-grid, and each cell keeps the products that could still reach a slot for one of its customers. While
-those shortlists are long, the grid is halved along every axis and each new cell inherits the
-shortlist of its parent. A shortlist has no size limit: a product leaves it only when bounds prove
-that, everywhere in the cell, enough other products score at least about as well.
+Customers with similar features have the same few best products. They are grouped into cells, and
+each cell keeps the products that could still reach a slot for one of its customers. While those
+shortlists are long, the box that a cell's customers span is halved along every axis, and each new
+cell inherits the shortlist of its parent. A product leaves it only when bounds prove that,
+everywhere in the cell, enough others score higher. So refining changes the cost, never the result.
 
 The work per cell grows with 2 to the number of customer features, so this suits a handful of them.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfrank.functions.bounds import ScoreBounds, contenders
+from shelfrank.functions.bounds import ScoreBounds, best_columns, contenders
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.ranking import best_slots
 from shelfrank.operators.scoring import DEFAULT_ALPHA, product_weights, require_alpha
-from shelfrank.operators.skew import Lanes
-from shelfrank.sources.files import materialize
-
-# The finest grid has 2^MAX_DEPTH steps along each axis.
-MAX_DEPTH = 8
+from shelfrank.operators.skew import Lanes, lookup
+from shelfrank.sources.files import materialize, scratch_tables
 
 # Refining stops once the average customer is left with this many candidates per slot.
 SHORT_ENOUGH = 50
@@ -39,26 +36,27 @@ def top_products(
     customers: DataFrame,
     models: DataFrame,
     slots: int,
-    tolerance: float,
     alpha: float = DEFAULT_ALPHA,
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
-    """``slots`` products per customer with their true scores.
-
-    For every customer, each slot scores at most ``tolerance`` below that slot of their exact best.
-    """
+    """Each customer's ``slots`` best products with their scores, as an exhaustive search gives."""
     require_alpha(alpha)
-    people = customers.selectExpr("customer_id", *features.clean_customer())
+    whole = "0L AS parent", "0L AS cell"
+    people = customers.selectExpr("customer_id", *features.clean_customer(), *whole)
     weights = _without_surplus_twins(product_weights(models, features), slots)
-    shortlists = materialize(weights.selectExpr("*", "0L AS cell", "0L AS members"), "shortlists")
-    for depth in range(1, MAX_DEPTH + 1):
-        boxes = _occupied_cells(people, depth, features)
-        pruned = _prune(shortlists, boxes, slots, tolerance / MAX_DEPTH, alpha, features)
-        shortlists = materialize(pruned, "shortlists")
-        if _candidates_per_customer(shortlists) <= SHORT_ENOUGH * slots:
-            break
-    placed = people.withColumn("cell", _cell(depth, features))
-    return best_slots(_pick(shortlists, placed, slots, alpha, features), slots)
+    with scratch_tables() as stash:
+        shortlists = stash(weights.selectExpr("*", "0L AS cell", "1L AS members"), "shortlists")
+        cells, cell_count = _occupied_cells(people, features), 0
+        while _candidates_per_customer(shortlists) > SHORT_ENOUGH * slots:
+            finer = stash(_split(people, cells, features), "placed-customers")
+            cells = stash(_occupied_cells(finer, features), "cells")
+            if cell_count == (cell_count := cells.count()):
+                break
+            boxes = cells.selectExpr("parent AS cell", "cell AS child", "members", "low", "high")
+            pruned = _prune(shortlists, boxes, slots, alpha, features)
+            people, shortlists = finer, stash(pruned, "shortlists")
+        picked = _pick(shortlists, people, slots, alpha, features)
+        return materialize(best_slots(picked, slots), "top-products")
 
 
 def _without_surplus_twins(weights: DataFrame, slots: int) -> DataFrame:
@@ -71,23 +69,25 @@ def _without_surplus_twins(weights: DataFrame, slots: int) -> DataFrame:
     return weights.selectExpr("*", f"{place} AS place").where(f"place <= {slots:d}").drop("place")
 
 
-def _cell(depth: int, features: Features) -> Column:
-    """The number of a customer's grid cell. Terms outside [0, 1] fall into the outermost cells."""
-    steps = 2**depth
-    digits = (
-        f"bigint(least(greatest({term} * {steps}, 0), {steps - 1})) * {steps**axis}"
-        for axis, term in enumerate(features.customer_terms)
+def _split(people: DataFrame, cells: DataFrame, features: Features) -> DataFrame:
+    """Move the customers of each ``parent`` cell into cells on either side of its centre."""
+    sides = (f"{term} > centre[{axis}]" for axis, term in enumerate(features.customer_terms))
+    return lookup(people, cells.select("cell", "centre"), ["cell"], "inner").selectExpr(
+        "customer_id",
+        *features.customer_terms,
+        "cell AS parent",
+        f"xxhash64(cell, {', '.join(sides)}) AS cell",
     )
-    return F.expr(" + ".join(digits))
 
 
-def _occupied_cells(people: DataFrame, depth: int, features: Features) -> DataFrame:
-    """Each ``child`` of a coarser ``cell``, with its ``members`` and the box that they span."""
-    cell, child = _cell(depth - 1, features), _cell(depth, features)
-    return people.groupBy(cell.alias("cell"), child.alias("child")).agg(
+def _occupied_cells(people: DataFrame, features: Features) -> DataFrame:
+    """Each ``cell`` with its ``parent``, its ``members``, the box that they span and its centre."""
+    terms = features.customer_terms
+    return people.groupBy("parent", "cell").agg(
         F.count("*").alias("members"),
-        F.array(*map(F.min, features.customer_terms)).alias("low"),
-        F.array(*map(F.max, features.customer_terms)).alias("high"),
+        F.array(*map(F.min, terms)).alias("low"),
+        F.array(*map(F.max, terms)).alias("high"),
+        F.array(*(F.min(term) / 2 + F.max(term) / 2 for term in terms)).alias("centre"),
     )
 
 
@@ -97,12 +97,7 @@ def _candidates_per_customer(shortlists: DataFrame) -> float:
 
 
 def _prune(
-    shortlists: DataFrame,
-    boxes: DataFrame,
-    slots: int,
-    slack: float,
-    alpha: float,
-    features: Features,
+    shortlists: DataFrame, boxes: DataFrame, slots: int, alpha: float, features: Features
 ) -> DataFrame:
     """Hand each shortlist down to the boxes inside its cell, without their hopeless products.
 
@@ -115,7 +110,7 @@ def _prune(
         products = products.sort_by("product_code")
         bounds = ScoreBounds(products, alpha, len(features.customer))
         for kept, box in zip(keep, children.to_pylist(), strict=True):
-            kept[:] = contenders(*bounds.at_corners(box["low"], box["high"]), slots, slack)
+            kept[:] = contenders(*bounds.at_corners(box["low"], box["high"]), slots)
         child, product = np.nonzero(keep)
         return (
             products.drop_columns(["cell", "members", "portion"])
@@ -149,8 +144,7 @@ def _pick(
         picks = [arrow_schema.empty_table()]
         for block in members.to_batches(BLOCK_SIZE // len(products) + 1) if count else []:
             scores = bounds.exact(np.column_stack([block[x] for x in features.customer_terms]))
-            product = np.argpartition(scores, -count, axis=1)[:, -count:].ravel()
-            member = np.repeat(np.arange(len(block)), count)
+            member, product = np.nonzero(best_columns(scores, count))
             columns = {
                 "customer_id": block["customer_id"].take(member),
                 "ucb_score": scores[member, product],

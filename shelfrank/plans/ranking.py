@@ -148,13 +148,12 @@ def approx_catalog_top_products(
     store_dir: str | None = None,
     *,
     slots: int = 10,
-    tolerance: float = 0.02,
     alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
     """Recommend each customer's best products from the whole catalog, beyond their own list.
 
-    One row per customer with features and slot. The scores are the true ones, and each is at most
-    ``tolerance`` below that slot of an exhaustive search.
+    One row per customer with features and slot. Most pairs are never scored, yet the products and
+    scores are those of an exhaustive search.
     """
     shop = Shop(spark, data_dir, store_dir)
-    return top_products(shop.customers, shop.models, slots, tolerance, alpha).select(*SLOT)
+    return top_products(shop.customers, shop.models, slots, alpha).select(*SLOT)

@@ -11,9 +11,10 @@ from tests.support.plain_shop import PlainShop, grouped
 SLOTS = 3
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
+@pytest.fixture(scope="module", params=[(1, -0.1), (10, 1)], ids=["near 0 to 1", "from 1 to 11"])
+def data_dir(request, tmp_path_factory):
     """Made up: a third of the products and of the customers are alike, and some are far out."""
+    scale, shift = request.param
     dice = np.random.default_rng(5)
 
     def product(number):
@@ -25,7 +26,7 @@ def data_dir(tmp_path_factory):
         return *dice.random(2), fixed(a), fixed(b)
 
     def customer(number):
-        return dice.random(4) * (number % 3 > 0) * (5 if number % 10 == 1 else 1) - 0.1
+        return dice.random(4) * (number % 3 > 0) * (5 if number % 10 == 1 else 1) * scale + shift
 
     return write_tables(
         tmp_path_factory.mktemp("catalog"),
@@ -34,8 +35,8 @@ def data_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("tolerance, alpha", [(0, 1), (0.4, 0.5)])
-def test_every_slot_is_within_the_tolerance(spark, data_dir, monkeypatch, tolerance, alpha):
+@pytest.mark.parametrize("alpha", [1, 0.5])
+def test_pruning_loses_no_slot(spark, data_dir, monkeypatch, alpha):
     lengths, measure = [], catalog_search._candidates_per_customer
 
     def noted(shortlists):
@@ -47,23 +48,21 @@ def test_every_slot_is_within_the_tolerance(spark, data_dir, monkeypatch, tolera
     monkeypatch.setattr(catalog_search, "SHORT_ENOUGH", 4)
     monkeypatch.setattr(catalog_search, "BLOCK_SIZE", 20)
     monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 5)
-    assert_near_best(spark, data_dir, tolerance, alpha)
-    assert len(lengths) > 1 and lengths[-1] <= 4 * SLOTS
+    assert_best(spark, data_dir, alpha)
+    assert len(lengths) > 2 and lengths[-1] <= 4 * SLOTS
 
 
 def test_portions_of_a_long_shortlist_are_merged(spark, data_dir, monkeypatch):
     monkeypatch.setattr(catalog_search, "PORTION_SIZE", 30)
-    assert_near_best(spark, data_dir, 0, 1)
+    monkeypatch.setattr(catalog_search, "SHORT_ENOUGH", 1000)
+    assert_best(spark, data_dir, 1)
 
 
-def assert_near_best(spark, data_dir, tolerance, alpha):
+def assert_best(spark, data_dir, alpha):
     shop, plain = Shop(spark, data_dir), PlainShop(data_dir)
-    found = catalog_search.top_products(shop.customers, shop.models, SLOTS, tolerance, alpha)
+    found = catalog_search.top_products(shop.customers, shop.models, SLOTS, alpha)
     by_customer = grouped(found.orderBy("slot").collect(), lambda row: row.customer_id)
     for customer in plain.customers:
         ordered = plain.ordered(customer, plain.products, alpha=alpha)
-        true_score = {product: score for score, product in ordered}
-        assert len({row.product_code for row in by_customer[customer]}) == SLOTS
-        for row, (best, _) in zip(by_customer[customer], ordered[:SLOTS], strict=True):
-            assert row.ucb_score == pytest.approx(true_score[row.product_code], rel=1e-9)
-            assert row.ucb_score >= best - tolerance - 1e-9
+        for row, (score, product) in zip(by_customer[customer], ordered[:SLOTS], strict=True):
+            assert (row.product_code, row.ucb_score) == (product, pytest.approx(score, rel=1e-9))
