@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import lookup
-from shelfrank.sources.files import materialize
+from shelfrank.operators.skew import lookup, number_rows
+from shelfrank.sources.files import materialize, scratch_table
 
 CHANNELS = ("offline", "online")
 
@@ -64,18 +64,25 @@ def product_features(lines: DataFrame) -> DataFrame:
     return min_max_scale(measures, "product_code")
 
 
-def rank_by_units(lines: DataFrame) -> DataFrame:
-    """Each customer's products with the ``units`` bought and a ``ranking``, most units first.
+def first_entries(bought: DataFrame, order: list[str]) -> DataFrame:
+    """A stored table of the customer-product pairs, each with its ``ranking`` by these sort keys.
 
-    Lines are summed per product before they meet in one task, so a customer brings at most one
-    row per catalog product there: the entries of the single list row that they will become.
+    A shared account buys a good part of the catalog, so it is ranked in slices by many tasks.
     """
-    ranking = "row_number() OVER (PARTITION BY customer_id ORDER BY units DESC, product_code)"
-    return (
+    with scratch_table(bought, "bought") as pairs:
+        ranked = number_rows(pairs, "customer_id", order, "ranking")
+        rest = [name for name in pairs.columns if name != "customer_id"]
+        entries = ranked.select("customer_id", F.col("ranking").cast("int"), *rest)
+        return materialize(entries, "first-entries")
+
+
+def rank_by_units(lines: DataFrame) -> DataFrame:
+    """Each customer's products with the ``units`` bought and a ``ranking``, most units first."""
+    units = (
         lines.where("customer_id IS NOT NULL AND product_code IS NOT NULL")
         .select("transaction_id", "line_no", "customer_id", "product_code", "quantity")
         .distinct()
         .groupBy("customer_id", "product_code")
         .agg(F.expr("coalesce(sum(quantity), 0) AS units"))
-        .selectExpr("customer_id", f"{ranking} AS ranking", "product_code", "units")
     )
+    return first_entries(units, ["-units", "product_code"])

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.ordering import rank_by
+from shelfrank.functions.ordering import best_first
 from shelfrank.operators import purchases
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.lists import pack_lists
 from shelfrank.operators.models import with_starting_model
 from shelfrank.operators.scoring import with_customer_terms, with_product_terms, with_starting_score
-from shelfrank.sources.files import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
 from shelfrank.sources.tables import CATALOG, CUSTOMERS, LISTS, MODELS
@@ -52,7 +51,7 @@ def build_initial_lists(
     Refunds count as negative units, and no list is cut short. Returns the entries with their units.
     """
     shop = Shop(spark, data_dir, store_dir)
-    entries = materialize(purchases.rank_by_units(shop.purchases), "first-entries")
+    entries = purchases.rank_by_units(shop.purchases)
     lists = LISTS.conform(pack_lists(entries))
     shop.store.publish(f"{new_run_id()}/initial-lists", replace={LISTS.name: lists})
     return entries
@@ -69,12 +68,9 @@ def bootstrap_from_purchases(
     shop = Shop(spark, data_dir, store_dir)
     lines = purchases.channel_lines(shop.purchases).where("product_code IS NOT NULL")
     customers, catalog = purchases.customer_features(lines), purchases.product_features(lines)
-    # Distinct pairs, so a customer has no more rows than the list that they are about to get.
     bought = with_product_terms(lines.select(*PAIR).distinct(), catalog)
-    scored = with_starting_score(with_customer_terms(bought, customers))
-    ranking = f"{rank_by('ucb_score', 'customer_id')} AS ranking"
-    entries = scored.selectExpr("customer_id", ranking, "product_code", "ucb_score")
-    entries = materialize(entries, "first-entries")
+    scored = with_starting_score(with_customer_terms(bought, customers, hot=True))
+    entries = purchases.first_entries(scored.select(*PAIR, "ucb_score"), best_first("ucb_score"))
     shop.store.publish(
         f"{new_run_id()}/bootstrap",
         replace={

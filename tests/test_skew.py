@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.jobs import JOBS
-from shelfrank.operators import skew
+from shelfrank.operators import purchases, skew
 from shelfrank.session import session_settings
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
@@ -48,6 +48,28 @@ def test_running_values_equal_those_of_one_window_per_key(log):
     assert set(rows_of(greatest)) == set(rows_of(wanted))
 
 
+def test_a_shared_account_is_ranked_in_slices_and_keeps_its_whole_list(spark, monkeypatch):
+    lines = spark.range(ROWS, numPartitions=6).selectExpr(
+        "id AS transaction_id",
+        "1 AS line_no",
+        "if(id % 3 = 0, 'guest', string(id % 999)) AS customer_id",
+        "string(id) AS product_code",
+        "int(id % 7) - 1 AS quantity",
+    )
+    largest, with_slices = [], skew.with_slices
+
+    def noted(*arguments):
+        sliced = with_slices(*arguments)
+        largest.append(largest_group(sliced, "customer_id", "slice"))
+        return sliced
+
+    monkeypatch.setattr(skew, "with_slices", noted)
+    ranking = "row_number() OVER (PARTITION BY customer_id ORDER BY quantity DESC, product_code)"
+    wanted = lines.selectExpr("customer_id", ranking, "product_code", "quantity")
+    assert set(rows_of(purchases.rank_by_units(lines))) == set(rows_of(wanted))
+    assert 0 < max(largest) < ROWS / 8
+
+
 def test_lanes_split_copies_and_replicate_only_hot_keys(log):
     keyed = log.where("key IS NOT NULL")
     table, lanes = keyed.select("key").distinct(), skew.Lanes(log, "key")
