@@ -22,7 +22,7 @@ from shelfrank.operators.lists import shown_lists
 from shelfrank.operators.models import completed
 from shelfrank.operators.scoring import with_customer_terms
 from shelfrank.operators.skew import Lanes, earlier_slices, with_slices
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import materialize, scratch_table
 
 ARRIVAL = ("received_ts", "event_id")
 
@@ -35,7 +35,11 @@ def prediction_errors(
     features: Features = SHOP_FEATURES,
 ) -> DataFrame:
     """Per examined product in ``models``, the mean squared error of its predicted rewards."""
-    history = materialize(_history(lists, events, customers, features), "examinations")
+    with scratch_table(_history(lists, events, customers, features), "examinations") as history:
+        return materialize(_errors(history, models, features), "errors")
+
+
+def _errors(history: DataFrame, models: DataFrame, features: Features) -> DataFrame:
     sliced = with_slices(history, "product_code", list(ARRIVAL)).drop("place")
     return (
         sliced.unionByName(_slice_heads(sliced, models, features), allowMissingColumns=True)
