@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.jobs import JOBS
 from shelfrank.session import build_session, session_settings
 from shelfrank.sources.store import Store
 from tests.support.by_hand import Expected
+from tests.support.compare import plan_of
 from tests.support.made_up import odd_shop, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +38,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         # Tiny Arrow batches make the NumPy helpers carry their state from batch to batch.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        # On a local disk Spark's default way of writing stream checkpoints is very slow.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -53,6 +61,19 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Gathers the plan of every DataFrame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_shop())

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, groupby
 
@@ -32,11 +32,18 @@ from tests.support.plain_shop import (
 )
 
 
+def interval(time, hours):
+    return (time - datetime(1970, 1, 1)) // timedelta(hours=hours)
+
+
 class Expected(PlainShop):
     """One method per job, returning its rows as tuples."""
 
+    # The exploration strength of a round.
+    alpha = 1.0
+
     def _round(self):
-        lists = self.reranked(self.lists, self.users)
+        lists = self.reranked(self.lists, self.users, alpha=self.alpha)
         return lists, self.looks(lists)
 
     def _improvements(self, lists):
@@ -657,15 +664,42 @@ class Expected(PlainShop):
     def stream_daily_rounds(self):
         return self.entries(self.learn_and_rerank(events for _, events in self.days()))
 
-    def stream_live_reranking(self):
-        times = [event["received_ts"].replace(microsecond=0) for event in self.events]
-        if not times:
-            return self.entries()
-        first, span = min(times), max(times) - min(times) + timedelta(seconds=1)
-        thirds = grouped(
-            self.events, lambda e: 3 * (e["received_ts"].replace(microsecond=0) - first) // span
-        )
-        return self.entries(self.learn_and_rerank(thirds[n] for n in sorted(thirds)))
+    def stream_live_reranking(self, hours=12):
+        batches = grouped(self.events, lambda event: interval(event["received_ts"], hours))
+        return self.entries(self.learn_and_rerank(batches[n] for n in sorted(batches)))
+
+    def stream_learn_and_serve(self, hours=1):
+        rows, looks = [], self.looks()
+        by_interval = grouped(self.requests, lambda request: interval(request["request_ts"], hours))
+        for now, requests in by_interval.items():
+            models = self.learned(k for k in looks if interval(k.event["received_ts"], hours) < now)
+            for request in requests:
+                ordered = self.ordered(request["customer_id"], request["candidates"], models)
+                filled = enumerate(ordered[: max(request["slot_count"] or 0, 0)], 1)
+                rows += [(request["request_id"], slot, p, score) for slot, (score, p) in filled]
+        return rows
+
+    def publish_named_tables(self):
+        totals = {code: own for code, *own in self.round_resume()}
+        lists, _ = self._round()
+        return [(*entry, *totals.get(entry[2], (None, None))) for entry in self.entries(lists)]
+
+    def impression_report(self):
+        def day_and_surface(request):
+            surface = request["surface"]
+            return request["request_ts"].date(), "unknown" if surface is None else surface
+
+        rows = []
+        for key, requests in grouped(self.requests, day_and_surface).items():
+            asked = [(request["candidates"] or [], request["clicked_item"]) for request in requests]
+            impressions = sum(len(shown) - shown.count(None) for shown, _ in asked)
+            filled = [(shown, item) for shown, item in asked if set(shown) - {None}]
+            taken = [(shown, item) for shown, item in filled if item is not None]
+            places = [shown.index(item) + 1 for shown, item in taken if item in shown]
+            classes = len(asked) - len(filled), len(filled) - len(taken), len(places)
+            rates = ratio(100 * len(places), impressions), mean(places)
+            rows.append((*key, len(asked), impressions, *classes, len(taken) - len(places), *rates))
+        return rows
 
     def on_time_events(self):
         return [

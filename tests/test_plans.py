@@ -8,8 +8,9 @@ from shelfrank.jobs import JOBS
 from shelfrank.operators.clicks import count_clicks
 from shelfrank.operators.learning import learn, list_feedback
 from shelfrank.operators.scoring import product_weights
+from shelfrank.plans import phases
 from shelfrank.sources.shop import Shop
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -41,6 +42,38 @@ def test_nothing_is_broadcast_gathered_in_one_task_or_sent_to_python_row_by_row(
     assert not re.findall(forbidden, plan(name))
 
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("run_round", 3),
+        ("publish_named_tables", 6),
+        ("upsert_rankings", 3),
+        ("merge_weight_updates", 1),
+        ("learn_with_new_products", 3),
+    ],
+)
+def test_the_same_holds_for_the_tables_that_are_written(plan, written_plans, name, tables):
+    plan(name)
+    assert len(written_plans) >= tables
+    assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", "".join(written_plans))
+    # Only the row of metrics, which comes last, is summed up in one task.
+    assert "SinglePartition" not in "".join(written_plans[:tables])
+
+
+def test_a_round_reads_the_events_and_scores_the_lists_once(plan, written_plans):
+    plan("run_round")
+    assert sum("user_id" in written for written in written_plans) == 1
+    assert operators("".join(written_plans)).count("ArrowEvalPython") == 1
+
+
+def test_a_round_on_few_events_inverts_only_listed_models(
+    spark, odd_dir, expected, written_plans, monkeypatch
+):
+    monkeypatch.setattr(phases, "MODELS_PER_ACTIVE_LIST", 0)
+    assert_same_rows(rows_of(JOBS["run_round"](spark, odd_dir)), expected.run_round())
+    assert "LeftSemi" in written_plans[1].partition("ArrowEvalPython")[2].partition("\n\n")[0]
+
+
 def test_models_are_inverted_once_and_before_they_meet_the_lists(plan):
     (inversion,) = re.findall(r"\) ArrowEvalPython\n(.*)", plan("ucb_scores"))
     assert "customer_id" not in inversion

@@ -6,9 +6,10 @@ from dataclasses import replace
 import pytest
 
 from shelfrank.jobs import JOBS
-from shelfrank.plans import phases
-from shelfrank.sources.store import Store
+from shelfrank.plans import named, phases, rounds
+from shelfrank.sources.store import Store, StoreConflict
 from shelfrank.sources.tables import EVENTS, LISTS, InvalidTable
+from tests.support.by_hand import Expected
 from tests.support.compare import assert_same_rows, logged_figures, rows_of, stored_lists
 from tests.support.made_up import odd_shop, write_file, write_tables
 
@@ -69,10 +70,68 @@ def test_a_misspelt_option_stops_a_round_before_any_change(spark, run, store_dir
     assert logged_figures(Store(spark, store_dir)) == {}
 
 
-def test_reports_on_a_played_round_describe_that_round(run, expected):
-    run("run_round", run_id="monday")
+@pytest.mark.parametrize("alpha", [1.0, 0.0])
+def test_reports_on_a_played_round_describe_that_round(spark, run, odd_dir, monkeypatch, alpha):
+    expected = Expected(odd_dir)
+    expected.alpha = alpha
+    run("round_report", run_id="monday", alpha=7)
+    run("run_round", run_id="monday", alpha=alpha)
+    run("run_round", run_id="tuesday")
+    monkeypatch.delattr(rounds, "score_entries")
     for name in "round_report", "round_stage_counts":
         assert_same_rows(rows_of(run(name, run_id="monday")), getattr(expected, name)())
+    with pytest.raises(StoreConflict, match=f"alpha = {alpha}, not 7"):
+        run("round_report", run_id="monday", alpha=7)
+
+
+def with_events(folder, wanted):
+    tables = odd_shop()
+    return write_tables(folder, **tables | {EVENTS.name: list(filter(wanted, tables[EVENTS.name]))})
+
+
+def test_a_run_id_refuses_other_events_or_options(spark, run, tmp_path, store_dir):
+    run("run_round", run_id="monday", stop_after="load")
+    fewer = with_events(tmp_path / "fewer", lambda event: event[0] % 2)
+    with pytest.raises(StoreConflict, match="cart_events"):
+        JOBS["run_round"](spark, fewer, store_dir, run_id="monday")
+    with pytest.raises(StoreConflict, match="update_rule"):
+        run("run_round", run_id="monday", update_rule="last")
+
+
+@pytest.mark.parametrize(
+    "earlier, complaint",
+    [
+        (lambda event: event[4].day == 7 and event[4].hour < 12, "had cart_events"),
+        (lambda event: event[4].day == 8, "later days than 2025-03-07"),
+    ],
+)
+def test_a_backfill_never_passes_over_events(spark, run, tmp_path, store_dir, earlier, complaint):
+    JOBS["backfill_daily_rounds"](spark, with_events(tmp_path / "earlier", earlier), store_dir)
+    with pytest.raises(StoreConflict, match=complaint):
+        run("backfill_daily_rounds")
+
+
+def test_a_failed_phase_leaves_the_named_tables_readable(spark, run, expected, monkeypatch):
+    options = {"namespace": "serving", "run_id": "monday"}
+    sound = named.list_feedback
+
+    def broken(*arguments):
+        return sound(*arguments).where("if(rewards > 0, raise_error('disk full'), true)")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        patched.setattr(named, "list_feedback", broken)
+        run("publish_named_tables", **options)
+    assert spark.table("serving.product_matrices").count() == len(expected.products)
+    assert spark.table(named.PENDING_LISTS).count() == expected.round_stage_counts()[0][0]
+
+    for _ in range(2):
+        found = run("publish_named_tables", **options)
+        assert_same_rows(rows_of(found), expected.publish_named_tables())
+    assert spark.table(named.PENDING_MODELS).count() == expected.round_stage_counts()[0][-1]
+    run("publish_named_tables", namespace="serving", run_id="tuesday", alpha=0.5)
+    monday, tuesday = rows_of(spark.sql("SELECT * FROM serving.round_metrics ORDER BY round_id"))
+    assert_same_rows([monday], [("monday", 1.0, *expected.round_report()[0])])
+    assert tuesday[:2] == ("tuesday", 0.5)
 
 
 def test_a_paused_backfill_goes_on_with_the_next_day(run, expected):

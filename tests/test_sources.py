@@ -8,11 +8,11 @@ import pytest
 from pyspark import TaskContext
 
 from shelfrank.jobs import JOBS
-from shelfrank.sources import store as store_module
 from shelfrank.sources.files import materialize, new_scratch_uri, scratch_table
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import Store, observe_sums
+from shelfrank.sources.store import Store, StoreConflict, observe_sums
 from shelfrank.sources.tables import (
+    BARE_EVENTS,
     CATALOG,
     CUSTOMERS,
     EVENTS,
@@ -23,7 +23,7 @@ from shelfrank.sources.tables import (
     with_row_id,
 )
 from tests.support.compare import assert_same_rows, logged_figures, rows_of
-from tests.support.made_up import write_file, write_tables
+from tests.support.made_up import odd_shop, write_file, write_tables
 
 
 def pairs(spark, *rows):
@@ -71,6 +71,15 @@ class TestReading:
             found = JOBS[name](spark, "catalog:mapped")
             assert_same_rows(rows_of(found), getattr(expected, name)())
 
+    def test_a_round_can_do_with_only_user_and_item(self, spark, tmp_path, expected):
+        data_dir = write_tables(tmp_path, **odd_shop())
+        bare = [event[1:3] for event in odd_shop()[EVENTS.name]]
+        write_file(tmp_path / f"{EVENTS.name}.parquet", BARE_EVENTS, bare)
+        found = JOBS["run_round"](spark, data_dir, bare_events=True)
+        assert_same_rows(rows_of(found), expected.run_round())
+        found = JOBS["publish_named_tables"](spark, data_dir)
+        assert_same_rows(rows_of(found), expected.publish_named_tables())
+
     def test_views_show_what_was_published_last(self, spark, odd_dir, store_dir):
         shop = Shop(spark, odd_dir, store_dir)
         shop.store.publish("trim", replace={LISTS.name: shop.lists.where("customer_id = 'single'")})
@@ -111,16 +120,22 @@ class TestStore:
         store.publish("undo", replace={"t": Store(spark, store_dir, before="bad").read("t")})
         assert rows_of(Store(spark, store_dir).read("t")) == [("a", 1)]
 
-    def test_a_writer_that_fell_behind_fails(self, spark, store_dir):
+    def test_writers_of_different_tables_share_a_store(self, spark, store_dir):
+        quick, slow = Store(spark, store_dir), Store(spark, store_dir)
+        quick.publish("quick", replace={"t": pairs(spark, ("a", 1))})
+        slow.publish("slow", replace={"u": pairs(spark, ("a", 2))})
+        assert Store(spark, store_dir).tables() == slow.tables() == ["t", "u"]
+
+    def test_a_writer_that_fell_behind_on_its_table_fails(self, spark, store_dir):
         quick, slow = Store(spark, store_dir), Store(spark, store_dir)
         quick.publish("quick", replace={"t": pairs(spark, ("a", 1))})
-        with pytest.raises(FileExistsError):
+        with pytest.raises(StoreConflict, match="another job changed t"):
             slow.publish("slow", replace={"t": pairs(spark, ("a", 2))})
         assert rows_of(Store(spark, store_dir).read("t")) == [("a", 1)]
 
-    def test_the_newest_patch_wins_before_and_after_folding(self, spark, store_dir, monkeypatch):
-        monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-        wanted = {}
+    def test_the_newest_patch_wins(self, spark, store_dir):
+        wanted = {"always": -1, "never": -1}
+        Store(spark, store_dir).publish("whole", replace={"t": pairs(spark, *wanted.items())})
         for number in range(6):
             changes = {"always": number, f"only {number}": number}
             patch = pairs(spark, *changes.items())
@@ -128,7 +143,6 @@ class TestStore:
             wanted |= changes
             table = Store(spark, store_dir).read("t")
             assert sorted(rows_of(table)) == sorted(wanted.items())
-            assert len({Path(file).parent for file in table.inputFiles()}) <= 3
 
     def test_a_retried_task_is_written_and_counted_once(self, spark, store_dir):
         def fail_after_first_attempt(batches):
