@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions import algebra
 from shelfrank.functions.context import SHOP_FEATURES, finite_or_null
 from shelfrank.functions.ordering import as_ranked_list, in_position_order
+from shelfrank.operators import baskets
 from shelfrank.operators.lists import newer_lists, repair
 from shelfrank.operators.merge import ISSUE_ORDER, latest_per_key, merge
 from shelfrank.operators.models import by_dimension, initialize, solved
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import materialize, scratch_tables
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
 from shelfrank.sources.tables import (
@@ -149,3 +150,22 @@ def repair_lists(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     lists = repaired.selectExpr("customer_id", f"{as_ranked_list('products')} AS product_rankings")
     shop.store.publish(f"{new_run_id()}/repair", replace={LISTS.name: LISTS.conform(lists)})
     return repaired
+
+
+def extend_lists_from_baskets(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, slots: int = 5
+) -> DataFrame:
+    """Append to every list the missing products that are most often bought with one of its own.
+
+    Re-ranking only re-orders a list, so this is what gives it new products to explore. ``affinity``
+    is the share of receipts with either product that hold both. Returns the additions.
+    """
+    if slots < 1:
+        raise ValueError(f"slots must be at least 1, not {slots}")
+    shop = Shop(spark, data_dir, store_dir)
+    with scratch_tables() as stash:
+        pages = baskets.neighbours(shop.purchases, stash)
+        added = materialize(baskets.additions(shop.lists, pages, slots), "additions")
+    lists = LISTS.conform(baskets.extended(shop.lists, added))
+    shop.store.publish(f"{new_run_id()}/extend", replace={LISTS.name: lists})
+    return added

@@ -684,6 +684,24 @@ class Expected(PlainShop):
         lists, _ = self._round()
         return [(*entry, *totals.get(entry[2], (None, None))) for entry in self.entries(lists)]
 
+    def extend_lists_from_baskets(self):
+        receipts = {
+            code: {line["transaction_id"] for line in lines}
+            for code, lines in grouped(self.lines, lambda line: line["product_code"]).items()
+            if code is not None
+        }
+        rows = []
+        for customer, entries in self.lists.items():
+            listed = {product for _, product in entries or []}
+            own = [receipts[product] for product in listed & receipts.keys()]
+            ordered = sorted(
+                (-max(len(its & one) / len(its | one) for one in own), code)
+                for code, its in receipts.items()
+                if code not in listed and any(its & one for one in own)
+            )
+            rows += [(customer, n, code, -less) for n, (less, code) in enumerate(ordered[:5], 1)]
+        return rows
+
     def impression_report(self):
         def day_and_surface(request):
             surface = request["surface"]
