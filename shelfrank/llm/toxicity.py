@@ -1,13 +1,14 @@
 """A toxicity classifier learned from confirmed toxic texts and from unlabelled ones.
 
 Unlabelled text is a blend of clean and toxic text in known shares. So the loss on clean text can be
-estimated as that on the blend less the toxic share of it. A flexible model would drive that estimate
-below zero by learning its examples by heart; the non-negative risk estimator turns back whenever it
-does (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
-
-The features are words and their beginnings, which carry over to unseen inflections. Spark counts
-them and picks the telling ones, NumPy fits their weights on a bounded sample, and scoring is one
-pass without a shuffle.
+estimated as that on the blend less the toxic share of it. A flexible model would drive that
+estimate below zero by learning its examples by heart; the non-negative risk estimator turns back
+when it does (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
+
+The terms are words and their beginnings, which carry over to unseen inflections. Each is a feature,
+and another where a text dwells on it, as some words offend only then. Spark counts the features and
+picks the telling ones, NumPy fits their weights on a bounded sample, and scoring is one pass
+without a shuffle.
 """
 
 import math
@@ -24,11 +25,15 @@ from shelfrank.llm import arrays
 from shelfrank.llm.columns import or_empty
 from shelfrank.llm.scratch import workspace
 from shelfrank.llm.shards import rebatched
-from shelfrank.llm.words import BYTE_MASKS, SLICE_BYTES, folded_words, slices
+from shelfrank.llm.words import BYTE_MASKS, SLICE_BYTES, Words, folded_words, slices
 
-# The lengths, in bytes, of the word beginnings that are features.
+# The lengths, in bytes, of the word beginnings that are terms.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# A term that recurs in this share of a text's words is a second feature, marked in its lowest bit.
+DENSE_SHARE = 0.007
+_DENSE = np.uint64(1)
+
 # The log-likelihood ratio by which toxic examples must favour a feature for it to be used.
 MIN_EVIDENCE = 3.0
 
@@ -71,8 +76,9 @@ def fit_toxicity(
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks with 1.
 
     Up to ``max_toxic`` of those and ``max_unlabelled`` of all documents are drawn, whole and by the
-    hash of their text, so copies and repeated rows count once. ``prior`` is the share of toxic texts
-    in the corpus, by default their share among the labelled ones; labels of 0 have no other use.
+    hash of their text, so copies and repeated rows count once. ``prior`` is the share of toxic
+    texts in the corpus, by default their share among the labelled ones; labels of 0 have no other
+    use. Give it if only toxic texts are labelled.
 
     A text with both labels is toxic. Null labels, and labels with a null or unknown doc_id, are
     ignored. A null text is empty. Without a toxic example the model scores everything 0.
@@ -82,7 +88,7 @@ def fit_toxicity(
     texts = documents.select("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"), "text")
     with workspace(documents.sparkSession) as stash:
         hashes = stash(texts.drop("text"), "text-hashes")
-        verdicts = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+        verdicts = labels.selectExpr("doc_id", "int(toxic) = 1 AS toxic").dropna()
         judged = stash(
             hashes.join(verdicts.distinct(), "doc_id")
             .groupBy("text_hash")
@@ -133,11 +139,11 @@ def train(examples: Examples, feature_count: int, prior: float) -> tuple[np.ndar
 
     The loss on toxic text is logistic, which never gives up on a missed example. That on clean text
     is the sigmoid, which is bounded, so an error in the prior has a bounded effect. Weights stay at
-    or above zero, so no amount of harmless text can outweigh a toxic passage.
+    or above zero, so harmless words never offset offensive ones.
     """
     rows, columns, values, confirmed = examples
-    # Too low a prior counts toxic text as clean, while the floor absorbs one that is too high. So it
-    # is raised by two standard errors of a sample of this size.
+    # Too low a prior counts toxic text as clean, while the floor absorbs one that is too high. So
+    # it is raised by two standard errors of a sample of this size.
     prior = min(prior * (1 + 2 / math.sqrt(confirmed.sum())), (1 + prior) / 2)
     toxic_share = prior * confirmed / confirmed.sum()
     clean_share = ~confirmed / (~confirmed).sum() - toxic_share
@@ -169,41 +175,56 @@ def _draw(texts: DataFrame, most: int, confirmed: bool) -> DataFrame:
     return drawn.withColumn("confirmed", F.lit(confirmed))
 
 
-def _occurrences(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and each length of stem, the features in order and the text of each."""
-    words = folded_words(texts)
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and each length of stem, their even hashes in order and the text of each."""
     heads, holders = words.heads, arrays.owners_of(words.counts)
-    yield words.hashes, holders
+    yield words.hashes & ~_DENSE, holders
     for length in STEM_BYTES:
         is_long_enough = heads > BYTE_MASKS[length - 1]
         heads, holders = heads[is_long_enough], holders[is_long_enough]
-        yield arrays.mix(heads & BYTE_MASKS[length]), holders
+        yield arrays.mix(heads & BYTE_MASKS[length]) & ~_DENSE, holders
+
+
+def _features(
+    texts: list[bytes], wanted_terms: pd.Index | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted runs of features, each with the number of a text that has it and its count there."""
+    words = folded_words(texts)
+    for terms, holders in _terms(words):
+        if wanted_terms is not None:
+            wanted = np.flatnonzero(wanted_terms.get_indexer(terms) >= 0)
+            terms, holders = terms[wanted], holders[wanted]
+        terms, order = arrays.sort_hashes(terms)
+        holders = holders[order]
+        firsts = np.flatnonzero(arrays.run_starts(terms) | arrays.run_starts(holders))
+        terms, holders, counts = terms[firsts], holders[firsts], np.diff(firsts, append=len(terms))
+        yield terms, holders, counts
+        is_dense = (counts > 1) & (counts >= DENSE_SHARE * words.counts[holders])
+        yield terms[is_dense] | _DENSE, holders[is_dense], counts[is_dense]
 
 
 def _feature_matrix(
     texts: pa.Array, features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the sparse matrix of these texts by these features."""
-    index, cells, done = pd.Index(features), [], 0
+    """Rows, ascending, columns and values of the sparse matrix of these texts by these features."""
+    index, terms = pd.Index(features), pd.Index(features & ~_DENSE).unique()
+    cells, done = [], 0
     for part in slices(texts):
-        for found, holders in _occurrences(part):
-            columns = index.get_indexer(found)
-            hits = np.flatnonzero(columns >= 0)
-            cells.append((done + holders[hits]) << 32 | columns[hits])
+        for found, holders, counts in _features(part, terms):
+            cells.append((done + holders, index.get_indexer(found), counts))
         done += len(part)
-    cells, counts = arrays.count_runs(np.sort(np.concatenate(cells)))
-    return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts)
+    rows, columns, counts = map(np.concatenate, zip(*cells))
+    known = np.flatnonzero(columns >= 0)
+    known = known[np.argsort(rows[known], kind="stable")]
+    return rows[known], columns[known], np.log2(1 + counts[known])
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in rebatched(batches, 8 * SLICE_BYTES):
         confirmed = block["confirmed"].to_numpy()
-        for found, holders in _occurrences([text for part in slices(block["text"]) for text in part]):
-            found, order = arrays.sort_hashes(found)
-            holders = holders[order]
-            is_new = arrays.run_starts(found) | arrays.run_starts(holders)
-            features, texts = arrays.count_runs(found[is_new])
-            toxic = np.bincount(arrays.owners_of(texts), confirmed[holders[is_new]]).astype(np.int64)
+        for found, holders, _ in _features(sum(slices(block["text"]), [])):
+            features, texts = arrays.count_runs(found)
+            toxic = np.bincount(arrays.owners_of(texts), confirmed[holders]).astype(np.int64)
             yield pa.record_batch(
                 {"feature": features.view(np.int64), "toxic": toxic, "unlabelled": texts - toxic}
             )
