@@ -27,6 +27,9 @@ from shelfrank.llm.words import spaced_words
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.files import materialize
 
+# Sets on each side of a tile.
+SIDE_SETS = 64
+
 # Bytes by which a shard tells shingles apart. A clash only makes a shingle seem more frequent.
 _KEY_BYTES = 4
 
@@ -66,6 +69,7 @@ def similarity_classes(
             _size_banded_buckets(sets, ratio),
             sets.drop("rarest"),
             partial(_link, ratio=ratio),
+            SIDE_SETS,
             stash,
             (["n_shingles", "shared", "bitmap"], partial(_may_link, ratio=ratio)),
         )

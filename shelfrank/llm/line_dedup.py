@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import combinations
 from typing import Any
 
 import numpy as np
@@ -33,8 +32,12 @@ KEYS_AT_ONCE = 2**20
 # Bytes by which a shard tells band keys apart. A clash only costs a comparison.
 _KEY_BYTES = 5
 
-# What one shingle takes in a Python set.
-_SHINGLE_BYTES = 120
+# Lines on each side of a tile. All their pairs are compared by one matrix product.
+SIDE_LINES = 512
+
+# What a shingle takes while it is compared, and the most cells of a matrix of lines by shingles.
+_SHINGLE_BYTES = 60
+_MATRIX_CELLS = 2**22
 
 _EMPTY_BIN = np.uint32(2**32 - 1)
 
@@ -250,7 +253,7 @@ def _beaten_lines(
         "id", "true AS host", f"{_SHINGLE_BYTES}L * length(line) AS bytes", "-copies AS oddness"
     )
     items = candidates.select("id", F.col("line").cast("binary"))
-    roots = link_buckets(buckets.join(traits, "id"), items, link, stash)
+    roots = link_buckets(buckets.join(traits, "id"), items, link, SIDE_LINES, stash)
 
     placed = candidates.join(roots, "id", "left").selectExpr(
         "id", "place", "coalesce(root, id) AS component"
@@ -259,18 +262,46 @@ def _beaten_lines(
     return lookup(placed, earliest, ["component"], "inner").where("earliest < place").select("id")
 
 
-def _link(rows: list[Any], forest: Forest, shingle_chars: int, ratio: Fraction) -> None:
-    part, whole = ratio.as_integer_ratio()
+def _overlaps(lines: list[str], shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each line has, and how many each two different ones share."""
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    windows = lengths - shingle_chars + 1
+    hashes = arrays.rolling(_code_points(lines).astype(np.uint64), shingle_chars)
+    within_a_line = arrays.ranges(np.cumsum(lengths) - lengths, windows)
+    shingles, order = arrays.sort_hashes(hashes[within_a_line] * arrays.CHAIN)
+    holders, is_new = arrays.owners_of(windows)[order], arrays.run_starts(shingles)
+    distinct = is_new | arrays.run_starts(holders)
+    holders, is_new = holders[distinct], is_new[distinct]
+    sizes = np.bincount(holders)
+
+    # Only shingles with several holders get a column in the matrix of lines by shingles.
+    is_shared = ~(is_new & np.append(is_new[1:], True))
+    holders, columns = holders[is_shared], np.cumsum(is_new[is_shared])
+    overlaps, step = np.zeros((len(lines), len(lines))), _MATRIX_CELLS // len(lines)
+    while len(columns):
+        count = columns.searchsorted(columns[0] + step)
+        own = columns[:count] - columns[0]
+        matrix = np.zeros((len(lines), own[-1] + 1), np.float32)
+        matrix[holders[:count], own] = 1
+        overlaps += matrix @ matrix.T
+        holders, columns = holders[count:], columns[count:]
+    return sizes, overlaps
 
-    def shingles(row: Any) -> set[str]:
-        line = _comparable(row.line.lower().strip(), shingle_chars)
-        return {line[at : at + shingle_chars] for at in range(len(line) - shingle_chars + 1)}
 
-    sets = sorted(((row.component, shingles(row)) for row in rows), key=lambda one: len(one[1]))
-    for (one, smaller), (other, larger) in combinations(sets, 2):
-        if one != other and len(smaller) * whole >= len(larger) * part and forest.apart(one, other):
-            if len(smaller & larger) * (part + whole) >= (len(smaller) + len(larger)) * part:
-                forest.unite(one, other)
+def _link(rows: list[Any], forest: Forest, shingle_chars: int, ratio: Fraction) -> None:
+    lines = [_comparable(row.line.lower().strip(), shingle_chars) for row in rows]
+    sizes, overlaps = _overlaps(lines, shingle_chars)
+    part, whole = ratio.as_integer_ratio()
+    linked = overlaps * (part + whole) >= (sizes[:, None] + sizes) * part
+    # A search through the links visits each line once, however many of them there are.
+    unseen = linked.any(axis=0)
+    for first in np.flatnonzero(unseen).tolist():
+        frontier = [first] if unseen[first] else []
+        while frontier:
+            unseen[frontier] = False
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen).tolist()
+            for reached in frontier:
+                forest.unite(rows[first].component, rows[reached].component)
 
 
 def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -20,8 +20,7 @@ from shelfrank.llm.scratch import Stash
 from shelfrank.llm.union_find import Forest, connect
 from shelfrank.operators.skew import lookup
 
-# A tile has two sides. Each holds about this many items, or fewer if they take this much memory.
-SIDE_ITEMS = 64
+# What the items on one side of a tile may take in memory, on average.
 SIDE_BYTES = 32 * 2**20
 
 # Unites the ``component`` of those rows of a tile that are linked. Rows also have the item's
@@ -33,15 +32,21 @@ Screen = tuple[list[str], Callable[[list[Any]], list[Any]]]
 
 
 def link_buckets(
-    members: DataFrame, items: DataFrame, link: Linker, stash: Stash, screen: Screen | None = None
+    members: DataFrame,
+    items: DataFrame,
+    link: Linker,
+    side_items: int,
+    stash: Stash,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Rows (id, root) for all items that are connected with a smaller id, the least being root.
 
     ``members`` has one row per bucket and id, with ``host``, the ``bytes`` that comparing the item
     takes, and its ``oddness``, which is low for an item that many others are likely to resemble.
-    ``items`` has one row per id. With a ``screen``, only the items that pass it travel whole.
+    ``items`` has one row per id. A tile has two sides of about ``side_items`` each, or fewer if they
+    are large. With a ``screen``, only the items that pass it travel whole.
     """
-    members = stash(_in_useful_buckets(members), "buckets")
+    members = stash(_in_useful_buckets(members, side_items), "buckets")
     first_links = stash(_links(_beside_pivots(members), items, link), "links")
     roots = connect(first_links, stash)
 
@@ -55,9 +60,9 @@ def link_buckets(
     return roots if further_links.isEmpty() else connect(roots.union(further_links), stash)
 
 
-def _in_useful_buckets(members: DataFrame) -> DataFrame:
+def _in_useful_buckets(members: DataFrame, side_items: int) -> DataFrame:
     """Keep the buckets that hold a pair, and one of those that have the very same members."""
-    load = F.greatest(F.lit(1 / SIDE_ITEMS), F.least(F.col("bytes") / SIDE_BYTES, F.lit(1)))
+    load = F.greatest(F.lit(1 / side_items), F.least(F.col("bytes") / SIDE_BYTES, F.lit(1)))
     members = members.withColumn("load", load)
     buckets = (
         members.groupBy("bucket")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from shelfrank.llm import arrays, jaccard_join, shards, tiles
+from shelfrank.llm import arrays, jaccard_join, shards
 from shelfrank.llm.jaccard_join import drop_near_copies, similarity_classes
 from tests.llm.support import (
     WORD,
@@ -30,7 +30,7 @@ def corpus():
     for _ in range(20):
         texts.append(drifting := writer.edited(drifting, 2))
     # Each is contained in the next, at sizes on both sides of the thresholds and of band limits.
-    for sizes in ((17, 20), (16, 19), (15, 19), (84, 100), (85, 100), (40, 47, 55, 64, 75, 88, 110)):
+    for sizes in (17, 20), (16, 19), (15, 19), (84, 100), (85, 100), (40, 47, 55, 64, 75, 88, 110):
         words = [f"w{len(texts)}-{number}" for number in range(120)]
         texts += [" ".join(words[: size + 3]) for size in sizes]
     passage, book = writer.text(80), writer.text(60_000)
@@ -41,13 +41,15 @@ def corpus():
 
 
 def by_hand(rows, width, threshold):
-    split = (WORD.findall(lower_ascii(text)) for _, text in rows)
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width, 0) + bool(w))} for w in split]
+    def shingles(words):
+        starts = range(max(len(words) - width, 0) + bool(words))
+        return {tuple(words[at : at + width]) for at in starts}
 
     def is_link(one, other):
         common = len(one & other)
         return common and common >= Fraction(str(threshold)) * (len(one) + len(other) - common)
 
+    sets = [shingles(WORD.findall(lower_ascii(text))) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
     labels = components(len(rows), (pair for pair in pairs if is_link(*(sets[at] for at in pair))))
     return [(row[0], len(own), rows[label][0]) for row, own, label in zip(rows, sets, labels)]
@@ -55,7 +57,7 @@ def by_hand(rows, width, threshold):
 
 @pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (5, 0.8), (2, 0.5)])
 def test_equals_brute_force(spark, monkeypatch, no_broadcast, width, threshold):
-    monkeypatch.setattr(tiles, "SIDE_ITEMS", 4)
+    monkeypatch.setattr(jaccard_join, "SIDE_SETS", 4)
     monkeypatch.setattr(shards, "BLOCK_BYTES", 150_000)
     rows = corpus()
     documents = with_clashing_columns(table(spark, rows), "n_shingles", "component_id")
@@ -74,7 +76,8 @@ def test_bitmaps_rule_out_unlike_sets_and_never_a_link():
 
 def test_dropping_keeps_one_of_each_class_with_its_columns(spark):
     text = Writer(6).text(200)
-    rows = [(4, text), (2, text + " more"), (3, text.upper()[:20]), (5, None), (6, None), (None, text)]
+    rows = [(4, text), (2, text + " more"), (3, text.upper()[:20]), (5, None), (6, None)]
+    rows.append((None, text))
     documents = with_clashing_columns(table(spark, rows), "component_id")
     kept = drop_near_copies(documents)
     assert kept.dtypes == documents.dtypes

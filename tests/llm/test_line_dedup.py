@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfrank.llm import line_dedup, tiles
+from shelfrank.llm import line_dedup
 from shelfrank.llm.line_dedup import MinHasher, dedup_lines
 from tests.llm.support import (
     Writer,
@@ -52,7 +52,8 @@ def by_hand(rows):
 
 
 def test_equals_brute_force(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr(tiles, "SIDE_ITEMS", 4)
+    monkeypatch.setattr(line_dedup, "SIDE_LINES", 4)
+    monkeypatch.setattr(line_dedup, "_MATRIX_CELLS", 1000)
     monkeypatch.setattr(line_dedup, "KEYS_AT_ONCE", 1000)
     rows = corpus()
     assert in_any_order(dedup_lines(table(spark, rows)).collect()) == in_any_order(by_hand(rows))
