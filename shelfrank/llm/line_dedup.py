@@ -175,10 +175,8 @@ def _sign_lines(
 
 def _shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
     """The pairs (bucket, id) of all band keys that different lines have in common."""
-    count = max(
-        math.ceil(lines.count() * bands / KEYS_AT_ONCE),
-        lines.sparkSession.sparkContext.defaultParallelism,
-    )
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(math.ceil(lines.count() * bands / KEYS_AT_ONCE), partitions)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gathered in shards.rebatched(batches, 8 * KEYS_AT_ONCE):
