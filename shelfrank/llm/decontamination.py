@@ -59,7 +59,8 @@ class Matching:
         for block in range(self.blocks):
             low, high = 64 * block // self.blocks, 64 * (block + 1) // self.blocks
             values = np.arange(2 ** (high - low))
-            yield low, len(values) - 1, values[np.bitwise_count(values) <= self.radius // self.blocks]
+            flips = values[np.bitwise_count(values) <= self.radius // self.blocks]
+            yield low, len(values) - 1, flips
 
 
 def find_leaks(
@@ -87,7 +88,7 @@ def find_leaks(
         if part:
             found = materialize(found, "leaks")
         chosen = items.where(F.pmod(F.xxhash64("item_id", "words"), parts) == part).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(chosen, weights, matching))
+        index = ItemIndex(chosen, weights, matching)
         found = found.withColumn("leaks", F.sort_array(F.concat("leaks", _search(index, "text"))))
     return found
 
@@ -206,7 +207,8 @@ class ItemIndex:
         corpus = _Passages(words.hashes, words.counts, self._weights, self._items.width)
         best: dict[int, dict[int, tuple]] = {}
         for start, end, item in self._candidates(corpus):
-            window, wanted = corpus.bag(start, end), self._items.bag(*self._items.offsets[item:][:2])
+            window = corpus.bag(start, end)
+            wanted = self._items.bag(*self._items.offsets[item : item + 2])
             overlap = (window & wanted).total()
             similarity = overlap / (window.total() + wanted.total() - overlap)
             if similarity >= self._matching.threshold:
@@ -273,16 +275,18 @@ class ItemIndex:
 def _word_hashes(text: str) -> Column:
     @F.arrow_udf("array<long>")
     def hash_words(texts: pa.Array) -> pa.Array:
-        words = folded_words([text for part in slices(texts) for text in part])
-        return pa.ListArray.from_arrays(arrays.offsets_of(words.counts), words.hashes.view(np.int64))
+        hashes, _, counts = folded_words(sum(slices(texts), []))
+        return pa.ListArray.from_arrays(arrays.offsets_of(counts), hashes.view(np.int64))
 
     return hash_words(text)
 
 
-def _search(index, text: str) -> Column:
+def _search(index: ItemIndex, text: str) -> Column:
+    """Spark broadcasts the index as part of this function, together with the code of its class."""
+
     @F.arrow_udf(_LEAKS)
     def search(texts: pa.Array) -> pa.Array:
-        leaks = [found for part in slices(texts) for found in index.value.search(part)]
+        leaks = [found for part in slices(texts) for found in index.search(part)]
         return pa.array(leaks, pa.list_(_LEAK))
 
     return search(text)

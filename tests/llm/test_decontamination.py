@@ -51,7 +51,8 @@ def edited_leaks(count, most_changes):
     writer = Writer(9)
     for number in range(count):
         leak = writer.edited(writer.choice(ITEMS)[1], writer.randint(0, most_changes))
-        yield number, f"{writer.text(writer.randrange(20))} {leak} {writer.text(writer.randrange(9))}"
+        before, after = writer.text(writer.randrange(20)), writer.text(writer.randrange(9))
+        yield number, f"{before} {leak} {after}"
 
 
 def test_at_the_full_radius_it_equals_brute_force(spark, monkeypatch):
@@ -80,7 +81,8 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius():
 
 
 def test_a_fingerprint_is_the_weighted_majority_of_bits():
-    words, weights = np.array([7, 0b0011, 0b0101, 0b1001], np.uint64), np.array([9, 1, 1, 3], np.int32)
+    words = np.array([7, 0b0011, 0b0101, 0b1001], np.uint64)
+    weights = np.array([9, 1, 1, 3], np.int32)
     prints = simhashes(words, weights, np.array([1, 1]), np.array([3, 4]))
     assert prints.tolist() == [0b0001, 0b1001]
 
