@@ -11,9 +11,10 @@ saw share one token, which gets the mass freed from single words. Nothing is pru
 blocks of documents send their distinct n-grams to the shards of the table (see ``shards``).
 """
 
+import json
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,13 +22,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, shards
-from shelfrank.llm.scratch import Stash, workspace
+from shelfrank.llm.scratch import workspace
 from shelfrank.llm.words import spaced_words
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import Folder, Stash, materialize
 
 # Counts up to this are discounted by Good-Turing; larger ones are taken as reliable.
 RELIABLE_ABOVE = 5
@@ -62,7 +63,7 @@ class Statistics:
     tokens: int
     vocabulary: int
     # Per order, what the counts 0, 1, ..., RELIABLE_ABOVE + 1 give up; larger ones as the last.
-    discounts: tuple[tuple[float, ...], ...]
+    discounts: Sequence[Sequence[float]]
     unknown_probability: float
 
     @property
@@ -77,6 +78,18 @@ class KatzModel(NamedTuple):
     statistics: Statistics
     table: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Its statistics come last, so a part is never loaded."""
+        self.table.write.parquet(f"{folder}/ngrams", partitionBy="n")
+        written = json.dumps(asdict(self.statistics))
+        Folder(self.table.sparkSession, folder).create_text("statistics.json", written)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """A model that ``save`` wrote."""
+        statistics = Statistics(**json.loads(Folder(spark, folder).read_text("statistics.json")))
+        return cls(statistics, spark.read.schema(_TABLE).parquet(f"{folder}/ngrams"))
+
 
 def fit_katz(documents: DataFrame, order: int = 2) -> KatzModel:
     """Learn all n-grams up to ``order`` from the whole texts of all rows (doc_id, text).
@@ -204,7 +217,8 @@ def _statistics(table: DataFrame, order: int, shard_count: int) -> Statistics:
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in shards.rebatched(batches, shards.BLOCK_BYTES):
             for n, of_order in _by_order(rows):
-                counts, grams = arrays.count_runs(np.sort(shards.unpack(of_order["counts"], "i8")[0]))
+                counts, _ = shards.unpack(of_order["counts"], np.int64)
+                counts, grams = arrays.count_runs(np.sort(counts))
                 yield pa.record_batch({"n": [n] * len(counts), "count": counts, "grams": grams})
 
     bands = (
@@ -264,7 +278,8 @@ def _look_up(
             .cogroup(model.table.groupBy("n", "shard"))
             .applyInArrow(_answer, "n int, shard int, block int, counts binary, backoffs binary")
         )
-        return keep(blocks.cogroup(answers.groupBy("block")).applyInArrow(resolve, schema), "lookup")
+        answered = blocks.cogroup(answers.groupBy("block"))
+        return keep(answered.applyInArrow(resolve, schema), "lookup")
 
     dealt = shards.in_blocks(documents, block_count)
     waves = 1 if block_count <= ONE_WAVE_BLOCKS else 2

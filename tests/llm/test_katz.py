@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from shelfrank.llm import katz, shards
-from shelfrank.llm.katz import fit_katz, good_turing_discounts, score_katz
+from shelfrank.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_katz
 from tests.llm.support import WORD, Writer, lower_ascii, table, with_clashing_columns
 
 END = " "
@@ -81,18 +81,21 @@ def test_equals_the_textbook_recursion(spark, monkeypatch, order):
         assert values == pytest.approx(textbook.row(texts[doc_id]), rel=1e-9)
 
 
-def test_the_next_token_has_probability_one_in_all(spark):
+def test_a_saved_model_gives_the_next_token_probability_one_in_all(spark, tmp_path):
     writer, words = Writer(12), "a b c d e f".split()
     training = [" ".join(writer.choices(words, range(1, 7), k=9)) for _ in range(30)]
-    model = fit_katz(table(spark, list(enumerate(training))), order=3)
+    fit_katz(table(spark, list(enumerate(training))), order=3).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     for context in ("a a", "f f", "e f", "? f"):
         # Two unknown words wipe out the history, so every text ends on the same factor.
         texts = [f"{context} {word} ? ?" for word in [*words, "?"]]
-        scores = dict(score_katz(table(spark, list(enumerate(texts))), model)["doc_id", "score"].collect())
+        scored = score_katz(table(spark, list(enumerate(texts))), model)
+        scores = dict(scored.select("doc_id", "score").collect())
         textbook, history = Textbook(training, 3), tuple(context.split())
         total = textbook.chance(history, END)
         for number, text in enumerate(texts):
-            others = [textbook.chance(*step) for at, step in enumerate(textbook.steps(text)) if at != 2]
+            others = [textbook.chance(*step) for step in textbook.steps(text)]
+            del others[len(history)]
             total += 10 ** scores[number] / math.prod(others)
         assert total == pytest.approx(1, abs=1e-12)
 
