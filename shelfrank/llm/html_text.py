@@ -209,7 +209,8 @@ class _Page:
         if tag == "br":
             self._scraps.append(" ")
         if tag not in _VOID and tag not in _FRAME:
-            attributes = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(written)}
+            found = _ATTRIBUTE.findall(written)
+            attributes = {name.lower(): "".join(value) for name, *value in found}
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(self._element(tag, attributes))
 

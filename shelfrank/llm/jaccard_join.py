@@ -118,7 +118,8 @@ def _profiles(documents: DataFrame, shingle_words: int, ratio: Fraction) -> Data
         return _describe(block, levels, shingle_words, ratio)
 
     questions = blocks.applyInArrow(ask, "shard int, block int, keys binary, holders binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "shard int, block int, levels binary")
+    by_shard = questions.groupBy("shard")
+    answers = by_shard.applyInArrow(_answer, "shard int, block int, levels binary")
     schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _PROFILE.items())
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(profile, schema)
 
@@ -162,7 +163,8 @@ def _describe(block: pa.Table, levels: np.ndarray, shingle_words: int, ratio: Fr
     least_overlap = -(-sizes * ratio.numerator // ratio.denominator)
     is_suspect = (shared >= least_overlap) & (sizes > 0)
     wanted = elsewhere[is_suspect[holders[elsewhere]]]
-    wanted = wanted[np.argsort(holders[wanted].astype(np.min_scalar_type(len(block))), kind="stable")]
+    narrow_holders = holders[wanted].astype(np.min_scalar_type(len(block)))
+    wanted = wanted[np.argsort(narrow_holders, kind="stable")]
     offsets = arrays.offsets_of(shared * is_suspect)
 
     details = [(None, None, None, None)] * len(block)

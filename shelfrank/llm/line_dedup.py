@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, shards
-from shelfrank.llm.scratch import Stash, workspace
+from shelfrank.llm.scratch import workspace
 from shelfrank.llm.tiles import Linker, link_buckets
 from shelfrank.llm.union_find import Forest
 from shelfrank.llm.words import slices
 from shelfrank.operators.skew import lookup
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import Stash, materialize
 
 # Band keys that a task sorts at once, on either side of their shuffle.
 KEYS_AT_ONCE = 2**20
@@ -99,7 +99,7 @@ class MinHasher:
         turns = arrays.mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
         np.fill_diagonal(turns, 0)
         self._lenders = np.argsort(turns, axis=0)
-        # For each eight bins and each way in which they are filled, their first turn in every order.
+        # For each eight bins and each way to fill them, their first turn in every order.
         ranks = np.pad(np.argsort(self._lenders, axis=0), [(0, -bins % 8), (0, 0)])
         is_filled = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8, 1)
         eights = ranks.astype(np.min_scalar_type(bins)).reshape(-1, 8, bins)

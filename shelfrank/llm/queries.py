@@ -49,11 +49,12 @@ def plain_sql(name: str) -> str:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, splitting names by the words of all pages."""
     pages = read(spark, data_dir, "pages")
-    return judge_urls(pages.select("page_id", "url"), URL_RULES, count_page_words(pages)).drop("url")
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, count_page_words(pages))
+    return judged.drop("url")
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group the documents that share 85% of their four-word shingles, also through others."""
     return similarity_classes(read(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 

@@ -1,14 +1,12 @@
 """Intermediate tables that outlive any executor, but not the operator that needs them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfrank.session import session_settings
-from shelfrank.sources.files import scratch_table
-
-Stash = Callable[[DataFrame, str], DataFrame]
+from shelfrank.sources.files import Stash, scratch_tables
 
 # A written table is never computed again, so the shuffles behind it can go as soon as it is there.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -20,5 +18,5 @@ def workspace(spark: SparkSession) -> Iterator[Stash]:
 
     The tables written this way are removed on leaving, so a result must be materialized before.
     """
-    with ExitStack() as tables, session_settings(spark, _FREE_SHUFFLES):
-        yield lambda rows, purpose: tables.enter_context(scratch_table(rows, purpose))
+    with scratch_tables() as stash, session_settings(spark, _FREE_SHUFFLES):
+        yield stash

@@ -73,7 +73,7 @@ def find_secrets(
     found.append(_random_tokens(text, min_length, false_discovery_rate))
 
     def ranked(rank: int) -> Column:
-        return F.transform(found[rank], lambda span: F.array(span["start"], F.lit(rank), span["end"]))
+        return F.transform(found[rank], lambda one: F.array(one["start"], F.lit(rank), one["end"]))
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span[1])

@@ -72,7 +72,7 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
 
 
 def pack_keys(keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Array:
-    """Like ``pack``, with the low ``width`` bytes of each key; its shard stands for the high ones."""
+    """Like ``pack``, with the low ``width`` bytes of each key; its shard implies the rest."""
     return pack(keys.view([("low", f"V{width}"), ("high", f"V{8 - width}")])["low"], counts)
 
 

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.scratch import Stash
 from shelfrank.llm.union_find import Forest, connect
 from shelfrank.operators.skew import lookup
+from shelfrank.sources.files import Stash
 
 # What the items on one side of a tile may take in memory, on average.
 SIDE_BYTES = 32 * 2**20
@@ -43,8 +43,8 @@ def link_buckets(
 
     ``members`` has one row per bucket and id, with ``host``, the ``bytes`` that comparing the item
     takes, and its ``oddness``, which is low for an item that many others are likely to resemble.
-    ``items`` has one row per id. A tile has two sides of about ``side_items`` each, or fewer if they
-    are large. With a ``screen``, only the items that pass it travel whole.
+    ``items`` has one row per id. A tile has two sides of about ``side_items`` each, or fewer if
+    they are large. With a ``screen``, only the items that pass it travel whole.
     """
     members = stash(_in_useful_buckets(members, side_items), "buckets")
     first_links = stash(_links(_beside_pivots(members), items, link), "links")

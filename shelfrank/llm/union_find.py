@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.scratch import Stash
 from shelfrank.operators.skew import lookup
+from shelfrank.sources.files import Stash
 
 
 class Forest:
@@ -17,7 +17,8 @@ class Forest:
         """The smallest id that is known to be connected with this one."""
         parents = self._parents
         while (parent := parents.get(node)) is not None:
-            parents[node] = node = parents.get(parent, parent)
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
         return node
 
     def apart(self, one: int, other: int) -> bool:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import lower_ascii, or_empty
-from shelfrank.llm.scratch import Stash, workspace
+from shelfrank.llm.scratch import workspace
 from shelfrank.llm.shards import BLOCK_BYTES, rebatched
 from shelfrank.llm.words import fold, slices
 from shelfrank.operators.skew import lookup
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import Stash, materialize
 
 # Words that mark a host as gambling, pill selling, adult content or tracking.
 SPAM_WORDS = ("ads", "bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
@@ -68,13 +68,14 @@ def judge_urls(
     ).select("*", F.xxhash64("host", "path").alias("url_id"), _longest_rule(rules).alias("fit"))
     with workspace(pages.sparkSession) as stash:
         urls = rows.select("url_id", "host", "path", "fit.verdict").distinct()
-        tokens = stash(_labelled(_tokens(urls, word_counts, spam_words, stash), spam_words), "tokens")
+        tokens = _tokens(urls, word_counts, spam_words, stash)
+        tokens = stash(_labelled(tokens, spam_words), "tokens")
         prior, weights = _naive_bayes(tokens)
-        host_words = F.collect_list(F.when(F.col("in_host"), F.struct("place", "rank", "word")))
+        placed = F.collect_list(F.when(F.col("in_host"), F.struct("place", "rank", "word")))
         evidence = materialize(
             lookup(tokens, weights, ["in_host", "word"])
             .groupBy("url_id")
-            .agg(F.sum("weight").alias("evidence"), F.sort_array(host_words)["word"].alias("words")),
+            .agg(F.sum("weight").alias("evidence"), F.sort_array(placed)["word"].alias("words")),
             "url-scores",
         )
     chance = 1 / (1 + F.exp(-prior - F.zeroifnull("evidence").cast("double")))
@@ -92,11 +93,11 @@ def judge_urls(
 
 
 def count_page_words(pages: DataFrame) -> DataFrame:
-    """How often each word, without regard to case, occurs outside the tags of the column ``html``."""
+    """How often each word, in any case, occurs outside the tags of the column ``html``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rebatched(batches, 2 * BLOCK_BYTES):
-            texts = (fold(_MARKUP.sub(b" ", html)) for part in slices(block["html"]) for html in part)
+            texts = (fold(_MARKUP.sub(b" ", html)) for html in sum(slices(block["html"]), []))
             words = pc.ascii_split_whitespace(pa.array(texts, pa.string())).flatten()
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
@@ -159,7 +160,8 @@ def _tokens(
     hyphenated = F.regexp_extract_all(
         F.lower(F.concat("host", "path")), F.lit(r"(?<=-)\p{L}++|(?<!\p{L})\p{L}++(?=-)"), 0
     )
-    spam = urls.sparkSession.range(1).select(F.explode(F.lit(list(spam_words)).cast("array<string>")))
+    listed = F.lit(list(spam_words)).cast("array<string>")
+    spam = urls.sparkSession.range(1).select(F.explode(listed))
     extra = urls.select(F.explode(hyphenated)).union(spam).withColumn("count", F.lit(1))
     vocabulary = stash(
         word_counts.select("word", "count")
@@ -195,7 +197,8 @@ def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .groupBy("name_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("known"))
     )
-    return names.join(known, "name_id", "left").select("name", split("name", "known").alias("words"))
+    looked_up = names.join(known, "name_id", "left")
+    return looked_up.select("name", split("name", "known").alias("words"))
 
 
 def _labelled(tokens: DataFrame, spam_words: Collection[str]) -> DataFrame:
@@ -211,9 +214,9 @@ def _naive_bayes(tokens: DataFrame) -> tuple[float, DataFrame]:
         F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")
     )
     urls = examples.select("url_id", "blocked").distinct()
-    blocked_urls, allowed_urls = urls.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()
+    (prior,) = urls.selectExpr("ln((count_if(blocked) + 1) / (count_if(NOT blocked) + 1))").first()
     blocked, allowed = counts.selectExpr("sum(blocked + 1)", "sum(allowed + 1)").fillna(1).first()
     # Decimals add up to the same in any order, so a URL on the edge gets one verdict in every run.
     weight = f"cast(ln((blocked + 1) / (allowed + 1) * {allowed / blocked}D) AS decimal(18, 12))"
     weights = counts.selectExpr("in_host", "word", f"{weight} AS weight")
-    return math.log((blocked_urls + 1) / (allowed_urls + 1)), weights
+    return prior, weights

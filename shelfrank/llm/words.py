@@ -13,15 +13,16 @@ from shelfrank.llm.arrays import mix, offsets_of, ranges
 SLICE_BYTES = 2**19
 
 # The Unicode blocks of Latin-1 signs, general punctuation and CJK punctuation.
-_MARKS = "\x80-\xbf -⁯　-〿"
+_MARKS = "\x80-\xbf\u2000-\u206f\u3000-\u303f"
 _MARK = re.compile(f"[{_MARKS}]")
 
 # Finds in a text as it was written the words that ``folded_words`` hashes.
 FOLDED_WORD = re.compile(rf"[^\x00-/:-@\[-`{{-\x7f{_MARKS}]+")
 
-_BYTES = [bytes([value]) for value in range(256)]
-_SPACED = b"".join(b" " if byte.isspace() else byte.lower() for byte in _BYTES)
-_FOLDED = b"".join(byte.lower() if byte.isalnum() or not byte.isascii() else b" " for byte in _BYTES)
+# Translation tables that lower-case A-Z and turn what parts two words into a space.
+_BYTES = [bytes([value]).lower() for value in range(256)]
+_SPACED = b"".join(b" " if byte.isspace() else byte for byte in _BYTES)
+_FOLDED = b"".join(b" " if byte < b"\x80" and not byte.isalnum() else byte for byte in _BYTES)
 
 # Keeps the first 0 to 8 bytes of a little-endian number.
 BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -48,7 +49,7 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
 
 
 def spaced_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words between ASCII white space, A-Z lower-cased, and the words per text."""
+    """The hashes of the words between ASCII white space, A-Z lower-cased, and their counts."""
     parts = [_hash([text.translate(_SPACED) for text in part]) for part in slices(texts)]
     return np.concatenate([p.hashes for p in parts]), np.concatenate([p.counts for p in parts])
 

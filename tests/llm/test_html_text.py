@@ -44,7 +44,8 @@ def test_the_article_comes_back_from_every_layout(layout):
         page = LAYOUTS[layout].format(
             title=title, body=body, menu=MENU, noise=writer.text(8) + ".", prose=prose()
         )
-        assert main_text(page).split("\n\n") == [title, first, "Part two", "One", "Two", "Yes", last]
+        blocks = main_text(page).split("\n\n")
+        assert blocks == [title, first, "Part two", "One", "Two", "Yes", last]
 
 
 @pytest.mark.parametrize(
@@ -65,8 +66,11 @@ def test_worked_examples(page, text):
     assert main_text(page) == text
 
 
+SCRAPS = "< > </ <p> </p> <li> <td> </div> <div> <![ <!-- & # x . \0 = ' <a <script>".split()
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> </div> <div> <![ <!-- & # x . \0".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(scraps):
     text = main_text("".join(scraps))
     assert all(block == block.strip() != "" for block in text.split("\n\n")) or text == ""

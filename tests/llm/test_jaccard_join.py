@@ -68,7 +68,8 @@ def test_equals_brute_force(spark, monkeypatch, no_broadcast, width, threshold):
 def test_bitmaps_rule_out_unlike_sets_and_never_a_link():
     def seat(number, first, size):
         bitmap = jaccard_join._bitmap(arrays.mix(np.arange(first, first + size, dtype=np.uint64)))
-        return SimpleNamespace(component=number, host=True, n_shingles=size, shared=size, bitmap=bitmap)
+        sizes = {"n_shingles": size, "shared": size}
+        return SimpleNamespace(component=number, host=True, bitmap=bitmap, **sizes)
 
     rows = [seat(0, 0, 500), seat(1, 0, 588), seat(2, 250, 500), seat(3, 9000, 520)]
     assert list(jaccard_join._candidate_pairs(rows, Fraction(85, 100))) == [(0, 1, 500)]

@@ -78,8 +78,8 @@ def test_no_rows_or_no_lines(spark, rows):
 
 @pytest.mark.parametrize("shingles", [5, 20, 50, 200, 1000])
 def test_bands_find_pairs_right_at_the_threshold(shingles):
-    writer = Writer(shingles)
-    whole = ["".join(writer.choices("abcdefghijklmnopqrstuvwxyzé ", k=shingles + 6)) for _ in range(2000)]
+    writer, letters = Writer(shingles), "abcdefghijklmnopqrstuvwxyzé "
+    whole = ["".join(writer.choices(letters, k=shingles + 6)) for _ in range(2000)]
     parts = [line[: shingles * 4 // 5 + 6] for line in whole]
     hasher = MinHasher(shingle_chars=7, bins=126)
     agree = hasher.signatures(whole) == hasher.signatures(parts)

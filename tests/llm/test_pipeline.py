@@ -22,6 +22,7 @@ PLANTED = {
     303: f"{WRITER.text(50)} {ITEM.upper()} {WRITER.text(50)}",
 }
 ODD = {400: None, 401: "", 402: BOOK, None: "no id at all"}
+EXTRA_COLUMNS = [*CLASHING, "n_lines", "toxicity", "leaks"]
 
 
 def write_tables(folder, texts):
@@ -37,7 +38,7 @@ def write_tables(folder, texts):
         text=strings([text for _, text in texts]),
         source=strings([("web", "news", None)[at % 3] for at in range(len(texts))]),
         n_chars=pa.array([text and len(text) or None for _, text in texts], pa.int64()),
-        **{name: strings([name] * len(texts)) for name in (*CLASHING, "n_lines", "toxicity", "leaks")},
+        **{name: strings([name] * len(texts)) for name in EXTRA_COLUMNS},
     )
     labelled = [doc_id for doc_id in (*CLEAN, *TOXIC) if doc_id % 2]
     write("labels", doc_id=labelled, toxic=[int(doc_id in TOXIC) for doc_id in labelled])
@@ -76,7 +77,8 @@ def test_each_stage_does_its_own_job(spark, tmp_path, inputs):
     ]
     kept = {row.doc_id: row.text for row in tables[-1]}
     assert kept == CLEAN | ODD | {301: "its own line"}
-    assert all(row.n_chars == len(row.text) and row.n_lines == "n_lines" for row in tables[-1] if row.text)
+    assert all(row.n_chars == len(row.text) for row in tables[-1] if row.text)
+    assert all(row[name] == name for row in tables[-1] for name in EXTRA_COLUMNS)
 
     words = sum(len((row.text or "").split()) for row in tables[-1])
     assert sum(piece.n_words for piece in pieces) == pytest.approx(words, abs=2)

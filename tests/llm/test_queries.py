@@ -61,14 +61,16 @@ def test_plain_sql_agrees(report, database, name):
 
 
 def test_the_language_model_beats_single_words_on_held_out_texts(report):
-    assert report("katz_scores").where("held_out").selectExpr("sum(score - base_score)").first()[0] > 0
+    held_out = report("katz_scores").where("held_out").collect()
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
 def test_held_out_labels_have_no_effect_on_toxicity(spark, report, database, tmp_path):
     held_out = [row.doc_id for row in report("toxicity_scores").where("held_out").collect()]
     flipped = f"SELECT doc_id, if(doc_id IN {held_out}, 1 - toxic, toxic) AS toxic FROM labels"
     database.sql(flipped).write_parquet(str(tmp_path / "labels.parquet"))
-    database.sql("SELECT doc_id, text FROM documents").write_parquet(f"{tmp_path}/documents.parquet")
+    bare = database.sql("SELECT doc_id, text FROM documents")
+    bare.write_parquet(str(tmp_path / "documents.parquet"))
     again = queries.toxicity_scores(spark, str(tmp_path))
     assert_same_rows(rows_of(again), rows_of(report("toxicity_scores")))
 
@@ -80,8 +82,8 @@ def test_exactly_the_documents_with_an_item_are_contaminated(report, database):
 
     items = folded("benchmark").values()
     leaking = {key for key, text in folded("documents").items() if any(i in text for i in items)}
-    assert leaking == {row.doc_id for row in report("benchmark_leaks").where("contaminated").collect()}
-    assert leaking
+    flagged = report("benchmark_leaks").where("contaminated").collect()
+    assert leaking and leaking == {row.doc_id for row in flagged}
 
 
 def test_the_digest_covers_the_secrets_of_a_known_shape(report):
@@ -97,7 +99,9 @@ def test_these_run_no_python_on_the_executors(spark, sample_dir, written_plans,
     assert not re.findall("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize("name", ["page_texts", "toxicity_scores", "benchmark_leaks", "secret_spans"])
+@pytest.mark.parametrize(
+    "name", ["page_texts", "toxicity_scores", "benchmark_leaks", "secret_spans"]
+)
 def test_these_judge_each_text_where_it_lies(report, name):
     assert "Exchange" not in plan_of(report(name))
 

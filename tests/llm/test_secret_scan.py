@@ -77,7 +77,8 @@ def test_words_names_and_patterns_are_left_alone(spark):
 
 
 def test_a_key_is_found_inside_a_path(spark):
-    assert random_finds(spark, [f"https://host/services/hooks/incoming/messages/{KEY}/send"]) == [[KEY]]
+    address = f"https://host/services/hooks/incoming/messages/{KEY}/send"
+    assert random_finds(spark, [address]) == [[KEY]]
 
 
 def test_more_candidates_in_a_text_ask_more_of_a_short_token(spark):

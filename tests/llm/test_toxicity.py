@@ -61,17 +61,18 @@ def test_odd_rows_whole_texts_and_other_columns(spark, model):
 
 
 def test_the_risk_on_clean_text_is_not_driven_below_zero():
-    # Every confirmed text has a feature of its own, so learning by heart would pay without the floor.
+    # Every confirmed text has a feature of its own, which invites learning by heart.
     confirmed = np.arange(250) < 50
     weights, bias = train(Examples(np.arange(50), np.arange(50), np.ones(50), confirmed), 50, 0.3)
     clean_risk = 1 / (1 + np.exp(-bias)) - 0.3 * np.mean(1 / (1 + np.exp(-bias - weights)))
     assert clean_risk > -0.03
 
 
-@pytest.mark.parametrize(("rows", "known"), [([], []), ([(1, "grox")], []), ([(1, "grox")], [(1, 0)])])
+@pytest.mark.parametrize("rows, known", [([], []), ([(1, "grox")], []), ([(1, "grox")], [(1, 0)])])
 def test_without_a_toxic_example_everything_scores_zero(spark, rows, known):
     model = fit_toxicity(table(spark, rows), labels(spark, known))
-    assert [row.toxicity for row in score_toxicity(table(spark, rows), model).collect()] == [0] * len(rows)
+    scored = score_toxicity(table(spark, rows), model).collect()
+    assert [row.toxicity for row in scored] == [0] * len(rows)
 
 
 def test_one_toxic_example_without_words_rejects_nothing(spark):

@@ -34,7 +34,8 @@ def test_folded_words_are_those_of_the_pattern(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    texts = ["x" * 999 + "a", "x" * 999 + "b", "x" * 8 + "y" * 8 + "z" * 8, "x" * 8 + "z" * 8 + "y" * 8]
+    x, y, z = (letter * 8 for letter in "xyz")
+    texts = ["x" * 999 + "a", "x" * 999 + "b", x + y + z, x + z + y]
     assert len(set(words.spaced_words(pa.array(texts))[0])) == 4
 
 
