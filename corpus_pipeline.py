@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import WORD
-from shelfrank.llm.decontamination import drop_leaks
+from shelfrank.llm.decontamination import drop_leaks, with_long_lines
 from shelfrank.llm.jaccard_join import drop_near_copies
 from shelfrank.llm.line_dedup import dedup_lines
 from shelfrank.llm.mixing import mixed_texts, plan_mix
@@ -45,8 +45,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
-    return drop_leaks(docs, read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the table ``benchmark``, or a long line of one.
+
+    Line dedup may have cut the middle out of an item that several documents quote.
+    """
+    return drop_leaks(docs, with_long_lines(read(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
+from shelfrank.llm.columns import WORD
 from shelfrank.llm.words import FOLDED_WORD, folded_words, slices
 from shelfrank.sources.files import materialize
 
@@ -101,6 +102,16 @@ def drop_leaks(
     return find_leaks(rows, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items, and their longer lines as items of their own under the same id.
+
+    Searching for these also finds an item of which a text has kept only some lines.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = lines.where(F.regexp_count("text", F.lit(WORD)) >= min_words)
+    return benchmark.select("item_id", "text").union(long_lines)
+
+
 def simhashes(
     words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:

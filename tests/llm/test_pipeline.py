@@ -11,7 +11,7 @@ import corpus_pipeline
 from tests.llm.support import CLASHING, Writer
 
 WRITER = Writer(21)
-ITEM, BOOK = WRITER.text(30), WRITER.text(40_000)
+ITEM, BOOK = "\n".join(map(WRITER.text, (12, 30, 4))), WRITER.text(40_000)
 CLEAN = {doc_id: f"{WRITER.text(60)}\n{WRITER.text(70)}" for doc_id in range(150)}
 # The insult is made up for the test.
 TOXIC = {doc_id: f"{WRITER.text(40)} grox {WRITER.text(9)} grox" for doc_id in range(200, 230)}
@@ -20,6 +20,7 @@ PLANTED = {
     301: f"{WRITER.edited(CLEAN[1].splitlines()[1], 1)}\nits own line",
     302: CLEAN[2].replace("\n", " "),
     303: f"{WRITER.text(50)} {ITEM.upper()} {WRITER.text(50)}",
+    304: f"{WRITER.text(50)} {ITEM} {WRITER.text(50)}",
 }
 ODD = {400: None, 401: "", 402: BOOK, None: "no id at all"}
 EXTRA_COLUMNS = [*CLASHING, "n_lines", "toxicity", "leaks"]
@@ -73,7 +74,7 @@ def test_each_stage_does_its_own_job(spark, tmp_path, inputs):
         set(TOXIC),
         {300},
         {302},
-        {303},
+        {303, 304},
     ]
     kept = {row.doc_id: row.text for row in tables[-1]}
     assert kept == CLEAN | ODD | {301: "its own line"}
