@@ -83,7 +83,8 @@ def plan_mix(
     blocks = sources.agg(F.sum("blocks")).first()[0] or 0
     shards = max(min_shards, math.ceil(blocks / shard_blocks))
     dealt = _draw_blocks(split_quotas(sources, blocks, shards, seed), sources, seed)
-    pieces = _cut_blocks(laid_out, block_words).join(dealt, ["source_no", "block"])
+    # All blocks grow out of the tree's one root row, so Spark would take them for a small table.
+    pieces = _cut_blocks(laid_out, block_words).join(dealt.hint("merge"), ["source_no", "block"])
 
     row = ["source_no", "start", "size"]
     taken = pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
