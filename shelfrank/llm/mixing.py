@@ -105,8 +105,9 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     The pieces of one document and epoch join up to its text, white space included.
     """
     place = ["shard", "position", "offset"]
+    piece = F.struct(*place, "source", "epoch", "first_word", "n_words")
     wanted = mix.pieces.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct(*place, "source", "epoch", "first_word", "n_words")).alias("pieces"),
+        F.collect_list(piece).alias("pieces"),
         F.bool_or(F.col("n_words") < F.col("size")).alias("is_cut"),
     )
     # Repeated rows were planned one by one, but they share one text.
