@@ -22,7 +22,7 @@ from shelfrank.operators.models import (
     with_starting_model,
 )
 from shelfrank.plans.phases import store_feedback
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import materialize, scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import new_run_id
 from shelfrank.sources.tables import LIST_UPDATES, MODELS, with_row_id
@@ -85,16 +85,16 @@ def learn_with_new_products(
     """
     shop = Shop(spark, data_dir, store_dir)
     models = shop.models
-    feedback = materialize(_feedback(shop), "feedback")
-    learned = learn_and_insert(models, feedback, shop.catalog)
     step = f"{run_id or new_run_id()}/learn-new-products"
-    shop.store.publish(
-        step,
-        replace={
-            MODELS.name: learned.select(*models.columns),
-            EXAMINED_PRODUCTS: learned.where("examinations > 0").select(MODELS.key, "inserted"),
-        },
-    )
+    with scratch_table(_feedback(shop), "feedback") as feedback:
+        learned = learn_and_insert(models, feedback, shop.catalog)
+        shop.store.publish(
+            step,
+            replace={
+                MODELS.name: learned.select(*models.columns),
+                EXAMINED_PRODUCTS: learned.where("examinations > 0").select(MODELS.key, "inserted"),
+            },
+        )
     examined = shop.store.written_by(step, EXAMINED_PRODUCTS)
     return by_dimension(shop.models.join(examined, MODELS.key), "inserted")
 
@@ -109,14 +109,14 @@ def export_models_decimal(
     """
     shop = Shop(spark, data_dir, store_dir)
     learned = completed(learn(shop.models, _feedback(shop))).select(*MODELS.columns)
-    learned = materialize(with_fit(learned), "learned")
-    shop.store.publish(
-        f"{new_run_id()}/export",
-        replace={
-            EXPORTED_MODELS: MODELS.conform(rounded(learned.where("fits"))),
-            QUARANTINED_MODELS: learned.where("NOT fits").drop("fits"),
-        },
-    )
+    with scratch_table(with_fit(learned), "learned") as learned:
+        shop.store.publish(
+            f"{new_run_id()}/export",
+            replace={
+                EXPORTED_MODELS: MODELS.conform(rounded(learned.where("fits"))),
+                QUARANTINED_MODELS: learned.where("NOT fits").drop("fits"),
+            },
+        )
     exported = shop.store.read(EXPORTED_MODELS).selectExpr(MODELS.key, "true AS fits", "a_i", "b_i")
     quarantined = shop.store.read(QUARANTINED_MODELS).selectExpr(MODELS.key, "false AS fits")
     return exported.unionByName(quarantined, allowMissingColumns=True)
