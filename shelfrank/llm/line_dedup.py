@@ -33,7 +33,7 @@ KEYS_AT_ONCE = 2**20
 _KEY_BYTES = 5
 
 # Lines on each side of a tile. All their pairs are compared by one matrix product.
-SIDE_LINES = 512
+SIDE_LINES = 256
 
 # What a shingle takes while it is compared, and the most cells of a matrix of lines by shingles.
 _SHINGLE_BYTES = 60

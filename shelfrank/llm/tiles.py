@@ -23,6 +23,9 @@ from shelfrank.sources.files import Stash
 # What the items on one side of a tile may take in memory, on average.
 SIDE_BYTES = 32 * 2**20
 
+# Items that share one copy of their pivot in the first sweep.
+PIVOT_GUESTS = 32
+
 # Unites the ``component`` of those rows of a tile that are linked. Rows also have the item's
 # columns, and ``host``: a pair needs no look unless one of the two is a host.
 Linker = Callable[[list[Any], Forest], None]
@@ -88,7 +91,8 @@ def _beside_pivots(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("size", "bucket", "bucket_load", "pivot")).alias("home"))
         .select("id", "home.*")
     )
-    tile = "xxhash64(bucket, pmod(xxhash64(id), ceil(bucket_load))) AS tile"
+    tiles = f"ceil(greatest(bucket_load, size / {PIVOT_GUESTS}))"
+    tile = f"xxhash64(bucket, pmod(xxhash64(id), {tiles})) AS tile"
     seats = largest.selectExpr(tile, "explode(array(id, pivot)) AS id").distinct()
     return seats.selectExpr("*", "id AS component", "true AS host")
 
