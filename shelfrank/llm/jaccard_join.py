@@ -12,7 +12,7 @@ No step loses a link, short of a collision of 64-bit hashes.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, shards
 from shelfrank.llm.scratch import workspace
-from shelfrank.llm.tiles import link_buckets
+from shelfrank.llm.tiles import Screen, link_buckets, list_links
 from shelfrank.llm.union_find import Forest
 from shelfrank.llm.words import spaced_words
 from shelfrank.operators.skew import lookup
-from shelfrank.sources.files import materialize
+from shelfrank.sources.files import Stash, materialize
 
 # Sets on each side of a tile.
 SIDE_SETS = 64
@@ -45,6 +45,15 @@ _PROFILE = {
 }
 
 
+class Join(NamedTuple):
+    """All links of a corpus. Texts with equal sets are represented by their least doc_id."""
+
+    # One row per input row: doc_id, representative_id and n_links, the other rows linked with it.
+    documents: DataFrame
+    # One row per link between different sets: representative_id, other_id and their similarity.
+    pairs: DataFrame
+
+
 def similarity_classes(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -58,21 +67,11 @@ def similarity_classes(
     doc_id are each judged by their own text; a null doc_id is never the least. No rows give no
     rows, and columns other than doc_id and text are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    ratio = _exact(threshold)
     with workspace(documents.sparkSession) as stash:
-        profiles = stash(_profiles(documents, shingle_words, ratio), "profiles")
-        suspects = profiles.where("shared IS NOT NULL").drop("doc_id")
-        sets = stash(suspects.dropDuplicates(["id"]), "sets")
-        roots = link_buckets(
-            _size_banded_buckets(sets, ratio),
-            sets.drop("rarest"),
-            partial(_link, ratio=ratio),
-            SIDE_SETS,
-            stash,
-            (["n_shingles", "shared", "bitmap"], partial(_may_link, ratio=ratio)),
-        )
+        profiles, sets, members = _prepare(documents, shingle_words, ratio, stash)
+        link = partial(_link, ratio=ratio)
+        roots = link_buckets(members, sets, link, SIDE_SETS, stash, _screen(ratio))
         placed = lookup(profiles.select("doc_id", "id", "n_shingles"), roots, ["id"]).selectExpr(
             "doc_id", "n_shingles", "coalesce(root, id) AS component"
         )
@@ -83,6 +82,37 @@ def similarity_classes(
         return materialize(classes, "classes")
 
 
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> Join:
+    """The links themselves, with texts and odd rows read as in ``similarity_classes``.
+
+    Exact copies are only counted, but a family of n different near copies can have n² links. To
+    group documents use ``similarity_classes``, whose work on such a family is linear.
+    """
+    ratio = _exact(threshold)
+    with workspace(documents.sparkSession) as stash:
+        profiles, sets, members = _prepare(documents, shingle_words, ratio, stash)
+        measure = partial(_measure, ratio=ratio)
+        links = stash(list_links(members, sets, measure, SIDE_SETS, stash, _screen(ratio)), "links")
+        about = F.expr("struct(min(doc_id) AS least, count(*) AS rows, max(n_shingles) AS size)")
+        equal_sets = profiles.where("n_shingles > 0").groupBy("id")
+        copies = stash(equal_sets.agg(about.alias("one")), "copies")
+
+        both_ways = links.union(links.select("other_id", "id", "overlap"))
+        partners = lookup(both_ways, copies.toDF("other_id", "other"), ["other_id"])
+        pairs = lookup(partners.where("id < other_id"), copies, ["id"]).selectExpr(
+            "least(one.least, other.least) AS representative_id",
+            "if(representative_id = one.least, other.least, one.least) AS other_id",
+            "overlap / (one.size + other.size - overlap) AS similarity",
+        )
+        near = partners.groupBy("id").agg(F.sum("other.rows").alias("near"))
+        counted = lookup(profiles, copies.join(near, "id", "left"), ["id"]).selectExpr(
+            "doc_id",
+            "coalesce(one.least, doc_id) AS representative_id",
+            "coalesce(one.rows - 1, 0) + coalesce(near, 0) AS n_links",
+        )
+        return Join(materialize(counted, "link-counts"), materialize(pairs, "pairs"))
+
+
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -96,6 +126,22 @@ def drop_near_copies(
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _prepare(
+    documents: DataFrame, shingle_words: int, ratio: Fraction, stash: Stash
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of all rows, the distinct sets that may have a link, and their buckets."""
+    profiles = stash(_profiles(documents, shingle_words, ratio), "profiles")
+    suspects = profiles.where("shared IS NOT NULL").drop("doc_id")
+    sets = stash(suspects.dropDuplicates(["id"]), "sets")
+    return profiles, sets.drop("rarest"), _size_banded_buckets(sets, ratio)
+
+
 def _profiles(documents: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
     """Let each block ask how frequent its shingles are, and describe its documents by that."""
     count = shards.count_blocks(documents)
@@ -225,16 +271,28 @@ def _candidate_pairs(rows: list[Any], ratio: Fraction) -> Iterator[tuple[int, in
     return zip(one.tolist(), other.tolist(), needed[one, other].tolist())
 
 
-def _may_link(rows: list[Any], ratio: Fraction) -> list[Any]:
-    passed = {number for *pair, _ in _candidate_pairs(rows, ratio) for number in pair}
-    return [rows[number] for number in passed]
+def _screen(ratio: Fraction) -> Screen:
+    def may_link(rows: list[Any]) -> list[Any]:
+        passed = {number for *pair, _ in _candidate_pairs(rows, ratio) for number in pair}
+        return [rows[number] for number in passed]
+
+    return ["n_shingles", "shared", "bitmap"], may_link
+
+
+def _overlap(one: Any, other: Any) -> int:
+    """The size of the intersection of two sorted arrays of shingles."""
+    own, sought = np.frombuffer(one.shingles, np.uint64), np.frombuffer(other.shingles, np.uint64)
+    return np.count_nonzero(own.take(own.searchsorted(sought), mode="clip") == sought)
 
 
 def _link(rows: list[Any], forest: Forest, ratio: Fraction) -> None:
-    sets = [np.frombuffer(row.shingles, np.uint64) for row in rows]
     for one, other, needed in _candidate_pairs(rows, ratio):
         components = rows[one].component, rows[other].component
-        if forest.apart(*components):
-            nearest = sets[one].take(sets[one].searchsorted(sets[other]), mode="clip")
-            if np.count_nonzero(nearest == sets[other]) >= needed:
-                forest.unite(*components)
+        if forest.apart(*components) and _overlap(rows[one], rows[other]) >= needed:
+            forest.unite(*components)
+
+
+def _measure(rows: list[Any], ratio: Fraction) -> Iterator[tuple[int, int, int]]:
+    for one, other, needed in _candidate_pairs(rows, ratio):
+        if (overlap := _overlap(rows[one], rows[other])) >= needed:
+            yield rows[one].id, rows[other].id, overlap

@@ -53,16 +53,30 @@ def link_buckets(
     first_links = stash(_links(_beside_pivots(members), items, link), "links")
     roots = connect(first_links, stash)
 
-    seats = stash(_remaining_tiles(members, roots), "tiles")
+    seats = stash(_remaining_tiles(lookup(members, roots, ["id"])), "tiles")
     if screen:
-        columns, may_link = screen
-        seats = stash(_screened(seats, items.select("id", *columns), may_link), "tiles")
+        seats = stash(_screened(seats, items, screen), "tiles")
     if seats.isEmpty():
         return roots
     further_links = stash(_links(seats, items, link), "links")
     return roots if further_links.isEmpty() else connect(roots.union(further_links), stash)
 
 
+def list_links(
+    members: DataFrame,
+    items: DataFrame,
+    measure: Callable[[list[Any]], Iterable[tuple[int, int, int]]],
+    side_items: int,
+    stash: Stash,
+    screen: Screen,
+) -> DataFrame:
+    """Like ``link_buckets``, but with every link that ``measure`` finds: id, other_id, overlap."""
+    members = stash(_in_useful_buckets(members, side_items), "buckets")
+    seats = _remaining_tiles(members.withColumn("root", F.col("id")))
+    seats = stash(_screened(seats, items, screen), "tiles")
+    return _per_tile(seats, items, measure, ["id", "other_id", "overlap"]).distinct()
+
+
 def _in_useful_buckets(members: DataFrame, side_items: int) -> DataFrame:
     """Keep the buckets that hold a pair, and one of those that have the very same members."""
     load = F.greatest(F.lit(1 / side_items), F.least(F.col("bytes") / SIDE_BYTES, F.lit(1)))
@@ -97,13 +111,13 @@ def _beside_pivots(members: DataFrame) -> DataFrame:
     return seats.selectExpr("*", "id AS component", "true AS host")
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _remaining_tiles(rooted_members: DataFrame) -> DataFrame:
     """Seat every pair of a bucket in some tile, except those within its largest idle party.
 
     A party is idle if its members need no look at each other: one component, or all that are not
     hosts. So a giant component with a few outsiders takes tiles in proportion to its size.
     """
-    placed = lookup(members, roots, ["id"]).selectExpr(
+    placed = rooted_members.selectExpr(
         "bucket", "size", "bucket_load", "id", "host", "load", "coalesce(root, id) AS component"
     )
     parties = "explode(if(host, array(component), array(component, NULL))) AS party"
@@ -137,16 +151,16 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _screened(
-    seats: DataFrame, items: DataFrame, may_link: Callable[[list[Any]], list[Any]]
-) -> DataFrame:
+def _screened(seats: DataFrame, items: DataFrame, screen: Screen) -> DataFrame:
+    columns, may_link = screen
+
     def reseat(rows: list[Any]) -> Iterable[tuple[int, int, int]]:
         passed = may_link(rows)
         # Named after its members, so that the same few from several buckets meet only once.
         tile = hash(frozenset(row.id for row in passed))
         return ((tile, row.id, row.component) for row in passed)
 
-    reseated = _per_tile(seats, items, reseat, ["tile", "id", "component"])
+    reseated = _per_tile(seats, items.select("id", *columns), reseat, ["tile", "id", "component"])
     return reseated.distinct().withColumn("host", F.lit(True))
 
 

@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from fractions import Fraction
 from itertools import combinations
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfrank.llm import arrays, jaccard_join, shards
-from shelfrank.llm.jaccard_join import drop_near_copies, similarity_classes
+from shelfrank.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from tests.llm.support import (
     WORD,
     Writer,
@@ -40,18 +41,25 @@ def corpus():
     return [*enumerate(texts), (7, texts[7]), (8, "the same id, another text"), (None, "one")]
 
 
-def by_hand(rows, width, threshold):
+def all_links(rows, width, threshold):
+    """Each row's set, and the similarity of every linked pair of rows."""
+
     def shingles(words):
         starts = range(max(len(words) - width, 0) + bool(words))
         return {tuple(words[at : at + width]) for at in starts}
 
-    def is_link(one, other):
-        common = len(one & other)
-        return common and common >= Fraction(str(threshold)) * (len(one) + len(other) - common)
+    sets, links = [shingles(WORD.findall(lower_ascii(text))) for _, text in rows], {}
+    for one, other in combinations(range(len(rows)), 2):
+        if common := len(sets[one] & sets[other]):
+            similarity = Fraction(common, len(sets[one]) + len(sets[other]) - common)
+            if similarity >= Fraction(str(threshold)):
+                links[one, other] = float(similarity)
+    return sets, links
 
-    sets = [shingles(WORD.findall(lower_ascii(text))) for _, text in rows]
-    pairs = combinations(range(len(rows)), 2)
-    labels = components(len(rows), (pair for pair in pairs if is_link(*(sets[at] for at in pair))))
+
+def by_hand(rows, width, threshold):
+    sets, links = all_links(rows, width, threshold)
+    labels = components(len(rows), links)
     return [(row[0], len(own), rows[label][0]) for row, own, label in zip(rows, sets, labels)]
 
 
@@ -65,6 +73,31 @@ def test_equals_brute_force(spark, monkeypatch, no_broadcast, width, threshold):
     assert in_any_order(found) == in_any_order(by_hand(rows, width, threshold))
 
 
+def test_the_pairs_are_all_links_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SIDE_SETS", 4)
+    rows = corpus()
+    sets, links = all_links(rows, 5, 0.8)
+    least = [rows[sets.index(own) if own else at][0] for at, own in enumerate(sets)]
+    counts = [sum(at in link for link in links) for at in range(len(rows))]
+    pairs = {(*sorted(least[at] for at in link), share) for link, share in links.items()}
+    join = similar_pairs(table(spark, rows))
+    assert in_any_order(join.pairs.collect()) == in_any_order(p for p in pairs if p[2] < 1)
+    doc_ids = [doc_id for doc_id, _ in rows]
+    assert in_any_order(join.documents.collect()) == in_any_order(zip(doc_ids, least, counts))
+
+
+def test_lost_shuffle_output_changes_no_class(spark):
+    """Spark forgets its map outputs again and again, as it does when an executor is lost."""
+    rows, environment = corpus(), spark._jvm.org.apache.spark.SparkEnv.get()
+    documents = table(spark, rows)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lambda: similarity_classes(documents).collect())
+        for _ in range(30):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            wait([job], timeout=0.2)
+    assert in_any_order(job.result()) == in_any_order(by_hand(rows, 5, 0.8))
+
+
 def test_bitmaps_rule_out_unlike_sets_and_never_a_link():
     def seat(number, first, size):
         bitmap = jaccard_join._bitmap(arrays.mix(np.arange(first, first + size, dtype=np.uint64)))
