@@ -25,8 +25,8 @@ QUERY_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Up to this many keys of a batch become a filter that Parquet applies while it scans.
-MAX_FILTER_KEYS = 200
+# The keys of a batch of up to this many rows become a filter that Parquet applies while it scans.
+MAX_FILTER_ROWS = 500
 
 _RESTORE = "restore the stream's latest checkpoint, or start again on a new store"
 
@@ -38,11 +38,12 @@ def sorted_by_key(table: DataFrame) -> DataFrame:
 
 def keys_of(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts any table down to the rows whose ``key`` occurs in the batch."""
-    keys = batch.select(key).dropna().distinct()
-    few = [row[0] for row in keys.take(MAX_FILTER_KEYS + 1)]
-    if len(few) > MAX_FILTER_KEYS:
-        return lambda table: table.join(keys, key, "left_semi")
-    return lambda table: table.where(F.col(key).isin(few))
+    keys = batch.select(key).dropna()
+    few = [row[0] for row in keys.take(MAX_FILTER_ROWS + 1)]
+    if len(few) > MAX_FILTER_ROWS:
+        return lambda table: table.join(keys.distinct(), key, "left_semi")
+    is_wanted = F.col(key).isin(sorted(set(few)))
+    return lambda table: table.where(is_wanted)
 
 
 def for_each_step(
