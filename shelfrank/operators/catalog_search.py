@@ -50,8 +50,9 @@ def top_products(
         while _candidates_per_customer(shortlists) > SHORT_ENOUGH * slots:
             finer = stash(_split(people, cells, features), "placed-customers")
             cells = stash(_occupied_cells(finer, features), "cells")
-            if cell_count == (cell_count := cells.count()):
-                break
+            earlier_count, cell_count = cell_count, cells.count()
+            if cell_count == earlier_count:
+                break  # Every cell has shrunk to a single point.
             boxes = cells.selectExpr("parent AS cell", "cell AS child", "members", "low", "high")
             pruned = _prune(shortlists, boxes, slots, alpha, features)
             people, shortlists = finer, stash(pruned, "shortlists")
