@@ -1,9 +1,9 @@
 """Allowing or blocking URLs: by rules where one fits, and by the words in the URL elsewhere.
 
 Names such as ``freecasinobets`` are split into their likeliest words under a unigram model, by the
-Viterbi algorithm. Multinomial naive Bayes then learns from the URLs whose verdict is known which
-words of host and path speak for blocking. The word counts and the classifier are tables that are
-joined, not broadcast, so neither has a limit on its size.
+Viterbi algorithm. Multinomial naive Bayes then learns which words of host and path tell the URLs
+known to be unwanted from the rest of the crawl. The word counts and the classifier are tables that
+are joined, not broadcast, so neither has a limit on its size.
 """
 
 import math
@@ -31,6 +31,13 @@ MAX_WORD_CHARS = 24
 
 _MARKUP = re.compile(rb"<[^<>]*>|&#?\w+;")
 
+# The parts of a URL, in order: the host up to its last dot, the top-level domain, and the path.
+_SITE, _TOP_LEVEL, _PATH = range(3)
+_IN_HOST = f"part IN ({_SITE}, {_TOP_LEVEL})"
+
+# Decimals add up to the same in any order, so a URL on the edge gets one verdict in every run.
+_EXACT = "decimal(18, 15)"
+
 
 class Rule(NamedTuple):
     """Allows or blocks a host with all its subdomains, where the path starts with ``path``."""
@@ -54,12 +61,14 @@ def judge_urls(
     block. Without a rule the URL is blocked if its chance is above ``threshold``.
 
     ``word_counts`` (word, count) is the vocabulary for splitting names; see ``count_page_words``.
-    The classifier learns from every distinct URL that has a rule or a spam word in its host. The
-    latter are examples to block, whatever a rule says. Without examples every chance is one half.
-
-    A null URL or one without ``://`` has an empty host and path and no rule. A URL without known
-    words gets the share of blocked examples as its chance. Repeated rows get equal results and no
-    rows give no rows. Columns with the names above are replaced and all others stay.
+    The classifier learns from all distinct URLs. Those with a blocking rule or a spam word in their
+    host are examples to block, and all others are presumed harmless, so a word speaks for blocking
+    only as far as it is rarer elsewhere. The URLs of a host together weigh as one example. The
+    top-level domain is left to the rules. With nothing to block, every chance is 0.
+
+    A null URL or one without ``://`` has an empty host and path and no rule. A URL without words
+    gets the share of blocked examples as its chance. Repeated rows get equal results and no rows
+    give no rows. Columns with the names above are replaced and all others stay.
     """
     rows = pages.select(
         F.struct("*").alias("row"),
@@ -67,13 +76,13 @@ def judge_urls(
         F.regexp_extract(or_empty("url"), "://[^/?#]*([^?#]*)", 1).alias("path"),
     ).select("*", F.xxhash64("host", "path").alias("url_id"), _longest_rule(rules).alias("fit"))
     with workspace(pages.sparkSession) as stash:
-        urls = rows.select("url_id", "host", "path", "fit.verdict").distinct()
+        urls = stash(rows.select("url_id", "host", "path", "fit.verdict").distinct(), "urls")
         tokens = _tokens(urls, word_counts, spam_words, stash)
         tokens = stash(_labelled(tokens, spam_words), "tokens")
         prior, weights = _naive_bayes(tokens)
-        placed = F.collect_list(F.when(F.col("in_host"), F.struct("place", "rank", "word")))
+        placed = F.collect_list(F.when(F.expr(_IN_HOST), F.struct("part", "place", "rank", "word")))
         evidence = materialize(
-            lookup(tokens, weights, ["in_host", "word"])
+            lookup(tokens, weights, ["part", "word"])
             .groupBy("url_id")
             .agg(F.sum("weight").alias("evidence"), F.sort_array(placed)["word"].alias("words")),
             "url-scores",
@@ -147,13 +156,13 @@ def _tokens(
     urls: DataFrame, word_counts: DataFrame, spam_words: Collection[str], stash: Stash
 ) -> DataFrame:
     """One row for each word of each URL. Every distinct run of letters is split once."""
+    ending = r"\.[^.]*+$"
+    site, top_level = F.regexp_replace("host", ending, ""), F.regexp_extract("host", ending, 0)
+    names = F.regexp_extract_all(F.lower("written"), F.lit(r"\p{L}+"), 0)
     mentions = stash(
-        urls.selectExpr("*", "stack(2, true, host, false, path) AS (in_host, part)").select(
-            *("url_id", "verdict", "in_host"),
-            F.posexplode(F.regexp_extract_all(F.lower("part"), F.lit(r"\p{L}+"), 0)).alias(
-                "place", "name"
-            ),
-        ),
+        _with_host_shares(urls)
+        .select("*", F.posexplode(F.array(site, top_level, "path")).alias("part", "written"))
+        .select("url_id", "verdict", "share", "part", F.posexplode(names).alias("place", "name")),
         "names",
     )
     # What a URL sets off by hyphens is a word too, even if no page has it.
@@ -172,10 +181,16 @@ def _tokens(
     )
     split = _segmented(mentions.select("name").distinct(), vocabulary)
     return lookup(mentions, split, ["name"], "inner").select(
-        "url_id", "verdict", "in_host", "place", F.posexplode("words").alias("rank", "word")
+        "url_id", "verdict", "share", "part", "place", F.posexplode("words").alias("rank", "word")
     )
 
 
+def _with_host_shares(urls: DataFrame) -> DataFrame:
+    """Add each URL's ``share`` of its host, so that one huge site cannot outvote the others."""
+    shares = urls.groupBy("host").agg((1 / F.count("*")).cast(_EXACT).alias("share"))
+    return lookup(urls, shares, ["host"], "inner")
+
+
 def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Fetch for each name the counts of the words inside it, and split it by those."""
     total = vocabulary.agg(F.sum("count")).first()[0] or 0
@@ -202,21 +217,21 @@ def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _labelled(tokens: DataFrame, spam_words: Collection[str]) -> DataFrame:
-    is_spam = F.col("in_host") & F.col("word").isin(list(spam_words))
+    is_spam = F.expr(_IN_HOST) & F.col("word").isin(list(spam_words))
     has_spam = F.bool_or(is_spam).over(Window.partitionBy("url_id"))
-    return tokens.withColumn("blocked", has_spam | (F.col("verdict") == "block")).drop("verdict")
+    return tokens.withColumn("blocked", has_spam | F.expr("verdict <=> 'block'")).drop("verdict")
 
 
 def _naive_bayes(tokens: DataFrame) -> tuple[float, DataFrame]:
     """The prior log odds of a block, and what each word adds, both with add-one smoothing."""
-    examples = tokens.where("blocked IS NOT NULL")
-    counts = examples.groupBy("in_host", "word").agg(
-        F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")
+    by_class = (
+        F.expr("sum(if(blocked, share, 0)) AS blocked"),
+        F.expr("sum(if(blocked, 0, share)) AS allowed"),
     )
-    urls = examples.select("url_id", "blocked").distinct()
-    (prior,) = urls.selectExpr("ln((count_if(blocked) + 1) / (count_if(NOT blocked) + 1))").first()
+    hosts = tokens.select("url_id", "blocked", "share").distinct().agg(*by_class).first()
+    prior = math.log((hosts.blocked + 1) / (hosts.allowed + 1)) if hosts.blocked else -math.inf
+
+    counts = tokens.where(F.col("part") != _TOP_LEVEL).groupBy("part", "word").agg(*by_class)
     blocked, allowed = counts.selectExpr("sum(blocked + 1)", "sum(allowed + 1)").fillna(1).first()
-    # Decimals add up to the same in any order, so a URL on the edge gets one verdict in every run.
-    weight = f"cast(ln((blocked + 1) / (allowed + 1) * {allowed / blocked}D) AS decimal(18, 12))"
-    weights = counts.selectExpr("in_host", "word", f"{weight} AS weight")
-    return prior, weights
+    odds = F.expr("double(blocked + 1) / double(allowed + 1)") * float(allowed / blocked)
+    return prior, counts.select("part", "word", F.ln(odds).cast(_EXACT).alias("weight"))
