@@ -6,10 +6,11 @@ over many. So each path gets its text and its punctuation per block. Both ratios
 nearby paths, which carries headings and lists along with the paragraphs around them, then fused by
 their product and compared with the page's best (after Wu et al., "Web news extraction via path
 ratios", 2013). Comments and adverts can read just like articles, so a path that declares itself
-to be such furniture has no say.
+to be such furniture has no say, unless the article itself turns out to lie inside it.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -53,6 +54,10 @@ FURNITURE_WORDS = frozenset(
 # A class with one of these words tells about its element instead of naming it: "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# Furniture is only a wrapper if it holds the headline and this many times the text left outside.
+WRAPPER_RATIO = 3
+_NEVER_WRAPPERS = frozenset("aside footer header".split())
+
 # A comment, a declaration or a tag. Each may run to the end, so broken pages take linear time.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"""
@@ -95,10 +100,14 @@ def main_text(html: str | None, threshold: float = 0.15) -> str:
     """The blocks whose paths reach ``threshold`` times the best score, joined by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. Paths that
-    tie are all kept. Broken markup is read as far as it goes. A page that is null, empty or nothing
-    but furniture gives the empty string.
+    tie are all kept. Broken markup is read as far as it goes. An article is also found inside a
+    form, a menu that was left open or an element named after its sidebar. A page that is null,
+    empty or nothing but furniture gives the empty string.
     """
-    page = _Page(_OVERLONG_REFERENCE.sub("\ufffd", html or ""))
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html or "")
+    page = _Page(html)
+    if wrappers := page.wrappers():
+        page = _Page(html, wrappers)
     text = _smoothed(page.paths, [path.characters / max(path.blocks, 1) for path in page.paths])
     marks = _smoothed(page.paths, [1 + path.marks / max(path.blocks, 1) for path in page.paths])
     scores = [text[number] * marks[number] * path.weight for number, path in enumerate(page.paths)]
@@ -140,6 +149,14 @@ def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
     return smoothed
 
 
+class _Opening(NamedTuple):
+    """Where a start tag ends in the page, and how much prose and how many headlines precede it."""
+
+    place: int
+    prose: int
+    headlines: int
+
+
 class _Element(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
@@ -150,6 +167,8 @@ class _Element(NamedTuple):
     in_article: bool = False
     in_heading: bool = False
     in_link: bool = False
+    # Noted only for furniture that could be a wrapper.
+    opening: _Opening | None = None
 
     @property
     def is_content(self) -> bool:
@@ -179,15 +198,20 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 class _Page:
-    """Gathers the blocks of a page, in order, and the tree of their paths."""
+    """Gathers the blocks of a page, in order, and the tree of their paths.
 
-    def __init__(self, html: str):
+    The elements at the places in ``wrappers`` are no furniture, whatever they declare.
+    """
+
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         self.paths = [_Path(parent=0)]
         self.blocks: list[tuple[int, str]] = []
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = {}
         self._scraps: list[str] = []
-        self._linked = 0
+        self._linked = self._prose = self._headlines = 0
+        self._wrappers = wrappers
+        self._prose_with_headline: dict[int, int] = {}
 
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -197,12 +221,20 @@ class _Page:
             if is_end:
                 self._end(tag)
             elif tag and not (tag in _UNREAD and attributes.endswith("/")):
-                self._start(tag, attributes)
+                self._start(tag, attributes, at)
                 at = _RAW_UNTIL[tag].search(html, at).end() if tag in _RAW_UNTIL else at
         self._text(html[at:])
         self._end_block()
+        self._close(1)
+
+    def wrappers(self) -> set[int]:
+        """The places of the furniture that has swallowed the headline and most of the prose."""
+        if any(path.tag == "h1" and path.blocks for path in self.paths):
+            return set()
+        least = WRAPPER_RATIO * sum(path.characters for path in self.paths)
+        return {place for place, prose in self._prose_with_headline.items() if prose > least}
 
-    def _start(self, tag: str, written: str) -> None:
+    def _start(self, tag: str, written: str, place: int) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._end_implied(tag)
@@ -212,7 +244,8 @@ class _Page:
             found = _ATTRIBUTE.findall(written)
             attributes = {name.lower(): "".join(value) for name, *value in found}
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append(self._element(tag, attributes))
+            self._open.append(self._element(tag, attributes, place))
+            self._headlines += tag == "h1"
 
     def _end(self, tag: str) -> None:
         depth = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._innermost(tag)
@@ -222,18 +255,23 @@ class _Page:
 
     def _text(self, written: str) -> None:
         element = self._open[-1]
-        if written and element.is_content:
+        if not written or element.unread:
+            return
+        if not (element.in_heading or element.in_link):
+            self._prose += len(written.strip())
+        if element.is_content:
             self._scraps.append(unescape(written))
             if element.in_link and not (element.in_heading and element.in_article):
                 self._linked += len(self._scraps[-1]) + 1
 
-    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str], place: int) -> _Element:
         outer = self._open[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         is_wrapped = is_main or is_article and outer.furniture == {"form"}
-        own = _furniture(tag, attributes)
+        own = frozenset() if place in self._wrappers else _furniture(tag, attributes)
+        could_wrap = own and not own & _NEVER_WRAPPERS
         return _Element(
             tag,
             self._path(outer, tag, attributes) if tag in _BLOCKS else outer.path,
@@ -242,6 +280,7 @@ class _Page:
             outer.in_article or is_article,
             outer.in_heading or tag in _HEADINGS,
             outer.in_link or tag == "a" and "href" in attributes,
+            _Opening(place, self._prose, self._headlines) if could_wrap else None,
         )
 
     def _path(self, outer: _Element, tag: str, attributes: dict[str, str]) -> int:
@@ -267,7 +306,10 @@ class _Page:
         while 0 < depth < len(self._open):
             if self._open[-1].tag in _BLOCKS:
                 self._end_block()
-            self._depths[self._open.pop().tag].pop()
+            element = self._open.pop()
+            self._depths[element.tag].pop()
+            if (opening := element.opening) and self._headlines > opening.headlines:
+                self._prose_with_headline[opening.place] = self._prose - opening.prose
 
     def _end_block(self) -> None:
         if self._scraps and (block := " ".join("".join(self._scraps).split())):

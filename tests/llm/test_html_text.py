@@ -28,6 +28,17 @@ LAYOUTS = {
         <tr><td class="f">{noise}</table>""",
     "form": """<form><nav><ul>{menu}</ul></nav><article><h1><a href="/">{title}</a></h1>{body}
         <p hidden>{prose}<p style="display: none">{prose}</article><p>{noise}</form>""",
+    "form without article": """<form><div id="menu"><ul>{menu}</ul></div><div id="story">
+        <h1>{title}</h1>{body}</div><div id="footer">{prose}</div></form>""",
+    "wrapper named after its sidebar": """<div class="content-sidebar-wrap"><div class="post">
+        <h1>{title}</h1>{body}</div><div class="sidebar">{prose}</div></div><div>Imprint</div>""",
+    "article named after its comments": """<article class="post comments-open"><h1>{title}</h1>
+        {body}</article><div id="comments"><p>{prose}<p>{prose}<p>{prose}<p>{prose}</div>""",
+    "menu and advert left open": """<nav><ul>{menu}</ul><div class="ad">Buy now<article>
+        <h1>{title}</h1>{body}</article><footer>{prose}</footer>""",
+    "comments with a headline": """<article><h1>{title}</h1>{body}</article><div id="comments">
+        <h1>Comments</h1>"""
+    + "<p>{prose}" * 20,
 }
 
 
@@ -58,6 +69,8 @@ def test_the_article_comes_back_from_every_layout(layout):
         ("<p>Again.<p>Again.", "Again.\n\nAgain."),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<nav>Only furniture.</nav><footer>Nothing else.</footer>", ""),
+        ("<header><h1>Site</h1><p>Our motto.</header><div id=footer><h1>Us</h1>Call.</div>", ""),
+        (f"<nav><h1>Site</h1><ul>{MENU}</ul></nav>", ""),
         (f"<ul>{MENU}</ul>", ""),
         ("<p>Cut off.<script>var x", "Cut off."),
     ],
