@@ -4,6 +4,9 @@ Each stage takes what the one before it kept. All but the last return the column
 given. Odd rows are treated as the stage's operator describes; no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from shelfrank.llm.mixing import mixed_texts, plan_mix
 from shelfrank.llm.queries import TOXIC_FROM, cycling_weights, read
 from shelfrank.llm.scratch import workspace
 from shelfrank.llm.toxicity import drop_toxic, fit_toxicity
-from shelfrank.sources.files import materialize
+from shelfrank.session import build_session
+from shelfrank.sources.files import Stash, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +72,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing the result of each as Parquet."""
-    docs = read(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
     with workspace(spark) as stash:
-        for name, stage in filters:
-            docs = stash(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(_through_stages(spark, sf_dir, stash), "mix")
+
+
+def write_shards(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Like ``run``, into a new folder that gets one file per shard, in reading order."""
+    with workspace(spark) as stash:
+        _through_stages(spark, data_dir, stash).write.parquet(output, partitionBy="shard")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line and write the shards in the active session, or in a new one."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    asked = parser.parse_args(arguments)
+    write_shards(SparkSession.getActiveSession() or build_session(), asked.data, asked.output)
+
+
+def _through_stages(spark: SparkSession, data_dir: str, stash: Stash) -> DataFrame:
+    docs = read(spark, data_dir, "documents")
+    *filters, (_, last_stage) = STAGES
+    for name, stage in filters:
+        docs = stash(stage(spark, docs, data_dir), name)
+    return last_stage(spark, docs, data_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -88,5 +88,20 @@ def test_each_stage_does_its_own_job(spark, tmp_path, inputs):
     assert not [*shared.glob("toxicity-*"), *shared.glob("lines-*"), *shared.glob("profiles-*")]
 
 
+def test_the_command_writes_one_file_per_shard_in_reading_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    texts, output = CLEAN | ODD, tmp_path / "shards"
+    corpus_pipeline.main(["--data", write_tables(tmp_path, texts.items()), "--output", str(output)])
+
+    files = list(output.glob("shard=*/*.parquet"))
+    assert len(files) == len({file.parent for file in files}) == 8
+    words = 0
+    for pieces in (pq.read_table(file).to_pylist() for file in files):
+        assert pieces == sorted(pieces, key=lambda piece: (piece["position"], piece["offset"]))
+        words += sum(len(piece["text"].split()) for piece in pieces)
+    wanted = sum(len((text or "").split()) for text in texts.values())
+    assert words == pytest.approx(wanted, abs=2)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
