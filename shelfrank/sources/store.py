@@ -8,7 +8,7 @@ exists the step is never applied again. Nothing is overwritten or deleted.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +31,9 @@ RUN_LOG = Table(
     },
 )
 
+# So many unread steps, as a stream leaves them, are fetched by one Spark job and not one by one.
+LONG_BACKLOG = 64
+
 Tables = Mapping[str, DataFrame]
 Options = Mapping[str, str | float | None]
 
@@ -57,8 +60,7 @@ class Store:
     def catch_up(self, before: str | None = None) -> set[str]:
         """Take in the steps that others have finished, and return the tables that they changed."""
         changed = set()
-        while self.folder.exists(self._next_entry()):
-            entry = json.loads(self.folder.read_text(self._next_entry()))
+        for entry in self._entries_from(len(self._steps) + 1):
             if entry["step"] == before:
                 break
             self._remember(entry)
@@ -172,15 +174,24 @@ class Store:
         self._remember(entry)
         logger.info("finished %s %s", step, entry["figures"])
 
-    def _next_entry(self) -> str:
-        return f"log/{len(self._steps) + 1:010d}.json"
+    def _entries_from(self, version: int) -> Iterator[dict]:
+        """The run log from this version on, in order and without a gap."""
+        if self.folder.exists(_entry_file(version + LONG_BACKLOG)):
+            lines = self.spark.read.text(f"{self.folder.uri}/log").collect()
+            fetched = {one["version"]: one for one in (json.loads(line) for (line,) in lines)}
+            while version in fetched:
+                yield fetched[version]
+                version += 1
+        while self.folder.exists(_entry_file(version)):
+            yield json.loads(self.folder.read_text(_entry_file(version)))
+            version += 1
 
     def _commit(self, entry: dict) -> bool:
         """Add the entry to the run log, unless another job has taken its place."""
         now = datetime.now(UTC).isoformat(timespec="milliseconds")
         stamped = entry | {"version": len(self._steps) + 1, "published_at": now}
         try:
-            self.folder.create_text(self._next_entry(), json.dumps(stamped))
+            self.folder.create_text(_entry_file(stamped["version"]), json.dumps(stamped))
         except FileExistsError:
             return False
         return True
@@ -203,6 +214,10 @@ class Store:
         return self.spark.read.schema(parts[-1]["schema"]).parquet(*folders)
 
 
+def _entry_file(version: int) -> str:
+    return f"log/{version:010d}.json"
+
+
 def observe_sums(
     rows: DataFrame, /, **values: str
 ) -> tuple[DataFrame, Callable[[], dict[str, int]]]:

@@ -8,9 +8,9 @@ import pytest
 from pyspark import TaskContext
 
 from shelfrank.jobs import JOBS
-from shelfrank.sources.files import materialize, new_scratch_uri, scratch_table
+from shelfrank.sources.files import Folder, materialize, new_scratch_uri, scratch_table
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import Store, StoreConflict, observe_sums
+from shelfrank.sources.store import LONG_BACKLOG, Store, StoreConflict, observe_sums
 from shelfrank.sources.tables import (
     BARE_EVENTS,
     CATALOG,
@@ -144,6 +144,20 @@ class TestStore:
             table = Store(spark, store_dir).read("t")
             assert sorted(rows_of(table)) == sorted(wanted.items())
 
+    def test_a_long_log_is_not_read_file_by_file(self, spark, store_dir, monkeypatch):
+        store, steps = Store(spark, store_dir), [f"batch/{n}" for n in range(LONG_BACKLOG + 5)]
+        store.publish("first", replace={"t": pairs(spark, ("a", 1))})
+        behind = Store(spark, store_dir)
+        for step in steps:
+            store.publish(step)
+        store.publish("last", append={"t": pairs(spark, ("b", 2))})
+
+        monkeypatch.delattr(Folder, "read_text")
+        assert behind.catch_up() == {"t"}
+        assert behind.steps("") == Store(spark, store_dir).steps("") == ["first", *steps, "last"]
+        assert sorted(rows_of(behind.read("t"))) == [("a", 1), ("b", 2)]
+        assert Store(spark, store_dir, before="batch/3").steps("batch") == steps[:3]
+
     def test_a_retried_task_is_written_and_counted_once(self, spark, store_dir):
         def fail_after_first_attempt(batches):
             yield from batches
