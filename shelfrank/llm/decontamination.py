@@ -5,13 +5,15 @@ in a multi-index of the items of that length: fingerprints are cut into blocks,
 radius must nearly agree on one of them, so none is missed (Norouzi et al., "Fast search in Hamming
 space with multi-index hashing", 2012). Each candidate is then verified by the exact weighted
 Jaccard similarity of the word shingles. Windows with too little weight on benchmark shingles could
-never pass that check, and are spared the fingerprint. The corpus is not shuffled.
+never pass that check, and are spared the fingerprint. A benchmark that fits one index needs no
+shuffle of the corpus; a larger one takes a scan per index and one join.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
 from shelfrank.llm.columns import WORD
+from shelfrank.llm.scratch import workspace
 from shelfrank.llm.words import FOLDED_WORD, folded_words, slices
+from shelfrank.operators.skew import lookup
 from shelfrank.sources.files import materialize
 
 # A word weighs its information in the benchmark, in bits, up to this. So at most 2,048 weigh less.
@@ -84,14 +88,15 @@ def find_leaks(
 
     entries = word_count + item_count * sum(len(flips) for *_, flips in matching.block_layout())
     parts = math.ceil(entries / INDEX_ENTRIES)
-    found = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for part in range(parts):
-        if part:
-            found = materialize(found, "leaks")
+
+    def search(part: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "words"), parts) == part).toArrow()
-        index = ItemIndex(chosen, weights, matching)
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", _search(index, "text"))))
-    return found
+        return _search(ItemIndex(chosen, weights, matching), "text")
+
+    if parts > 1:
+        return _searched_in_parts(documents, map(search, range(parts)))
+    leaks = F.sort_array(search(0)) if parts else F.array().cast(_LEAKS)
+    return documents.withColumn("leaks", leaks)
 
 
 def drop_leaks(
@@ -283,6 +288,18 @@ class ItemIndex:
             yield tuple(map(np.concatenate, zip(*gathered)))
 
 
+def _searched_in_parts(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run one search at a time and write down only its finds, so the corpus is never copied."""
+    digest = F.sha2("text", 256).alias("digest")
+    with workspace(documents.sparkSession) as stash:
+        finds = (stash(documents.select(digest, F.explode(one)), "finds") for one in searches)
+        by_text = reduce(DataFrame.union, finds).toDF("digest", "leak").groupBy("digest")
+        leaks = materialize(by_text.agg(F.collect_set("leak").alias("leaks")), "leaks")
+    rows = lookup(documents.select(digest, F.struct("*").alias("row")), leaks, ["digest"])
+    found = F.col("row").withField("leaks", F.sort_array(F.coalesce("leaks", F.array())))
+    return rows.select(found.alias("row")).select("row.*")
+
+
 def _word_hashes(text: str) -> Column:
     @F.arrow_udf("array<long>")
     def hash_words(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,9 @@ def test_a_fingerprint_is_the_weighted_majority_of_bits():
     assert prints.tolist() == [0b0001, 0b1001]
 
 
-def test_odd_rows_and_odd_items(spark):
+@pytest.mark.parametrize("index_entries", [decontamination.INDEX_ENTRIES, 2000])
+def test_odd_rows_and_odd_items(spark, monkeypatch, index_entries):
+    monkeypatch.setattr(decontamination, "INDEX_ENTRIES", index_entries)
     item, padding = ITEMS[0][1], Writer(10).text(150_000)
     shouted = "😀 “" + "!! ".join(item.upper().split()) + "”"
     halves = item[: len(item) // 2], item[len(item) // 2 :]
@@ -105,6 +108,16 @@ def test_odd_rows_and_odd_items(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4, 5]
 
 
+def test_a_benchmark_in_several_parts_does_not_copy_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_ENTRIES", 1000)
+    shared, book = Path(spark.conf.get("spark.checkpoint.dir")), Writer(10).text(150_000)
+    earlier = set(shared.rglob("*.parquet"))
+    documents = table(spark, [(1, " ".join([book, *(item for _, item in ITEMS)]))])
+    assert len(leaks_of(find_leaks(documents, benchmark(spark)))[1]) == len(ITEMS)
+    written = set(shared.rglob("*.parquet")) - earlier
+    assert sum(file.stat().st_size for file in written) < len(book) / 20
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ITEMS, [])])
 def test_empty_tables(spark, rows, items):
     found = find_leaks(table(spark, rows), benchmark(spark, items))
