@@ -9,6 +9,7 @@ are joined, not broadcast, so neither has a limit on its size.
 import math
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ from shelfrank.sources.files import Stash, materialize
 # Words that mark a host as gambling, pill selling, adult content or tracking.
 SPAM_WORDS = ("ads", "bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
+# Smoothing credits every word with one harmless host, but a spam word with only this much of one.
+SPAM_SMOOTHING = Decimal("0.01")
+
 # The longest word that a name is searched for; a longer one counts as unknown.
 MAX_WORD_CHARS = 24
 
@@ -79,7 +83,7 @@ def judge_urls(
         urls = stash(rows.select("url_id", "host", "path", "fit.verdict").distinct(), "urls")
         tokens = _tokens(urls, word_counts, spam_words, stash)
         tokens = stash(_labelled(tokens, spam_words), "tokens")
-        prior, weights = _naive_bayes(tokens)
+        prior, weights = _naive_bayes(tokens, spam_words)
         placed = F.collect_list(F.when(F.expr(_IN_HOST), F.struct("part", "place", "rank", "word")))
         evidence = materialize(
             lookup(tokens, weights, ["part", "word"])
@@ -216,14 +220,17 @@ def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return looked_up.select("name", split("name", "known").alias("words"))
 
 
+def _is_spam(spam_words: Collection[str]) -> Column:
+    return F.expr(_IN_HOST) & F.col("word").isin(list(spam_words))
+
+
 def _labelled(tokens: DataFrame, spam_words: Collection[str]) -> DataFrame:
-    is_spam = F.expr(_IN_HOST) & F.col("word").isin(list(spam_words))
-    has_spam = F.bool_or(is_spam).over(Window.partitionBy("url_id"))
+    has_spam = F.bool_or(_is_spam(spam_words)).over(Window.partitionBy("url_id"))
     return tokens.withColumn("blocked", has_spam | F.expr("verdict <=> 'block'")).drop("verdict")
 
 
-def _naive_bayes(tokens: DataFrame) -> tuple[float, DataFrame]:
-    """The prior log odds of a block, and what each word adds, both with add-one smoothing."""
+def _naive_bayes(tokens: DataFrame, spam_words: Collection[str]) -> tuple[float, DataFrame]:
+    """The prior log odds of a block, and what each word adds, both from smoothed counts."""
     by_class = (
         F.expr("sum(if(blocked, share, 0)) AS blocked"),
         F.expr("sum(if(blocked, 0, share)) AS allowed"),
@@ -232,6 +239,8 @@ def _naive_bayes(tokens: DataFrame) -> tuple[float, DataFrame]:
     prior = math.log((hosts.blocked + 1) / (hosts.allowed + 1)) if hosts.blocked else -math.inf
 
     counts = tokens.where(F.col("part") != _TOP_LEVEL).groupBy("part", "word").agg(*by_class)
-    blocked, allowed = counts.selectExpr("sum(blocked + 1)", "sum(allowed + 1)").fillna(1).first()
-    odds = F.expr("double(blocked + 1) / double(allowed + 1)") * float(allowed / blocked)
+    doubt = F.when(_is_spam(spam_words), SPAM_SMOOTHING).otherwise(1)
+    counts = counts.withColumns({"blocked": counts.blocked + 1, "allowed": counts.allowed + doubt})
+    blocked, allowed = counts.selectExpr("sum(blocked)", "sum(allowed)").fillna(1).first()
+    odds = F.expr("double(blocked) / double(allowed)") * float(allowed / blocked)
     return prior, counts.select("part", "word", F.ln(odds).cast(_EXACT).alias("weight"))
