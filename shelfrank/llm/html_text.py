@@ -6,7 +6,8 @@ over many. So each path gets its text and its punctuation per block. Both ratios
 nearby paths, which carries headings and lists along with the paragraphs around them, then fused by
 their product and compared with the page's best (after Wu et al., "Web news extraction via path
 ratios", 2013). Comments and adverts can read just like articles, so a path that declares itself
-to be such furniture has no say, unless the article itself turns out to lie inside it.
+to be such furniture has no say, unless the article itself turns out to lie inside it. Where the
+headline stands in a declared article, the ratios of the paths outside it are damped beforehand.
 """
 
 import re
@@ -81,6 +82,10 @@ _PUNCTUATION = ".,;:!?…。，、；：！？؟।"
 _REGIONS = frozenset("article div main table td".split())
 SMOOTHING = 0.25
 
+# Outside the declared article that has the headline, a path's ratios count in full only if it has
+# this many times that article's text, as the body has where the article is a mere lead.
+OUTSKIRTS_RATIO = 10
+
 
 def extract_text(pages: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Add ``text``, the main text of the column ``html``; see ``main_text``.
@@ -101,18 +106,20 @@ def main_text(html: str | None, threshold: float = 0.15) -> str:
 
     Character references are decoded, and white space within a block becomes one space. Paths that
     tie are all kept. Broken markup is read as far as it goes. An article is also found inside a
-    form, a menu that was left open or an element named after its sidebar. A page that is null,
-    empty or nothing but furniture gives the empty string.
+    form, a menu that was left open or an element named after its sidebar. A declared one with the
+    headline is never lost to longer text beside it. A page that is null, empty or nothing but
+    furniture gives the empty string.
     """
     html = _OVERLONG_REFERENCE.sub("\ufffd", html or "")
     page = _Page(html)
     if wrappers := page.wrappers():
         page = _Page(html, wrappers)
+    _mark_outskirts(page.paths)
     text = _smoothed(page.paths, [path.characters / max(path.blocks, 1) for path in page.paths])
     marks = _smoothed(page.paths, [1 + path.marks / max(path.blocks, 1) for path in page.paths])
     scores = [text[number] * marks[number] * path.weight for number, path in enumerate(page.paths)]
-    least = threshold * max(scores)
-    return "\n\n".join(block for path, block in page.blocks if scores[path] >= least > 0)
+    least = [threshold * best for best in _best_rivals(page.paths, scores)]
+    return "\n\n".join(block for path, block in page.blocks if scores[path] >= least[path] > 0)
 
 
 @dataclass
@@ -123,6 +130,9 @@ class _Path:
     tag: str = ""
     # Lists, tables, quotes and all parts of an article belong to the text around them.
     attached: bool = False
+    # The innermost path on the way here that is declared an article or the main part, or the root.
+    article: int = 0
+    on_outskirts: bool = False
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -135,16 +145,37 @@ class _Path:
         return min(1.0, self.characters / max(self.linked, 1))
 
 
+def _mark_outskirts(paths: list[_Path]) -> None:
+    """A page has none unless it has a headline, and every headline lies in a declared article."""
+    headed = {path.article for path in paths if path.tag == "h1" and path.blocks} or {0}
+    paths[0].on_outskirts = 0 not in headed
+    for number, path in enumerate(paths):
+        path.on_outskirts = paths[path.parent].on_outskirts and number not in headed
+
+
+def _best_rivals(paths: list[_Path], values: list[float]) -> list[float]:
+    """What each path is measured against: the page's best, or the article's if it lies in that."""
+    of_page = max(values)
+    of_article = max(value for path, value in zip(paths, values) if not path.on_outskirts)
+    return [of_page if path.on_outskirts else of_article for path in paths]
+
+
 def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
     """Raise each ratio to the best of its relatives, damped on the way to their common ancestor."""
-    smoothed, best = list(ratios), max(ratios)
+    full = OUTSKIRTS_RATIO * sum(path.characters for path in paths if not path.on_outskirts)
+    smoothed = [
+        ratio * path.characters / full if path.on_outskirts and path.characters < full else ratio
+        for path, ratio in zip(paths, ratios)
+    ]
+    best = _best_rivals(paths, smoothed)
     for number in range(len(paths) - 1, 0, -1):
         path = paths[number]
         lent = smoothed[number] * (1 if path.attached else SMOOTHING)
         smoothed[path.parent] = max(smoothed[path.parent], lent)
     for number, path in enumerate(paths):
         # A heading often stands just outside the region that it names.
-        inherited = min(smoothed[path.parent] / (SMOOTHING if path.tag in _HEADINGS else 1), best)
+        may_name_it = path.tag in _HEADINGS and not path.on_outskirts
+        inherited = min(smoothed[path.parent] / (SMOOTHING if may_name_it else 1), best[number])
         smoothed[number] = max(smoothed[number], inherited)
     return smoothed
 
@@ -272,9 +303,12 @@ class _Page:
         is_wrapped = is_main or is_article and outer.furniture == {"form"}
         own = frozenset() if place in self._wrappers else _furniture(tag, attributes)
         could_wrap = own and not own & _NEVER_WRAPPERS
+        path = self._path(outer, tag, attributes) if tag in _BLOCKS else outer.path
+        if is_main or is_article:
+            self.paths[path].article = path
         return _Element(
             tag,
-            self._path(outer, tag, attributes) if tag in _BLOCKS else outer.path,
+            path,
             outer.unread or tag in _UNREAD or bool(attributes) and _is_hidden(attributes),
             own if is_wrapped else own | outer.furniture,
             outer.in_article or is_article,
@@ -288,7 +322,8 @@ class _Page:
         number = self.paths[outer.path].children.setdefault(step, len(self.paths))
         if number == len(self.paths):
             is_region = tag in _REGIONS or tag == "section" and "class" in attributes
-            self.paths.append(_Path(outer.path, tag, outer.in_article or not is_region))
+            attached = outer.in_article or not is_region
+            self.paths.append(_Path(outer.path, tag, attached, self.paths[outer.path].article))
         return number
 
     def _innermost(self, *tags: str) -> int:

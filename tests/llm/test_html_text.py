@@ -36,6 +36,11 @@ LAYOUTS = {
         {body}</article><div id="comments"><p>{prose}<p>{prose}<p>{prose}<p>{prose}</div>""",
     "menu and advert left open": """<nav><ul>{menu}</ul><div class="ad">Buy now<article>
         <h1>{title}</h1>{body}</article><footer>{prose}</footer>""",
+    "nameless sidebar and comments": """<div class="a"><p>{prose}</div><main><article><h1>{title}
+        </h1>{body}</article><section><h3>Two responses</h3><article><p>{prose}</article>
+        <div><p>{prose}</div></section></main>""",
+    "nameless notices around the main part": """<p>{prose}</p><div role="main"><h1>{title}</h1>
+        {body}</div><h4>Small print</h4><p>{noise}""",
     "comments with a headline": """<article><h1>{title}</h1>{body}</article><div id="comments">
         <h1>Comments</h1>"""
     + "<p>{prose}" * 20,
@@ -79,6 +84,17 @@ def test_worked_examples(page, text):
     assert main_text(page) == text
 
 
+def test_a_very_short_article_is_not_lost_to_long_text_beside_it():
+    page = f"<div>{'A notice, at some length. ' * 5}</div><article><h1>Hi</h1><p>All is well."
+    assert main_text(page).endswith("Hi\n\nAll is well.")
+
+
+def test_a_body_that_goes_on_outside_the_article_is_kept():
+    body = ("The story goes on, and on. " * 12).strip()
+    page = f"<article><h1>Title</h1><p>The story, in brief.</article><div><h2>One</h2><p>{body}"
+    assert main_text(page).split("\n\n") == ["Title", "The story, in brief.", "One", body]
+
+
 SCRAPS = "< > </ <p> </p> <li> <td> </div> <div> <![ <!-- & # x . \0 = ' <a <script>".split()
 
 
