@@ -35,6 +35,7 @@ _KEY_BYTES = 4
 
 _PROFILE = {
     "doc_id": ("long", pa.int64()),
+    "repeats": ("long", pa.int64()),
     "id": ("long", pa.int64()),  # a hash of the set, which its copies share
     "n_shingles": ("long", pa.int64()),
     # The rest is null for a set with too many shingles of its own to be like any other.
@@ -72,14 +73,14 @@ def similarity_classes(
         profiles, sets, members = _prepare(documents, shingle_words, ratio, stash)
         link = partial(_link, ratio=ratio)
         roots = link_buckets(members, sets, link, SIDE_SETS, stash, _screen(ratio))
-        placed = lookup(profiles.select("doc_id", "id", "n_shingles"), roots, ["id"]).selectExpr(
-            "doc_id", "n_shingles", "coalesce(root, id) AS component"
+        placed = lookup(profiles, roots, ["id"]).selectExpr(
+            "doc_id", "repeats", "n_shingles", "coalesce(root, id) AS component"
         )
         least = placed.groupBy("component").agg(F.min("doc_id").alias("least"))
         classes = lookup(placed, least, ["component"]).selectExpr(
-            "doc_id", "n_shingles", "if(n_shingles > 0, least, doc_id) AS component_id"
+            "doc_id", "repeats", "n_shingles", "if(n_shingles > 0, least, doc_id) AS component_id"
         )
-        return materialize(classes, "classes")
+        return shards.unfolded(materialize(classes, "classes"))
 
 
 def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> Join:
@@ -93,9 +94,9 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
         profiles, sets, members = _prepare(documents, shingle_words, ratio, stash)
         measure = partial(_measure, ratio=ratio)
         links = stash(list_links(members, sets, measure, SIDE_SETS, stash, _screen(ratio)), "links")
-        about = F.expr("struct(min(doc_id) AS least, count(*) AS rows, max(n_shingles) AS size)")
+        about = "struct(min(doc_id) AS least, sum(repeats) AS rows, max(n_shingles) AS size)"
         equal_sets = profiles.where("n_shingles > 0").groupBy("id")
-        copies = stash(equal_sets.agg(about.alias("one")), "copies")
+        copies = stash(equal_sets.agg(F.expr(about).alias("one")), "copies")
 
         both_ways = links.union(links.select("other_id", "id", "overlap"))
         partners = lookup(both_ways, copies.toDF("other_id", "other"), ["other_id"])
@@ -107,10 +108,12 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
         near = partners.groupBy("id").agg(F.sum("other.rows").alias("near"))
         counted = lookup(profiles, copies.join(near, "id", "left"), ["id"]).selectExpr(
             "doc_id",
+            "repeats",
             "coalesce(one.least, doc_id) AS representative_id",
             "coalesce(one.rows - 1, 0) + coalesce(near, 0) AS n_links",
         )
-        return Join(materialize(counted, "link-counts"), materialize(pairs, "pairs"))
+        counted = shards.unfolded(materialize(counted, "link-counts"))
+        return Join(counted, materialize(pairs, "pairs"))
 
 
 def drop_near_copies(
@@ -137,7 +140,7 @@ def _prepare(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The profiles of all rows, the distinct sets that may have a link, and their buckets."""
     profiles = stash(_profiles(documents, shingle_words, ratio), "profiles")
-    suspects = profiles.where("shared IS NOT NULL").drop("doc_id")
+    suspects = profiles.where("shared IS NOT NULL").drop("doc_id", "repeats")
     sets = stash(suspects.dropDuplicates(["id"]), "sets")
     return profiles, sets.drop("rarest"), _size_banded_buckets(sets, ratio)
 
@@ -219,7 +222,7 @@ def _describe(block: pa.Table, levels: np.ndarray, shingle_words: int, ratio: Fr
         rarest = own[np.argsort(levels[own], kind="stable")[: len(own) - least_overlap[row] + 1]]
         values = shingles[own]
         details[row] = len(own), values.tobytes(), _bitmap(values), shingles[rarest].view(np.int64)
-    columns = [block["doc_id"], ids.view(np.int64), sizes, *zip(*details)]
+    columns = [block["doc_id"], block["repeats"], ids.view(np.int64), sizes, *zip(*details)]
     return pa.table(columns, schema=pa.schema((name, kind) for name, (_, kind) in _PROFILE.items()))
 
 

@@ -52,7 +52,7 @@ _ROW_GRAMS = 1024
 _BOUNDARY = arrays.CHAIN
 
 _TABLE = "n int, shard int, keys binary, counts binary, backoffs binary"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, repeats long"
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,8 @@ def score_katz(documents: DataFrame, model: KatzModel) -> DataFrame:
     """
     blocks = shards.count_blocks(documents)
     with workspace(documents.sparkSession):
-        return _look_up(documents, blocks, model, _score_texts, _SCORES, materialize)
+        scores = _look_up(documents, blocks, model, _score_texts, _SCORES, materialize)
+    return shards.unfolded(scores)
 
 
 def good_turing_discounts(grams_with_count: dict[int, int]) -> tuple[float, ...]:
@@ -338,11 +339,11 @@ def _context_masses(
     An n-gram that occurs c times adds 1/c of its probability each time, wherever that is.
     """
     chances = _probabilities(grams, statistics)
-    parcels = []
+    repeats, parcels = np.repeat(block["repeats"].to_numpy(), lengths), []
     for n, (contexts, longer) in enumerate(zip(grams, grams[1:]), 1):
         fits = longer.ending_at >= 0
         context = np.roll(contexts.ending_at, 1)[fits]
-        share = 1 / longer.counts[longer.ending_at[fits]]
+        share = repeats[fits] / longer.counts[longer.ending_at[fits]]
         seen, shorter = (
             np.bincount(context, chance[fits] * share, len(contexts.keys)).astype(np.float64)
             for chance in (chances[n], chances[n - 1])
@@ -374,5 +375,6 @@ def _score_texts(
             "n_known": np.add.reduceat((words.counts > 0)[words.ending_at], starts, dtype=np.int64),
             "base_score": np.add.reduceat(add_one[words.ending_at], starts),
             "score": np.add.reduceat(np.log10(_probabilities(grams, statistics)[-1]), starts),
+            "repeats": block["repeats"],
         }
     )

@@ -18,6 +18,12 @@ from shelfrank.llm.arrays import count_runs, offsets_of
 # The text of a block: about a million words, whose arrays take a task some 150 MB.
 BLOCK_BYTES = 6 * 2**20
 
+# Repeats of a row share a block. So they are folded if a doc_id is on more rows than this.
+MAX_UNFOLDED_ROWS = 16
+
+# The repeats that one task spells out again in one go.
+UNFOLD_ROWS = 10_000
+
 
 def count_blocks(documents: DataFrame) -> int:
     """Enough blocks for all the text, and for every core to have one."""
@@ -27,9 +33,29 @@ def count_blocks(documents: DataFrame) -> int:
 
 
 def in_blocks(documents: DataFrame, blocks: int) -> DataFrame:
-    """The doc_id and text of each document, and its ``block``. Copies of a text spread out."""
-    block = F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int")
-    return documents.select(block.alias("block"), F.col("doc_id").cast("long"), "text")
+    """Rows of doc_id, text, the number of ``repeats`` that each stands for, and its ``block``.
+
+    Copies of a text spread out by their ids. Folding those with one id, or with none, takes another
+    shuffle of the texts, so it is done only where the ids show that a block could overflow.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    if rows.groupBy("doc_id").count().where(F.col("count") > MAX_UNFOLDED_ROWS).isEmpty():
+        rows = rows.withColumn("repeats", F.lit(1).cast("long"))
+    else:
+        rows = rows.groupBy("doc_id", "text").agg(F.count("*").alias("repeats"))
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"))
+
+
+def unfolded(results: DataFrame) -> DataFrame:
+    """Each row of a stored table as often as its ``repeats`` say; many tasks share a flood."""
+    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further = (
+        results.where("repeats > 1")
+        .selectExpr("*", f"explode(sequence(1, repeats - 1, {UNFOLD_ROWS})) AS done")
+        .repartition(partitions)
+        .selectExpr("*", f"explode(sequence(1, least(repeats - done, {UNFOLD_ROWS})))")
+    )
+    return results.union(further.select(results.columns)).drop("repeats")
 
 
 def rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -86,6 +86,16 @@ def test_the_pairs_are_all_links_between_different_sets(spark, monkeypatch):
     assert in_any_order(join.documents.collect()) == in_any_order(zip(doc_ids, least, counts))
 
 
+def test_a_flood_of_one_row_keeps_every_row_and_link(spark):
+    text = Writer(6).text(100)
+    rows = [(1, f"{text} more"), (2, "other words"), *[(3, text)] * 40, *[(None, text)] * 30]
+    documents = table(spark, rows)
+    classes = similarity_classes(documents).collect()
+    assert in_any_order(classes) == in_any_order(by_hand(rows, 5, 0.8))
+    counts = [(1, 1, 70), (2, 2, 0), *[(3, 3, 70)] * 40, *[(None, 3, 70)] * 30]
+    assert in_any_order(similar_pairs(documents).documents.collect()) == in_any_order(counts)
+
+
 def test_lost_shuffle_output_changes_no_class(spark):
     """Spark forgets its map outputs again and again, as it does when an executor is lost."""
     rows, environment = corpus(), spark._jvm.org.apache.spark.SparkEnv.get()

@@ -81,6 +81,15 @@ def test_equals_the_textbook_recursion(spark, monkeypatch, order):
         assert values == pytest.approx(textbook.row(texts[doc_id]), rel=1e-9)
 
 
+def test_a_flood_of_one_row_counts_every_time(spark):
+    rows = [*enumerate(TRAINING[:20]), *[(None, "ba do ba")] * 90, *[(3, TRAINING[3])] * 2]
+    documents, textbook = table(spark, rows), Textbook([text for _, text in rows], 3)
+    found, texts = score_katz(documents, fit_katz(documents, 3)).collect(), dict(rows)
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    for doc_id, *values in found:
+        assert values == pytest.approx(textbook.row(texts[doc_id]), rel=1e-9)
+
+
 def test_a_saved_model_gives_the_next_token_probability_one_in_all(spark, tmp_path):
     writer, words = Writer(12), "a b c d e f".split()
     training = [" ".join(writer.choices(words, range(1, 7), k=9)) for _ in range(30)]
