@@ -185,7 +185,7 @@ def _shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
     postings = (
         lines.where("id IS NOT NULL")
         .select("id", "bands")
-        .mapInArrow(send, "group long, shard int, keys binary, ids binary")
+        .mapInArrow(send, "group long, keys binary, ids binary")
     )
     return postings.groupBy("group").applyInArrow(_collisions, "bucket long, id long").distinct()
 
@@ -193,30 +193,48 @@ def _shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
 def _postings(lines: pa.Table, bands: int, shard_count: int) -> Iterator[pa.RecordBatch]:
     """Send each key to its shard with one witness, and keep the keys that collide here together.
 
-    So a key that a third of all lines have never gathers them in one task.
+    So a key that a third of all lines have never gathers them in one task. A row's ``group`` is its
+    shard, or negative for the one row of colliding keys, which are named as their shards name them.
     """
     ids, firsts = np.unique(lines["id"].to_numpy(), return_index=True)
     keys = shards.unpack(lines["bands"], np.uint64)[0].reshape(-1, bands)[firsts]
     keys, order = arrays.sort_hashes(keys.ravel())
     holders = ids[order // bands]
     is_witness = arrays.run_starts(keys)
+    owners, sizes = shards.route(keys[is_witness], shard_count)
+    yield pa.record_batch(
+        {
+            "group": owners.astype(np.int64),
+            "keys": shards.pack_keys(keys[is_witness], sizes, _KEY_BYTES),
+            "ids": shards.pack(holders[is_witness], sizes),
+        }
+    )
+
     collides_here = ~(is_witness & np.append(is_witness[1:], True))
-    for chosen, own_group in ((is_witness, None), (collides_here, np.bitwise_xor.reduce(ids))):
-        owners, sizes = shards.route(keys[chosen], shard_count)
-        groups = owners.astype(np.int64) if own_group is None else np.full(len(owners), own_group)
+    keys, holders = keys[collides_here], holders[collides_here]
+    if len(keys):
+        short_keys = keys << np.uint64(64 - 8 * _KEY_BYTES)
+        buckets = _bucket_names(short_keys, *shards.route(keys, shard_count))
         yield pa.record_batch(
             {
-                "group": groups,
-                "shard": owners,
-                "keys": shards.pack_keys(keys[chosen], sizes, _KEY_BYTES),
-                "ids": shards.pack(holders[chosen], sizes),
+                "group": [np.bitwise_xor.reduce(ids) | np.iinfo(np.int64).min],
+                "keys": shards.pack(buckets, np.array([len(keys)])),
+                "ids": shards.pack(holders, np.array([len(keys)])),
             }
         )
 
 
+def _bucket_names(short_keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return short_keys ^ np.repeat(arrays.mix(owners.astype(np.uint64)), sizes)
+
+
 def _collisions(postings: pa.Table) -> pa.Table:
-    keys, sizes = shards.unpack_keys(postings["keys"], _KEY_BYTES)
-    keys ^= np.repeat(arrays.mix(postings["shard"].to_numpy().astype(np.uint64)), sizes)
+    groups = postings["group"].to_numpy()
+    if groups[0] < 0:
+        keys, _ = shards.unpack(postings["keys"], np.uint64)
+    else:
+        short_keys, sizes = shards.unpack_keys(postings["keys"], _KEY_BYTES)
+        keys = _bucket_names(short_keys, groups, sizes)
     keys, order = arrays.sort_hashes(keys)
     ids = shards.unpack(postings["ids"], np.int64)[0][order]
     is_new_key = arrays.run_starts(keys)
