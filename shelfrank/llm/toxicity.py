@@ -7,8 +7,8 @@ when it does (Kiryo et al., "Positive-unlabeled learning with non-negative risk
 
 The terms are words and their beginnings, which carry over to unseen inflections. Each is a feature,
 and another where a text dwells on it, as some words offend only then. Spark counts the features and
-picks the telling ones, NumPy fits their weights on a bounded sample, and scoring is one pass
-without a shuffle.
+keeps every telling one, NumPy fits their weights on a bounded sample, and scoring is one pass
+without a shuffle. A family of near copies is one example, or its harmless words would seem telling.
 """
 
 import math
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
 from shelfrank.llm.columns import or_empty
+from shelfrank.llm.jaccard_join import similarity_classes
 from shelfrank.llm.scratch import workspace
 from shelfrank.llm.shards import rebatched
 from shelfrank.llm.words import BYTE_MASKS, SLICE_BYTES, Words, folded_words, slices
+from shelfrank.operators.skew import lookup
+from shelfrank.sources.files import Stash
 
 # The lengths, in bytes, of the word beginnings that are terms.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -71,14 +74,17 @@ def fit_toxicity(
     prior: float | None = None,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_features: int = 500,
 ) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks with 1.
 
     Up to ``max_toxic`` of those and ``max_unlabelled`` of all documents are drawn, whole and by the
-    hash of their text, so copies and repeated rows count once. ``prior`` is the share of toxic
-    texts in the corpus, by default their share among the labelled ones; labels of 0 have no other
-    use. Give it if only toxic texts are labelled.
+    hash of their text, so copies and repeated rows count once. So does a family of near copies, as
+    ``similarity_classes`` finds them: among all toxic texts before their draw, and among the
+    unlabelled ones after theirs. Every feature with ``MIN_EVIDENCE`` in this sample is used.
+
+    ``prior`` is the share of toxic texts in the corpus, a family counting once. By default it is
+    their share among the labelled ones; labels of 0 have no other use. Give it if only toxic texts
+    are labelled.
 
     A text with both labels is toxic. Null labels, and labels with a null or unknown doc_id, are
     ignored. A null text is empty. Without a toxic example the model scores everything 0.
@@ -95,20 +101,22 @@ def fit_toxicity(
             .agg(F.bool_or("toxic").alias("toxic")),
             "judged",
         )
-        labelled, toxic = judged.agg(F.count("*"), F.count_if("toxic")).first()
-        if not toxic:
+        if judged.where("toxic").isEmpty():
             return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -math.inf)
 
-        drawn = _draw(judged.where("toxic"), max_toxic, True)
-        drawn = drawn.union(_draw(hashes, max_unlabelled, False))
-        sample = stash(
-            texts.join(F.broadcast(drawn), "text_hash")
-            .dropDuplicates(["text_hash", "confirmed"])
-            .drop("doc_id"),
-            "sample",
-        )
-        prior = prior or toxic / (labelled + 1)
-        features = _telling_features(sample, prior, max_features)
+        confirmed = judged.where("toxic").select("text_hash", F.lit(True).alias("confirmed"))
+        candidates = stash(confirmed.union(_draw(hashes, max_unlabelled, False)), "candidates")
+        pool = _texts_of(candidates, texts, stash)
+        classes = similarity_classes(pool.selectExpr("text_hash AS doc_id", "text"))
+        families = classes.selectExpr("doc_id AS text_hash", "component_id AS family")
+        members = stash(candidates.join(families, "text_hash"), "families")
+
+        heads = members.groupBy("family", "confirmed").agg(F.min("text_hash").alias("text_hash"))
+        drawn = _draw(heads.where("confirmed"), max_toxic, True)
+        drawn = stash(drawn.unionByName(heads.where("NOT confirmed").drop("family")), "drawn")
+        sample = pool.join(F.broadcast(drawn), "text_hash")
+        prior = prior or _toxic_share(judged, members.where("NOT confirmed"))
+        features = _telling_features(sample, prior)
         return ToxicityModel(features, *train(_examples(sample, features), len(features), prior))
 
 
@@ -175,6 +183,24 @@ def _draw(texts: DataFrame, most: int, confirmed: bool) -> DataFrame:
     return drawn.withColumn("confirmed", F.lit(confirmed))
 
 
+def _texts_of(candidates: DataFrame, texts: DataFrame, stash: Stash) -> DataFrame:
+    """A stored table with one row (text_hash, text) for each distinct candidate."""
+    wanted = stash(candidates.select("text_hash").distinct(), "wanted")
+    found = lookup(texts.drop("doc_id"), wanted, ["text_hash"], "inner")
+    return stash(found.dropDuplicates(["text_hash"]), "pool")
+
+
+def _toxic_share(judged: DataFrame, unlabelled: DataFrame) -> float:
+    """The share of toxic labels, with each class shrunk as folding shrinks it in the sample."""
+    classes = (
+        judged.join(F.broadcast(unlabelled), "text_hash", "left")
+        .groupBy("toxic")
+        .agg(F.expr("count(*) * coalesce(try_divide(count(DISTINCT family), count(family)), 1)"))
+    )
+    sizes = dict(classes.collect())
+    return sizes[True] / (sum(sizes.values()) + 1)
+
+
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For whole words and each length of stem, their even hashes in order and the text of each."""
     heads, holders = words.heads, arrays.owners_of(words.counts)
@@ -230,11 +256,11 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _telling_features(sample: DataFrame, prior: float, most: int) -> np.ndarray:
-    """The features whose texts are the most surely toxic, judged by their rates in both samples."""
+def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
+    """All features whose texts are mostly toxic, judged by their rates in both samples; sorted."""
     toxic, unlabelled = sample.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
     expected = f"greatest((unlabelled + 1) * {toxic / unlabelled}D, toxic * {prior}D)"
-    best = (
+    telling = (
         sample.select("confirmed", "text")
         .mapInArrow(_count_holders, "feature long, toxic long, unlabelled long")
         .groupBy("feature")
@@ -243,10 +269,8 @@ def _telling_features(sample: DataFrame, prior: float, most: int) -> np.ndarray:
         .where(f"2 * toxic * {prior}D > expected")
         .selectExpr("feature", "toxic * ln(toxic / expected) - toxic + expected AS evidence")
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
     )
-    return best.toArrow()["feature"].to_numpy().view(np.uint64)
+    return np.sort(telling.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> Examples:

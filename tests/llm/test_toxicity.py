@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.llm.toxicity import Examples, drop_toxic, fit_toxicity, score_toxicity, train
-from tests.llm.support import Writer, table, with_clashing_columns
+from tests.llm.support import VOCABULARY, Writer, table, with_clashing_columns
 
 # Insults that are made up for the tests; they inflect like words of a real language.
 INSULTS = [stem + ending for stem in ("grox", "znarf") for ending in ("", "en", "ish", "o", "ul")]
@@ -48,6 +48,34 @@ def test_it_needs_no_clean_example(spark):
     assert mistakes(spark, model) <= 3
 
 
+def test_rarer_insults_are_learned_beside_many_frequent_ones(spark):
+    # These insults are made up for the test, and no two have a stem in common.
+    writer, insults = Writer(22), [f"x{number:03}grox" for number in range(120)]
+    uses = insults[:100] * 8 + insults[100:] * 6
+    toxic = [f"{writer.text(15)} {insult} {writer.text(15)}" for insult in uses]
+    rows = list(enumerate(toxic + [writer.text(30) for _ in range(4000)]))
+    known = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows]
+    model = fit_toxicity(table(spark, rows), labels(spark, known))
+    unseen = [f"{writer.text(30)} {insult}" for insult in insults]
+    assert drop_toxic(table(spark, list(enumerate(unseen))), model, 0.3).count() == 0
+    clean = [(doc_id, writer.text(30)) for doc_id in range(200)]
+    assert drop_toxic(table(spark, clean), model, 0.3).count() == len(clean)
+
+
+def test_a_large_toxic_family_of_near_copies_hides_no_insult(spark):
+    writer = Writer(23)
+    original = " ".join(writer.sample(VOCABULARY, 400))
+    family = [(doc_id, f"{writer.edited(original, 2)} grox") for doc_id in range(2000, 3500)]
+    known = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(500)]
+    known += [(doc_id, 1) for doc_id, _ in family]
+    documents = table(spark, [*corpus(18, 1200), *family])
+    # The family alone could fill the draw of toxic texts many times over.
+    model = fit_toxicity(documents, labels(spark, known), max_toxic=100)
+    assert mistakes(spark, model) <= 3
+    probes = [(1, original), (2, f"{writer.edited(original, 2)} grox")]
+    assert [row.doc_id for row in drop_toxic(table(spark, probes), model, 0.3).collect()] == [1]
+
+
 def test_odd_rows_whole_texts_and_other_columns(spark, model):
     book = Writer(20).text(100_000)
     clean = [(1, None), (2, ""), (3, book)]
