@@ -118,7 +118,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with the counts and a digest of those of a known shape."""
-    found = find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(documents, with_names=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -56,20 +56,24 @@ _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
 def find_secrets(
-    documents: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 20
+    documents: DataFrame,
+    false_discovery_rate: float = 0.05,
+    min_length: int = 20,
+    *,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of kind, start and end, ordered by start and then as in ``KINDS``.
 
     Positions count code points from 0 and the end is exclusive. A span covers the secret itself,
-    not the name that it is assigned to. Spans of one kind never overlap; those of different kinds
-    may. Tokens of ``min_length`` characters or more are tested for randomness, unless they are
-    plain numbers or have only letters of one case.
+    and ``with_names`` it starts at the name that the secret is assigned to. Spans of one kind never
+    overlap; those of different kinds may. Tokens of ``min_length`` characters or more are tested
+    for randomness, unless they are plain numbers or have only letters of one case.
 
     Each row is scanned whole and on its own, so repeated rows get equal results and no rows give no
     rows. A null or empty text has no spans. A column ``secrets`` is replaced and all others stay.
     """
     text = or_empty("text")
-    found = [_shaped(text, *shape) for shape in SHAPES.values()]
+    found = [_shaped(text, *shape, with_names) for shape in SHAPES.values()]
     found.append(_random_tokens(text, min_length, false_discovery_rate))
 
     def ranked(rank: int) -> Column:
@@ -103,9 +107,12 @@ def _matches(text: Column, pattern: str, group: int = 0, origin: Column | int =
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _shaped(text: Column, pattern: str, group: int, min_length: int) -> Column:
-    spans = _matches(text, pattern, group)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= min_length)
+def _shaped(text: Column, pattern: str, group: int, min_length: int, whole: bool) -> Column:
+    def is_long_enough(span: Column) -> Column:
+        secret = F.regexp_extract(span["value"], pattern, group) if whole else span["value"]
+        return F.length(secret) >= min_length
+
+    return F.filter(_matches(text, pattern, 0 if whole else group), is_long_enough)
 
 
 def _random_tokens(text: Column, min_length: int, rate: float) -> Column:

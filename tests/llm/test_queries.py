@@ -9,6 +9,7 @@ import pytest
 
 from shelfrank.llm import queries
 from shelfrank.llm.words import FOLDED_WORD
+from tests.llm.support import table
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 COLUMNS = {
@@ -93,6 +94,15 @@ def test_the_digest_covers_the_secrets_of_a_known_shape(report):
         assert row.base_sha256 == hashlib.sha256(",".join(shaped).encode()).hexdigest()
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'5e' * 12}' password=short API_KEY:abcdef"
+    table(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:52:66"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [(1, 2, 0, 1, digest, spans)]
+
+
 @pytest.mark.parametrize("name", ["source_mix", "exact_copies", "secret_spans"])
 def test_these_run_no_python_on_the_executors(spark, sample_dir, written_plans, name):
     plans = [plan_of(getattr(queries, name)(spark, sample_dir)), *written_plans]
