@@ -3,67 +3,132 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.lists import by_customer, listed_products, never_broadcast
-from shelfrank.operators.skew import Lanes, lookup, lookup_numbers, number_rows
+from shelfrank.operators.lists import (
+    RANKABLE,
+    by_customer,
+    listed_products,
+    lookup_listed,
+    never_broadcast,
+    sampled_products,
+)
+from shelfrank.operators.skew import Lanes, SplitTable, lookup, lookup_numbers
 from shelfrank.sources.files import Stash
 
 # A receipt with more products than this has its pairs formed by several tasks.
 PRODUCTS_PER_LANE = 100
 
+# A product on more receipts than this has its pairs counted by several tasks.
+RECEIPTS_PER_PART = 20_000
+
+# One task counts about so many pairs.
+PAIRS_PER_TASK = 1_000_000
+
 # A product's neighbours are stored in pages of this many, closest first.
 PAGE_SIZE = 32
 
 
-def neighbours(lines: DataFrame, stash: Stash) -> DataFrame:
+def needed_depths(lists: DataFrame, slots: int) -> DataFrame:
+    """Per listed product, the ``depth`` beyond which none of its neighbours can be an addition.
+
+    Ahead of an addition, among the neighbours of its closest listed product, can stand only other
+    listed products and other additions.
+    """
+    sized = lists.selectExpr("*", f"size(product_rankings) + {slots - 1:d} AS depth")
+    return listed_products(sized).groupBy("product_code").agg(F.max("depth").alias("depth"))
+
+
+def neighbours(lines: DataFrame, depths: DataFrame, stash: Stash) -> DataFrame:
     """Each product's ``page``s of others, by the share of receipts with either that hold both.
 
-    The work is the sum of the squared receipt lengths, as every pair on a receipt counts.
+    That share is stored negated, as ``distance``, and the pages end at the ``needed_depths``. The
+    work is the sum of the squared receipt lengths, as every pair on a receipt counts.
     """
+
+    def closest(pairs: DataFrame, group: str) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {group} ORDER BY distance, candidate)"
+        return pairs.withColumn("place", F.expr(place)).where("place <= depth")
+
     named = lines.select("transaction_id", "product_code").dropna()
     held = stash(named.distinct(), "baskets")
-    receipts = stash(held.groupBy("product_code").agg(F.count("*").alias("receipts")), "receipts")
+    receipts = held.groupBy("product_code").agg(F.count("*").alias("receipts"))
+    receipts = stash(receipts.join(depths, "product_code", "left"), "receipts")
     lanes = Lanes(held, "transaction_id", lane_size=PRODUCTS_PER_LANE)
     counted = lookup_numbers(held, receipts, "product_code")
-    others = counted.withColumnsRenamed({"product_code": "candidate", "receipts": "its_receipts"})
+    others = counted.selectExpr("transaction_id", "product_code AS candidate", "receipts AS its")
+    pairs = held.groupBy("transaction_id").count().selectExpr("sum(count * count)").first()[0] or 0
+    tasks = max(pairs // PAIRS_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    part = f"pmod(xxhash64(candidate), ceil(receipts / {RECEIPTS_PER_PART})) AS part"
     overlaps = (
-        lanes.spread(counted, by="product_code")
+        lanes.spread(counted.where("depth IS NOT NULL"), by="product_code")
         .join(never_broadcast(lanes.replicate(others)), ["transaction_id", "lane"])
         .where("product_code != candidate")
-        .groupBy("product_code", "candidate")
-        .agg(F.expr("count(*) / (max(receipts + its_receipts) - count(*)) AS affinity"))
+        .selectExpr("receipts + its AS summed", part, "depth", "product_code", "candidate")
+        .repartition(tasks, "product_code", "part")
+        .groupBy("product_code", "part", "depth", "candidate")
+        .agg(F.expr("-count(*) / (max(summed) - count(*)) AS distance"))
     )
-    closest_first = ["-affinity", "candidate"]
-    ranked = number_rows(stash(overlaps, "overlaps"), "product_code", closest_first, "place")
-    return ranked.groupBy("product_code", F.expr(f"(place - 1) div {PAGE_SIZE} AS page")).agg(
-        F.expr("sort_array(collect_list(struct(place, candidate, affinity))) AS closest")
+    pages = (
+        closest(closest(overlaps, "product_code, part"), "product_code")
+        .groupBy("product_code", F.expr(f"int((place - 1) div {PAGE_SIZE}) AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(distance, candidate))) AS closest"))
     )
+    return stash(pages, "neighbours")
 
 
 def additions(lists: DataFrame, pages: DataFrame, slots: int) -> DataFrame:
     """For each list, the products that it lacks with the greatest overlap to one that it holds.
 
-    Ahead of such a product, among the neighbours of its closest listed one, can stand only other
-    listed products and other additions. So each entry needs just its first few pages.
+    Only its ``_contenders`` fetch neighbours, and only those that reach the bar.
     """
-    last_page = f"(size(product_rankings) + {slots - 2:d}) div {PAGE_SIZE}"
-    entries = listed_products(lists.selectExpr("*", f"{last_page} AS last_page"))
-    asking = entries.selectExpr(*PAIR, "explode(sequence(0, last_page)) AS page")
+    own = by_customer(lists.where(RANKABLE))
+    listed = "array_compact(map_values(product_rankings)) AS listed"
+    firsts = pages.where("page = 0").selectExpr(
+        "product_code", "closest[0].distance AS distance", "closest[0].candidate AS candidate"
+    )
+    products = SplitTable(firsts, "product_code", sampled_products(lists))
+    with_firsts = lookup_listed(own, listed_products, products, ["distance", "candidate"])
+    page = f"explode(sequence(0, int((depth - 1) div {PAGE_SIZE}))) AS page"
+    asking = _contenders(with_firsts, slots).selectExpr("*", page)
+    in_reach = f"filter(slice(closest, 1, depth - page * {PAGE_SIZE}), one -> one <= bar)"
     offered = lookup(never_broadcast(asking), pages, ["product_code", "page"], "inner")
-    own = "array_compact(map_values(product_rankings)) AS listed"
     missing = f"slice(filter(closest, one -> !array_contains(listed, one.candidate)), 1, {slots:d})"
     slot = "row_number() OVER (PARTITION BY customer_id ORDER BY affinity DESC, candidate)"
     return (
-        by_customer(offered)
-        .join(lists.selectExpr("customer_id", own), "customer_id")
+        by_customer(offered.selectExpr("customer_id", f"{in_reach} AS closest"))
+        .join(never_broadcast(own.selectExpr("customer_id", listed)), "customer_id")
         .selectExpr("customer_id", f"inline({missing})")
         .groupBy("customer_id", "candidate")
-        .agg(F.max("affinity").alias("affinity"))
+        .agg(F.expr("-min(distance) AS affinity"))
         .selectExpr("customer_id", f"{slot} AS slot", "candidate AS product_code", "affinity")
         .where(f"slot <= {slots:d}")
     )
 
 
+def _contenders(with_firsts: DataFrame, slots: int) -> DataFrame:
+    """The entries that may lead to an addition, with their list's ``bar`` and ``depth``.
+
+    If the first neighbours of a list's entries alone fill its slots, the last one taken is the bar:
+    no addition is further away, so an entry whose first neighbour is has none to offer. Otherwise
+    the bar lets every neighbour pass.
+    """
+    first = "struct(struct(distance, candidate) AS neighbour, product_code)"
+    firsts = f"sort_array(collect_list({first}) FILTER (WHERE candidate IS NOT NULL)) AS firsts"
+    last_taken = f"get(array_except(firsts.neighbour.candidate, listed), {slots - 1:d})"
+    return (
+        by_customer(with_firsts)
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_code").alias("listed"), F.expr(firsts))
+        .selectExpr("*", f"int(array_position(firsts.neighbour.candidate, {last_taken})) AS cut")
+        .selectExpr(
+            "customer_id",
+            f"size(listed) + {slots - 1:d} AS depth",
+            "coalesce(get(firsts, cut - 1).neighbour, struct(0D distance, '' candidate)) AS bar",
+            "slice(firsts.product_code, 1, coalesce(cut, size(firsts))) AS contenders",
+        )
+        .selectExpr("customer_id", "depth", "bar", "explode_outer(contenders) AS product_code")
+    )
+
+
 def extended(lists: DataFrame, added: DataFrame) -> DataFrame:
     """The lists with their ``additions`` after their last position, in the order of the slots."""
     new = added.groupBy("customer_id").agg(

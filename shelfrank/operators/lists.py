@@ -4,12 +4,20 @@ A list is a single stored row, so a window or ``collect_list`` over one customer
 holds more than that row did, however many events the customer has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.merge import ISSUE_ORDER, latest_per_key
-from shelfrank.operators.skew import lookup_numbers
+from shelfrank.operators.skew import SplitTable, lookup_numbers
+
+# One list in so many is read to tell which products are listed most often.
+LISTS_PER_SAMPLED = 8
+
+# The lists with a customer and entries. Branches of a plan that read just these share one shuffle.
+RANKABLE = "customer_id IS NOT NULL AND product_rankings IS NOT NULL AND size(product_rankings) > 0"
 
 
 def by_customer(rows: DataFrame) -> DataFrame:
@@ -44,6 +52,47 @@ def listed_products(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("*", product).drop("product_rankings").where("product_code IS NOT NULL")
 
 
+def sampled_products(lists: DataFrame) -> DataFrame:
+    """The ``listed_products`` of some of the lists, to split a table of products by."""
+    return listed_products(lists.where(f"pmod(xxhash64(customer_id), {LISTS_PER_SAMPLED}) = 0"))
+
+
+def lookup_listed(
+    lists: DataFrame,
+    flatten: Callable[[DataFrame], DataFrame],
+    products: SplitTable,
+    values: list[str],
+    compute: Callable[[DataFrame], DataFrame] = lambda found: found,
+) -> DataFrame:
+    """``flatten(lists)``, with the ``values`` that ``compute`` makes of each entry and its product.
+
+    Entries of rare products are shuffled to these, and come back as lists of one entry each. A join
+    brings them back, not a union, whose partitioning Spark can lose after it has planned with it.
+    So the result lies as the lists did, unless one of them has no customer to come back to.
+    """
+    entries = flatten(lists)
+    if not products.is_split or not lists.where("customer_id IS NULL").isEmpty():
+        return compute(products.lookup(entries)).select(*entries.columns, *values)
+    lists = lists.where(RANKABLE)
+    ranking = F.col("ranking") if "ranking" in entries.columns else F.lit(0)
+    moved = (
+        by_customer(compute(products.moved(flatten(lists))))
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct(ranking.alias("at"), "product_code", *values)).alias("moved"))
+    )
+    is_first_copy = "row_number() OVER (PARTITION BY customer_id ORDER BY customer_id) = 1"
+    piece = "if(moved IS NULL, product_rankings, map(moved.at, moved.product_code))"
+    pieces = (
+        lists.join(never_broadcast(moved), "customer_id", "left")
+        .withColumn("moved", F.expr(f"if({is_first_copy}, moved, NULL)"))
+        .withColumn("moved", F.expr("explode_outer(concat(array(NULL), moved))"))
+        .withColumn("product_rankings", F.expr(piece))
+    )
+    found = compute(products.in_place(flatten(pieces)).where("at_hand OR moved IS NOT NULL"))
+    chosen = (f"if(at_hand, {name}, moved.{name}) AS {name}" for name in values)
+    return found.selectExpr(*entries.columns, *chosen)
+
+
 def shown_lists(lists: DataFrame) -> DataFrame:
     """Each list as ``shown``: an array of (ranking, product_code), top first."""
     entry = "struct<ranking:int,product_code:string>"

@@ -4,6 +4,7 @@ There is a tool for each kind of work on a hot key:
 
 * ``lookup`` for a join that adds columns, where adaptive execution can gauge the work by its bytes;
 * ``lookup_with_copies`` where it cannot, because exact copies compress to almost nothing;
+* ``SplitTable`` where the rows are so many that those of frequent keys should not move at all;
 * lanes (salting) for a join whose work is far larger than its input;
 * slices for a running count or maximum, which needs the key's rows in order.
 """
@@ -85,14 +86,21 @@ def lookup_with_copies(rows: DataFrame, table: DataFrame, keys: list[str]) -> Da
     return lookup(salted, repeated, [*keys, "lane"]).drop("lane")
 
 
+def _measure(table: DataFrame, key: str) -> tuple[int, int]:
+    """The rows of a table of strings and numbers besides ``key``, and their bytes in memory."""
+    strings = [name for name, kind in table.dtypes if name == key or kind == "string"]
+    lengths = " + ".join(f"octet_length(string({name}))" for name in strings)
+    row_bytes = f"{lengths} + {8 * len(table.columns) + ROW_OVERHEAD_BYTES}"
+    return tuple(table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
+
+
 def fits_broadcast(table: DataFrame, key: str) -> bool:
     """Whether a table of fixed-width columns besides ``key`` is small enough to broadcast.
 
     Its size in memory follows from one pass over its keys. With broadcasts turned off, none is.
     """
     limit = _broadcast_limit(table)
-    row_bytes = f"octet_length(string({key})) + {8 * len(table.columns) + ROW_OVERHEAD_BYTES}"
-    return limit > 0 and (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    return limit > 0 and _measure(table, key)[1] <= limit
 
 
 def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -105,6 +113,61 @@ def lookup_numbers(rows: DataFrame, table: DataFrame, key: str, how: str = "left
     return lookup(rows, table, [key], how)
 
 
+class SplitTable:
+    """A table for left joins, of which as much is broadcast as the limit allows.
+
+    Of one that is too large, those are the keys that are most frequent in ``sample``. Their rows
+    stay where they are, and only the others are shuffled. The sample steers which rows move, never
+    the result.
+    """
+
+    def __init__(self, table: DataFrame, key: str, sample: DataFrame):
+        limit = _broadcast_limit(table)
+        count, size = _measure(table, key) if limit > 0 else (0, 0)
+        self._table, self._key, self._may_broadcast = table, key, limit > 0
+        self.is_split = size > limit > 0
+        if self.is_split:
+            # Each chosen key is broadcast twice: with its values, and alone.
+            room = limit // (size // count + ROW_OVERHEAD_BYTES)
+            self._frequent = _most_frequent(sample, key, room)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """All rows with the table's columns."""
+        if self.is_split:
+            stayed = self.in_place(rows).where("at_hand").drop("at_hand")
+            return stayed.unionByName(self.moved(rows))
+        if self._may_broadcast:
+            return rows.join(F.broadcast(self._table), self._key, "left")
+        return lookup(rows, self._table, [self._key])
+
+    def in_place(self, rows: DataFrame) -> DataFrame:
+        """All rows, with the columns of a split table for those whose key is ``at_hand``."""
+        marked = self._frequent.selectExpr("*", "true AS at_hand")
+        values = marked.join(self._table.hint("merge"), self._key, "left")
+        found = rows.join(F.broadcast(values), self._key, "left")
+        return found.withColumn("at_hand", F.expr(f"coalesce(at_hand, isnull({self._key}))"))
+
+    def moved(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not at hand, with the columns of a split table."""
+        named = rows.where(f"{self._key} IS NOT NULL")
+        rare = named.join(F.broadcast(self._frequent), self._key, "left_anti")
+        return rare.join(self._table.hint("merge"), self._key, "left")
+
+
+def _most_frequent(rows: DataFrame, key: str, room: int) -> DataFrame:
+    """About ``room`` of the most frequent keys, the same ones however often they are read.
+
+    Only a histogram of their counts is collected, which has under √(2·rows) + 1 rows.
+    """
+    hits = materialize(rows.groupBy(key).agg(F.count("*").alias("hits")), "key-counts")
+    for least, keys in sorted(hits.groupBy("hits").count().collect(), reverse=True):
+        if keys > room:
+            drawn = f"pmod(xxhash64({key}), {keys}) < {room}"
+            return hits.where(f"hits > {least} OR (hits = {least} AND {drawn})").select(key)
+        room -= keys
+    return hits.select(key)
+
+
 class Lanes:
     """Salt for the most frequent values of ``key`` in ``rows``; all other keys have one lane.
 

@@ -164,7 +164,7 @@ def extend_lists_from_baskets(
         raise ValueError(f"slots must be at least 1, not {slots}")
     shop = Shop(spark, data_dir, store_dir)
     with scratch_tables() as stash:
-        pages = baskets.neighbours(shop.purchases, stash)
+        pages = baskets.neighbours(shop.purchases, baskets.needed_depths(shop.lists, slots), stash)
         added = materialize(baskets.additions(shop.lists, pages, slots), "additions")
     lists = LISTS.conform(baskets.extended(shop.lists, added))
     shop.store.publish(f"{new_run_id()}/extend", replace={LISTS.name: lists})
