@@ -78,3 +78,7 @@ def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
     assert shuffles(plan)
     assert not moves_all_entries_to_score(plan)
     assert not moves_entries_to_match(plan)
+
+
+def test_lists_are_not_repeated_for_each_refresh(plans):
+    assert not moves_entries_to_match(plans("stream_learn_and_serve"))
