@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.learning import apply_feedback, list_feedback
-from shelfrank.operators.lists import listed_products, of_active
+from shelfrank.operators.lists import entries_in_place, listed_products, of_active
 from shelfrank.operators.merge import merge
 from shelfrank.operators.quality import list_summary
 from shelfrank.operators.ranking import rerank
@@ -83,7 +83,8 @@ def learn_phase(shop: Shop, step: str, clicks: DataFrame, update_rule: str = "su
     if shop.store.finished(step):
         return
     touched = of_active(shop.lists, clicks)
-    store_feedback(shop, step, list_feedback(touched, clicks, shop.customers, update_rule))
+    with entries_in_place(shop.spark):
+        store_feedback(shop, step, list_feedback(touched, clicks, shop.customers, update_rule))
 
 
 def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
