@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.learning import apply_feedback, list_feedback
-from shelfrank.operators.lists import entries_in_place, listed_products, of_active
+from shelfrank.operators.lists import RANKABLE, entries_in_place, listed_products, of_active
 from shelfrank.operators.merge import merge
 from shelfrank.operators.quality import list_summary
 from shelfrank.operators.ranking import rerank
@@ -47,17 +47,22 @@ def rerank_phase(
     """
     if shop.store.finished(step):
         return
-    lists, models = shop.lists, shop.models
+    lists, models = shop.lists.where(RANKABLE), shop.models
     chosen = lists if clicks is None else of_active(lists, clicks)
     if cart_events is not None and cart_events * MODELS_PER_ACTIVE_LIST < models.count():
         listed = listed_products(chosen).select(MODELS.key).distinct()
         models = models.join(listed, MODELS.key, "left_semi")
     new_lists = rerank(chosen, shop.customers, models, alpha)
-    old_lists = lists.selectExpr("*", "product_rankings AS old")
+    offered = new_lists.withColumnRenamed("product_rankings", "new")
+    old_and_new = (
+        merge(lists, offered, LISTS.key, insert=False)
+        .unionByName(shop.lists.where(f"NOT ({RANKABLE})"), allowMissingColumns=True)
+        .withColumnRenamed("product_rankings", "old")
+    )
     reranked = "outcome = 'replaced'"
     reordered = f"map_values(product_rankings) != {in_position_order('old')}.value"
     merged, sums = observe_sums(
-        merge(old_lists, new_lists, LISTS.key, insert=False),
+        old_and_new.selectExpr("*", "coalesce(new, old) AS product_rankings"),
         stored_lists="1",
         reranked_customers=f"int({reranked})",
         scored_entries=f"if({reranked}, size(product_rankings), 0)",

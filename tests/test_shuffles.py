@@ -83,3 +83,9 @@ def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
 
 def test_lists_are_not_repeated_for_each_refresh(plans):
     assert not moves_entries_to_match(plans("stream_learn_and_serve"))
+
+
+def test_a_round_shuffles_no_second_copy_of_the_old_lists(plans):
+    plan = plans("repeated_rounds_stability")
+    assert not any("old#" in columns for columns, _ in shuffles(plan))
+    assert not moves_all_entries_to_score(plan)
