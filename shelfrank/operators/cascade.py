@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.context import SHOP_FEATURES, Features
 from shelfrank.operators.clicks import PAIR, with_matches
-from shelfrank.operators.lists import by_customer, never_broadcast, shown_lists
-from shelfrank.operators.ranking import entry_contexts
+from shelfrank.operators.lists import by_customer, never_broadcast, sampled_products, shown_lists
+from shelfrank.operators.scoring import with_customer_terms, with_product_terms
 from shelfrank.operators.skew import Lanes
 
 
@@ -132,10 +132,12 @@ def expand(clicks: DataFrame, shown: DataFrame, lanes: Lanes) -> DataFrame:
     """
     own_list = ["customer_id", "lane"]
     shown = lanes.replicate(shown).repartition(*own_list)
+    # With the same columns in both of their joins, the lists are shuffled only once.
+    terms = [name for name in shown.columns if name not in {*own_list, "shown"}]
     return (
         lanes.spread(clicks, by="event_id")
-        .join(never_broadcast(match_places(shown, "lane")), [*own_list, "product_code"])
-        .join(shown, own_list)
+        .join(never_broadcast(match_places(shown, "lane", *terms)), [*own_list, "product_code"])
+        .join(shown, [*own_list, *terms])
         .withColumnRenamed("product_code", "clicked_product")
         .selectExpr("* EXCEPT (shown, depth, lane)", "inline(slice(shown, 1, depth))")
         .selectExpr("*", "int(product_code <=> clicked_product) AS reward")
@@ -143,15 +145,24 @@ def expand(clicks: DataFrame, shown: DataFrame, lanes: Lanes) -> DataFrame:
 
 
 def shown_contexts(
-    lists: DataFrame, customers: DataFrame, products: DataFrame, features: Features = SHOP_FEATURES
+    lists: DataFrame, customers: DataFrame, features: Features = SHOP_FEATURES
 ) -> DataFrame:
-    """Like ``shown_lists``, with customer terms on the row and product terms on each entry."""
-    entry = F.struct("ranking", "product_code", *features.product_terms)
-    return (
-        by_customer(entry_contexts(lists, customers, products, features))
-        .groupBy("customer_id")
-        .agg(
-            *(F.first(term).alias(term) for term in features.customer_terms),
-            F.sort_array(F.collect_list(entry)).alias("shown"),
-        )
-    )
+    """Like ``shown_lists``, with the customer's terms on each row."""
+    return with_customer_terms(shown_lists(lists), customers, features).drop("has_customer_row")
+
+
+def examination_contexts(
+    clicks: DataFrame,
+    lists: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    features: Features = SHOP_FEATURES,
+) -> DataFrame:
+    """Like ``expand``, with the whole context x of each examination.
+
+    The product's terms are added last, so the lists are shuffled without them and entries that
+    nobody looked at need none.
+    """
+    shown = shown_contexts(lists, customers, features)
+    examinations = expand(clicks, shown, Lanes(clicks, "customer_id"))
+    return with_product_terms(examinations, products, features, sample=sampled_products(lists))

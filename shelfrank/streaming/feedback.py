@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.context import SHOP_FEATURES
-from shelfrank.operators.cascade import examined_entries, expand, shown_contexts
+from shelfrank.operators.cascade import examination_contexts, examined_entries
 from shelfrank.operators.click_metrics import AVG_CLICK_POSITION, CTR, click_totals
 from shelfrank.operators.clicks import as_clicks, count_clicks
-from shelfrank.operators.lists import listed_products
-from shelfrank.operators.skew import Lanes
+from shelfrank.operators.lists import entries_in_place
 from shelfrank.sources.files import scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import observe_sums
 from shelfrank.sources.tables import Table
-from shelfrank.streaming.batches import for_each_new, for_each_step, keys_of
+from shelfrank.streaming.batches import for_each_new, for_each_step, keys_of, outnumbers
 from shelfrank.streaming.feed import Query
+from shelfrank.streaming.learning import listed_models
 
 EXAMINATIONS = Table(
     "examinations",
@@ -64,11 +64,10 @@ def log_examinations(events: DataFrame, shop: Shop, name: str) -> Query:
     def apply(batch: DataFrame, step: str) -> None:
         clicks = as_clicks(batch)
         of_batch = keys_of(clicks, "customer_id")
-        listed = keys_of(listed_products(of_batch(lists)), "product_code")
-        contexts = shown_contexts(of_batch(lists), of_batch(customers), listed(models))
-        with scratch_table(contexts, "contexts") as shown:
-            examinations = EXAMINATIONS.conform(expand(clicks, shown, Lanes(clicks, "customer_id")))
-            shop.store.publish(step, append={EXAMINATIONS.name: examinations})
+        listed = models if outnumbers(batch, models) else listed_models(of_batch(lists), models)
+        examined = examination_contexts(clicks, of_batch(lists), of_batch(customers), listed)
+        with entries_in_place(batch.sparkSession):
+            shop.store.publish(step, append={EXAMINATIONS.name: EXAMINATIONS.conform(examined)})
 
     return Query(for_each_step(events, shop.store, name, apply))
 

@@ -73,6 +73,7 @@ def test_repeated_and_ownerless_lists_keep_their_entries(spark, odd_dir, owner):
         "stream_live_reranking",
         "stream_daily_rounds",
         "backfill_daily_rounds",
+        "stream_cascade_rewards",
     ],
 )
 def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
