@@ -75,6 +75,7 @@ def test_repeated_and_ownerless_lists_keep_their_entries(spark, odd_dir, owner):
         "backfill_daily_rounds",
         "stream_cascade_rewards",
         "top_pick_explanation",
+        "exploration_regret",
     ],
 )
 def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
