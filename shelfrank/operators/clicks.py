@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.lists import by_customer, list_entries, never_broadcast
+from shelfrank.operators.lists import by_customer, never_broadcast
 from shelfrank.operators.skew import lookup, lookup_with_copies, number_rows
 from shelfrank.sources.tables import row_id_if_any
 
@@ -59,12 +59,22 @@ def locate_clicks(events: DataFrame, lists: DataFrame) -> DataFrame:
 
     Give the events a ``row_id`` unless they are distinct, so that a flood of copies is spread out.
     """
-    first_positions = (
-        list_entries(by_customer(lists))
-        .where("product_code IS NOT NULL")
-        .groupBy(*PAIR)
-        .agg(F.expr("min(ranking) AS click_position"))
-    )
     join = lookup_with_copies if row_id_if_any(events) else lookup
-    located = join(as_clicks(events), never_broadcast(first_positions), PAIR)
+    located = join(as_clicks(events), never_broadcast(_first_positions(lists)), PAIR)
     return located.fillna(NOT_LISTED, "click_position")
+
+
+def _first_positions(lists: DataFrame) -> DataFrame:
+    """Per customer and product, the smallest position. Each list is sorted by product for that.
+
+    Grouping the entries instead would hold all those of a task in one hash table.
+    """
+    zipped = "arrays_zip(map_values(product_rankings), map_keys(product_rankings))"
+    entries = f"cast({zipped} AS array<struct<product_code:string,click_position:int>>)"
+    is_first = "(entry, at) -> NOT entry.product_code <=> get(entries, at - 1).product_code"
+    return (
+        by_customer(lists)
+        .groupBy("customer_id")
+        .agg(F.expr(f"sort_array(flatten(collect_list({entries}))) AS entries"))
+        .selectExpr("customer_id", f"inline(filter(entries, {is_first}))")
+    )

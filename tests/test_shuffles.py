@@ -95,3 +95,8 @@ def test_a_round_shuffles_no_second_copy_of_the_old_lists(plans):
     plan = plans("repeated_rounds_stability")
     assert not any("old#" in columns for columns, _ in shuffles(plan))
     assert not moves_all_entries_to_score(plan)
+
+
+@pytest.mark.parametrize("name", ["click_positions_as_shown"])
+def test_first_positions_need_no_hash_table_of_all_entries(plans, name):
+    assert not re.search(r"\) HashAggregate.*\nInput.*\b(ranking|click_position)#", plans(name))
