@@ -23,9 +23,9 @@ def moves(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
     def by_product(lists: DataFrame, name: str) -> DataFrame:
         entries = "arrays_zip(map_values(product_rankings), map_keys(product_rankings))"
         typed = f"cast({entries} AS array<struct<product_code:string,ranking:int>>)"
-        return lists.selectExpr("customer_id", f"sort_array({typed}) AS {name}")
+        return by_customer(lists).selectExpr("customer_id", f"sort_array({typed}) AS {name}")
 
-    old, new = by_product(by_customer(old_lists), "old"), by_product(new_lists, "new")
+    old, new = by_product(old_lists, "old"), by_product(new_lists, "new")
     pairs = old.join(new, "customer_id").selectExpr("customer_id", "inline(arrays_zip(old, new))")
     return pairs.selectExpr("customer_id", "old.*", "new.ranking AS new_ranking")
 

@@ -10,11 +10,12 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
 from shelfrank.operators.clicks import count_clicks
 from shelfrank.operators.learning import learn, list_feedback
-from shelfrank.operators.lists import of_active
+from shelfrank.operators.lists import RANKABLE, entries_in_place, of_active
 from shelfrank.operators.merge import merge
 from shelfrank.operators.models import STORED_PLACES, is_complete, with_double_cells
 from shelfrank.operators.ranking import rerank
 from shelfrank.operators.scoring import DEFAULT_ALPHA, require_alpha
+from shelfrank.operators.skew import fits_broadcast
 from shelfrank.plans.rounds import NEW_RUN_ID
 from shelfrank.sources.catalog import NamedTables
 from shelfrank.sources.shop import Shop
@@ -63,22 +64,26 @@ def publish_named_tables(
         store.publish(f"{run_id}/{phase}", replace=stored, options=options)
         named.update(*tables)
 
-    def merge_pending(phase: str, name: str, view: str, updates: DataFrame) -> None:
+    def merge_pending(phase: str, name: str, view: str, updates: DataFrame, among: str) -> None:
         if not store.finished(f"{run_id}/{phase}"):
             updates.createOrReplaceTempView(view)
-            merged = merge(named[name], spark.table(view), updates.columns[0], insert=False)
-            publish(phase, {name: merged.select(named[name].columns)})
+            target, others = named[name].where(among), named[name].where(f"NOT ({among})")
+            merged = merge(target, spark.table(view), updates.columns[0], insert=False)
+            publish(phase, {name: merged.select(target.columns).unionByName(others)})
 
     inputs = shop.lists, with_double_cells(shop.models), shop.events, shop.customers
     publish("copy", dict(zip(_STORED_AS, inputs, strict=False)))
     clicks, customers = count_clicks(named[EVENTS.name]), named[CUSTOMERS.name]
 
-    new_lists = rerank(of_active(named[LISTS.name], clicks), customers, named[MODELS.name], alpha)
-    merge_pending("rerank", LISTS.name, PENDING_LISTS, LISTS.conform(new_lists))
+    active = of_active(named[LISTS.name].where(RANKABLE), clicks)
+    new_lists = rerank(active, customers, named[MODELS.name], alpha)
+    merge_pending("rerank", LISTS.name, PENDING_LISTS, LISTS.conform(new_lists), among=RANKABLE)
 
     feedback = list_feedback(of_active(named[LISTS.name], clicks), clicks, customers)
     examined = learn(named[MODELS.name], feedback).where("examinations > 0")
-    merge_pending("learn", MODELS.name, PENDING_MODELS, examined.select(MODELS.key, "a_i", "b_i"))
+    new_models = examined.select(MODELS.key, "a_i", "b_i")
+    with entries_in_place(spark):
+        merge_pending("learn", MODELS.name, PENDING_MODELS, new_models, among="true")
 
     step = f"{run_id}/rerank"
     moves = rank_metrics.moves(shop.reopened(before=step).lists, store.written_by(step, LISTS.name))
@@ -86,15 +91,19 @@ def publish_named_tables(
     metrics = row.select(F.lit(run_id).alias("round_id"), F.lit(float(alpha)).alias("alpha"), "*")
     if store.holds(_STORED_AS[METRICS]):
         metrics = store.read(_STORED_AS[METRICS]).union(metrics)
-    publish("metrics", {METRICS: metrics})
-    return spark.sql(_entries_with_model_totals(named.namespace))
+    with entries_in_place(spark):
+        publish("metrics", {METRICS: metrics})
+    like_totals = named[MODELS.name].selectExpr(MODELS.key, "0D AS a_trace", "0D AS b_sum")
+    small = fits_broadcast(like_totals, MODELS.key)
+    return spark.sql(_entries_with_model_totals(named.namespace, broadcast_totals=small))
 
 
-def _entries_with_model_totals(namespace: str) -> str:
+def _entries_with_model_totals(namespace: str, broadcast_totals: bool) -> str:
     def total(cell: str) -> str:
         cells = (cell.format(dim) for dim in range(SHOP_FEATURES.size))
         return algebra.total(algebra.round_cell(one, STORED_PLACES) for one in cells)
 
+    hint = "/*+ BROADCAST(totals) */" if broadcast_totals else ""
     return f"""
         WITH totals AS (
             SELECT product_code,
@@ -106,6 +115,6 @@ def _entries_with_model_totals(namespace: str) -> str:
             SELECT customer_id, explode(product_rankings) AS (ranking, product_code)
             FROM {namespace}.{LISTS.name}
         )
-        SELECT customer_id, ranking, product_code, a_trace, b_sum
+        SELECT {hint} customer_id, ranking, product_code, a_trace, b_sum
         FROM entries LEFT JOIN totals USING (product_code)
     """
