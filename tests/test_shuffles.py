@@ -79,6 +79,7 @@ def test_repeated_and_ownerless_lists_keep_their_entries(spark, odd_dir, owner):
         "exploration_picks",
         "top_slots",
         "publish_named_tables",
+        "exposure_concentration",
     ],
 )
 def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
