@@ -11,7 +11,7 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
 from shelfrank.operators.clicks import count_clicks, with_received_date
 from shelfrank.operators.learning import require_update_rule, summarise_clicks
-from shelfrank.operators.lists import of_active
+from shelfrank.operators.lists import entries_in_place, of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
 from shelfrank.operators.ranking import score_entries, with_new_ranking
 from shelfrank.operators.scoring import DEFAULT_ALPHA, require_alpha
@@ -257,7 +257,8 @@ def _moves(
 def _record_metrics(shop: Shop, round_id: str, clicks: DataFrame, alpha: float | None) -> DataFrame:
     moves, alpha = _moves(shop, round_id, clicks, alpha)
     metrics = rank_metrics.round_metrics(rank_metrics.round_outcome(moves, clicks))
-    return _record_once(shop, ROUND_METRICS, round_id, alpha, metrics)
+    with entries_in_place(shop.spark):
+        return _record_once(shop, ROUND_METRICS, round_id, alpha, metrics)
 
 
 def _record_once(shop: Shop, table: str, round_id: str, alpha: float, row: DataFrame) -> DataFrame:
