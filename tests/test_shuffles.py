@@ -100,6 +100,6 @@ def test_a_round_shuffles_no_second_copy_of_the_old_lists(plans):
     assert not moves_all_entries_to_score(plan)
 
 
-@pytest.mark.parametrize("name", ["click_positions_as_shown"])
+@pytest.mark.parametrize("name", ["click_positions", "click_positions_as_shown"])
 def test_first_positions_need_no_hash_table_of_all_entries(plans, name):
     assert not re.search(r"\) HashAggregate.*\nInput.*\b(ranking|click_position)#", plans(name))
