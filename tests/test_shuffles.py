@@ -81,6 +81,7 @@ def test_repeated_and_ownerless_lists_keep_their_entries(spark, odd_dir, owner):
         "publish_named_tables",
         "exposure_concentration",
         "round_resume",
+        "run_round",
     ],
 )
 def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
