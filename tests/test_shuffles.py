@@ -104,3 +104,8 @@ def test_a_round_shuffles_no_second_copy_of_the_old_lists(plans):
 @pytest.mark.parametrize("name", ["click_positions", "click_positions_as_shown"])
 def test_first_positions_need_no_hash_table_of_all_entries(plans, name):
     assert not re.search(r"\) HashAggregate.*\nInput.*\b(ranking|click_position)#", plans(name))
+
+
+def test_large_batches_leave_no_patches_of_the_models(spark, plans, store_dir):
+    assert not moves_entries_to_match(plans("stream_model_state"))
+    assert Store(spark, store_dir).patches(MODELS.name) == 0
