@@ -82,6 +82,7 @@ def test_repeated_and_ownerless_lists_keep_their_entries(spark, odd_dir, owner):
         "exposure_concentration",
         "round_resume",
         "run_round",
+        "rank_changes",
     ],
 )
 def test_entries_are_scored_and_matched_where_their_list_lies(plans, name):
