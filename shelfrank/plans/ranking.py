@@ -6,7 +6,7 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators.catalog_search import top_products
 from shelfrank.operators.clicks import as_clicks, count_clicks
 from shelfrank.operators.learning import learn, list_feedback
-from shelfrank.operators.lists import cut_page, list_entries, of_active
+from shelfrank.operators.lists import RANKABLE, cut_page, list_entries, of_active
 from shelfrank.operators.ranking import (
     best_slots,
     entry_contexts,
@@ -121,8 +121,9 @@ def learn_then_rerank(
     """
     shop = Shop(spark, data_dir, store_dir)
     clicks = count_clicks(shop.events)
-    models = learn(shop.models, list_feedback(shop.lists, clicks, shop.customers))
-    scored = score_entries(of_active(shop.lists, clicks), shop.customers, models, alpha)
+    active = of_active(shop.lists.where(RANKABLE), clicks)
+    models = learn(shop.models, list_feedback(active, clicks, shop.customers))
+    scored = score_entries(active, shop.customers, models, alpha)
     ranked = with_new_ranking(scored)
     return ranked.select("customer_id", "new_ranking", "product_code", "ucb_score")
 

@@ -40,7 +40,8 @@ def shuffles(plan):
 
 
 def moves_all_entries_to_score(plan):
-    return any("x1#" in columns and "key_hash#" in keys for columns, keys in shuffles(plan))
+    looked_up = [columns for columns, keys in shuffles(plan) if "key_hash#" in keys]
+    return any("x1#" in columns and "uncertainty#" not in columns for columns in looked_up)
 
 
 def moves_entries_to_match(plan):
@@ -110,3 +111,7 @@ def test_first_positions_need_no_hash_table_of_all_entries(plans, name):
 def test_large_batches_leave_no_patches_of_the_models(spark, plans, store_dir):
     assert not moves_entries_to_match(plans("stream_model_state"))
     assert Store(spark, store_dir).patches(MODELS.name) == 0
+
+
+def test_fresh_models_score_entries_where_their_list_lies(plans):
+    assert not moves_all_entries_to_score(plans("learn_then_rerank"))
