@@ -3,6 +3,9 @@
 Each is one step of the store: it takes effect once or not at all, and is skipped when finished.
 Its figures are observed on the rows being written, so they cost no second pass. They are taken
 after the last shuffle, where Spark counts a retried task once.
+
+A large shop's lists and models are stored in buckets by their keys, as they lie when a phase ends.
+The phases that follow then read them in place instead of shuffling them again.
 """
 
 from functools import reduce
@@ -11,7 +14,13 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.ordering import in_position_order
 from shelfrank.operators.learning import apply_feedback, list_feedback
-from shelfrank.operators.lists import RANKABLE, entries_in_place, listed_products, of_active
+from shelfrank.operators.lists import (
+    RANKABLE,
+    by_customer,
+    entries_in_place,
+    listed_products,
+    of_active,
+)
 from shelfrank.operators.merge import merge
 from shelfrank.operators.quality import list_summary
 from shelfrank.operators.ranking import rerank
@@ -54,9 +63,10 @@ def rerank_phase(
         models = models.join(listed, MODELS.key, "left_semi")
     new_lists = rerank(chosen, shop.customers, models, alpha)
     offered = new_lists.withColumnRenamed("product_rankings", "new")
+    unranked = shop.lists.where(f"NOT ({RANKABLE})")
     old_and_new = (
         merge(lists, offered, LISTS.key, insert=False)
-        .unionByName(shop.lists.where(f"NOT ({RANKABLE})"), allowMissingColumns=True)
+        .unionByName(by_customer(unranked) if shop.buckets else unranked, allowMissingColumns=True)
         .withColumnRenamed("product_rankings", "old")
     )
     reranked = "outcome = 'replaced'"
@@ -78,6 +88,7 @@ def rerank_phase(
     shop.store.publish(
         step,
         replace={LISTS.name: LISTS.conform(merged)},
+        buckets=shop.buckets,
         options={"alpha": alpha, "cart_events": cart_events},
         figures=figures,
     )
@@ -113,7 +124,7 @@ def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
         return totals | {"ctr": ctr, "avg_click_position": mean_position}
 
     stored = learned.where("known").select(*models.columns)
-    shop.store.publish(step, replace={MODELS.name: stored}, figures=figures)
+    shop.store.publish(step, replace={MODELS.name: stored}, buckets=shop.buckets, figures=figures)
 
 
 def validate_phase(shop: Shop, step: str) -> None:

@@ -16,7 +16,7 @@ from shelfrank.operators.models import by_dimension, completed, rounded
 from shelfrank.operators.ranking import score_entries, with_new_ranking
 from shelfrank.operators.scoring import DEFAULT_ALPHA, require_alpha
 from shelfrank.plans.phases import learn_phase, load_phase, rerank_phase, validate_phase
-from shelfrank.sources.files import scratch_table, scratch_tables
+from shelfrank.sources.files import scratch_tables
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import StoreConflict, new_run_id
 from shelfrank.sources.tables import LISTS, with_row_id
@@ -192,7 +192,9 @@ def backfill_daily_rounds(
     daily = count_clicks(with_received_date(shop.events), per=("received_date",))
     remedy = "backfill a new store, and use `until` to leave out a day that is not over"
     last_step = max(shop.store.steps("backfill/"), default="")
-    with scratch_table(daily, "daily-clicks", partition_by="received_date") as daily:
+    with scratch_tables() as stash:
+        daily = stash(daily, "daily-clicks", partition_by="received_date")
+        shop = shop.for_many_rounds(stash)
         for day, events in sorted(daily.groupBy("received_date").sum("clicks").collect()):
             if until and day > until:
                 break
@@ -224,7 +226,8 @@ def repeated_rounds_stability(
     Learning the same events again is an experiment, so it runs in a scratch store.
     """
     shop = Shop(spark, data_dir, store_dir).sandbox()
-    with scratch_table(count_clicks(shop.events), "clicks") as clicks:
+    with scratch_tables() as stash:
+        shop, clicks = shop.for_many_rounds(stash), stash(count_clicks(shop.events), "clicks")
         for number in range(1, rounds + 1):
             rerank_phase(shop, f"{number}/rerank", clicks, alpha)
             learn_phase(shop, f"{number}/learn", clicks)

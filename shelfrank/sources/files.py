@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and scratch tables in them."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -9,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfrank.session import is_local
 
@@ -105,6 +107,50 @@ def new_scratch_uri(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/shelfrank/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """An unused name for an external table. Dropping it on leaving does not touch the files."""
+    name = f"shelfrank_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_folder(
+    rows: DataFrame, uri: str, partition_by: str | None = None, buckets: int | None = None
+) -> None:
+    """Write a new Parquet folder, if asked in ``buckets`` by the first column.
+
+    A task writes a file for each bucket that it has rows of, so they should lie by that column.
+    """
+    if not buckets:
+        rows.write.parquet(uri, mode="errorifexists", partitionBy=partition_by)
+        return
+    spark = rows.sparkSession
+    writer = rows.write.bucketBy(buckets, rows.columns[0])
+    with _passing_name(spark) as name:
+        path = Folder(spark, uri).qualified("")
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
+
+
+def read_folder(
+    spark: SparkSession, uri: str, schema: StructType | str, buckets: int | None = None
+) -> DataFrame:
+    """Read what ``write_folder`` wrote. Rows in ``buckets`` join on their key without a shuffle."""
+    rows = spark.read.schema(schema).parquet(uri)
+    if not buckets:
+        return rows
+    # Spark learns of buckets only from its catalog.
+    path = re.sub(r"['\\]", r"\\\g<0>", Folder(spark, uri).qualified(""))
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({rows.columns[0]}) INTO {buckets:d} BUCKETS LOCATION '{path}'"
+        )
+        return spark.table(name)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read it back."""
     uri = new_scratch_uri(rows.sparkSession, purpose)
@@ -114,7 +160,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
 @contextmanager
 def scratch_table(
-    rows: DataFrame, purpose: str, partition_by: str | None = None
+    rows: DataFrame, purpose: str, partition_by: str | None = None, buckets: int | None = None
 ) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that no result needs: the folder written here is removed.
 
@@ -123,9 +169,9 @@ def scratch_table(
     """
     spark = rows.sparkSession
     own_folder = new_scratch_uri(spark, purpose)
-    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=partition_by)
+    write_folder(rows, own_folder, partition_by, buckets)
     try:
-        yield spark.read.schema(rows.schema).parquet(own_folder)
+        yield read_folder(spark, own_folder, rows.schema, buckets)
     finally:
         _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
 
@@ -134,4 +180,4 @@ def scratch_table(
 def scratch_tables() -> Iterator[Stash]:
     """Give a function that writes any number of ``scratch_table``s, all removed on leaving."""
     with ExitStack() as tables:
-        yield lambda *arguments: tables.enter_context(scratch_table(*arguments))
+        yield lambda *given, **named: tables.enter_context(scratch_table(*given, **named))

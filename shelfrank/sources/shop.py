@@ -1,14 +1,18 @@
 """The current state of a shop: its input tables, overlaid with what jobs have published."""
 
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources import tables
-from shelfrank.sources.files import new_scratch_uri
+from shelfrank.sources.files import Stash, new_scratch_uri
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import Table, read_table
 
+# With fewer lists than this in a bucket, its files cost more than the shuffles that they save.
+MIN_LISTS_PER_BUCKET = 5_000
+
 
 class Shop:
     """Gives jobs the newest version of each table.
@@ -51,6 +55,21 @@ class Shop:
         shop._inputs = self._inputs | {name: self.store.read(name) for name in self.store.tables()}
         return shop
 
+    @cached_property
+    def buckets(self) -> int | None:
+        """In how many buckets rounds keep their tables: one per shuffle partition, or none."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return partitions if self.lists.count() >= partitions * MIN_LISTS_PER_BUCKET else None
+
+    def for_many_rounds(self, stash: Stash) -> "Shop":
+        """The same shop, with given customers shuffled into its buckets once for all rounds."""
+        if not self.buckets or self.store.holds(tables.CUSTOMERS.name):
+            return self
+        shop, customers = copy(self), self.customers.repartition(tables.CUSTOMERS.key)
+        bucketed = stash(customers, "customers", buckets=self.buckets)
+        shop._inputs = self._inputs | {tables.CUSTOMERS.name: bucketed}
+        return shop
+
     def create_views(self, *wanted: Table) -> None:
         """Make the current version of each table available to ``spark.sql`` under its name."""
         for table in wanted:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.merge import overlay
-from shelfrank.sources.files import Folder
+from shelfrank.sources.files import Folder, read_folder, write_folder
 from shelfrank.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -145,6 +145,7 @@ class Store:
         replace: Tables | None = None,
         append: Tables | None = None,
         patch: Tables | None = None,
+        buckets: int | None = None,
         options: Options | None = None,
         figures: Callable[[], Mapping[str, float | None]] = dict,
     ) -> None:
@@ -153,11 +154,13 @@ class Store:
         ``replace`` gives whole tables and ``append`` adds rows to a log-like table. ``patch`` gives
         rows of a published table that take the place of those with the same first column, or are
         inserted; it lets a stream write only what a batch changed. ``figures`` is called after the
-        writes.
+        writes. Whole tables can be stored in ``buckets`` by their first column, so that later steps
+        join them on it without a shuffle.
         """
         if self.finished(step):
             return
-        parts = [self._write(name, rows, "replace") for name, rows in (replace or {}).items()]
+        whole = (replace or {}).items()
+        parts = [self._write(name, rows, "replace", buckets) for name, rows in whole]
         parts += [self._write(name, rows, "append") for name, rows in (append or {}).items()]
         for name, rows in (patch or {}).items():
             numbered = rows.withColumn("patch_no", F.lit(len(self._parts[name])))
@@ -203,14 +206,17 @@ class Store:
                 self._parts.pop(part["table"], None)
             self._parts.setdefault(part["table"], []).append(part)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> dict:
+    def _write(self, table: str, rows: DataFrame, mode: str, buckets: int | None = None) -> dict:
         folder = f"tables/{table}/{len(self._steps) + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.folder.uri}/{folder}")
+        write_folder(rows, f"{self.folder.uri}/{folder}", buckets=buckets)
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        return {"table": table, "mode": mode, "folder": folder, "schema": schema}
+        part = {"table": table, "mode": mode, "folder": folder, "schema": schema}
+        return part | {"buckets": buckets} if buckets else part
 
     def _scan(self, *parts: dict) -> DataFrame:
-        folders = (f"{self.folder.uri}/{part['folder']}" for part in parts)
+        folders = [f"{self.folder.uri}/{part['folder']}" for part in parts]
+        if len(parts) == 1:
+            return read_folder(self.spark, folders[0], parts[0]["schema"], parts[0].get("buckets"))
         return self.spark.read.schema(parts[-1]["schema"]).parquet(*folders)
 
 
