@@ -11,12 +11,12 @@ from shelfrank.functions.context import SHOP_FEATURES
 from shelfrank.operators import rank_metrics
 from shelfrank.operators.clicks import count_clicks, with_received_date
 from shelfrank.operators.learning import require_update_rule, summarise_clicks
-from shelfrank.operators.lists import entries_in_place, of_active
+from shelfrank.operators.lists import by_customer, entries_in_place, of_active
 from shelfrank.operators.models import by_dimension, completed, rounded
 from shelfrank.operators.ranking import score_entries, with_new_ranking
 from shelfrank.operators.scoring import DEFAULT_ALPHA, require_alpha
 from shelfrank.plans.phases import learn_phase, load_phase, rerank_phase, validate_phase
-from shelfrank.sources.files import scratch_tables
+from shelfrank.sources.files import Stash, scratch_tables
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import StoreConflict, new_run_id
 from shelfrank.sources.tables import LISTS, with_row_id
@@ -52,7 +52,8 @@ def play_round(
 
         @cache
         def clicks() -> DataFrame:
-            return stash(summarise_clicks(with_row_id(shop.events), update_rule), "clicks")
+            summary = summarise_clicks(with_row_id(shop.events), update_rule)
+            return _beside_lists(shop, summary, stash)
 
         phases = (
             lambda step: load_phase(shop, step, options),
@@ -227,7 +228,8 @@ def repeated_rounds_stability(
     """
     shop = Shop(spark, data_dir, store_dir).sandbox()
     with scratch_tables() as stash:
-        shop, clicks = shop.for_many_rounds(stash), stash(count_clicks(shop.events), "clicks")
+        shop = shop.for_many_rounds(stash)
+        clicks = _beside_lists(shop, count_clicks(shop.events), stash)
         for number in range(1, rounds + 1):
             rerank_phase(shop, f"{number}/rerank", clicks, alpha)
             learn_phase(shop, f"{number}/learn", clicks)
@@ -241,6 +243,14 @@ def repeated_rounds_stability(
     )
 
 
+def _beside_lists(shop: Shop, clicks: DataFrame, stash: Stash) -> DataFrame:
+    """Stash summarised clicks in the buckets of their lists, so that no phase shuffles them."""
+    if shop.buckets:
+        # Clicks without a customer match no list, and would all share one bucket.
+        clicks = by_customer(clicks.where("customer_id IS NOT NULL"))
+    return stash(clicks, "clicks", buckets=shop.buckets)
+
+
 def _moves(
     shop: Shop, round_id: str, clicks: DataFrame, alpha: float | None
 ) -> tuple[DataFrame, float]:

@@ -40,6 +40,13 @@ def test_a_backfill_shuffles_lists_models_and_customers_only_once(shuffled):
     assert [at for at, moved in enumerate(tables) if "a_i#" in moved] == [2]
 
 
+@pytest.mark.parametrize("name", ["run_round", "round_resume"])
+def test_a_round_learns_without_shuffling_lists_or_clicks_again(shuffled, name):
+    clicks, *_, learning = shuffled(name)
+    assert "clicks#" in clicks
+    assert not re.search(r"\b(clicks|product_rankings)#", learning)
+
+
 def test_buckets_are_plain_files_that_outlive_their_session(spark, tmp_path):
     folder = str(tmp_path / "the shop's store")
     rows = spark.range(50).selectExpr("nullif(string(id % 20), '0') AS key", "id")
