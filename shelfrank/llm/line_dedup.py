@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import combinations
 from typing import Any
 
 import numpy as np
@@ -19,11 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays, shards
-from shelfrank.llm.scratch import workspace
+from shelfrank.llm.scratch import in_tasks, workspace
 from shelfrank.llm.tiles import Linker, link_buckets
 from shelfrank.llm.union_find import Forest
 from shelfrank.llm.words import slices
-from shelfrank.operators.skew import lookup
 from shelfrank.sources.files import Stash, materialize
 
 # Band keys that a task sorts at once, on either side of their shuffle.
@@ -39,6 +39,9 @@ SIDE_LINES = 256
 _SHINGLE_BYTES = 60
 _MATRIX_CELLS = 2**22
 
+# Up to this many characters times lines, plain sets compare a tile faster than a matrix does.
+_SMALL_TILE = 2_000
+
 _EMPTY_BIN = np.uint32(2**32 - 1)
 
 
@@ -71,20 +74,19 @@ def dedup_lines(
             "row_key long, doc_id long, line_no int, id long, bands binary",
         )
         lines = stash(signed, "lines")
-        place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "line_no")
-        firsts = stash(
-            lines.where("id IS NOT NULL")
-            .groupBy("id")
-            .agg(F.min(place).alias("place"), F.count("*").alias("copies")),
-            "first-lines",
-        )
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(lines.count() * bands / KEYS_AT_ONCE), cores)
+        stash = in_tasks(stash, tasks)
+        buckets = stash(_shared_buckets(lines, bands, tasks), "bands")
+        firsts = stash(_first_lines(lines, buckets), "first-lines")
         ratio = Fraction(threshold).limit_denominator(10_000)
         link = partial(_link, shingle_chars=shingle_chars, ratio=ratio)
-        beaten = _beaten_lines(texts, _shared_buckets(lines, bands), firsts, link, stash)
-        winners = firsts.join(beaten, "id", "left_anti").select("place.row_key", "place.line_no")
+        leading = _leading_places(texts, buckets, firsts.where("has_candidate"), link, stash)
+        unrivalled = firsts.where("NOT has_candidate").select("place")
+        winners = unrivalled.union(leading).select("place.row_key", "place.line_no")
         staying = winners.union(lines.where("id IS NULL").select("row_key", "line_no"))
         kept = staying.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
-        return _rewritten(documents, materialize(kept, "kept-lines"))
+        return _rewritten(documents, materialize(kept.coalesce(tasks), "kept-lines"))
 
 
 class MinHasher:
@@ -173,14 +175,12 @@ def _sign_lines(
             )
 
 
-def _shared_buckets(lines: DataFrame, bands: int) -> DataFrame:
+def _shared_buckets(lines: DataFrame, bands: int, shard_count: int) -> DataFrame:
     """The pairs (bucket, id) of all band keys that different lines have in common."""
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(math.ceil(lines.count() * bands / KEYS_AT_ONCE), partitions)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gathered in shards.rebatched(batches, 8 * KEYS_AT_ONCE):
-            yield from _postings(gathered, bands, count)
+            yield from _postings(gathered, bands, shard_count)
 
     postings = (
         lines.where("id IS NOT NULL")
@@ -245,15 +245,28 @@ def _collisions(postings: pa.Table) -> pa.Table:
     return pa.table({"bucket": keys[members].view(np.int64), "id": ids[members]})
 
 
-def _beaten_lines(
+def _first_lines(lines: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per distinct line: its first ``place``, its ``copies`` and whether it ``has_candidate``."""
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "line_no")
+    return (
+        lines.where("id IS NOT NULL")
+        .select("id", place.alias("place"))
+        .unionByName(buckets.select("id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.min("place").alias("place"),
+            F.count("place").alias("copies"),
+            F.bool_or(F.isnull("place")).alias("has_candidate"),
+        )
+    )
+
+
+def _leading_places(
     texts: DataFrame, buckets: DataFrame, firsts: DataFrame, link: Linker, stash: Stash
 ) -> DataFrame:
-    """The ids of the lines that are connected with a different, earlier line."""
-    buckets = stash(buckets, "bands")
-    wanted = (
-        firsts.join(buckets, "id", "left_semi")
-        .groupBy("place.row_key")
-        .agg(F.collect_list(F.struct("id", "place", "copies")).alias("wanted"))
+    """The earliest ``place`` in each component of the lines that have a candidate."""
+    wanted = firsts.groupBy("place.row_key").agg(
+        F.collect_list(F.struct("id", "place", "copies")).alias("wanted")
     )
     fetched = F.transform(
         "wanted", lambda one: one.withField("line", F.get("lines", one["place"]["line_no"]))
@@ -272,10 +285,9 @@ def _beaten_lines(
     roots = link_buckets(buckets.join(traits, "id"), items, link, SIDE_LINES, stash)
 
     placed = candidates.join(roots, "id", "left").selectExpr(
-        "id", "place", "coalesce(root, id) AS component"
+        "place", "coalesce(root, id) AS component"
     )
-    earliest = placed.groupBy("component").agg(F.min("place").alias("earliest"))
-    return lookup(placed, earliest, ["component"], "inner").where("earliest < place").select("id")
+    return placed.groupBy("component").agg(F.min("place").alias("place")).select("place")
 
 
 def _overlaps(lines: list[str], shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:
@@ -304,10 +316,20 @@ def _overlaps(lines: list[str], shingle_chars: int) -> tuple[np.ndarray, np.ndar
     return sizes, overlaps
 
 
+def _shingles(line: str, shingle_chars: int) -> set[str]:
+    return {line[at : at + shingle_chars] for at in range(len(line) - shingle_chars + 1)}
+
+
 def _link(rows: list[Any], forest: Forest, shingle_chars: int, ratio: Fraction) -> None:
     lines = [_comparable(row.line.lower().strip(), shingle_chars) for row in rows]
-    sizes, overlaps = _overlaps(lines, shingle_chars)
     part, whole = ratio.as_integer_ratio()
+    if sum(map(len, lines)) * len(lines) <= _SMALL_TILE:
+        sets = (_shingles(line, shingle_chars) for line in lines)
+        for (one, ours), (other, theirs) in combinations(zip(rows, sets), 2):
+            if len(ours & theirs) * (part + whole) >= (len(ours) + len(theirs)) * part:
+                forest.unite(one.component, other.component)
+        return
+    sizes, overlaps = _overlaps(lines, shingle_chars)
     linked = overlaps * (part + whole) >= (sizes[:, None] + sizes) * part
     # A search through the links visits each line once, however many of them there are.
     unseen = linked.any(axis=0)

@@ -20,3 +20,11 @@ def workspace(spark: SparkSession) -> Iterator[Stash]:
     """
     with scratch_tables() as stash, session_settings(spark, _FREE_SHUFFLES):
         yield stash
+
+
+def in_tasks(stash: Stash, tasks: int) -> Stash:
+    """A ``stash`` that writes with at most so many tasks, for a caller that has sized its work.
+
+    Otherwise even a table of a few rows can take a task and a file for every shuffle partition.
+    """
+    return lambda rows, purpose: stash(rows.coalesce(tasks), purpose)

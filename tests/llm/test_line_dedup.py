@@ -4,9 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.llm import line_dedup
 from shelfrank.llm.line_dedup import MinHasher, dedup_lines
+from shelfrank.session import session_settings
 from tests.llm.support import (
     Writer,
     components,
@@ -59,6 +61,25 @@ def test_equals_brute_force(spark, monkeypatch, no_broadcast):
     assert in_any_order(dedup_lines(table(spark, rows)).collect()) == in_any_order(by_hand(rows))
 
 
+def test_files_follow_the_lines_and_not_the_shuffle_partitions(spark, monkeypatch):
+    files, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        files.append(len(spark.read.parquet(path).inputFiles()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    many_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    rows = corpus()
+    with session_settings(spark, many_partitions):
+        found = dedup_lines(table(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order(by_hand(rows))
+    assert max(files[1:]) <= spark.sparkContext.defaultParallelism
+
+
 def test_repeated_rows_and_other_columns(spark):
     rows = [(1, "first line\nsecond"), (1, "first line\nsecond"), (1, "other"), (2, "second\nnew")]
     documents = with_clashing_columns(table(spark, rows), "n_lines")
