@@ -100,10 +100,11 @@ def learn_phase(shop: Shop, step: str, clicks: DataFrame, update_rule: str = "su
         return
     touched = of_active(shop.lists, clicks)
     with entries_in_place(shop.spark):
-        store_feedback(shop, step, list_feedback(touched, clicks, shop.customers, update_rule))
+        feedback = list_feedback(touched, clicks, shop.customers, update_rule)
+        store_feedback(shop, step, feedback, shop.buckets)
 
 
-def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
+def store_feedback(shop: Shop, step: str, feedback: DataFrame, buckets: int | None = None) -> None:
     """Merge ``list_feedback`` into the model table; a product that it lacks is only counted."""
     models = shop.models
     learned, sums = observe_sums(
@@ -124,7 +125,7 @@ def store_feedback(shop: Shop, step: str, feedback: DataFrame) -> None:
         return totals | {"ctr": ctr, "avg_click_position": mean_position}
 
     stored = learned.where("known").select(*models.columns)
-    shop.store.publish(step, replace={MODELS.name: stored}, buckets=shop.buckets, figures=figures)
+    shop.store.publish(step, replace={MODELS.name: stored}, buckets=buckets, figures=figures)
 
 
 def validate_phase(shop: Shop, step: str) -> None:

@@ -47,6 +47,11 @@ def test_a_round_learns_without_shuffling_lists_or_clicks_again(shuffled, name):
     assert not re.search(r"\b(clicks|product_rankings)#", learning)
 
 
+def test_learning_from_requests_needs_no_list_table(shuffled, monkeypatch):
+    monkeypatch.delattr(shop.Shop, "lists")
+    assert shuffled("learn_from_requests") == []
+
+
 def test_buckets_are_plain_files_that_outlive_their_session(spark, tmp_path):
     folder = str(tmp_path / "the shop's store")
     rows = spark.range(50).selectExpr("nullif(string(id % 20), '0') AS key", "id")
